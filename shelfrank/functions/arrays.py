@@ -35,6 +35,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Hash 64-bit integers to unsigned ones with the SplitMix64 mixing function."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> 31
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], key: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -123,7 +123,8 @@ class Catalogue:
             placed = lookup(seen, self.items.select("itemid", "block"), "itemid")
             # A group holds at most the items of one block.
             hidden = placed.groupBy("visitorid", "block").agg(F.collect_list("itemid").alias("seen"))
-            return rows.join(hidden, ["visitorid", "block"], "left")
+            joined = rows.join(hidden, ["visitorid", "block"], "left")
+            return joined.withColumn("seen", F.coalesce("seen", F.array()))
 
         first = visitors.selectExpr("visitorid", "factors", "bias", _NO_BAR, "0L AS block")
         lists = self._in_head(with_seen(first), kernel, _LISTS)

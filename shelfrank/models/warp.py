@@ -4,10 +4,10 @@ The log holds only positive signals and only the top of a list is shown, which i
 this loss is made for. Given item categories, an item's vector is the sum of its own and its
 category's (Kula, 2015), and the result is the hybrid model.
 
-All state is a table with one row per visitor, item and category. Pairs are hashed by visitor into
-blocks of bounded size. An epoch is two shuffles: every vector is sent to the blocks that need it,
-the blocks learn in parallel, and their steps are summed per vector. No task sees more than one
-block, the coordinating process sees no vector, and every epoch is saved before the next begins.
+Pairs are hashed by visitor into blocks of bounded size. An epoch is two shuffles. The first brings
+each block its pairs and copies of the vectors that they need, and the blocks learn in parallel. The
+second brings the blocks' steps together by vector, where they are merged. A promoted item is thus
+trained by all blocks at once, no task sees more than one block, and no vector leaves the cluster.
 """
 
 import math
@@ -17,29 +17,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import vector_sum
+from shelfrank.functions.parcels import PARCELS
+from shelfrank.models import warp_stages as stages
 from shelfrank.models.factors import FactorModel
-from shelfrank.models.warp_step import CATEGORY, ITEM, PAIR, STEPS, VISITOR, WarpSettings, train_block
+from shelfrank.models.warp_stages import CATEGORY, ITEM, VISITOR
+from shelfrank.models.warp_step import WarpSettings
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
 from shelfrank.sources.scratch import materialize, scratch_path
 
-# The layout depends only on the data, so a seed gives the same model on any cluster.
+# The layout depends only on the data, so a seed gives the same model on a cluster of any size.
 MIN_BLOCKS = 8
 BLOCK_PAIRS = 1_000_000
 # A visitor with more pairs than this is spread over several blocks.
-VISITOR_PAIRS = 10_000
+VISITOR_PAIRS = 5_000
 # Each block draws its negatives from a uniform sample of about this many items.
 BLOCK_NEGATIVES = 200_000
 
-# What training can be continued from: a vector, and the squared gradients that damp its steps.
-PARAMETERS = "kind int, id bigint, vector array<float>, squares double"
-_STATE = f"{PARAMETERS}, link bigint, name string, lane int, blocks array<int>"
-
-_INITIAL_SPREAD = 0.1
-_INITIAL_SQUARES = 0.1
-# After about this many updates, a vector has gone most of the way to where one block wants it.
-_SETTLING_UPDATES = 30
+# What training delivers and can continue from: factors, bias and squared gradients per vector.
+PARAMETERS = "kind int, id bigint, numbers array<float>"
 
 
 @dataclass(frozen=True)
@@ -57,95 +53,63 @@ class _Layout:
         return cls(blocks, max(1, lanes, math.ceil(items / BLOCK_PAIRS)), items)
 
 
-def _examples(pairs: DataFrame, layout: _Layout, settings: WarpSettings) -> DataFrame:
+def _positives(pairs: DataFrame, layout: _Layout, settings: WarpSettings) -> DataFrame:
     """Assign every pair its block and its weight."""
     busy = pairs.groupBy("visitorid").agg(F.expr(f"ceil(count(*) / {VISITOR_PAIRS}) AS parts"))
     part = "pmod(xxhash64(itemid), coalesce(parts, 1))"
     # Scores span orders of magnitude; the logarithm keeps one purchase from drowning all views.
     weight = "1 + ln(greatest(score, 1)) / 10" if settings.weighted else "1"
     return lookup(pairs, busy.where("parts > 1"), "visitorid", "left").selectExpr(
-        f"int(pmod(pmod(xxhash64(visitorid), {layout.blocks}) + {part}, {layout.blocks})) AS block",
-        f"{PAIR} AS kind",
-        "visitorid AS id",
-        "itemid AS link",
+        f"int((pmod(xxhash64(visitorid), {layout.blocks}) + {part}) % {layout.blocks}) AS block",
+        "visitorid",
+        "itemid",
         f"float({weight}) AS weight",
     )
 
 
-def _routes(
-    examples: DataFrame, items: DataFrame, categories: DataFrame | None, layout: _Layout, seed: int
-) -> DataFrame:
-    """List for every vector the ``blocks`` that need it; an item's ``link`` is its category."""
-    lane = f"int(pmod(xxhash64(id, {seed}L), {layout.lanes}))"
-    as_negative = (
-        items.selectExpr("itemid AS id")
-        .where(f"{lane} < {layout.blocks}")
-        .selectExpr("id", f"explode(sequence({lane}, {layout.blocks - 1}, {layout.lanes})) AS block")
-    )
-    needed = as_negative.union(examples.select("link", "block"))
-    rows = examples.selectExpr(
-        f"{VISITOR} AS kind", "id", "bigint(NULL) AS link", "string(NULL) AS name", "block"
-    )
-    if categories is None:
-        rows = rows.union(needed.selectExpr(f"{ITEM}", "id", "NULL", "NULL", "block"))
-    else:
-        linked = categories.selectExpr("itemid AS id", "xxhash64(category) AS link", "category")
-        both = f"stack(2, {ITEM}, id, link, NULL, {CATEGORY}, link, NULL, category)"
-        rows = rows.union(lookup(needed, linked, "id", "left").selectExpr(both, "block"))
-    return (
-        rows.where("id IS NOT NULL")
-        .groupBy("kind", "id", "link", "name")
-        .agg(F.collect_set("block").alias("blocks"))
-        .withColumn("lane", F.expr(f"IF(kind = {ITEM}, {lane}, -1)"))
-    )
+def _negatives(items: DataFrame, layout: _Layout, seed: int) -> DataFrame:
+    """List every item for the blocks of its lane."""
+    laned = items.selectExpr("itemid", f"int(pmod(xxhash64(itemid, {seed}L), {layout.lanes})) lane")
+    blocks = f"explode(sequence(lane, {layout.blocks - 1}, {layout.lanes})) AS block"
+    return laned.where(f"lane < {layout.blocks}").selectExpr("itemid", blocks)
 
 
-def _initial_state(routes: DataFrame, settings: WarpSettings, start: DataFrame | None) -> DataFrame:
-    """Take vectors from ``start``, and otherwise small random factors and no bias."""
-    uniform = f"xxhash64(kind, id, i, {settings.seed}L) / pow(2, 64)"
-    factors = f"transform(sequence(1, {settings.factors}), i -> float({uniform} * {_INITIAL_SPREAD}))"
-    fresh = {"vector": F.expr(f"array_append({factors}, 0F)"), "squares": F.lit(_INITIAL_SQUARES)}
-    if start is None:
-        return routes.withColumns(fresh)
-    known = routes.join(start, ["kind", "id"], "left")
-    return known.withColumns({name: F.coalesce(name, value) for name, value in fresh.items()})
+def _starting_points(rows: DataFrame, start: DataFrame) -> DataFrame:
+    """Fetch for each block those of its vectors that exist already."""
+    ids = stages.ID_COLUMNS
+    needed = rows.selectExpr("block", f"posexplode(array({', '.join(ids.values())})) AS (kind, id)")
+    known = lookup(needed.distinct(), start.hint("merge"), ["kind", "id"])
+    own_id = (f"IF(kind = {kind}, id, NULL) AS {name}" for kind, name in ids.items())
+    return known.selectExpr("block", "numbers", *own_id)
 
 
-def _epoch(
-    state: DataFrame, examples: DataFrame, layout: _Layout, settings: WarpSettings, epoch: int
+def _prepare_blocks(
+    rows: DataFrame,
+    item_categories: DataFrame | None,
+    start: DataFrame | None,
+    layout: _Layout,
+    settings: WarpSettings,
 ) -> DataFrame:
-    """Train all blocks from ``state`` and merge their steps into the next state.
+    if item_categories is None:
+        rows = rows.selectExpr("*", "bigint(NULL) AS category_id")
+    else:
+        links = item_categories.selectExpr("itemid", "xxhash64(category) AS category_id")
+        rows = lookup(rows, links, "itemid", "left")
+    rows = rows.selectExpr("*", "CAST(array() AS array<float>) AS numbers")
+    if start is not None:
+        rows = rows.unionByName(_starting_points(rows, start), allowMissingColumns=True)
+    prepare = partial(stages.prepare_block, settings=settings)
+    return materialize(rows.repartitionById(layout.blocks, "block").mapInArrow(prepare, PARCELS))
 
-    Steps of a rarely seen item should add up. Those of an item that every block has already moved
-    to its optimum should be averaged, or it would overshoot once per block. ``damping`` covers
-    both: it is the progress that all updates would make in sequence, over the blocks' summed progress.
-    """
-    copies = state.selectExpr("*", "explode(blocks) AS block").selectExpr(
-        "block", "kind", "id", "link", "vector", "squares", f"lane = block % {layout.lanes} negative"
-    )
-    learn = partial(train_block, settings=settings, epoch=epoch, catalogue_size=layout.items)
-    progress = f"-expm1(-{{}} / {_SETTLING_UPDATES})".format
-    steps = (
-        copies.unionByName(examples.withColumn("vector", F.array()), allowMissingColumns=True)
-        .repartitionById(layout.blocks, "block")
-        .mapInArrow(learn, STEPS)
-        .groupBy("kind", "id")
-        .agg(
-            vector_sum("step", settings.factors + 1).alias("step"),
-            F.expr("sum(squares) AS new_squares"),
-            F.expr(f"{progress('sum(updates)')} / sum({progress('updates')}) AS damping"),
-        )
-    )
-    moved = (f"float(vector[{i}] + damping * step[{i}])" for i in range(settings.factors + 1))
-    return state.join(steps.hint("shuffle_hash"), ["kind", "id"], "left").selectExpr(
-        "kind",
-        "id",
-        f"IF(step IS NULL, vector, array({', '.join(moved)})) AS vector",
-        "squares + zeroifnull(new_squares) AS squares",
-        "link",
-        "name",
-        "lane",
-        "blocks",
+
+def _epoch(blocks: DataFrame, layout: _Layout, settings: WarpSettings, epoch: int) -> DataFrame:
+    """Turn the parcels of all pairs and copies into those of the next copies."""
+    sizes = {"catalogue_size": layout.items, "partitions": layout.blocks}
+    return (
+        blocks.repartitionById(layout.blocks, "destination")
+        .mapInArrow(partial(stages.learn_block, settings=settings, epoch=epoch, **sizes), PARCELS)
+        .repartitionById(layout.blocks, "destination")
+        .mapInArrow(partial(stages.merge_steps, settings=settings), PARCELS)
     )
 
 
@@ -156,46 +120,50 @@ def train(
     item_categories: DataFrame | None = None,
     start: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the epochs that ``progress`` does not hold yet and return the final state.
+    """Run the epochs that ``progress`` does not hold yet, and return the final ``PARAMETERS``.
 
     ``pairs`` holds distinct ``visitorid`` and ``itemid``, with a ``score`` if training is weighted.
-    ``start`` holds ``PARAMETERS`` to continue from; its items also serve as negatives.
+    ``start`` holds parameters to continue from; its items also serve as negatives.
     """
     spark = pairs.sparkSession
-    progress = progress or Folder(spark, scratch_path(spark, "epochs"))
-    saved = {epoch: progress / f"epoch-{epoch:04d}" for epoch in range(1, settings.epochs + 1)}
-    done = max((epoch for epoch, folder in saved.items() if folder.exists()), default=0)
-    if done == settings.epochs:
-        return spark.read.schema(_STATE).parquet(saved[done].path)
-
     mentions = pairs.selectExpr("itemid", "1 AS pairs")
     if start is not None:
         mentions = mentions.union(start.where(f"kind = {ITEM}").selectExpr("id", "0"))
     items = mentions.groupBy("itemid").agg(F.sum("pairs").alias("pairs"))
     layout = _Layout.of(*items.selectExpr("zeroifnull(sum(pairs))", "count(*)").first())
-    examples = materialize(_examples(pairs, layout, settings))
+    rows = _positives(pairs, layout, settings).unionByName(
+        _negatives(items, layout, settings.seed), allowMissingColumns=True
+    )
+    prepared = _prepare_blocks(rows, item_categories, start, layout, settings)
+    block_pairs, copies = (prepared.where(f"content = '{c}'") for c in (stages.PAIRS, stages.COPIES))
+
+    progress = progress or Folder(spark, scratch_path(spark, "epochs"))
+    saved = (int(name.removeprefix("epoch-")) for name in progress.names())
+    done = max((epoch for epoch in saved if epoch <= settings.epochs), default=0)
     if done:
-        state = spark.read.schema(_STATE).parquet(saved[done].path)
-    else:
-        routes = _routes(examples, items, item_categories, layout, settings.seed)
-        state = _initial_state(routes, settings, start)
+        copies = spark.read.schema(PARCELS).parquet((progress / f"epoch-{done}").path)
     for epoch in range(done + 1, settings.epochs + 1):
-        state = saved[epoch].publish_table(_epoch(state, examples, layout, settings, epoch))
-    return state
+        copies = _epoch(block_pairs.union(copies), layout, settings, epoch)
+        if epoch % settings.save_every == 0 or epoch == settings.epochs:
+            copies = (progress / f"epoch-{epoch}").publish_table(copies)
+    return copies.mapInArrow(partial(stages.primary_copies, settings=settings), PARAMETERS)
 
 
-def to_model(state: DataFrame, hybrid: bool = False) -> FactorModel:
-    """Turn the trainer's state into factor tables."""
+def to_model(parameters: DataFrame, item_categories: DataFrame | None = None) -> FactorModel:
+    """Turn the trainer's parameters into factor tables."""
 
-    def table(kind: int, key: str) -> DataFrame:
-        return state.where(f"kind = {kind}").selectExpr(
-            key,
-            "CAST(slice(vector, 1, size(vector) - 1) AS array<double>) AS factors",
-            "double(element_at(vector, -1)) AS bias",
+    def table(kind: int) -> DataFrame:
+        return parameters.where(f"kind = {kind}").selectExpr(
+            f"id AS {stages.ID_COLUMNS[kind]}",
+            "CAST(slice(numbers, 1, size(numbers) - 2) AS array<double>) AS factors",
+            "double(element_at(numbers, -2)) AS bias",
         )
 
-    categories = table(CATEGORY, "name AS category") if hybrid else None
-    return FactorModel(table(VISITOR, "id AS visitorid"), table(ITEM, "id AS itemid"), categories)
+    if item_categories is None:
+        return FactorModel(table(VISITOR), table(ITEM))
+    names = item_categories.selectExpr("xxhash64(category) AS category_id", "category").distinct()
+    categories = names.join(table(CATEGORY), "category_id").drop("category_id")
+    return FactorModel(table(VISITOR), table(ITEM), categories)
 
 
 def fit_warp(
@@ -208,5 +176,4 @@ def fit_warp(
 
     A visitor's bias cannot change the order of their items, so the loss leaves it at zero.
     """
-    state = train(pairs, settings, progress, item_categories)
-    return to_model(state, hybrid=item_categories is not None)
+    return to_model(train(pairs, settings, progress, item_categories), item_categories)

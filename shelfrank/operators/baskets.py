@@ -147,11 +147,12 @@ def frequent_sets(items: DataFrame, max_size: int = 4, min_baskets: int = 2) ->
 def item_families(items: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Group the items that chains of repeated joint purchases connect."""
     pairs = repeated_sets(items, 2, min_baskets)
-    links = pairs.select(F.explode("itemids").alias("itemid")).groupBy("itemid").count()
+    ends = pairs.select(F.explode("itemids").alias("itemid"))
+    links = ends.groupBy("itemid").agg(F.count("*").alias("links"))
     members = connected_components(pairs.selectExpr("itemids[0]", "itemids[1]"))
     members = members.toDF("itemid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, "group_id").join(links.toDF("itemid", "links"), "itemid")
+    return lookup(members, sizes, "group_id").join(links.hint("merge"), "itemid")
 
 
 def recommend_from_baskets(events: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
@@ -168,13 +169,13 @@ def recommend_from_baskets(events: DataFrame, visitors: DataFrame, k: int) -> Da
 
     pairs = _pairs(small, small, ["transactionid"], "item_a != item_b")
     partners = _count_baskets(pairs, "item_a", "item_b")
-    postings = partners.selectExpr("'item ' || item_a", "item_b", "baskets").union(
+    postings = partners.selectExpr("'item ' || item_a AS key", "item_b", "baskets").union(
         large.selectExpr("'basket ' || transactionid", "itemid", "1")
     )
     overlaps = lookup(chosen, large, "itemid").groupBy("visitorid", "transactionid").count()
     queries = chosen.selectExpr("visitorid", "'item ' || itemid", "1").union(
         overlaps.selectExpr("visitorid", "'basket ' || transactionid", "count")
     )
-    return top_products(queries, postings, chosen, k).selectExpr(
+    return top_products(queries, materialize(postings), chosen, k).selectExpr(
         "query AS visitorid", "rank", "candidate AS itemid", "bigint(score) AS score"
     )

@@ -24,6 +24,7 @@ def lookup(
 
     ``how`` is inner or one of the left joins, and ``condition`` is SQL that matches must also
     meet. The result has the columns of ``facts``, then the other columns of ``dimension``.
+    Prefer a left join for exploded facts: Spark underestimates their size and might broadcast them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_{key}" for key in keys}

@@ -105,7 +105,7 @@ def audit(
     )
     wanted = distinct_visitors(targets).withColumn("is_target", F.lit(True))
     counts = (
-        listed.join(unknown, "visitorid", "left")
+        listed.join(unknown.hint("merge"), "visitorid", "left")
         .join(wanted, "visitorid", "full")
         .selectExpr(
             "visitorid",

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cleaning import EVENT_ORDER, TimeRange
+from shelfrank.operators.cleaning import EVENT_ORDER, TimeRange, distinct_pairs
 from shelfrank.operators.joins import collect_if_small, lookup, mark
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.weighting import sum_pairs, with_scores
@@ -140,10 +140,15 @@ def train_end(flagged: DataFrame) -> Column:
 def warm_only(later: DataFrame, train: DataFrame) -> DataFrame:
     """Keep the rows whose visitor and whose item each occur in train, together or not."""
     for key in ("visitorid", "itemid"):
-        later = lookup(later, train.select(key).distinct(), key, "left_semi").select(later.columns)
+        later = lookup(later, train.select(key).distinct(), key, "left_semi")
     return later
 
 
+def held_out_pairs(flagged: DataFrame) -> DataFrame:
+    """List the distinct visitor-item pairs after the cut on which a model can be judged."""
+    return warm_only(distinct_pairs(flagged.where("NOT in_train")), flagged.where("in_train"))
+
+
 def with_sides(flagged: DataFrame) -> DataFrame:
     """Replace ``in_train`` by ``side``: train, test, cold_visitor, cold_item or cold_both."""
     columns = flagged.drop("in_train").columns
