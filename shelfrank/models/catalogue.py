@@ -17,10 +17,9 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions.vectors import dot
 from shelfrank.models.item_block import ItemBlock
-from shelfrank.operators.joins import collect_if_small, lookup
+from shelfrank.operators.joins import collect_if_small, lookup, parallelism, spread
 from shelfrank.operators.lists import pack, unpack
 from shelfrank.operators.ordering import best_items, number_rows
-from shelfrank.session import parallelism
 from shelfrank.sources.scratch import materialize
 
 # With 10 factors, a block takes 24 MB.
@@ -35,11 +34,16 @@ _RIVALS = "visitorid bigint, itemid bigint, bar double, higher bigint, equal big
 _NO_BAR = "double('-inf') AS bar"
 
 
+def _row_key(rows: DataFrame) -> list[str]:
+    """Pairs are distributed by both ids, so that those of a crawler spread out too."""
+    return [name for name in ("visitorid", "itemid") if name in rows.columns]
+
+
 def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Apply ``kernel`` to rows and items that have the same ``block``, in tiles of bounded size."""
     tiles = rows.groupBy("block").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
-    keys = ", ".join(name for name in ("visitorid", "itemid") if name in rows.columns)
-    left = lookup(rows, tiles, "block").selectExpr("*", f"pmod(xxhash64({keys}), tiles) AS tile")
+    tile = f"pmod(xxhash64({', '.join(_row_key(rows))}), tiles) AS tile"
+    left = lookup(rows, tiles, "block", "left").selectExpr("*", tile)
     right = lookup(items, tiles, "block").selectExpr(
         "block AS item_block",
         "explode(sequence(0, tiles - 1)) AS item_tile",
@@ -94,8 +98,7 @@ class Catalogue:
             block = ItemBlock(head.value)
             return (kernel(block, batch) for batch in batches if len(batch))
 
-        keys = [name for name in ("visitorid", "itemid") if name in rows.columns]
-        return rows.repartition(parallelism(rows.sparkSession), *keys).mapInArrow(run, schema)
+        return spread(rows, *_row_key(rows)).mapInArrow(run, schema)
 
     def _to_tail(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every later ``block`` in which an item could reach its ``bar``."""

@@ -14,117 +14,143 @@ import pyarrow.compute as pc
 
 from shelfrank.functions.arrays import places_within, to_lists, to_matrix
 
-# Screening scores held at a time; small enough to stay in the processor's cache.
-_SCREEN_CELLS = 1 << 19
+# Products of this shape stay in the processor's cache, which makes them several times faster.
+_VISITORS_AT_ONCE = 64
+_ITEMS_AT_ONCE = 1024
 
 
-class _Screen(NamedTuple):
-    """Rough scores of some visitor ``rows`` without their bias, scaled to lie between -1 and 1.
+class _Visitors(NamedTuple):
+    """Some ``rows`` of a batch.
 
-    A row's scores are in multiples of its ``unit`` and are off by less than half its ``doubt``.
+    Their screening scores leave out the ``bias`` and are in multiples of ``unit``, which puts them
+    between -1 and 1. They are off by less than half of ``doubt``.
     """
 
     rows: slice
-    scores: np.ndarray
+    factors: np.ndarray
+    bias: np.ndarray
+    directions: np.ndarray
     unit: np.ndarray
-    doubt: np.ndarray
+    doubt: float
 
 
-def _count_per_row(mask: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(np.count_nonzero, mask), np.int64, len(mask))
-
-
-def _cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
-
-
-def _at_most_kth_greatest(screen: np.ndarray, k: int) -> np.ndarray:
-    """Bound each row's k-th greatest value from below, by the k-th greatest of 8k group maxima."""
-    groups = min(8 * k, screen.shape[1])
-    if groups < k:
-        return np.full(len(screen), -np.inf, screen.dtype)
-    usable = screen.shape[1] // groups * groups
-    maxima = screen[:, :usable].reshape(len(screen), -1, groups).max(axis=1)
-    return np.partition(maxima, groups - k, axis=1)[:, groups - k]
+def _cells(mask: np.ndarray, first_column: int) -> np.ndarray:
+    """Return the rows and the columns at which a sparse ``mask`` is true, searching by bytes."""
+    packed = np.packbits(mask)
+    occupied = np.flatnonzero(packed != 0)
+    byte, bit = np.divmod(np.flatnonzero(np.unpackbits(packed[occupied]).view(bool)), 8)
+    row, column = np.divmod(occupied[byte] * 8 + bit, mask.shape[1])
+    return np.array([row, column + first_column])
 
 
 class ItemBlock:
-    """The vectors of a bounded, non-empty set of items, in the order of their ids."""
+    """The vectors of a bounded, non-empty set of items, longest first."""
 
     def __init__(self, items: pa.Table):
-        items = items.sort_by("itemid")
-        self.ids = items["itemid"].to_numpy()
-        self.factors = to_matrix(items["factors"])
-        self.bias = items["bias"].to_numpy()
-        extended = np.column_stack([self.factors, self.bias])
-        self.longest = np.linalg.norm(extended, axis=1).max() or 1.0
-        self.directions = np.ascontiguousarray(extended.T / self.longest, np.float32)
-
-    def _screens(self, visitors: pa.RecordBatch) -> Iterator[_Screen]:
-        extended = np.column_stack([to_matrix(visitors["factors"]), np.ones(len(visitors))])
+        vectors = np.column_stack([to_matrix(items["factors"]), items["bias"].to_numpy()])
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-lengths)
+        self.ids, self.vectors = items["itemid"].to_numpy()[order], vectors[order]
+        self.by_id = np.argsort(self.ids)
+        self.longest = lengths.max() or 1.0
+        self.lengths = lengths[order] / self.longest
+        # The appended 1 lets the same product subtract each visitor's level.
+        directions = np.pad(self.vectors.T / self.longest, ((0, 1), (0, 0)), constant_values=1)
+        self.strips = {
+            first: np.ascontiguousarray(directions[:, first : first + _ITEMS_AT_ONCE], np.float32)
+            for first in range(0, len(order), _ITEMS_AT_ONCE)
+        }
+
+    def _in_chunks(self, batch: pa.RecordBatch) -> Iterator[_Visitors]:
+        factors, bias = to_matrix(batch["factors"]), batch["bias"].to_numpy()
+        extended = np.column_stack([factors, np.ones(len(batch))])
         lengths = np.linalg.norm(extended, axis=1)
-        directions = (extended / lengths[:, None]).astype(np.float32)
-        unit = lengths * self.longest
-        rounding = (extended.shape[1] + 4) * np.finfo(np.float32).eps
-        doubt = np.minimum(rounding + 1e-15 * abs(visitors["bias"].to_numpy()) / unit, 4)
-        step = max(8, _SCREEN_CELLS // len(self.ids))
-        buffer = np.empty((step, len(self.ids)), np.float32)
-        for start in range(0, len(visitors), step):
-            rows = slice(start, min(start + step, len(visitors)))
-            screen = np.matmul(directions[rows], self.directions, out=buffer[: rows.stop - start])
-            yield _Screen(rows, screen, unit[rows], doubt[rows].astype(np.float32))
-
-    def _exact(self, factors: np.ndarray, bias: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Score each visitor row against the item in the same place of ``columns``."""
-        total = np.zeros(len(columns))
-        for products in (factors * self.factors[columns]).T:
+        directions, unit = extended / lengths[:, None], lengths * self.longest
+        doubt = (2 * extended.shape[1] + 8) * np.finfo(np.float32).eps + 1e-15 * abs(bias) / unit
+        for start in range(0, len(batch), _VISITORS_AT_ONCE):
+            rows = slice(start, start + _VISITORS_AT_ONCE)
+            columns = (column[rows] for column in (factors, bias, directions, unit))
+            yield _Visitors(rows, *columns, float(min(doubt[rows].max(), 4)))
+
+    def _screen(self, visitors: _Visitors, level: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield, from a first column on, how far the screening scores exceed each row's level."""
+        level = np.clip(level, -2, 2)
+        weights = np.column_stack([visitors.directions, -level]).astype(np.float32)
+        lowest = level.min()
+        for first, strip in self.strips.items():
+            # An item that is shorter than every level cannot reach any of them.
+            if first == 0 or self.lengths[first] >= lowest:
+                yield first, weights @ strip
+
+    def _exact(self, visitors: _Visitors, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        items = self.vectors.take(column, axis=0)
+        total = np.zeros(len(row))
+        for products in (visitors.factors.take(row, axis=0) * items[:, :-1]).T:
             total += products
-        return total + bias + self.bias[columns]
-
-    def _hide_seen(self, screen: np.ndarray, seen: pa.ListArray) -> None:
-        columns = np.searchsorted(self.ids, pc.list_flatten(seen).to_numpy())
-        screen[pc.list_parent_indices(seen).to_numpy(), columns] = -np.inf
-
-    def top_items(self, visitors: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        return total + visitors.bias[row] + items[:, -1]
+
+    def _unseen(self, seen: pa.ListArray) -> np.ndarray:
+        places = np.searchsorted(self.ids, pc.list_flatten(seen).to_numpy(), sorter=self.by_id)
+        unseen = np.ones((len(seen), len(self.ids)), bool)
+        unseen[pc.list_parent_indices(seen).to_numpy(), self.by_id[places]] = False
+        return unseen
+
+    def _at_most_kth_best(self, visitors: _Visitors, k: int, unseen: np.ndarray | None):
+        """Bound each row's k-th best screening score from below, using the longest items."""
+        maxima = np.full((len(visitors.bias), _ITEMS_AT_ONCE * (1 + k // 256)), -np.inf, np.float32)
+        for first, scores in self._screen(visitors, np.zeros(len(visitors.bias))):
+            if first >= max(4 * maxima.shape[1], len(self.ids) // 4):
+                break
+            if unseen is not None:
+                scores[~unseen[:, first : first + _ITEMS_AT_ONCE]] = -np.inf
+            best = maxima[:, first % maxima.shape[1] :][:, : scores.shape[1]]
+            np.maximum(best, scores, out=best)
+        return np.partition(maxima, -k, axis=1)[:, -k]
+
+    def top_items(self, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """List each visitor's ``k`` best items that reach ``bar`` and are not in ``seen``."""
-        factors, bias = to_matrix(visitors["factors"]), visitors["bias"].to_numpy()
-        bar = visitors["bar"].to_numpy()
         found = []
-        for rows, screen, _, doubt in self._screens(visitors):
-            if "seen" in visitors.schema.names:
-                self._hide_seen(screen, visitors["seen"][rows])
-            threshold = np.maximum(_at_most_kth_greatest(screen, k) - doubt, np.float32(-2))
-            row, column = _cells(screen >= threshold[:, None])
-            score = self._exact(factors[rows][row], bias[rows][row], column)
-            order = np.lexsort((-score, row))
-            places = places_within(np.bincount(row, minlength=len(screen)))
-            order = order[(places < k) & (score[order] >= bar[rows][row])]
-            lengths = np.bincount(row[order], minlength=len(screen))
-            found.append((self.ids[column[order]], score[order], lengths))
+        for visitors in self._in_chunks(batch):
+            rows = batch[visitors.rows]
+            unseen = self._unseen(rows["seen"]) if "seen" in rows.schema.names else None
+            level = self._at_most_kth_best(visitors, k, unseen) - visitors.doubt
+            cells = [_cells(excess >= 0, first) for first, excess in self._screen(visitors, level)]
+            row, column = np.hstack(cells)
+            score = self._exact(visitors, row, column)
+            eligible = score >= rows["bar"].to_numpy()[row]
+            if unseen is not None:
+                eligible &= unseen[row, column]
+            row, ids, score = row[eligible], self.ids[column[eligible]], score[eligible]
+
+            order = np.argsort(ids)
+            order = order[np.lexsort((-score[order], row[order].astype(np.int16)))]
+            counts = np.bincount(row, minlength=len(rows))
+            order = order[places_within(counts) < k]
+            found.append((ids[order], score[order], np.minimum(counts, k)))
         ids, scores, lengths = map(np.concatenate, zip(*found))
-        return pa.record_batch(
-            {
-                "visitorid": visitors["visitorid"],
-                "itemids": to_lists(ids, lengths),
-                "scores": to_lists(scores, lengths),
-            }
-        )
+        lists = {"itemids": to_lists(ids, lengths), "scores": to_lists(scores, lengths)}
+        return pa.record_batch({"visitorid": batch["visitorid"], **lists})
 
     def count_rivals(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
-        """Count the items that score above each pair's ``bar``, or equal it, or precede it."""
-        factors, bias = to_matrix(pairs["factors"]), pairs["bias"].to_numpy()
+        """Count the items that score above each pair's ``bar``, that equal it, and that precede it."""
         bar, own = pairs["bar"].to_numpy(), pairs["itemid"].to_numpy()
-        higher, equal, ahead = np.zeros((3, len(pairs)), np.int64)
-        for rows, screen, unit, doubt in self._screens(pairs):
-            level = np.clip((bar[rows] - bias[rows]) / unit, -2, 2).astype(np.float32)
-            above = screen > (level + doubt)[:, None]
-            higher[rows] = ahead[rows] = _count_per_row(above)
-            row, column = _cells((screen >= (level - doubt)[:, None]) ^ above)
-            row += rows.start
-            score = self._exact(factors[row], bias[row], column)
-            wins, ties = score > bar[row], score == bar[row]
-            np.add.at(higher, row[wins], 1)
+        higher, equal, tied_ahead = np.zeros((3, len(pairs)), np.int64)
+        counter = np.min_scalar_type(len(self.ids) // _ITEMS_AT_ONCE + 1)
+        for visitors in self._in_chunks(pairs):
+            level = (bar[visitors.rows] - visitors.bias) / visitors.unit - visitors.doubt
+            clear_wins, cells = np.zeros((len(level), _ITEMS_AT_ONCE), counter), []
+            for first, excess in self._screen(visitors, level):
+                above = excess > 2 * visitors.doubt
+                clear_wins[:, : above.shape[1]] += above.view(np.uint8)
+                cells.append(_cells((excess >= 0) ^ above, first))
+            higher[visitors.rows] = clear_wins.sum(axis=1)
+
+            row, column = np.hstack(cells)
+            score = self._exact(visitors, row, column)
+            row += visitors.rows.start
+            ties = score == bar[row]
+            np.add.at(higher, row[score > bar[row]], 1)
             np.add.at(equal, row[ties], 1)
-            np.add.at(ahead, row[wins | (ties & (self.ids[column] < own[row]))], 1)
-        keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
-        return pa.record_batch({**keys, "higher": higher, "equal": equal, "ahead": ahead})
+            np.add.at(tied_ahead, row[ties & (self.ids[column] < own[row])], 1)
+        counts = {"higher": higher, "equal": equal, "ahead": higher + tied_ahead}
+        return pa.record_batch({name: pairs[name] for name in ("visitorid", "itemid", "bar")} | counts)

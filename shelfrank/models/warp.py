@@ -130,7 +130,10 @@ def train(
     if start is not None:
         mentions = mentions.union(start.where(f"kind = {ITEM}").selectExpr("id", "0"))
     items = mentions.groupBy("itemid").agg(F.sum("pairs").alias("pairs"))
-    layout = _Layout.of(*items.selectExpr("zeroifnull(sum(pairs))", "count(*)").first())
+    pair_count, item_count = items.agg(F.sum("pairs"), F.count("*")).first()
+    if not pair_count:
+        return spark.createDataFrame([], PARAMETERS)
+    layout = _Layout.of(pair_count, item_count)
     rows = _positives(pairs, layout, settings).unionByName(
         _negatives(items, layout, settings.seed), allowMissingColumns=True
     )

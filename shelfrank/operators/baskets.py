@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, parallelism
 from shelfrank.operators.sparse_product import top_products
-from shelfrank.session import parallelism
 from shelfrank.sources.scratch import materialize
 
 BASKET_ITEMS = "transactionid bigint, itemid bigint"

@@ -67,6 +67,7 @@ def recommend_from_categories(
         shelf.select("category", "itemid", "popularity"),
         seen.select("visitorid", "itemid"),
         k,
+        disjoint=True,
     ).toDF("visitorid", "rank", "itemid", "score")
     return lookup(best, shelf, "itemid").selectExpr(
         "visitorid", "rank", "itemid", "category", "bigint(score) AS score"

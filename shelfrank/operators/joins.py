@@ -1,9 +1,9 @@
-"""Joins that tolerate hot keys, and the size check that stands before every broadcast."""
+"""Joins and partitioning that tolerate hot keys, and the size check before every broadcast."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,21 @@ def mark(facts: DataFrame, members: DataFrame, on: str | Sequence[str], name: st
     return lookup(facts, flags, on, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Return the partition count for stages whose cost is far larger than their input.
+
+    Adaptive execution sizes partitions by bytes and would run such a stage in one task.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Distribute rows by ``keys`` over the whole cluster, ahead of a costly stage."""
+    # The explicit hash keeps Spark from reusing, and then coalescing, a shuffle on the same keys.
+    return frame.repartition(parallelism(frame.sparkSession), F.xxhash64(*keys))
+
+
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """Fetch all rows if there are at most ``max_rows``; otherwise return None.
 

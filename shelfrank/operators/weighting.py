@@ -107,8 +107,8 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def score_tallies(tallies: DataFrame) -> DataFrame:
-    """Score every pair as a rebuild from all the tallied events would.
+def score_tallies(tallies: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
+    """Score every pair, or those of some ``visitors``, as a rebuild from all events would.
 
     Columns: the pair, ``events``, ``first_ms``, ``last_ms``, ``score`` and ``recency_score``.
     """
@@ -116,8 +116,9 @@ def score_tallies(tallies: DataFrame) -> DataFrame:
         F.sum("events").alias("events"), F.min("first_ms").alias("first_ms")
     )
     lateness = "CAST(total_ms - CAST(origin_ms AS decimal(19,0)) * events AS double)"
+    wanted = tallies if visitors is None else lookup(tallies, visitors, "visitorid", "left_semi")
     return (
-        lookup(tallies, _weights(types), "event")
+        lookup(wanted, _weights(types), "event")
         .groupBy("visitorid", "itemid")
         .agg(
             F.sum("events").alias("events"),

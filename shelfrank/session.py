@@ -16,12 +16,3 @@ SETTINGS = {
 def session_builder(app_name: str = "shelfrank") -> SparkSession.Builder:
     """Return a builder with the recommended settings; master and resources are the caller's."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
-
-
-def parallelism(spark: SparkSession) -> int:
-    """Return the partition count for stages whose cost is far larger than their input.
-
-    Adaptive execution sizes partitions by bytes and would run such a stage in one task.
-    """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

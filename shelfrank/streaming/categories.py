@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.jobs.inputs import load_category_rows
 from shelfrank.operators import categories
 from shelfrank.operators.cleaning import EVENT_COLUMNS, WITHHELD, TimeRange, clean
+from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
 from shelfrank.sources.readers import EVENTS, ITEM_PROPERTIES
 from shelfrank.sources.scratch import materialize
@@ -30,7 +31,8 @@ def follow_categorised_events(
     rows = materialize(load_category_rows(spark, properties))
 
     def apply(batch: DataFrame, label: str) -> None:
-        table.commit_once(label, lambda: categories.categorised_asof(batch, rows))
+        relevant = lookup(rows, batch.select("itemid").distinct(), "itemid", "left_semi")
+        table.commit_once(label, lambda: categories.categorised_asof(batch, relevant))
 
     stream = clean(arriving(spark, events, EVENTS, pace), excluded).select(EVENT_COLUMNS)
     consume(stream, folder, pace, apply)

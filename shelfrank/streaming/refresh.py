@@ -17,7 +17,6 @@ from shelfrank.operators.cleaning import (
     clean,
     distinct_visitors,
 )
-from shelfrank.operators.joins import lookup
 from shelfrank.operators.lists import LIST_LENGTH, unpack
 from shelfrank.sources.folder import Folder
 from shelfrank.sources.readers import EVENTS, read_target_visitors
@@ -34,7 +33,7 @@ def follow_model(
     targets: str,
     output: str,
     length: int = LIST_LENGTH,
-    warp: WarpSettings = WarpSettings(epochs=5),
+    warp: WarpSettings = WarpSettings(),
     pace: Pace = Pace(),
     excluded: TimeRange | None = WITHHELD,
 ) -> DataFrame:
@@ -51,7 +50,7 @@ def follow_model(
     lists = Table(folder / "lists", _LISTS, latest_wins("visitorid"))
 
     def retrain(active: DataFrame, label: str) -> DataFrame:
-        history = lookup(weighting.score_tallies(tallies.read()), active, "visitorid", "left_semi")
+        history = weighting.score_tallies(tallies.read(), active)
         pairs = materialize(history.select("visitorid", "itemid", "score"))
         # Every batch draws other negatives, and a replayed batch the same again.
         settings = replace(warp, seed=warp.seed + crc32(label.encode()))
