@@ -57,6 +57,12 @@ def export_lists(
     return widen(read_wide_lists(spark, exported.path).withColumnRenamed("slots", "itemids"), length)
 
 
+def lookup_table(spark: SparkSession, output: str) -> Table:
+    """Open the table that holds every visitor's current list."""
+    schema = "visitorid bigint, itemids array<bigint>"
+    return Table(Folder(spark, output) / "lookup", schema, latest_wins("visitorid"))
+
+
 def roll_out_lists(
     spark: SparkSession,
     lists: str,
@@ -71,8 +77,7 @@ def roll_out_lists(
     Keeps the table ``lookup``, which the first run fills from the wide file ``lists``. A
     ``release`` name that was rolled out before is only reported again.
     """
-    schema = "visitorid bigint, itemids array<bigint>"
-    table = Table(Folder(spark, output) / "lookup", schema, latest_wins("visitorid"))
+    table = lookup_table(spark, output)
     table.commit_once("initial", lambda: served(read_wide_lists(spark, lists)))
     label = f"release-{release}"
     listed = read_target_visitors(spark, targets)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Building small DataFrames, and comparing Spark results with DuckDB's."""
 
 from pathlib import Path
 
@@ -6,7 +6,21 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Build a DataFrame through Arrow, which needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """Collect rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
