@@ -33,4 +33,5 @@ def to_parcels(records: np.ndarray, destinations: np.ndarray, content: str) -> p
 def from_parcels(batches: list[pa.RecordBatch], content: str, dtype: np.dtype) -> np.ndarray:
     """Unpack all parcels with the given content into one read-only structured array."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    return np.frombuffer(b"".join(row["records"] for row in rows if row["content"] == content), dtype)
+    packed = b"".join(row["records"] for row in rows if row["content"] == content)
+    return np.frombuffer(packed, dtype)

@@ -54,7 +54,8 @@ def export_lists(
 
     exported = run / "recommendations.csv"
     csv_step(exported, build)
-    return widen(read_wide_lists(spark, exported.path).withColumnRenamed("slots", "itemids"), length)
+    written = read_wide_lists(spark, exported.path)
+    return widen(written.withColumnRenamed("slots", "itemids"), length)
 
 
 def lookup_table(spark: SparkSession, output: str) -> Table:

@@ -13,7 +13,6 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfrank.functions.vectors import dot
 from shelfrank.models.item_block import ItemBlock
@@ -91,7 +90,7 @@ class Catalogue:
     def _in_head(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Apply ``kernel`` to all rows and the first block."""
         if not self.size:
-            return rows.sparkSession.createDataFrame([], StructType.fromDDL(schema))
+            return rows.sparkSession.createDataFrame([], schema)
         head = self._head
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +101,13 @@ class Catalogue:
 
     def _to_tail(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every later ``block`` in which an item could reach its ``bar``."""
-        longest = self.items.where("block > 0").groupBy("block").agg(F.max("length").alias("length"))
-        # One number per block; lengths fall from block to block.
+        longest = self.items.where("block > 0").groupBy("block").agg(F.expr("max(length) length"))
+        # One number per block. Lengths fall from block to block, so those in reach come first.
         lengths = longest.agg(F.collect_list("length")).scalar()
+        own_length = F.sqrt(dot("factors", "factors") + 1)
         reach = "size(filter(lengths, length -> length * own_length * (1 + 1e-9) + bias >= bar))"
         return (
-            rows.withColumns({"lengths": lengths, "own_length": F.sqrt(dot("factors", "factors") + 1)})
+            rows.withColumns({"lengths": lengths, "own_length": own_length})
             .selectExpr(*rows.columns, f"explode(sequence(0L, {reach})) AS block")
             .where("block > 0")
         )
@@ -125,7 +125,7 @@ class Catalogue:
                 return rows
             placed = lookup(seen, self.items.select("itemid", "block"), "itemid")
             # A group holds at most the items of one block.
-            hidden = placed.groupBy("visitorid", "block").agg(F.collect_list("itemid").alias("seen"))
+            hidden = placed.groupBy("visitorid", "block").agg(F.expr("collect_list(itemid) seen"))
             joined = rows.join(hidden, ["visitorid", "block"], "left")
             return joined.withColumn("seen", F.coalesce("seen", F.array()))
 
@@ -146,7 +146,8 @@ class Catalogue:
         other, ``tied`` candidates. Pairs whose visitor or item has no factors are dropped.
         """
         own = self.items.selectExpr("itemid", "factors AS item_factors", "bias AS item_bias")
-        rows = lookup(lookup(pairs.select("visitorid", "itemid"), own, "itemid"), visitors, "visitorid")
+        rows = lookup(pairs.select("visitorid", "itemid"), own, "itemid")
+        rows = lookup(rows, visitors, "visitorid")
         bar = dot("factors", "item_factors") + F.col("bias") + F.col("item_bias")
         rows = rows.select("visitorid", "itemid", "factors", "bias", bar.alias("bar"))
         if self.blocks <= 1:
@@ -159,6 +160,5 @@ class Catalogue:
                 .groupBy("visitorid", "itemid", "bar")
                 .agg(*(F.sum(name).alias(name) for name in ("higher", "equal", "ahead")))
             )
-        return counts.selectExpr(
-            "visitorid", "itemid", "bar AS score", "ahead + 1 AS rank", "higher", "equal - 1 AS tied"
-        )
+        places = ["ahead + 1 AS rank", "higher", "equal - 1 AS tied"]
+        return counts.selectExpr("visitorid", "itemid", "bar AS score", *places)

@@ -95,7 +95,9 @@ class ItemBlock:
         unseen[pc.list_parent_indices(seen).to_numpy(), self.by_id[places]] = False
         return unseen
 
-    def _at_most_kth_best(self, visitors: _Visitors, k: int, unseen: np.ndarray | None):
+    def _at_most_kth_best(
+        self, visitors: _Visitors, k: int, unseen: np.ndarray | None
+    ) -> np.ndarray:
         """Bound each row's k-th best screening score from below, using the longest items."""
         maxima = np.full((len(visitors.bias), _ITEMS_AT_ONCE * (1 + k // 256)), -np.inf, np.float32)
         for first, scores in self._screen(visitors, np.zeros(len(visitors.bias))):
@@ -132,7 +134,7 @@ class ItemBlock:
         return pa.record_batch({"visitorid": batch["visitorid"], **lists})
 
     def count_rivals(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
-        """Count the items that score above each pair's ``bar``, that equal it, and that precede it."""
+        """Count the items that score above each pair's ``bar``, equal it, or rank ahead of it."""
         bar, own = pairs["bar"].to_numpy(), pairs["itemid"].to_numpy()
         higher, equal, tied_ahead = np.zeros((3, len(pairs)), np.int64)
         counter = np.min_scalar_type(len(self.ids) // _ITEMS_AT_ONCE + 1)
@@ -153,4 +155,5 @@ class ItemBlock:
             np.add.at(equal, row[ties], 1)
             np.add.at(tied_ahead, row[ties & (self.ids[column] < own[row])], 1)
         counts = {"higher": higher, "equal": equal, "ahead": higher + tied_ahead}
-        return pa.record_batch({name: pairs[name] for name in ("visitorid", "itemid", "bar")} | counts)
+        keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
+        return pa.record_batch(keys | counts)

@@ -38,7 +38,9 @@ class AlsSettings:
     regularisation: float = 0.01
 
 
-def _solve(pairs: DataFrame, key: str, fixed: DataFrame, confidence: float, ridge: str) -> DataFrame:
+def _solve(
+    pairs: DataFrame, key: str, fixed: DataFrame, confidence: float, ridge: str
+) -> DataFrame:
     """Find the best ``factors`` of each ``key``, given the other side's ``fixed`` id and factors.
 
     ``ridge`` is an aggregate SQL expression. The normal equations are sums over pairs, so they are

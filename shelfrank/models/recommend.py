@@ -40,7 +40,7 @@ def _without_hopeless_cold_items(items: DataFrame, k: int) -> DataFrame:
 
 
 def hybrid_lists(visitors: DataFrame, hybrid_items: DataFrame, k: int) -> DataFrame:
-    """Rank rows of ``FactorModel.hybrid_items`` for each visitor, with ``category`` and ``cold``."""
+    """Rank ``FactorModel.hybrid_items`` for each visitor, with ``category`` and ``cold``."""
     items = materialize(hybrid_items)
     ranked = unpack(Catalogue(_without_hopeless_cold_items(items, k)).top_items(visitors, k))
     return lookup(ranked, items.select("itemid", "category", "cold"), "itemid", "left")

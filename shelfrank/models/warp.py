@@ -138,7 +138,8 @@ def train(
         _negatives(items, layout, settings.seed), allowMissingColumns=True
     )
     prepared = _prepare_blocks(rows, item_categories, start, layout, settings)
-    block_pairs, copies = (prepared.where(f"content = '{c}'") for c in (stages.PAIRS, stages.COPIES))
+    block_pairs = prepared.where(F.col("content") == stages.PAIRS)
+    copies = prepared.where(F.col("content") == stages.COPIES)
 
     progress = progress or Folder(spark, scratch_path(spark, "epochs"))
     saved = (int(name.removeprefix("epoch-")) for name in progress.names())

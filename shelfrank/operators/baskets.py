@@ -35,22 +35,27 @@ def basket_items(events: DataFrame) -> DataFrame:
 def _pairs(firsts: DataFrame, members: DataFrame, group: list[str], condition: str) -> DataFrame:
     """Pair each of ``firsts`` with the ``members`` of its group, as ``item_a`` and ``item_b``.
 
-    The members are hashed into chunks and each first item meets each chunk in a task of its own
-    choosing, so the pairs of one large group come from the whole cluster.
+    Both sides are hashed into chunks, and the join key names a chunk of each. No key therefore
+    yields more than about ``CHUNK_ITEMS`` squared pairs, however large the group is.
     """
-    sizes = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {CHUNK_ITEMS}) AS chunks"))
-    own, each = "pmod(xxhash64(itemid), chunks)", "explode(sequence(0, chunks - 1))"
+    roles = firsts.selectExpr(*group, "true AS is_first").union(members.selectExpr(*group, "false"))
+    chunks = roles.groupBy(group).agg(
+        F.expr(f"ceil(count_if(is_first) / {CHUNK_ITEMS}) AS chunks_a"),
+        F.expr(f"ceil(count_if(NOT is_first) / {CHUNK_ITEMS}) AS chunks_b"),
+    )
     tile = [*group, "chunk_a", "chunk_b"]
-    partitions = parallelism(members.sparkSession)
 
-    def side(rows: DataFrame, name: str, chunk_a: str, chunk_b: str) -> DataFrame:
-        tiled = lookup(rows, sizes, group).selectExpr(
-            "*", f"{chunk_a} AS chunk_a", f"{chunk_b} AS chunk_b"
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = lookup(rows, chunks.where("chunks_a * chunks_b > 0"), group).selectExpr(
+            *rows.drop("itemid").columns,
+            f"itemid AS item_{own}",
+            f"pmod(xxhash64(itemid), chunks_{own}) AS chunk_{own}",
+            f"explode(sequence(0, chunks_{other} - 1)) AS chunk_{other}",
         )
-        return tiled.drop("chunks").withColumnRenamed("itemid", name).repartition(partitions, *tile)
+        return tiled.repartition(parallelism(rows.sparkSession), *tile).hint("merge")
 
-    left, right = side(firsts, "item_a", own, each), side(members, "item_b", each, own)
-    return left.join(right.hint("merge"), tile).where(condition).drop("chunk_a", "chunk_b")
+    pairs = side(firsts, "a", "b").join(side(members, "b", "a"), tile)
+    return pairs.where(condition).drop("chunk_a", "chunk_b")
 
 
 def _count_baskets(occurrences: DataFrame, *keys: str) -> DataFrame:
@@ -157,24 +162,30 @@ def item_families(items: DataFrame, min_baskets: int = 2) -> DataFrame:
 def recommend_from_baskets(events: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
     """Rank items by the baskets that they share with those a visitor carted or bought.
 
-    Ordinary baskets are summed into pair counts, and a chosen item leads to its partners. A large
-    basket stays a list of its own, weighted by how many chosen items it holds: the same sum.
+    A chosen item leads to its partners, summed over its baskets. A basket that is far larger than
+    the number of visitors who chose the item is not paired. It stays one list, which a visitor
+    weights by the chosen items in it; that gives the same sum.
     """
-    items = basket_items(events)
-    sized = materialize(lookup(items, items.groupBy("transactionid").count(), "transactionid"))
-    small, large = (sized.where(f"count {test} {CHUNK_ITEMS}").drop("count") for test in ("<=", ">"))
+    items = materialize(basket_items(events))
     carted = events.where("event IN ('addtocart', 'transaction')")
     chosen = materialize(distinct_pairs(lookup(carted, visitors, "visitorid", "left_semi")))
-
-    pairs = _pairs(small, small, ["transactionid"], "item_a != item_b")
-    partners = _count_baskets(pairs, "item_a", "item_b")
-    postings = partners.selectExpr("'item ' || item_a AS key", "item_b", "baskets").union(
-        large.selectExpr("'basket ' || transactionid", "itemid", "1")
-    )
-    overlaps = lookup(chosen, large, "itemid").groupBy("visitorid", "transactionid").count()
-    queries = chosen.selectExpr("visitorid", "'item ' || itemid", "1").union(
-        overlaps.selectExpr("visitorid", "'basket ' || transactionid", "count")
+    choosers = chosen.groupBy("itemid").agg(F.count("*").alias("choosers"))
+    sizes = items.groupBy("transactionid").agg(F.count("*").alias("size"))
+    held = lookup(lookup(items, choosers, "itemid"), sizes, "transactionid")
+    is_large = F.col("size") > CHUNK_ITEMS * F.col("choosers")
+    in_small, in_large = (held.where(test).select(items.columns) for test in (~is_large, is_large))
+
+    pairs = _pairs(materialize(in_small), items, ["transactionid"], "item_a != item_b")
+    postings = _count_baskets(pairs, "item_a", "item_b").selectExpr(
+        "'item ' || item_a AS key", "item_b", "baskets"
     )
+    queries = chosen.selectExpr("visitorid", "'item ' || itemid AS key", "1 AS weight")
+    if not in_large.isEmpty():
+        large = lookup(items, in_large.drop("itemid").distinct(), "transactionid", "left_semi")
+        overlaps = lookup(chosen, in_large, "itemid").groupBy("visitorid", "transactionid").count()
+        key = "'basket ' || transactionid"
+        postings = postings.union(large.selectExpr(key, "itemid", "1"))
+        queries = materialize(queries.union(overlaps.selectExpr("visitorid", key, "count")))
     return top_products(queries, materialize(postings), chosen, k).selectExpr(
         "query AS visitorid", "rank", "candidate AS itemid", "bigint(score) AS score"
     )

@@ -131,7 +131,8 @@ def _asof_by_timeline(events: DataFrame, rows: DataFrame) -> DataFrame:
         .agg(F.max("record").alias("record"))
         .withColumn("slot", _slot())
     )
-    earlier = Window.partitionBy("itemid").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    by_slot = Window.partitionBy("itemid").orderBy("slot")
+    earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
     carried = timeline.groupBy("itemid", "slot").agg(
         F.max(F.max("record")).over(earlier).alias("carried_record"),
         F.sum(F.count("record")).over(earlier).alias("carried_count"),

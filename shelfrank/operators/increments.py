@@ -8,6 +8,9 @@ PROPERTY_SNAPSHOT = (
     "itemid bigint, property string, prop_value string, ts_ms bigint, versions bigint"
 )
 
+_PROPERTY_KEY = ["itemid", "property"]
+_NEWEST = "max(struct(ts_ms, prop_value)) AS newest"
+
 
 def during(stored: DataFrame, delivered: DataFrame, margin_ms: int = 0) -> DataFrame:
     """Keep the stored rows in the delivery's time span; the scan skips files outside it."""
@@ -30,16 +33,12 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_snapshots(rows: DataFrame) -> DataFrame:
     """Keep the newest value of each item's property; among equally new ones, the greatest."""
-    return (
-        rows.groupBy("itemid", "property")
-        .agg(F.expr("max(struct(ts_ms, prop_value)) AS newest"), F.expr("max(versions) AS versions"))
-        .select("itemid", "property", "newest.prop_value", "newest.ts_ms", "versions")
-    )
+    merged = rows.groupBy(_PROPERTY_KEY).agg(F.expr(_NEWEST), F.expr("max(versions) AS versions"))
+    return merged.select(*_PROPERTY_KEY, "newest.*", "versions")
 
 
 def snapshot_changes(delivered: DataFrame, times: DataFrame) -> DataFrame:
     """Return snapshot rows for the delivered properties, given all their distinct ``times``."""
-    key = ["itemid", "property"]
-    newest = delivered.groupBy(key).agg(F.expr("max(struct(ts_ms, prop_value)) AS newest"))
-    versions = times.groupBy(key).agg(F.count("*").alias("versions"))
-    return newest.join(versions, key).select(*key, "newest.prop_value", "newest.ts_ms", "versions")
+    newest = delivered.groupBy(_PROPERTY_KEY).agg(F.expr(_NEWEST))
+    versions = times.groupBy(_PROPERTY_KEY).agg(F.count("*").alias("versions"))
+    return newest.join(versions, _PROPERTY_KEY).select(*_PROPERTY_KEY, "newest.*", "versions")

@@ -27,7 +27,7 @@ _FIELD_PATTERNS = {
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add the five fields as text, and the ``outcome``: 'valid' or the first thing that is wrong."""
+    """Add the five fields as text, and the ``outcome``: 'valid' or the line's first fault."""
     fields = {
         name: F.regexp_replace(F.get("parts", place), r'(?s)\A"(.*)"\z', "$1")
         for place, name in enumerate(_FIELD_PATTERNS)

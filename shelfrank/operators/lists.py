@@ -142,7 +142,8 @@ def exposure(packed: DataFrame, events: DataFrame) -> DataFrame:
 def changes(before: DataFrame, fresh: DataFrame) -> DataFrame:
     """Show each packed list once ``fresh`` ones are upserted, and what happened to it."""
     old = before.selectExpr("visitorid", "itemids AS old_ids")
-    return old.join(fresh.selectExpr("visitorid", "itemids AS new_ids"), "visitorid", "full").selectExpr(
+    new = fresh.selectExpr("visitorid", "itemids AS new_ids")
+    return old.join(new, "visitorid", "full").selectExpr(
         "visitorid",
         "coalesce(new_ids, old_ids) AS itemids",
         """CASE WHEN new_ids IS NULL THEN 'kept' WHEN old_ids IS NULL THEN 'inserted'

@@ -10,9 +10,13 @@ from shelfrank.operators.splitting import Holdout
 
 # Sketches of 2^15 buckets have a standard error below 0.6%.
 SKETCH_BITS = 15
+# Every scanning task yields a sketch per day. They are merged in this many groups first.
+_SKETCH_GROUPS = 256
 
 
-def log_profile(raw: DataFrame, categorised: DataFrame, excluded: TimeRange = WITHHELD) -> DataFrame:
+def log_profile(
+    raw: DataFrame, categorised: DataFrame, excluded: TimeRange = WITHHELD
+) -> DataFrame:
     """Say in one row what cleaning removes and what remains; ``categorised`` lists item ids."""
     events = clean(raw, excluded)
     items = events.select("itemid").distinct()
@@ -50,10 +54,14 @@ def log_profile(raw: DataFrame, categorised: DataFrame, excluded: TimeRange = WI
 def estimated_reach(events: DataFrame) -> DataFrame:
     """Estimate distinct visitors, items and pairs per UTC day and overall, in one pass."""
     keys = {"visitors": "visitorid", "items": "itemid", "pairs": "xxhash64(visitorid, itemid)"}
-    daily = events.groupBy(floor_to("ts_ms", DAY_MS).alias("day_ms")).agg(
+    group = F.spark_partition_id() % _SKETCH_GROUPS
+    parts = events.groupBy(floor_to("ts_ms", DAY_MS).alias("day_ms"), group).agg(
         F.count("*").alias("events"),
         *(F.expr(f"hll_sketch_agg({key}, {SKETCH_BITS}) AS {name}") for name, key in keys.items()),
     )
+    daily = parts.groupBy("day_ms").agg(
+        F.sum("events").alias("events"), *(F.hll_union_agg(name).alias(name) for name in keys)
+    )
     days = daily.selectExpr(
         f"string(date_from_unix_date(int(day_ms DIV {DAY_MS}))) AS period",
         "events",

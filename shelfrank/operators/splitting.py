@@ -1,6 +1,6 @@
 """Exact splits of the event log by position in time order.
 
-The log is never sorted. A quantile sketch narrows each cut to a short stretch of time, only that
+The log is never sorted. A histogram narrows each cut to a short stretch of time, only that
 stretch is put in order, and the event found there turns the cut into an ordinary filter.
 """
 
@@ -22,7 +22,10 @@ from shelfrank.sources.scratch import materialize
 TRAIN_RATIO = 0.95
 EVALUATION_RATIO = 0.8
 
-SKETCH_ACCURACY = 10_000
+# Histogram bins are 2^22 ms (70 minutes) wide. Wildly scattered times need wider ones; with the
+# last width there are 16,384 bins at most.
+_BIN_BITS = (22, 36, 50)
+_MAX_BINS = 100_000
 # Stretches with more distinct events than this are ordered by the cluster.
 MAX_FETCHED_EVENTS = 100_000
 
@@ -46,19 +49,20 @@ class _Cut:
 
 
 def _bracket(events: DataFrame, ratios: Sequence[float]) -> list[tuple[int, TimeRange]]:
-    """Return each cut's position and a stretch of time that is certain to hold that event."""
-    margin = 2 / SKETCH_ACCURACY
-    shares = [min(max(ratio + side, 0.0), 1.0) for ratio in ratios for side in (-margin, margin)]
-    total, times = events.agg(
-        F.count("*"), F.percentile_approx("ts_ms", shares, SKETCH_ACCURACY)
-    ).first()
-    # As a fraction, 0.7 of 90 rows is 63; as a float it would round down to 62.
-    positions = [math.floor(total * Fraction(str(ratio))) for ratio in ratios]
-    return [
-        (position, TimeRange(*times[2 * i : 2 * i + 2]))
-        for i, position in enumerate(positions)
-        if position < total
-    ]
+    """Return each cut's position and the stretch of time that holds the event there."""
+    for bits in _BIN_BITS:
+        counts = events.groupBy(F.shiftright("ts_ms", bits).alias("bin")).count()
+        if (histogram := collect_if_small(counts, _MAX_BINS)) is not None:
+            break
+    bins, sizes = (column.to_numpy() for column in histogram.sort_by("bin").columns)
+    total, brackets = int(sizes.sum()), []
+    for ratio in ratios:
+        # As a fraction, 0.7 of 90 rows is 63; as a float it would round down to 62.
+        position = math.floor(total * Fraction(str(ratio)))
+        if position < total:
+            first_ms = int(bins[np.searchsorted(np.cumsum(sizes), position, side="right")]) << bits
+            brackets.append((position, TimeRange(first_ms, first_ms + 2**bits - 1)))
+    return brackets
 
 
 def _cuts_in_short_stretches(
@@ -66,8 +70,8 @@ def _cuts_in_short_stretches(
 ) -> list[_Cut] | None:
     """Find all cuts in one pass, or return None if the stretches hold too many events."""
     near = " OR ".join(f"ts_ms BETWEEN {s.first_ms} AND {s.last_ms}" for _, s in brackets)
-    # Events between the stretches are only counted, under a time just before the next stretch.
-    gaps = " ".join(f"WHEN ts_ms < {s.first_ms} THEN {s.first_ms - 1}" for _, s in brackets)
+    # Events outside the stretches are only counted, as a row of nulls that opens the next stretch.
+    gaps = " ".join(f"WHEN ts_ms < {s.first_ms} THEN {s.first_ms}" for _, s in brackets)
     groups = (
         events.where(F.col("ts_ms") <= brackets[-1][1].last_ms)
         .selectExpr(
@@ -80,7 +84,8 @@ def _cuts_in_short_stretches(
     fetched = collect_if_small(groups, MAX_FETCHED_EVENTS)
     if fetched is None:
         return None
-    ordered = fetched.sort_by([(name, "ascending") for name in EVENT_ORDER])
+    sort_keys = [(name, "ascending") for name in EVENT_ORDER]
+    ordered = fetched.sort_by(sort_keys, null_placement="at_start")
     ends = np.cumsum(ordered["count"].to_numpy())
     cuts = []
     for position, _ in brackets:
@@ -162,7 +167,7 @@ def with_sides(flagged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Flagged events and their visitor-item pairs on both sides of the cut; a pair may be on both."""
+    """Flagged events and their visitor-item pairs per side of the cut; a pair may be on both."""
 
     events: DataFrame
     pairs: DataFrame

@@ -15,7 +15,8 @@ FREQUENT_SETS = f"""WITH RECURSIVE {CLEAN}, {BASKETS},
 subsets AS (
     SELECT transactionid, [itemid] AS itemids FROM baskets
     UNION ALL
-    SELECT transactionid, list_append(itemids, itemid) FROM subsets JOIN baskets USING (transactionid)
+    SELECT transactionid, list_append(itemids, itemid)
+    FROM subsets JOIN baskets USING (transactionid)
     WHERE len(itemids) < 4 AND itemid > itemids[-1]
 )
 SELECT itemids, len(itemids)::INT AS set_size, count(*) AS baskets,

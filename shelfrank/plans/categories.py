@@ -64,7 +64,8 @@ def hybrid_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_category_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the train and test matrices from the events that precede their item's final record."""
-    return _split_matrices(events_with_final_category(spark, data_dir), Shop(spark, data_dir).events)
+    kept = events_with_final_category(spark, data_dir)
+    return _split_matrices(kept, Shop(spark, data_dir).events)
 
 
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

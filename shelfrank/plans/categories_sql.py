@@ -59,7 +59,8 @@ features AS (
 SELECT *, count(*) OVER (PARTITION BY kind, feature) AS feature_items FROM features"""
 
 HYBRID_MATRICES = f"""WITH {CLEAN}, {WEIGHTS}, {RECORDS}, {AS_OF},
-kept AS (SELECT DISTINCT * FROM joined WHERE category IS NOT NULL), {split_at(95, "kept")} {SIDES}"""
+kept AS (SELECT DISTINCT * FROM joined WHERE category IS NOT NULL),
+{split_at(95, "kept")} {SIDES}"""
 
 FINAL_CATEGORY_MATRICES = f"""WITH {CLEAN}, {WEIGHTS}, {RECORDS}, {_BEFORE_FINAL},
 {split_at(95, "before_final")} {SIDES}"""
@@ -70,7 +71,9 @@ SELECT visitorid, category, count(*) AS events, count(DISTINCT itemid) AS items,
 FROM joined JOIN weights USING (event) WHERE category IS NOT NULL GROUP BY visitorid, category"""
 
 CATEGORY_FUNNEL = f"""WITH {CLEAN}, {RECORDS},
-views AS (SELECT visitorid, itemid, min(ts_ms) AS view_ms FROM clean WHERE event = 'view' GROUP BY ALL),
+views AS (
+    SELECT visitorid, itemid, min(ts_ms) AS view_ms FROM clean WHERE event = 'view' GROUP BY ALL
+),
 carts AS (
     SELECT visitorid, itemid, min(ts_ms) AS cart_ms FROM clean JOIN views USING (visitorid, itemid)
     WHERE event = 'addtocart' AND ts_ms >= view_ms GROUP BY ALL

@@ -1,4 +1,4 @@
-"""What the quality queries return, in DuckDB SQL that compares every positive with every negative."""
+"""What the quality queries return, in DuckDB SQL that compares every pair of candidates."""
 
 from shelfrank.plans.shop_sql import CANDIDATES, CLEAN, SCORE, SERVED, split_at
 

@@ -40,7 +40,8 @@ def item_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolled_out_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored model's lists for the targets, leaving everyone else's as they are."""
-    _, served, targets, output = Shop(spark, data_dir).job_arguments("served_lists", "target_visitors")
+    shop = Shop(spark, data_dir)
+    _, served, targets, output = shop.job_arguments("served_lists", "target_visitors")
     return serving.roll_out_lists(spark, served, targets, data_dir, output, release="stored-model")
 
 

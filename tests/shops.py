@@ -4,6 +4,7 @@ The damaged CSV lines and request texts below are invented as well.
 """
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,7 +26,8 @@ SCHEMAS = {
 
 JULY_30 = 1_438_214_400_000
 EDGE_TIMES = [-5, 0, 1441065599999, 1441065600000, 1443657600000, 1443657600001]
-EVENT_TYPES = ["view"] * 5 + ["addtocart", "transaction"] * 3 + ["View", "", "view ", "é", "😀", "ｖ"]
+STRAY_TYPES = ["View", "", "view ", "é", "😀", "ｖ"]
+EVENT_TYPES = ["view"] * 5 + ["addtocart", "transaction"] * 3 + STRAY_TYPES
 CATEGORIES = ["7", "07", "7 ", "", "unknown", "12", "😀", "ｚ"]
 DAMAGED_LINES = [
     "",
@@ -93,26 +95,31 @@ def awkward_tables(seed: int = 0, events: int = 900) -> dict[str, list[tuple]]:
         vectors = [[0.0] * 11] + [[rng.randint(-6, 6) / 4 for _ in range(11)] for _ in range(40)]
         return [(key, v[:10], v[10]) for key in keys if rng.random() < 0.9 for v in [hot(vectors)]]
 
+    moments = times + EDGE_TIMES
     log = [
-        (hot(times + EDGE_TIMES), hot(visitors), rng.choice(EVENT_TYPES), hot(items), hot(range(25)))
+        (hot(moments), hot(visitors), rng.choice(EVENT_TYPES), hot(items), hot(range(25)))
         for _ in range(events)
     ]
-    chain = [(times[1], 5, "transaction", 40 + n // 2 + side, 100 + n) for n in range(24) for side in (0, 1)]
-    twice = [(times[2], 6, "transaction", item, basket) for item in items[:6] for basket in (0, 98, 99)]
+    chain = [
+        (times[1], 5, "transaction", 40 + n // 2 + side, 100 + n)
+        for n, side in product(range(24), (0, 1))
+    ]
+    twice = [(times[2], 6, "transaction", *bought) for bought in product(items[:6], (0, 98, 99))]
     copies = [(sorted(times)[-20], 7, "view", 9, None)] * (events // 6)
     properties = [
-        (rng.choice(times + EDGE_TIMES), hot(items[:110] + [500, 501]), name, hot(CATEGORIES))
+        (rng.choice(moments), hot(items[:110] + [500, 501]), name, hot(CATEGORIES))
         for name in rng.choices(["categoryid", "CategoryID", "price"], [6, 1, 2], k=events // 2)
     ]
     lines = [",".join("" if value is None else str(value) for value in row) for row in log[:40]]
-    lines += [f"{rng.choice(times + EDGE_TIMES)},{n % 5},view,{n % 7}," for n in range(60)]
+    lines += [f"{rng.choice(moments)},{n % 5},view,{n % 7}," for n in range(60)]
+    lines = lines * 2 + DAMAGED_LINES
     lists = [[rng.choice([None, 900, *items]) for _ in range(100)] for _ in range(12)]
     lists += [[None] * 100, items[:100], items[:3] + [None] * 97]
     texts = [*map(str, visitors), None, "", " 1", "01", "+1", "１", "visitorid", "9" * 30, "-0"]
-    requests = [(n, hot(times + EDGE_TIMES), hot(texts)) for n in range(events // 3)]
+    requests = [(n, hot(moments), hot(texts)) for n in range(events // 3)]
     return {
         "visitor_events": spoiled(log) + chain + twice + copies,
-        "event_lines": [(hot(["a", "b", "c"]), n, t) for n, t in enumerate(lines * 2 + DAMAGED_LINES)],
+        "event_lines": [(hot(["a", "b", "c"]), n, t) for n, t in enumerate(lines)],
         "item_properties": spoiled(properties),
         "target_visitors": spoiled([(hot([*visitors, 777]), "spring") for _ in range(50)]),
         "served_lists": [(n, hot([*visitors, None]), *rng.choice(lists)) for n in range(70, 0, -1)],

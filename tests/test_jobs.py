@@ -43,6 +43,10 @@ def ranking(visitor: np.ndarray, items: dict) -> list[tuple[int, float]]:
     return sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))
 
 
+def ranked_ids(visitor: np.ndarray, items: dict) -> list[int]:
+    return [item for item, _ in ranking(visitor, items)]
+
+
 def brute_force_means(model: Path, shop: str, split: str, unscored: int = 0) -> tuple:
     """Recompute mean AUC and precision from saved factors, pair by pair."""
     visitors, items = saved_vectors(model, "visitor"), saved_vectors(model, "item")
@@ -74,7 +78,7 @@ def test_collaborative_lists_from_the_command_line(spark, csv_files, clustered_s
         SELECT itemid FROM train GROUP BY itemid ORDER BY count(DISTINCT visitorid) DESC, itemid"""
     popular = run_sql(clustered_shop, by_popularity)["itemid"].to_pylist()
     for visitor, *listed in lines:
-        trained = [item for item, _ in ranking(visitors[visitor], items)] if visitor < 20 else popular
+        trained = ranked_ids(visitors[visitor], items) if visitor < 20 else popular
         assert listed == [*trained, 112, 113, 114]
     own_cluster = [item % 4 == line[0] % 4 for line in lines if line[0] < 20 for item in line[1:21]]
     assert np.mean(own_cluster) > 0.8
@@ -87,7 +91,8 @@ def test_hybrid_lists_place_unseen_items_by_category(spark, csv_files, tmp_path)
         assert (score is None) == (visitor in (500, 999))
         if item >= 112:
             unseen[visitor].append(item)
-    assert all(unseen[visitor][:2] == [112 + visitor % 4, 116 + visitor % 4] for visitor in range(20))
+    for visitor in range(20):
+        assert unseen[visitor][:2] == [112 + visitor % 4, 116 + visitor % 4]
     assert sorted(saved_vectors(tmp_path / "model", "category")) == ["c0", "c1", "c2", "c3"]
 
 
@@ -112,7 +117,7 @@ def test_a_restart_after_training_reuses_the_factors(spark, csv_files, tmp_path,
     visitors, items = (saved_vectors(tmp_path / "model", side) for side in ("visitor", "item"))
     assert [row[0] for row in lists] == [*range(200), 500]
     for visitor, _, length, itemids in lists:
-        assert (length, itemids) == (100, [item for item, _ in ranking(visitors[visitor], items)[:100]])
+        assert (length, itemids) == (100, ranked_ids(visitors[visitor], items)[:100])
     assert rows_of(run()) == lists
 
 
@@ -145,7 +150,8 @@ def test_saved_factors_reproduce_the_grid(spark, sample_shop, tmp_path):
     totals = defaultdict(float)
     for pct, factors, epochs, *means, _ in results:
         model = tmp_path / f"train-{pct}-factors-{factors}" / f"model-after-{epochs}"
-        assert tuple(means) == brute_force_means(model, sample_shop, split_at(pct, until_pct=pct + 10))
+        fold = split_at(pct, until_pct=pct + 10)
+        assert tuple(means) == brute_force_means(model, sample_shop, fold)
         totals[factors, epochs] += means[1]
     assert len(results) == 8
     assert [row[1:3] for row in results if row.best] == [max(totals, key=totals.get)] * 2
@@ -153,7 +159,8 @@ def test_saved_factors_reproduce_the_grid(spark, sample_shop, tmp_path):
 
 def test_uncategorised_items_share_a_dummy_category(spark, tmp_path):
     log = [(time, time % 2, "view", item, None) for time, item in enumerate([10, 11, 12, 13])]
-    properties = [(0, 10, "categoryid", "a"), (3, 11, "categoryid", "late"), (0, 13, "categoryid", "b")]
+    records = [(0, 10, "a"), (3, 11, "too late"), (0, 13, "not in train")]
+    properties = [(time, item, "categoryid", category) for time, item, category in records]
     shop = Shop(spark, write_shop(tmp_path, visitor_events=log, item_properties=properties))
     arguments = shop.job_arguments("visitor_events", "item_properties")
     factors = training.train_hybrid(*arguments, ratio=0.75, warp=WarpSettings(epochs=1))
@@ -162,14 +169,16 @@ def test_uncategorised_items_share_a_dummy_category(spark, tmp_path):
 
 
 def test_every_line_is_kept_once_however_often_it_is_loaded(spark, awkward_shop, tmp_path):
-    part = write_table(tmp_path / "part.parquet", "event_lines", awkward_tables()["event_lines"][::2])
+    half = awkward_tables()["event_lines"][::2]
+    part = write_table(tmp_path / "part.parquet", "event_lines", half)
     for deliveries in (part, f"{awkward_shop}/event_lines.parquet", part):
         events = ingestion.ingest_deliveries(spark, deliveries, str(tmp_path / "out"))
     assert_same_rows(events, run_sql(awkward_shop, deliveries_sql.INGESTED_EVENTS))
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/*")
     damaged = f"""SELECT file_name, outcome AS reason, lines AS count
         FROM ({deliveries_sql.LINE_OUTCOMES}) WHERE outcome NOT IN ('valid', 'blank', 'header')"""
-    assert_same_rows(quarantine.groupBy("file_name", "reason").count(), run_sql(awkward_shop, damaged))
+    reasons = quarantine.groupBy("file_name", "reason").count()
+    assert_same_rows(reasons, run_sql(awkward_shop, damaged))
 
 
 def test_merging_the_same_deliveries_again_changes_nothing(spark, awkward_shop):

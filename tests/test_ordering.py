@@ -41,13 +41,24 @@ def test_cuts_run_through_equal_times_and_equal_rows(spark, request, on_cluster)
     assert Counter(rows_of(periods)) == Counter(expected)
 
 
-@pytest.mark.parametrize(("rows", "ratio", "train"), [(90, 0.7, 63), (1, 0.95, 0), (200_003, 0.95, 190_002)])
-def test_train_is_the_exact_share_rounded_down(spark, rows, ratio, train):
+@pytest.mark.parametrize(
+    ("rows", "gap_ms", "ratio", "train"),
+    [
+        (90, 1, 0.7, 63),
+        (1, 1, 0.95, 0),
+        (200_003, 999, 0.95, 190_002),
+        (200_003, 10**13, 0.2, 40_000),
+    ],
+)
+def test_train_is_the_exact_share_rounded_down(spark, rows, gap_ms, ratio, train):
     events = spark.range(rows, numPartitions=9).selectExpr(
-        f"id * 7919 % {rows} AS ts_ms", "id AS visitorid", "1L AS itemid", "'view' AS event"
+        f"id * 7919 % {rows} AS visitorid",
+        f"(visitorid - {rows // 2}) * {gap_ms} AS ts_ms",
+        "1L AS itemid",
+        "'view' AS event",
     )
     flagged = with_train_flag(events, ratio)
-    assert flagged.where(f"in_train = (ts_ms < {train})").count() == rows
+    assert flagged.where(f"in_train = (visitorid < {train})").count() == rows
 
 
 def test_a_ratio_above_one_is_refused(spark):

@@ -63,7 +63,7 @@ def passes(monkeypatch):
 
 
 @pytest.mark.parametrize("largest_value", [2, 1000])
-def test_short_heads_are_deepened_until_the_answer_is_exact(spark, configure, passes, largest_value):
+def test_short_heads_grow_until_the_answer_is_exact(spark, configure, passes, largest_value):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     problem = random_problem(1, largest_value)
     assert search(spark, *problem, k=5, depth=6) == full_product(*problem, k=5)
@@ -93,7 +93,8 @@ def test_a_crowd_of_copies_is_settled_by_its_first_few(spark, passes):
 
 def test_a_tolerance_bounds_the_missed_rows_and_keeps_true_scores(spark):
     queries, postings, _ = random_problem(4, 1000)
-    everything = {(q, c): (rank, s) for q, rank, c, s in full_product(queries, postings, set(), 200)}
+    ranked = full_product(queries, postings, set(), 200)
+    everything = {(query, candidate): (rank, score) for query, rank, candidate, score in ranked}
     found = search(spark, queries, postings, set(), k=5, depth=8, tolerance=0.3)
     assert len(found) == sum(rank <= 5 for rank, _ in everything.values())
     assert all(everything[query, candidate][1] == score for query, _, candidate, score in found)

@@ -77,7 +77,8 @@ def test_new_events_renew_only_the_lists_of_their_visitors(spark, tmp_path, monk
 
     deliver(inbox, "visitor_events", log)
     before = follow()
-    deliver(inbox, "visitor_events", [(2 * 10**9, 777, "view", item, None) for item in (2, 6, 10, 14)])
+    newcomer = [(2 * 10**9, 777, "view", item, None) for item in (2, 6, 10, 14)]
+    deliver(inbox, "visitor_events", newcomer)
     stop_after_first_commit_of(1, monkeypatch)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         follow()
@@ -85,6 +86,6 @@ def test_new_events_renew_only_the_lists_of_their_visitors(spark, tmp_path, monk
 
     assert after[:20] == before
     assert [(row[0], row[-1]) for row in after] == [(1, "batch-0")] * 20 + [(777, "batch-1")] * 20
-    # Each of the two gets items of their own cluster; the newcomer's come from the earlier training.
+    # Both get items of their own cluster, which for the newcomer takes the earlier training.
     assert sum(row[2] % 4 == 1 for row in after[:20]) >= 15
     assert sum(row[2] % 4 == 2 for row in after[20:]) >= 15
