@@ -17,10 +17,10 @@ def lookup(
     """Join ``facts``, in which one key may hold most rows, to a table with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
-    a shuffle and no later step relies on the join's partitioning. An aggregate on the join key
-    just before or after the join silently defeats it. Joining on a hash of the key as well gives
-    the join shuffles of its own, so that a hot key is always split. A small dimension is still
-    broadcast, once Spark has measured it.
+    a shuffle and no later step relies on the join's partitioning. An aggregate or another join on
+    the same key, just before or after, silently defeats it. Joining also on a hash of the key,
+    salted per dimension, gives the join shuffles of its own, so that a hot key is always split.
+    A small dimension is still broadcast, once Spark has measured it.
 
     ``how`` is inner or one of the left joins, and ``condition`` is SQL that matches must also
     meet. The result has the columns of ``facts``, then the other columns of ``dimension``.
@@ -29,7 +29,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_{key}" for key in keys}
     terms = [f"{key} = {alias}" for key, alias in aliases.items()]
-    terms += [f"hash({', '.join(keys)}) = hash({', '.join(aliases.values())})", f"({condition})"]
+    salt = dimension.semanticHash()
+    hashes = (f"hash({salt}, {', '.join(names)})" for names in (keys, aliases.values()))
+    terms += [" = ".join(hashes), f"({condition})"]
     joined = facts.join(dimension.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
     return joined.drop(*aliases.values())
 

@@ -11,8 +11,9 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, capsys, how):
+@pytest.fixture
+def lopsided(spark, configure):
+    """Return facts with one hot key, in a session that treats them as huge."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,13 +22,26 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, capsys
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    facts = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 5 = 0, id, 7) AS key", "id")
-    odd_keys = facts.groupBy("key").count().where("key * count % 2 = 1 OR count > 1")
-    totals = lookup(facts, odd_keys, "key", how).groupBy("key").sum()
+    return spark.range(60_000, numPartitions=8).selectExpr("IF(id % 5 = 0, id, 7) AS key", "id")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_between_two_aggregates(lopsided, capsys, how):
+    some_keys = lopsided.groupBy("key").count().where("key * count % 2 = 1 OR count > 1")
+    totals = lookup(lopsided, some_keys, "key", how).groupBy("key").sum()
     totals.collect()
     assert "skew=true" in plan_of(totals, capsys)
 
 
+def test_a_hot_key_is_split_in_each_of_two_joins_in_a_row(spark, lopsided, capsys):
+    joined = lopsided
+    for name in ("first", "second"):
+        joined = lookup(joined, spark.range(500).selectExpr("id key", f"'{name}' {name}"), "key")
+    joined.collect()
+    joined.explain()
+    assert capsys.readouterr().out.count("skew=true") == 2
+
+
 def test_the_size_check_refuses_one_row_too_many(spark):
     assert collect_if_small(spark.range(10), 10).num_rows == 10
     assert collect_if_small(spark.range(11), 10) is None
