@@ -35,6 +35,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Combine two 32-bit positions into one number, by which pairs can be sorted and found."""
+    return first.astype(np.int64) << 32 | second
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit integers to unsigned ones with the SplitMix64 mixing function."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

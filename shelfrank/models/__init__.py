@@ -1 +1 @@
-"""Factor models: training them, scoring with them and judging them."""
+"""Factor models: training them, scoring with them and evaluating them."""

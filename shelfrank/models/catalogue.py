@@ -30,7 +30,8 @@ Kernel = Callable[[ItemBlock, pa.RecordBatch], pa.RecordBatch]
 
 _LISTS = "visitorid bigint, itemids array<bigint>, scores array<double>"
 _RIVALS = "visitorid bigint, itemid bigint, bar double, higher bigint, equal bigint, ahead bigint"
-_NO_BAR = "double('-inf') AS bar"
+_NO_BAR = "double('-inf')"
+_NOTHING = "CAST(array() AS array<bigint>)"
 
 
 def _row_key(rows: DataFrame) -> list[str]:
@@ -63,7 +64,7 @@ def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) ->
 
 def top_items_by_block(visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Pack each visitor's ``k`` best among the items that have the same ``block``."""
-    rows = visitors.selectExpr("*", _NO_BAR)
+    rows = visitors.selectExpr("*", f"{_NO_BAR} AS bar", f"{_NOTHING} AS seen")
     return _in_tiles(rows, items, partial(ItemBlock.top_items, k=k), _LISTS)
 
 
@@ -122,19 +123,19 @@ class Catalogue:
 
         def with_seen(rows: DataFrame) -> DataFrame:
             if seen is None:
-                return rows
+                return rows.withColumn("seen", F.expr(_NOTHING))
             placed = lookup(seen, self.items.select("itemid", "block"), "itemid")
             # A group holds at most the items of one block.
             hidden = placed.groupBy("visitorid", "block").agg(F.expr("collect_list(itemid) seen"))
             joined = rows.join(hidden, ["visitorid", "block"], "left")
-            return joined.withColumn("seen", F.coalesce("seen", F.array()))
+            return joined.withColumn("seen", F.coalesce("seen", F.expr(_NOTHING)))
 
-        first = visitors.selectExpr("visitorid", "factors", "bias", _NO_BAR, "0L AS block")
+        first = visitors.selectExpr("visitorid", "factors", "bias", f"{_NO_BAR} AS bar", "0L block")
         lists = self._in_head(with_seen(first), kernel, _LISTS)
         if self.blocks <= 1:
             return lists
         lists = materialize(lists)
-        bars = lists.selectExpr("visitorid", f"coalesce(get(scores, {k - 1}), double('-inf')) bar")
+        bars = lists.selectExpr("visitorid", f"coalesce(get(scores, {k - 1}), {_NO_BAR}) AS bar")
         hopeful = self._to_tail(first.drop("bar", "block").join(bars, "visitorid"))
         later = _in_tiles(with_seen(hopeful), self.items, kernel, _LISTS)
         return pack(best_items(unpack(lists.union(later)).drop("rank"), k))

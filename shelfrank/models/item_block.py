@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.functions.arrays import places_within, to_lists, to_matrix
+from shelfrank.functions.arrays import pair_codes, places_within, to_lists, to_matrix
 
 # Products of this shape stay in the processor's cache, which makes them several times faster.
-_VISITORS_AT_ONCE = 64
-_ITEMS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 64
+_COLUMNS_AT_ONCE = 1024
 
 
 class _Visitors(NamedTuple):
@@ -26,7 +26,7 @@ class _Visitors(NamedTuple):
     between -1 and 1. They are off by less than half of ``doubt``.
     """
 
-    rows: slice
+    rows: pa.RecordBatch
     factors: np.ndarray
     bias: np.ndarray
     directions: np.ndarray
@@ -44,21 +44,31 @@ def _cells(mask: np.ndarray, first_column: int) -> np.ndarray:
 
 
 class ItemBlock:
-    """The vectors of a bounded, non-empty set of items, longest first."""
+    """A bounded, non-empty set of items, which are numbered in the order of their ``ids``.
+
+    Each distinct vector is one column, longest first, so a mass of equal items is scored once.
+    A column's items are ``members[starts[column]:][:copies[column]]``, in ascending order.
+    """
 
     def __init__(self, items: pa.Table):
+        items = items.sort_by("itemid")
+        self.ids = items["itemid"].to_numpy()
         vectors = np.column_stack([to_matrix(items["factors"]), items["bias"].to_numpy()])
         lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        self.ids, self.vectors = items["itemid"].to_numpy()[order], vectors[order]
-        self.by_id = np.argsort(self.ids)
-        self.longest = lengths.max() or 1.0
-        self.lengths = lengths[order] / self.longest
+        self.members = np.argsort(-lengths, kind="stable")
+        vectors = vectors[self.members]
+        self.starts = np.flatnonzero(np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1)))
+        self.copies = np.diff(self.starts, append=len(vectors))
+        self.column_of = np.empty_like(self.members)
+        self.column_of[self.members] = np.repeat(np.arange(len(self.starts)), self.copies)
+
+        self.vectors, self.longest = vectors[self.starts], lengths.max() or 1.0
+        self.lengths = lengths[self.members[self.starts]] / self.longest
         # The appended 1 lets the same product subtract each visitor's level.
-        directions = np.pad(self.vectors.T / self.longest, ((0, 1), (0, 0)), constant_values=1)
+        scaled = np.pad(self.vectors.T / self.longest, ((0, 1), (0, 0)), constant_values=1)
         self.strips = {
-            first: np.ascontiguousarray(directions[:, first : first + _ITEMS_AT_ONCE], np.float32)
-            for first in range(0, len(order), _ITEMS_AT_ONCE)
+            first: np.ascontiguousarray(scaled[:, first : first + _COLUMNS_AT_ONCE], np.float32)
+            for first in range(0, len(self.vectors), _COLUMNS_AT_ONCE)
         }
 
     def _in_chunks(self, batch: pa.RecordBatch) -> Iterator[_Visitors]:
@@ -67,10 +77,10 @@ class ItemBlock:
         lengths = np.linalg.norm(extended, axis=1)
         directions, unit = extended / lengths[:, None], lengths * self.longest
         doubt = (2 * extended.shape[1] + 8) * np.finfo(np.float32).eps + 1e-15 * abs(bias) / unit
-        for start in range(0, len(batch), _VISITORS_AT_ONCE):
-            rows = slice(start, start + _VISITORS_AT_ONCE)
-            columns = (column[rows] for column in (factors, bias, directions, unit))
-            yield _Visitors(rows, *columns, float(min(doubt[rows].max(), 4)))
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            parts = (whole[rows] for whole in (batch, factors, bias, directions, unit))
+            yield _Visitors(*parts, float(min(doubt[rows].max(), 4)))
 
     def _screen(self, visitors: _Visitors, level: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield, from a first column on, how far the screening scores exceed each row's level."""
@@ -78,7 +88,7 @@ class ItemBlock:
         weights = np.column_stack([visitors.directions, -level]).astype(np.float32)
         lowest = level.min()
         for first, strip in self.strips.items():
-            # An item that is shorter than every level cannot reach any of them.
+            # A vector that is shorter than every level cannot reach any of them.
             if first == 0 or self.lengths[first] >= lowest:
                 yield first, weights @ strip
 
@@ -89,71 +99,78 @@ class ItemBlock:
             total += products
         return total + visitors.bias[row] + items[:, -1]
 
-    def _unseen(self, seen: pa.ListArray) -> np.ndarray:
-        places = np.searchsorted(self.ids, pc.list_flatten(seen).to_numpy(), sorter=self.by_id)
-        unseen = np.ones((len(seen), len(self.ids)), bool)
-        unseen[pc.list_parent_indices(seen).to_numpy(), self.by_id[places]] = False
-        return unseen
-
     def _at_most_kth_best(
-        self, visitors: _Visitors, k: int, unseen: np.ndarray | None
+        self, visitors: _Visitors, k: int, hidden_row: np.ndarray, hidden_column: np.ndarray
     ) -> np.ndarray:
-        """Bound each row's k-th best screening score from below, using the longest items."""
-        maxima = np.full((len(visitors.bias), _ITEMS_AT_ONCE * (1 + k // 256)), -np.inf, np.float32)
-        for first, scores in self._screen(visitors, np.zeros(len(visitors.bias))):
-            if first >= max(4 * maxima.shape[1], len(self.ids) // 4):
+        """Bound each row's k-th best screening score from below, using the longest vectors."""
+        width = _COLUMNS_AT_ONCE * (1 + 4 * k // _COLUMNS_AT_ONCE)
+        maxima = np.full((len(visitors.rows), width), -np.inf, np.float32)
+        for first, scores in self._screen(visitors, np.zeros(len(maxima))):
+            if first >= max(4 * width, len(self.vectors) // 4):
                 break
-            if unseen is not None:
-                scores[~unseen[:, first : first + _ITEMS_AT_ONCE]] = -np.inf
-            best = maxima[:, first % maxima.shape[1] :][:, : scores.shape[1]]
+            here = (hidden_column >= first) & (hidden_column < first + _COLUMNS_AT_ONCE)
+            scores[hidden_row[here], hidden_column[here] - first] = -np.inf
+            best = maxima[:, first % width :][:, : scores.shape[1]]
             np.maximum(best, scores, out=best)
         return np.partition(maxima, -k, axis=1)[:, -k]
 
+    def _top_of_chunk(self, visitors: _Visitors, k: int) -> tuple[np.ndarray, ...]:
+        """Return the ids and the scores of all lists one after another, and the lists' lengths."""
+        seen = visitors.rows["seen"]
+        seen_row = pc.list_parent_indices(seen).to_numpy()
+        seen_item = np.searchsorted(self.ids, pc.list_flatten(seen).to_numpy())
+        kth_best = self._at_most_kth_best(visitors, k, seen_row, self.column_of[seen_item])
+        screens = self._screen(visitors, kth_best - visitors.doubt)
+        row, column = np.hstack([_cells(excess >= 0, first) for first, excess in screens])
+        score = self._exact(visitors, row, column)
+
+        needed = np.minimum(self.copies[column], k + pc.list_value_length(seen).to_numpy()[row])
+        item = self.members[np.repeat(self.starts[column], needed) + places_within(needed)]
+        row, score = np.repeat(row, needed), np.repeat(score, needed)
+        seen_codes = pair_codes(seen_row, seen_item)
+        is_seen = np.isin(pair_codes(row, item), seen_codes, assume_unique=True)
+        order = np.flatnonzero(~is_seen & (score >= visitors.rows["bar"].to_numpy()[row]))
+
+        order = order[np.argsort(item[order])]
+        order = order[np.lexsort((-score[order], row[order].astype(np.uint8)))]
+        counts = np.bincount(row[order], minlength=len(seen))
+        order = order[places_within(counts) < k]
+        return self.ids[item[order]], score[order], np.minimum(counts, k)
+
     def top_items(self, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """List each visitor's ``k`` best items that reach ``bar`` and are not in ``seen``."""
-        found = []
-        for visitors in self._in_chunks(batch):
-            rows = batch[visitors.rows]
-            unseen = self._unseen(rows["seen"]) if "seen" in rows.schema.names else None
-            level = self._at_most_kth_best(visitors, k, unseen) - visitors.doubt
-            cells = [_cells(excess >= 0, first) for first, excess in self._screen(visitors, level)]
-            row, column = np.hstack(cells)
-            score = self._exact(visitors, row, column)
-            eligible = score >= rows["bar"].to_numpy()[row]
-            if unseen is not None:
-                eligible &= unseen[row, column]
-            row, ids, score = row[eligible], self.ids[column[eligible]], score[eligible]
-
-            order = np.argsort(ids)
-            order = order[np.lexsort((-score[order], row[order].astype(np.int16)))]
-            counts = np.bincount(row, minlength=len(rows))
-            order = order[places_within(counts) < k]
-            found.append((ids[order], score[order], np.minimum(counts, k)))
-        ids, scores, lengths = map(np.concatenate, zip(*found))
+        chunks = (self._top_of_chunk(visitors, k) for visitors in self._in_chunks(batch))
+        ids, scores, lengths = map(np.concatenate, zip(*chunks))
         lists = {"itemids": to_lists(ids, lengths), "scores": to_lists(scores, lengths)}
         return pa.record_batch({"visitorid": batch["visitorid"], **lists})
 
+    def _rivals_of_chunk(self, visitors: _Visitors, member_codes: np.ndarray) -> np.ndarray:
+        bar = visitors.rows["bar"].to_numpy()
+        higher, equal, tied_ahead = np.zeros((3, len(bar)), np.int64)
+        tally = np.zeros((len(bar), _COLUMNS_AT_ONCE), np.min_scalar_type(len(self.strips)))
+        level, close = (bar - visitors.bias) / visitors.unit - visitors.doubt, []
+        for first, excess in self._screen(visitors, level):
+            above = excess > 2 * visitors.doubt
+            tally[:, : above.shape[1]] += above.view(np.uint8)
+            shared = np.flatnonzero(self.copies[first : first + _COLUMNS_AT_ONCE] > 1)
+            higher += above[:, shared] @ (self.copies[first + shared] - 1)
+            close.append(_cells((excess >= 0) ^ above, first))
+        higher += tally.sum(axis=1, dtype=np.int64)
+
+        row, column = np.hstack(close)
+        score = self._exact(visitors, row, column)
+        np.add.at(higher, row, self.copies[column] * (score > bar[row]))
+        ties = score == bar[row]
+        row, column = row[ties], column[ties]
+        own = np.searchsorted(self.ids, visitors.rows["itemid"].to_numpy()[row])
+        smaller_ids = np.searchsorted(member_codes, pair_codes(column, own)) - self.starts[column]
+        np.add.at(equal, row, self.copies[column])
+        np.add.at(tied_ahead, row, smaller_ids)
+        return np.array([higher, equal, higher + tied_ahead])
+
     def count_rivals(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         """Count the items that score above each pair's ``bar``, equal it, or rank ahead of it."""
-        bar, own = pairs["bar"].to_numpy(), pairs["itemid"].to_numpy()
-        higher, equal, tied_ahead = np.zeros((3, len(pairs)), np.int64)
-        counter = np.min_scalar_type(len(self.ids) // _ITEMS_AT_ONCE + 1)
-        for visitors in self._in_chunks(pairs):
-            level = (bar[visitors.rows] - visitors.bias) / visitors.unit - visitors.doubt
-            clear_wins, cells = np.zeros((len(level), _ITEMS_AT_ONCE), counter), []
-            for first, excess in self._screen(visitors, level):
-                above = excess > 2 * visitors.doubt
-                clear_wins[:, : above.shape[1]] += above.view(np.uint8)
-                cells.append(_cells((excess >= 0) ^ above, first))
-            higher[visitors.rows] = clear_wins.sum(axis=1)
-
-            row, column = np.hstack(cells)
-            score = self._exact(visitors, row, column)
-            row += visitors.rows.start
-            ties = score == bar[row]
-            np.add.at(higher, row[score > bar[row]], 1)
-            np.add.at(equal, row[ties], 1)
-            np.add.at(tied_ahead, row[ties & (self.ids[column] < own[row])], 1)
-        counts = {"higher": higher, "equal": equal, "ahead": higher + tied_ahead}
+        member_codes = pair_codes(self.column_of[self.members], self.members)
+        chunks = [self._rivals_of_chunk(rows, member_codes) for rows in self._in_chunks(pairs)]
         keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
-        return pa.record_batch(keys | counts)
+        return pa.record_batch(keys | dict(zip(("higher", "equal", "ahead"), np.hstack(chunks))))

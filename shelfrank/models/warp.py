@@ -8,10 +8,12 @@ Pairs are hashed by visitor into blocks of bounded size. An epoch is two shuffle
 each block its pairs and copies of the vectors that they need, and the blocks learn in parallel. The
 second brings the blocks' steps together by vector, where they are merged. A promoted item is thus
 trained by all blocks at once, no task sees more than one block, and no vector leaves the cluster.
+
+A block draws its negatives from the items of its own pairs. A separate, fixed sample per block
+would let the model meet the loss by learning the samples instead of the visitors' tastes.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,47 +33,32 @@ MIN_BLOCKS = 8
 BLOCK_PAIRS = 1_000_000
 # A visitor with more pairs than this is spread over several blocks.
 VISITOR_PAIRS = 5_000
-# Each block draws its negatives from a uniform sample of about this many items.
-BLOCK_NEGATIVES = 200_000
+# When training is continued on few pairs, a block also gets up to about this many known items.
+BLOCK_BYSTANDERS = 200_000
 
 # What training delivers and can continue from: factors, bias and squared gradients per vector.
 PARAMETERS = "kind int, id bigint, numbers array<float>"
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Items are hashed into lanes, and block b takes its negatives from lane ``b % lanes``."""
-
-    blocks: int
-    lanes: int
-    items: int
-
-    @classmethod
-    def of(cls, pairs: int, items: int) -> "_Layout":
-        blocks = max(MIN_BLOCKS, math.ceil(pairs / BLOCK_PAIRS))
-        lanes = min(blocks, math.ceil(items / BLOCK_NEGATIVES))
-        return cls(blocks, max(1, lanes, math.ceil(items / BLOCK_PAIRS)), items)
-
-
-def _positives(pairs: DataFrame, layout: _Layout, settings: WarpSettings) -> DataFrame:
+def _positives(pairs: DataFrame, blocks: int, settings: WarpSettings) -> DataFrame:
     """Assign every pair its block and its weight."""
     busy = pairs.groupBy("visitorid").agg(F.expr(f"ceil(count(*) / {VISITOR_PAIRS}) AS parts"))
     part = "pmod(xxhash64(itemid), coalesce(parts, 1))"
     # Scores span orders of magnitude; the logarithm keeps one purchase from drowning all views.
     weight = "1 + ln(greatest(score, 1)) / 10" if settings.weighted else "1"
     return lookup(pairs, busy.where("parts > 1"), "visitorid", "left").selectExpr(
-        f"int((pmod(xxhash64(visitorid), {layout.blocks}) + {part}) % {layout.blocks}) AS block",
+        f"int((pmod(xxhash64(visitorid), {blocks}) + {part}) % {blocks}) AS block",
         "visitorid",
         "itemid",
         f"float({weight}) AS weight",
     )
 
 
-def _negatives(items: DataFrame, layout: _Layout, seed: int) -> DataFrame:
-    """List every item for the blocks of its lane."""
-    laned = items.selectExpr("itemid", f"int(pmod(xxhash64(itemid, {seed}L), {layout.lanes})) lane")
-    blocks = f"explode(sequence(lane, {layout.blocks - 1}, {layout.lanes})) AS block"
-    return laned.where(f"lane < {layout.blocks}").selectExpr("itemid", blocks)
+def _bystanders(known_items: DataFrame, item_count: int, blocks: int, seed: int) -> DataFrame:
+    """Deal a sample of the known items to the blocks, so that new pairs are ranked against them."""
+    hands = max(blocks, math.ceil(item_count / BLOCK_BYSTANDERS))
+    dealt = known_items.selectExpr("itemid", f"int(pmod(xxhash64(itemid, {seed}L), {hands})) block")
+    return dealt.where(f"block < {blocks}")
 
 
 def _starting_points(rows: DataFrame, start: DataFrame) -> DataFrame:
@@ -87,7 +74,7 @@ def _prepare_blocks(
     rows: DataFrame,
     item_categories: DataFrame | None,
     start: DataFrame | None,
-    layout: _Layout,
+    blocks: int,
     settings: WarpSettings,
 ) -> DataFrame:
     if item_categories is None:
@@ -99,16 +86,18 @@ def _prepare_blocks(
     if start is not None:
         rows = rows.unionByName(_starting_points(rows, start), allowMissingColumns=True)
     prepare = partial(stages.prepare_block, settings=settings)
-    return materialize(rows.repartitionById(layout.blocks, "block").mapInArrow(prepare, PARCELS))
+    return materialize(rows.repartitionById(blocks, "block").mapInArrow(prepare, PARCELS))
 
 
-def _epoch(blocks: DataFrame, layout: _Layout, settings: WarpSettings, epoch: int) -> DataFrame:
+def _epoch(
+    parcels: DataFrame, blocks: int, item_count: int, settings: WarpSettings, epoch: int
+) -> DataFrame:
     """Turn the parcels of all pairs and copies into those of the next copies."""
-    sizes = {"catalogue_size": layout.items, "partitions": layout.blocks}
+    sizes = {"catalogue_size": item_count, "partitions": blocks}
     return (
-        blocks.repartitionById(layout.blocks, "destination")
+        parcels.repartitionById(blocks, "destination")
         .mapInArrow(partial(stages.learn_block, settings=settings, epoch=epoch, **sizes), PARCELS)
-        .repartitionById(layout.blocks, "destination")
+        .repartitionById(blocks, "destination")
         .mapInArrow(partial(stages.merge_steps, settings=settings), PARCELS)
     )
 
@@ -128,16 +117,18 @@ def train(
     spark = pairs.sparkSession
     mentions = pairs.selectExpr("itemid", "1 AS pairs")
     if start is not None:
-        mentions = mentions.union(start.where(f"kind = {ITEM}").selectExpr("id", "0"))
-    items = mentions.groupBy("itemid").agg(F.sum("pairs").alias("pairs"))
-    pair_count, item_count = items.agg(F.sum("pairs"), F.count("*")).first()
+        known_items = start.where(f"kind = {ITEM}").selectExpr("id AS itemid", "0 AS pairs")
+        mentions = mentions.union(known_items)
+    pair_count, item_count = mentions.agg(F.sum("pairs"), F.count_distinct("itemid")).first()
     if not pair_count:
         return spark.createDataFrame([], PARAMETERS)
-    layout = _Layout.of(pair_count, item_count)
-    rows = _positives(pairs, layout, settings).unionByName(
-        _negatives(items, layout, settings.seed), allowMissingColumns=True
-    )
-    prepared = _prepare_blocks(rows, item_categories, start, layout, settings)
+
+    blocks = max(MIN_BLOCKS, math.ceil(pair_count / BLOCK_PAIRS))
+    rows = _positives(pairs, blocks, settings)
+    if start is not None:
+        bystanders = _bystanders(known_items, item_count, blocks, settings.seed)
+        rows = rows.unionByName(bystanders, allowMissingColumns=True)
+    prepared = _prepare_blocks(rows, item_categories, start, blocks, settings)
     block_pairs = prepared.where(F.col("content") == stages.PAIRS)
     copies = prepared.where(F.col("content") == stages.COPIES)
 
@@ -147,7 +138,7 @@ def train(
     if done:
         copies = spark.read.schema(PARCELS).parquet((progress / f"epoch-{done}").path)
     for epoch in range(done + 1, settings.epochs + 1):
-        copies = _epoch(block_pairs.union(copies), layout, settings, epoch)
+        copies = _epoch(block_pairs.union(copies), blocks, item_count, settings, epoch)
         if epoch % settings.save_every == 0 or epoch == settings.epochs:
             copies = (progress / f"epoch-{epoch}").publish_table(copies)
     return copies.mapInArrow(partial(stages.primary_copies, settings=settings), PARAMETERS)

@@ -150,7 +150,7 @@ def warm_only(later: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def held_out_pairs(flagged: DataFrame) -> DataFrame:
-    """List the distinct visitor-item pairs after the cut on which a model can be judged."""
+    """List the distinct visitor-item pairs after the cut on which a model can be evaluated."""
     return warm_only(distinct_pairs(flagged.where("NOT in_train")), flagged.where("in_train"))
 
 
@@ -195,7 +195,7 @@ class Holdout:
 
     @property
     def test(self) -> DataFrame:
-        """The pairs after the cut on which a model of the train pairs can be judged."""
+        """The pairs after the cut on which a model of the train pairs can be evaluated."""
         return warm_only(self.pairs.where("NOT in_train").drop("in_train"), self.train)
 
     @property

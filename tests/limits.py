@@ -5,7 +5,6 @@ TINY_LIMITS = {
     "shelfrank.models.catalogue.TILE_ROWS": 15,
     "shelfrank.models.evaluation.MAX_SAMPLED_POSITIVES": 3,
     "shelfrank.models.least_squares.MLLIB_BLOCK_PAIRS": 5,
-    "shelfrank.models.warp.BLOCK_NEGATIVES": 40,
     "shelfrank.models.warp.BLOCK_PAIRS": 200,
     "shelfrank.models.warp.VISITOR_PAIRS": 10,
     "shelfrank.operators.baskets.CHUNK_ITEMS": 4,

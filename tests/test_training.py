@@ -1,4 +1,4 @@
-"""Trained models are judged by held-out accuracy and by the equations that they must solve."""
+"""Trained models are evaluated by held-out accuracy and by the equations that they must solve."""
 
 from dataclasses import replace
 
@@ -7,9 +7,11 @@ import pytest
 
 from shelfrank.jobs.inputs import load_holdout
 from shelfrank.models import warp
-from shelfrank.models.evaluation import judge_model
+from shelfrank.models.evaluation import evaluate_model, evaluate_popularity
 from shelfrank.models.least_squares import AlsSettings, fit_als
+from shelfrank.operators.cleaning import WITHHELD
 from shelfrank.operators.metrics import mean_metrics
+from shelfrank.operators.popularity import item_popularity
 from shelfrank.plans import training
 from shelfrank.plans.events_sql import INTERACTION_MATRIX
 from shelfrank.sources.folder import Folder
@@ -32,10 +34,20 @@ def best_vector(items: dict, scores: dict, confidence: float, ridge: float) -> n
     return np.linalg.lstsq(system, targets)[0]
 
 
-def test_ranking_model_finds_clusters_with_split_visitors_and_lanes(holdout, tiny_limits):
+def test_ranking_model_finds_clusters_with_split_visitors(holdout, tiny_limits):
     model = warp.fit_warp(holdout.train)
     assert model.visitors.count() == 200
-    assert mean_metrics(judge_model(model, holdout.test)).first().mean_auc > 0.75
+    assert mean_metrics(evaluate_model(model, holdout.test)).first().mean_auc > 0.75
+
+
+def test_quality_holds_when_a_block_sees_little_of_the_catalogue(spark, larger_shop, monkeypatch):
+    monkeypatch.setattr(warp, "BLOCK_PAIRS", 800)
+    split = load_holdout(spark, f"{larger_shop}/visitor_events.parquet", 0.8, WITHHELD)
+    model = mean_metrics(evaluate_model(warp.fit_warp(split.train), split.test)).first()
+    popularity = item_popularity(split.train)
+    baseline = mean_metrics(evaluate_popularity(popularity, split.test, popularity.count())).first()
+    assert model.mean_auc > baseline.mean_auc + 0.1
+    assert model.mean_precision > 1.5 * baseline.mean_precision
 
 
 def test_the_seed_and_not_the_partitioning_decides_the_model(holdout):
@@ -82,7 +94,7 @@ def test_least_squares_visitors_minimise_their_loss(holdout, request, with_joins
 
 def test_least_squares_model_finds_clusters(holdout):
     model = fit_als(holdout.train, AlsSettings(factors=4))
-    assert mean_metrics(judge_model(model, holdout.test)).first().mean_auc > 0.75
+    assert mean_metrics(evaluate_model(model, holdout.test)).first().mean_auc > 0.75
 
 
 def test_folded_in_visitors_minimise_their_loss(spark, awkward_shop):

@@ -134,9 +134,9 @@ def test_a_tie_counts_half_towards_auc(spark):
     items = frame(spark, [(*item, 0) for item in scores.items()], f"itemid {numbers}")
     visitors = frame(spark, [(1, [1, 0], 0), (2, [0, 1], 0)], f"visitorid {numbers}")
     held_out = frame(spark, [(1, 20), (1, 50), (2, 10)], "visitorid bigint, itemid bigint")
-    judged = metrics.visitor_metrics(Catalogue(items).standings(visitors, held_out), 5, k=2)
-    assert rows_of(judged.select("visitorid", "auc", "precision")) == [(1, 0.25, 0.5), (2, 1, 0.5)]
-    assert rows_of(metrics.mean_metrics(judged)) == [(2, 0.625, 0.5)]
+    each = metrics.visitor_metrics(Catalogue(items).standings(visitors, held_out), 5, k=2)
+    assert rows_of(each.select("visitorid", "auc", "precision")) == [(1, 0.25, 0.5), (2, 1, 0.5)]
+    assert rows_of(metrics.mean_metrics(each)) == [(2, 0.625, 0.5)]
 
 
 def test_lists_survive_every_change_of_shape(spark):
