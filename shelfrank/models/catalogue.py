@@ -44,12 +44,13 @@ def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) ->
     tiles = rows.groupBy("block").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
     tile = f"pmod(xxhash64({', '.join(_row_key(rows))}), tiles) AS tile"
     left = lookup(rows, tiles, "block", "left").selectExpr("*", tile)
-    right = lookup(items, tiles, "block").selectExpr(
+    # Items are spread first, so that copying a block for many tiles is not one task's work.
+    right = spread(lookup(items, tiles, "block"), "itemid").selectExpr(
         "block AS item_block",
         "explode(sequence(0, tiles - 1)) AS item_tile",
-        "itemid AS itemid",
-        "factors AS factors",
-        "bias AS bias",
+        "itemid",
+        "factors",
+        "bias",
     )
 
     def run(visitors: pa.Table, block_items: pa.Table) -> pa.Table:

@@ -55,10 +55,10 @@ def _positives(pairs: DataFrame, blocks: int, settings: WarpSettings) -> DataFra
 
 
 def _bystanders(known_items: DataFrame, item_count: int, blocks: int, seed: int) -> DataFrame:
-    """Deal a sample of the known items to the blocks, so that new pairs are ranked against them."""
-    hands = max(blocks, math.ceil(item_count / BLOCK_BYSTANDERS))
-    dealt = known_items.selectExpr("itemid", f"int(pmod(xxhash64(itemid, {seed}L), {hands})) block")
-    return dealt.where(f"block < {blocks}")
+    """Give every block a sample of the known items, so that new pairs are ranked against them."""
+    one_in = math.ceil(item_count / BLOCK_BYSTANDERS)
+    sample = known_items.where(f"pmod(xxhash64(itemid, {seed}L), {one_in}) = 0")
+    return sample.selectExpr("itemid", f"explode(sequence(0, {blocks - 1})) AS block")
 
 
 def _starting_points(rows: DataFrame, start: DataFrame) -> DataFrame:

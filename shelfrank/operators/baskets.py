@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import lookup, parallelism
+from shelfrank.operators.joins import lookup, parallelism, spread
 from shelfrank.operators.sparse_product import top_products
 from shelfrank.sources.scratch import materialize
 
@@ -46,7 +46,8 @@ def _pairs(firsts: DataFrame, members: DataFrame, group: list[str], condition: s
     tile = [*group, "chunk_a", "chunk_b"]
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        tiled = lookup(rows, chunks.where("chunks_a * chunks_b > 0"), group).selectExpr(
+        sized = lookup(rows, chunks.where("chunks_a * chunks_b > 0"), group)
+        tiled = spread(sized, *group, "itemid").selectExpr(
             *rows.drop("itemid").columns,
             f"itemid AS item_{own}",
             f"pmod(xxhash64(itemid), chunks_{own}) AS chunk_{own}",

@@ -8,8 +8,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +32,7 @@ EVALUATION_RATIO = 0.8
 _BIN_BITS = (22, 36, 50)
 _MAX_BINS = 100_000
 # Stretches with more distinct events than this are ordered by the cluster.
-MAX_FETCHED_EVENTS = 100_000
+MAX_FETCHED_EVENTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +53,16 @@ class _Cut:
         return (F.col("ts_ms") >= self.event[0]) & (F.struct(*EVENT_ORDER) >= self._literal())
 
 
-def _bracket(events: DataFrame, ratios: Sequence[float]) -> list[tuple[int, TimeRange]]:
-    """Return each cut's position and the stretch of time that holds the event there."""
+class _Bracket(NamedTuple):
+    """The ``stretch`` of time that holds the event at ``position``, after ``earlier`` events."""
+
+    position: int
+    stretch: TimeRange
+    earlier: int
+
+
+def _bracket(events: DataFrame, ratios: Sequence[float]) -> list[_Bracket]:
+    """Narrow each cut to one bin of a histogram. A cut after the last event needs none."""
     for bits in _BIN_BITS:
         counts = events.groupBy(F.shiftright("ts_ms", bits).alias("bin")).count()
         if (histogram := collect_if_small(counts, _MAX_BINS)) is not None:
@@ -60,59 +73,47 @@ def _bracket(events: DataFrame, ratios: Sequence[float]) -> list[tuple[int, Time
         # As a fraction, 0.7 of 90 rows is 63; as a float it would round down to 62.
         position = math.floor(total * Fraction(str(ratio)))
         if position < total:
-            first_ms = int(bins[np.searchsorted(np.cumsum(sizes), position, side="right")]) << bits
-            brackets.append((position, TimeRange(first_ms, first_ms + 2**bits - 1)))
+            at, earlier = _locate(sizes, position)
+            first_ms = int(bins[at]) << bits
+            stretch = TimeRange(first_ms, first_ms + 2**bits - 1)
+            brackets.append(_Bracket(position, stretch, earlier))
     return brackets
 
 
-def _cuts_in_short_stretches(
-    events: DataFrame, brackets: list[tuple[int, TimeRange]]
-) -> list[_Cut] | None:
-    """Find all cuts in one pass, or return None if the stretches hold too many events."""
-    near = " OR ".join(f"ts_ms BETWEEN {s.first_ms} AND {s.last_ms}" for _, s in brackets)
-    # Events outside the stretches are only counted, as a row of nulls that opens the next stretch.
-    gaps = " ".join(f"WHEN ts_ms < {s.first_ms} THEN {s.first_ms}" for _, s in brackets)
-    groups = (
-        events.where(F.col("ts_ms") <= brackets[-1][1].last_ms)
-        .selectExpr(
-            f"CASE WHEN {near} THEN ts_ms {gaps} END AS ts_ms",
-            *(f"IF({near}, {name}, NULL) AS {name}" for name in EVENT_ORDER[1:]),
-        )
-        .groupBy(EVENT_ORDER)
-        .count()
-    )
-    fetched = collect_if_small(groups, MAX_FETCHED_EVENTS)
-    if fetched is None:
-        return None
-    sort_keys = [(name, "ascending") for name in EVENT_ORDER]
-    ordered = fetched.sort_by(sort_keys, null_placement="at_start")
-    ends = np.cumsum(ordered["count"].to_numpy())
-    cuts = []
-    for position, _ in brackets:
-        at = int(np.searchsorted(ends, position, side="right"))
-        *event, copies = (column[at].as_py() for column in ordered.columns)
-        cuts.append(_Cut(position, tuple(event), int(ends[at]) - copies))
-    return cuts
-
-
-def _cut_in_long_stretch(events: DataFrame, position: int, stretch: TimeRange) -> _Cut:
-    earlier = events.where(F.col("ts_ms") < stretch.first_ms).count()
-    numbered = number_rows(events.where(stretch.covers()).select(EVENT_ORDER), EVENT_ORDER, "place")
-    found = numbered.where(F.col("place") == position - earlier).drop("place")
+def _locate(sizes: np.ndarray, position: int) -> tuple[int, int]:
+    """Return which of some consecutive groups holds a position, and where that group begins."""
+    at = int(np.searchsorted(np.cumsum(sizes), position, side="right"))
+    return at, int(sizes[:at].sum())
+
+
+def _cut_in_short_stretch(fetched: pa.Table, bracket: _Bracket) -> _Cut:
+    onwards = fetched.filter(pc.field("ts_ms") >= bracket.stretch.first_ms)
+    ordered = onwards.sort_by([(name, "ascending") for name in EVENT_ORDER])
+    at, before = _locate(ordered["count"].to_numpy(), bracket.position - bracket.earlier)
+    event = tuple(ordered[name][at].as_py() for name in EVENT_ORDER)
+    return _Cut(bracket.position, event, bracket.earlier + before)
+
+
+def _cut_in_long_stretch(events: DataFrame, bracket: _Bracket) -> _Cut:
+    numbered = number_rows(events.where(bracket.stretch.covers()), EVENT_ORDER, "place")
+    found = numbered.where(F.col("place") == bracket.position - bracket.earlier).drop("place")
     copies = lookup(numbered, found, EVENT_ORDER, "left_semi")
-    *event, first_place = copies.groupBy(EVENT_ORDER).min("place").first()
-    return _Cut(position, tuple(event), earlier + first_place)
+    *event, before = copies.groupBy(EVENT_ORDER).min("place").first()
+    return _Cut(bracket.position, tuple(event), bracket.earlier + before)
 
 
 def _find_cuts(events: DataFrame, ratios: Sequence[float]) -> list[_Cut]:
-    if not ratios or not all(0 <= ratio <= 1 for ratio in ratios):
+    if not all(0 <= ratio <= 1 for ratio in ratios):
         raise ValueError(f"Expected split ratios between 0 and 1, not {list(ratios)}")
-    brackets = _bracket(events, sorted(ratios))
+    brackets = _bracket(events, ratios)
     if not brackets:
         return []
-    return _cuts_in_short_stretches(events, brackets) or [
-        _cut_in_long_stretch(events, position, stretch) for position, stretch in brackets
-    ]
+    is_near = reduce(or_, (bracket.stretch.covers() for bracket in brackets))
+    near = events.where(is_near).select(EVENT_ORDER)
+    fetched = collect_if_small(near.groupBy(EVENT_ORDER).count(), MAX_FETCHED_EVENTS)
+    if fetched is None:
+        return [_cut_in_long_stretch(near, bracket) for bracket in brackets]
+    return [_cut_in_short_stretch(fetched, bracket) for bracket in brackets]
 
 
 def _count_true(conditions: list[Column]) -> Column:
@@ -173,13 +174,13 @@ class Holdout:
     pairs: DataFrame
 
     @classmethod
-    def counted(cls, flagged: DataFrame) -> "Holdout":
+    def counted(cls, flagged: DataFrame) -> Self:
         """Count the ``events`` of each pair and side."""
         sides = flagged.groupBy("in_train", "visitorid", "itemid")
         return cls(flagged, materialize(sides.agg(F.count("*").alias("events"))))
 
     @classmethod
-    def weighted(cls, flagged: DataFrame, weights: DataFrame) -> "Holdout":
+    def weighted(cls, flagged: DataFrame, weights: DataFrame) -> Self:
         """Count the ``events`` of each pair and side, and sum their weights as ``score``."""
         return cls(flagged, materialize(sum_pairs(with_scores(flagged, weights), by=("in_train",))))
 

@@ -137,8 +137,9 @@ def test_saved_factors_reproduce_the_evaluation(spark, clustered_shop, tmp_path)
     assert pq.read_table(tmp_path / "visitor_metrics").num_rows == report.visitors
 
 
-def test_both_models_beat_popularity_and_categories_help(spark, sample_shop):
-    arguments = Shop(spark, sample_shop).job_arguments("visitor_events", "item_properties")
+def test_both_models_beat_popularity_and_categories_help(spark, larger_shop):
+    # In the smallest shop the two models differ by less than a change of seed does.
+    arguments = Shop(spark, larger_shop).job_arguments("visitor_events", "item_properties")
     collaborative, hybrid = evaluation.compare_with_hybrid(*arguments).sort("model").collect()
     assert hybrid.mean_auc > collaborative.mean_auc > collaborative.popularity_auc + 0.05
 
