@@ -24,7 +24,7 @@ from shelfrank.sources.scratch import materialize
 # With 10 factors, a block takes 24 MB.
 BLOCK_ITEMS = 250_000
 # Visitor rows that meet a block in one task.
-TILE_ROWS = 50_000
+TILE_ROWS = 20_000
 
 Kernel = Callable[[ItemBlock, pa.RecordBatch], pa.RecordBatch]
 

@@ -26,10 +26,10 @@ from shelfrank.models.warp_stages import CATEGORY, ITEM, VISITOR
 from shelfrank.models.warp_step import WarpSettings
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
-from shelfrank.sources.scratch import materialize, scratch_path
+from shelfrank.sources.run import table_step
+from shelfrank.sources.scratch import scratch_path
 
-# The layout depends only on the data, so a seed gives the same model on a cluster of any size.
-MIN_BLOCKS = 8
+MIN_BLOCKS = 4
 BLOCK_PAIRS = 1_000_000
 # A visitor with more pairs than this is spread over several blocks.
 VISITOR_PAIRS = 5_000
@@ -40,6 +40,15 @@ BLOCK_BYSTANDERS = 200_000
 PARAMETERS = "kind int, id bigint, numbers array<float>"
 
 
+def _block_count(pairs: int) -> int:
+    """Choose the number of blocks from the data alone, so that any cluster gives the same model.
+
+    It doubles whenever the pairs quadruple, until blocks are full at ``BLOCK_PAIRS``.
+    """
+    doublings = max(0, pairs.bit_length() - 20) // 2
+    return max(MIN_BLOCKS << doublings, math.ceil(pairs / BLOCK_PAIRS))
+
+
 def _positives(pairs: DataFrame, blocks: int, settings: WarpSettings) -> DataFrame:
     """Assign every pair its block and its weight."""
     busy = pairs.groupBy("visitorid").agg(F.expr(f"ceil(count(*) / {VISITOR_PAIRS}) AS parts"))
@@ -77,6 +86,7 @@ def _prepare_blocks(
     blocks: int,
     settings: WarpSettings,
 ) -> DataFrame:
+    """Pack each block's rows into parcels of its pairs and of its first copies."""
     if item_categories is None:
         rows = rows.selectExpr("*", "bigint(NULL) AS category_id")
     else:
@@ -86,7 +96,7 @@ def _prepare_blocks(
     if start is not None:
         rows = rows.unionByName(_starting_points(rows, start), allowMissingColumns=True)
     prepare = partial(stages.prepare_block, settings=settings)
-    return materialize(rows.repartitionById(blocks, "block").mapInArrow(prepare, PARCELS))
+    return rows.repartitionById(blocks, "block").mapInArrow(prepare, PARCELS)
 
 
 def _epoch(
@@ -123,20 +133,20 @@ def train(
     if not pair_count:
         return spark.createDataFrame([], PARAMETERS)
 
-    blocks = max(MIN_BLOCKS, math.ceil(pair_count / BLOCK_PAIRS))
+    blocks = _block_count(pair_count)
     rows = _positives(pairs, blocks, settings)
     if start is not None:
         bystanders = _bystanders(known_items, item_count, blocks, settings.seed)
         rows = rows.unionByName(bystanders, allowMissingColumns=True)
-    prepared = _prepare_blocks(rows, item_categories, start, blocks, settings)
+    progress = progress or Folder(spark, scratch_path(spark, "epochs"))
+    prepare = partial(_prepare_blocks, rows, item_categories, start, blocks, settings)
+    prepared = table_step(progress / "epoch-0", prepare)
     block_pairs = prepared.where(F.col("content") == stages.PAIRS)
-    copies = prepared.where(F.col("content") == stages.COPIES)
 
-    progress = progress or Folder(spark, scratch_path(spark, "epochs"))
     saved = (int(name.removeprefix("epoch-")) for name in progress.names())
-    done = max((epoch for epoch in saved if epoch <= settings.epochs), default=0)
-    if done:
-        copies = spark.read.schema(PARCELS).parquet((progress / f"epoch-{done}").path)
+    done = max((epoch for epoch in saved if epoch <= settings.epochs))
+    state = spark.read.schema(PARCELS).parquet((progress / f"epoch-{done}").path)
+    copies = state.where(F.col("content") == stages.COPIES)
     for epoch in range(done + 1, settings.epochs + 1):
         copies = _epoch(block_pairs.union(copies), blocks, item_count, settings, epoch)
         if epoch % settings.save_every == 0 or epoch == settings.epochs:
