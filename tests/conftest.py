@@ -17,6 +17,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         # No result may depend on the time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
