@@ -4,6 +4,8 @@ Items are cut into blocks of bounded size, longest vectors first. The first bloc
 meets the visitors where they are; for most shops it is the only one. A score cannot exceed the
 product of the two vectors' lengths, so a visitor travels only to those further blocks that are
 long enough to matter. There, bounded groups of visitors meet one block each.
+
+Every visitor row carries a ``bar``: the score below which items are of no interest to it.
 """
 
 import math
@@ -91,13 +93,13 @@ class Catalogue:
 
     def _in_head(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Apply ``kernel`` to all rows and the first block."""
-        if not self.size:
-            return rows.sparkSession.createDataFrame([], schema)
         head = self._head
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = ItemBlock(head.value)
-            return (kernel(block, batch) for batch in batches if len(batch))
+            block = None
+            for batch in filter(len, batches):
+                block = block or ItemBlock(head.value)
+                yield kernel(block, batch)
 
         return spread(rows, *_row_key(rows)).mapInArrow(run, schema)
 
@@ -114,31 +116,34 @@ class Catalogue:
             .where("block > 0")
         )
 
+    def _with_seen(self, rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """Add the visitor's ``seen`` items of the row's block, which bounds the array."""
+        if seen is None:
+            return rows.withColumn("seen", F.expr(_NOTHING))
+        placed = lookup(seen, self.items.select("itemid", "block"), "itemid")
+        hidden = placed.groupBy("visitorid", "block").agg(F.collect_list("itemid").alias("seen"))
+        joined = rows.join(hidden, ["visitorid", "block"], "left")
+        return joined.withColumn("seen", F.coalesce("seen", F.expr(_NOTHING)))
+
     def top_items(self, visitors: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
         """Pack the ``k`` best items of each row of a visitor factor table, ties to the smaller id.
 
         ``seen`` holds distinct visitor-item pairs to leave out. They are removed before the cut,
         so a list is full however much the visitor has seen.
         """
+        if not self.size:
+            empty = [f"{_NOTHING} AS itemids", "CAST(array() AS array<double>) AS scores"]
+            return visitors.selectExpr("visitorid", *empty)
         kernel = partial(ItemBlock.top_items, k=k)
-
-        def with_seen(rows: DataFrame) -> DataFrame:
-            if seen is None:
-                return rows.withColumn("seen", F.expr(_NOTHING))
-            placed = lookup(seen, self.items.select("itemid", "block"), "itemid")
-            # A group holds at most the items of one block.
-            hidden = placed.groupBy("visitorid", "block").agg(F.expr("collect_list(itemid) seen"))
-            joined = rows.join(hidden, ["visitorid", "block"], "left")
-            return joined.withColumn("seen", F.coalesce("seen", F.expr(_NOTHING)))
-
-        first = visitors.selectExpr("visitorid", "factors", "bias", f"{_NO_BAR} AS bar", "0L block")
-        lists = self._in_head(with_seen(first), kernel, _LISTS)
-        if self.blocks <= 1:
+        visitors = visitors.select("visitorid", "factors", "bias")
+        first = visitors.selectExpr("*", f"{_NO_BAR} AS bar", "0L AS block")
+        lists = self._in_head(self._with_seen(first, seen), kernel, _LISTS)
+        if self.blocks == 1:
             return lists
         lists = materialize(lists)
         bars = lists.selectExpr("visitorid", f"coalesce(get(scores, {k - 1}), {_NO_BAR}) AS bar")
-        hopeful = self._to_tail(first.drop("bar", "block").join(bars, "visitorid"))
-        later = _in_tiles(with_seen(hopeful), self.items, kernel, _LISTS)
+        hopeful = self._to_tail(visitors.join(bars, "visitorid"))
+        later = _in_tiles(self._with_seen(hopeful, seen), self.items, kernel, _LISTS)
         return pack(best_items(unpack(lists.union(later)).drop("rank"), k))
 
     def standings(self, visitors: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def added_pair_counts(added: DataFrame, items: DataFrame) -> DataFrame:
     flagged = added.withColumn("b_added", F.lit(True))
     members = touched.join(flagged, ["transactionid", "itemid"], "left")
     pairs = _pairs(added, members, ["transactionid"], "b_added IS NULL OR item_a < item_b")
-    ordered = pairs.selectExpr("least(item_a, item_b) item_a", "greatest(item_a, item_b) item_b")
-    return _count_baskets(ordered, "item_a", "item_b")
+    ordered = pairs.select(F.least("item_a", "item_b"), F.greatest("item_a", "item_b"))
+    return _count_baskets(ordered.toDF("item_a", "item_b"), "item_a", "item_b")
 
 
 def associations(items: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def target_coverage(targets: DataFrame, flagged: DataFrame, modelled: DataFrame)
     """Say for each target how often they are listed, and what is known about them."""
     listed = targets.where("visitorid IS NOT NULL").groupBy("visitorid").count()
     activity = flagged.groupBy("visitorid").agg(
-        F.expr("count_if(in_train) AS train_events"), F.expr("count_if(NOT in_train) later_events")
+        F.count_if("in_train").alias("train_events"),
+        F.count_if(~F.col("in_train")).alias("later_events"),
     )
     covered = (
         listed.withColumnRenamed("count", "times_listed")

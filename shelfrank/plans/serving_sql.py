@@ -7,8 +7,10 @@ scores AS (
     SELECT v.visitorid, i.itemid, {SCORE} AS score
     FROM targets JOIN visitor_factors v USING (visitorid), item_factors i
 ),
+best AS ({best_of("scores", 100)}),
 fresh AS (
-    SELECT visitorid, list(itemid ORDER BY rank) AS itemids FROM ({best_of("scores", 100)})
+    SELECT visitorid, coalesce(list(itemid ORDER BY rank) FILTER (rank > 0), []) AS itemids
+    FROM targets JOIN visitor_factors USING (visitorid) LEFT JOIN best USING (visitorid)
     GROUP BY visitorid
 )"""
 
