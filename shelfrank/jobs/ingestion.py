@@ -7,11 +7,13 @@ from shelfrank.operators import increments, lines, weighting
 from shelfrank.operators.cleaning import WITHHELD, TimeRange, clean
 from shelfrank.sources import readers
 from shelfrank.sources.folder import Folder
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.table import Table, merge_equal_rows
 
 
 def _append_new_lines(table: Table, rows: DataFrame) -> None:
-    table.commit(rows.join(table.read(), ["file_name", "line_no"], "left_anti"))
+    loaded = increments.in_span_of(rows, table.read(), "file_name")
+    table.commit(rows.join(loaded, ["file_name", "line_no"], "left_anti"))
 
 
 def _validate(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
@@ -42,7 +44,7 @@ def merge_deliveries(spark: SparkSession, events: str, deliveries: str, output:
     log.commit_once(
         "initial", lambda: readers.read_events(spark, events).withColumn("inserted", F.lit(False))
     )
-    delivered = _validate(spark, deliveries, output).drop("file_name", "line_no")
+    delivered = materialize(_validate(spark, deliveries, output).drop("file_name", "line_no"))
     log.commit(increments.new_rows(delivered, log.read()).withColumn("inserted", F.lit(True)))
     return log.read()
 

@@ -12,11 +12,14 @@ _PROPERTY_KEY = ["itemid", "property"]
 _NEWEST = "max(struct(ts_ms, prop_value)) AS newest"
 
 
-def during(stored: DataFrame, delivered: DataFrame, margin_ms: int = 0) -> DataFrame:
-    """Keep the stored rows in the delivery's time span; the scan skips files outside it."""
-    first = delivered.agg(F.min("ts_ms") - margin_ms).scalar()
-    last = delivered.agg(F.max("ts_ms") + margin_ms).scalar()
-    return stored.where(F.col("ts_ms").between(first, last))
+def in_span_of(delivered: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """Keep the stored rows whose ``column`` lies between the delivery's least and greatest value.
+
+    The scan skips files outside that span, so a delivery that follows the earlier ones in time or
+    in its ids reads little of a large table.
+    """
+    least, greatest = (delivered.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
+    return stored.where(F.col(column).between(least, greatest))
 
 
 def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     Null equals null. This is an aggregate and not an anti-join, so that masses of equal rows on
     either side collapse before the shuffle.
     """
-    held = during(stored, delivered).select(*delivered.columns, F.lit(True).alias("held"))
+    held = in_span_of(delivered, stored, "ts_ms").select(*delivered.columns, F.lit(True))
     both = delivered.withColumn("held", F.lit(False)).union(held)
     verdicts = both.groupBy(delivered.columns).agg(F.bool_or("held").alias("held"))
     return verdicts.where("NOT held").drop("held")

@@ -5,7 +5,7 @@ digits and could not say why a line fails. The format here is strict: fields are
 comma, one enclosing pair of quotes is removed, and nothing is trimmed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER = "timestamp,visitorid,event,itemid,transactionid"
@@ -26,12 +26,13 @@ _FIELD_PATTERNS = {
 }
 
 
+def _unquoted(field: str) -> Column:
+    return F.expr(f"""IF({field} LIKE '"%"', substr({field}, 2, length({field}) - 2), {field})""")
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add the five fields as text, and the ``outcome``: 'valid' or the line's first fault."""
-    fields = {
-        name: F.regexp_replace(F.get("parts", place), r'(?s)\A"(.*)"\z', "$1")
-        for place, name in enumerate(_FIELD_PATTERNS)
-    }
+    fields = {name: _unquoted(f"get(parts, {place})") for place, name in enumerate(_FIELD_PATTERNS)}
     outcome = (
         F.when(F.col("text") == "", "blank")
         .when(F.col("text") == HEADER, "header")
@@ -39,8 +40,9 @@ def classify(lines: DataFrame) -> DataFrame:
     )
     for name, pattern in _FIELD_PATTERNS.items():
         outcome = outcome.when(~F.col(name).rlike(pattern), f"bad_{name}")
+    without_return = "left(line_text, length(line_text) - int(endswith(line_text, chr(13))))"
     return (
-        lines.withColumn("text", F.regexp_replace("line_text", r"\r\z", ""))
+        lines.withColumn("text", F.expr(without_return))
         # The one-row generator keeps later filters from splitting the line again for every field.
         .withColumn("parts", F.explode(F.array(F.split("text", ",", len(fields) + 1))))
         .withColumns(fields)

@@ -7,7 +7,7 @@ from shelfrank.functions.numeric import DAY_MS, floor_to
 from shelfrank.jobs.ingestion import tally_table
 from shelfrank.operators import baskets, lines, weighting
 from shelfrank.operators.cleaning import EVENT_COLUMNS, WITHHELD, TimeRange, clean
-from shelfrank.operators.increments import new_rows
+from shelfrank.operators.increments import in_span_of, new_rows
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
 from shelfrank.sources.readers import EVENT_LINES, EVENTS
@@ -107,10 +107,13 @@ def follow_baskets(
     pairs = Table(folder / "pairs", baskets.PAIR_COUNTS, summed("item_a", "item_b"))
 
     def apply(batch: DataFrame, label: str) -> None:
+        def stored() -> DataFrame:
+            return in_span_of(batch, items.read(), "transactionid")
+
         bought = baskets.basket_items(batch)
-        items.commit_once(label, lambda: bought.join(items.read(), items.columns, "left_anti"))
+        items.commit_once(label, lambda: bought.join(stored(), items.columns, "left_anti"))
         added = items.read_commit(label)
-        pairs.commit_once(label, lambda: baskets.added_pair_counts(added, items.read()))
+        pairs.commit_once(label, lambda: baskets.added_pair_counts(added, stored()))
 
     stream = baskets.purchases(clean(arriving(spark, events, EVENTS, pace), excluded))
     consume(stream, folder, pace, apply)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import HOUR_MS, floor_to
-from shelfrank.operators.increments import during
+from shelfrank.operators.increments import in_span_of
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.lists import match_requests
 from shelfrank.sources.folder import Folder
@@ -19,7 +19,7 @@ _HOURS = "hour_ms bigint, requests bigint, found bigint, missed bigint, visitors
 def _recount_hours(requests: DataFrame, added: DataFrame) -> DataFrame:
     """Count the hours of the ``added`` requests afresh, as distinct visitors can't be summed."""
     hours = added.select("hour_ms").distinct()
-    affected = lookup(during(requests, added, HOUR_MS), hours, "hour_ms", "left_semi")
+    affected = lookup(in_span_of(added, requests, "hour_ms"), hours, "hour_ms", "left_semi")
     return affected.groupBy("hour_ms").agg(
         F.expr("count(*) AS requests"),
         F.expr("count(visitorid) AS found"),
@@ -41,7 +41,7 @@ def follow_lookups(
     published = read_wide_lists(spark, lists)
 
     def first_calls(batch: DataFrame) -> DataFrame:
-        counted = during(calls.read(), batch)
+        counted = in_span_of(batch, calls.read(), "ts_ms")
         fresh = match_requests(batch, published).join(counted, "request_id", "left_anti")
         return fresh.withColumn("hour_ms", floor_to("ts_ms", HOUR_MS))
 
