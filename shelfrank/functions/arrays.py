@@ -35,6 +35,23 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def run_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the value and the length of each run of equal values."""
+    starts = run_starts(values)
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """List the positions of ranges: starts 7, 2 with lengths 2, 3 give 7, 8, 2, 3, 4."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into slices whose sizes, without their last, add up to less than ``limit``."""
+    starts = run_starts((np.cumsum(sizes) - sizes) // limit).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
 def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Combine two 32-bit positions into one number, by which pairs can be sorted and found."""
     return first.astype(np.int64) << 32 | second

@@ -1,5 +1,8 @@
 """The Spark settings that the jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,3 +21,19 @@ SETTINGS = {
 def session_builder(app_name: str = "shelfrank") -> SparkSession.Builder:
     """Return a builder with the recommended settings; master and resources are the caller's."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block, and restore the caller's afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -54,6 +54,13 @@ class Folder:
         modified = max(match.getModificationTime() for match in matches)
         return f"{self.path} ({size} bytes, modified {modified})"
 
+    def rename(self, target: Folder) -> None:
+        """Move what is here to ``target``, which must not exist."""
+        system, location = _locate(self.spark, self.path)
+        _, destination = _locate(self.spark, target.path)
+        if system.exists(destination) or not system.rename(location, destination):
+            raise FileExistsError(f"{target.path} has already been written")
+
     def publish(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden sibling path, then rename that to this one.
 
@@ -65,9 +72,7 @@ class Folder:
         staging = TemporaryFolder(parent, ".staging")
         try:
             write(staging.path)
-            _, staged = _locate(self.spark, staging.path)
-            if system.exists(location) or not system.rename(staged, location):
-                raise FileExistsError(f"{self.path} has already been written")
+            Folder(self.spark, staging.path).rename(self)
         except Exception:
             staging.remove()
             raise

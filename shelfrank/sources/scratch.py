@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import configured
 from shelfrank.sources.folder import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -65,3 +68,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation of many steps, and keep nothing else of it.
+
+    Each step's shuffle files are released when the step ends, and its scratch tables when the
+    result is written. The disk thus holds the largest step and not the sum of all.
+    """
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark), configured(spark, _RELEASE_SHUFFLES):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
