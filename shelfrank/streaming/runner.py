@@ -42,7 +42,7 @@ def consume(
         with scratch_scope(batch.sparkSession):
             apply(batch, f"batch-{number}")
 
-    writer = stream.writeStream.foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if pace.poll_seconds:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
     else:
