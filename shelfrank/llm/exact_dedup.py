@@ -44,7 +44,7 @@ def _arrivals_and_state(stream: DataFrame, digest_bytes: int) -> DataFrame:
     arrivals = arrivals.withColumn("digest", digest)
     # A batch's time is logged with the batch, so a replay chooses the same document.
     entry = F.struct(F.current_timestamp().alias("since"), "doc_id", "file", "row")
-    state = arrivals.groupBy("digest").agg(F.min(entry).alias("first"))
+    state = arrivals.withColumn("entry", entry).groupBy("digest").agg(F.min("entry").alias("first"))
     return arrivals.unionByName(state, allowMissingColumns=True)
 
 
