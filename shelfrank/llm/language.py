@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import from_matrix, to_lists, to_matrix
 from shelfrank.llm.ftrl import FtrlSettings, fit_temperature, fit_weights, log_softmax
 from shelfrank.llm.ngrams import FEATURES, SLICE_BYTES, inverse_frequencies, tf_idf
+from shelfrank.llm.tables import text_settings
 from shelfrank.llm.text import by_bytes, text_slices
 from shelfrank.operators.joins import collect_if_small
 from shelfrank.sources.scratch import materialize, scratch_scope
@@ -135,10 +136,10 @@ def fit_language_model(
     if sizes is None:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
     sizes, longest = sizes.sort_by("lang"), settings.longest_ngram
-    idf = inverse_frequencies(labelled, longest)
-    if not len(sizes):
-        return LanguageModel([], longest, idf, np.zeros((FEATURES, 0)))
-    with scratch_scope(documents.sparkSession):
+    with scratch_scope(documents.sparkSession), text_settings(documents.sparkSession):
+        idf = inverse_frequencies(labelled, longest)
+        if not len(sizes):
+            return LanguageModel([], longest, idf, np.zeros((FEATURES, 0)))
         sample = materialize(_sample(labelled, sizes, settings))
         examples = materialize(_examples(sample.where("NOT calibrates"), longest, idf))
         weights = fit_weights(examples, FEATURES, len(sizes), settings.training)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import pair_codes, run_counts
 from shelfrank.llm.lattice import SLICE_BYTES, Lattice
-from shelfrank.llm.tables import identified_texts
+from shelfrank.llm.tables import identified_texts, text_settings
 from shelfrank.llm.text import MEGABYTE, by_bytes
 from shelfrank.llm.vocabulary import Vocabulary
 from shelfrank.operators.joins import lookup, spread
@@ -48,7 +48,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the words of all documents with their counts in the training documents."""
-    for batch in by_bytes(batches, 16 * MEGABYTE):
+    for batch in by_bytes(batches, 8 * MEGABYTE):
         rows, codes, words = _words(batch["text"])
         trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
         counts = np.bincount(codes[trains[rows]], minlength=len(words))
@@ -170,4 +170,5 @@ def score_documents(
     an id and all other columns are left out. Without training rows the vocabulary's scores stand.
     """
     texts = identified_texts(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    return settle(documents.sparkSession, lambda: _score(texts, vocabulary, rounds))
+    with text_settings(documents.sparkSession):
+        return settle(documents.sparkSession, lambda: _score(texts, vocabulary, rounds))

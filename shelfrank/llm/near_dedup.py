@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import run_starts, scramble, whole_groups
 from shelfrank.llm.dart_minhash import shingles, signatures, weighted_jaccard
-from shelfrank.llm.tables import attach, identified_texts, sieve
+from shelfrank.llm.tables import attach, identified_texts, sieve, text_settings
 from shelfrank.llm.text import (
     MEGABYTE,
     ROW_BITS,
@@ -213,7 +213,8 @@ def _classify(texts: DataFrame, settings: NearSettings) -> DataFrame:
 
 def _classes(documents: DataFrame, settings: NearSettings) -> DataFrame:
     texts = identified_texts(documents).withColumn("text", F.make_valid_utf8("text"))
-    return settle(documents.sparkSession, lambda: _classify(texts, settings))
+    with text_settings(documents.sparkSession):
+        return settle(documents.sparkSession, lambda: _classify(texts, settings))
 
 
 def near_duplicate_classes(

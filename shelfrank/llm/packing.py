@@ -7,7 +7,6 @@ its rank among the pieces of its length.
 
 import bisect
 from collections.abc import Iterator, Mapping
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfrank.functions.arrays import places_within
-from shelfrank.llm.tables import identified_texts, rank_within
-from shelfrank.llm.text import MEGABYTE, by_bytes, cut_bytes, encode_by_word, text_slices
+from shelfrank.llm.tables import identified_texts, rank_within, text_settings
+from shelfrank.llm.text import MEGABYTE, by_bytes, cut_bytes, encode_by_word
+from shelfrank.llm.token_ids import WordEncoder
 from shelfrank.sources.scratch import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -36,16 +35,6 @@ class Slots(NamedTuple):
     first_offset: int
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    kind = pa.list_(pa.uint32())
-    parts = [pa.array([], kind)]
-    for part in text_slices(MEGABYTE, words):
-        strings = [word.decode(errors="replace") for word in words[part].to_pylist()]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], kind))
-    return pa.concat_arrays(parts)
-
-
 def tokenize_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0
 ) -> DataFrame:
@@ -62,8 +51,8 @@ def tokenize_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encode_words, Tokenizer.from_str(definition))
-        for batch in by_bytes(batches, 32 * MEGABYTE):
+        encode = WordEncoder(definition)
+        for batch in by_bytes(batches, 8 * MEGABYTE):
             encoded = encode_by_word(batch["text"], encode)
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id).astype("<u4")
@@ -128,9 +117,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     keys = ["doc_id", "piece", "length"]
-    stored = materialize(
-        pieces.select(*keys, F.monotonically_increasing_id().alias("row"), F.struct("*").alias("all"))
-    )
+    row = F.monotonically_increasing_id().alias("row")
+    with text_settings(pieces.sparkSession):
+        stored = materialize(pieces.select(*keys, row, F.struct("*").alias("all")))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     fields = pa.schema([(name, pa.int64()) for name in Slots._fields])
     entries = [slots._asdict() for slots in plan_slots(histogram, capacity)]

@@ -1,11 +1,13 @@
 """Table operations that keep long texts out of shuffles and hot keys out of single tasks."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
+from shelfrank.session import configured
 
 # Rows of the Bloom filter that is broadcast. It is selective up to about ten million keys.
 FILTER_WORDS = 1 << 20
@@ -13,6 +15,16 @@ MIN_LOTS = 256
 LOT_ROWS = 1_000_000
 
 
+def text_settings(spark: SparkSession) -> AbstractContextManager:
+    """Suit the session to texts inside the block.
+
+    Batches for Python are bounded by bytes, as ten thousand texts can fill an executor. Scratch
+    tables hold texts and hashes, for which dictionaries are wasted work.
+    """
+    small = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+    return configured(spark, small | {"parquet.enable.dictionary": "false"})
+
+
 def identified_texts(documents: DataFrame, *extras: Column) -> DataFrame:
     """Select ``doc_id`` and ``text`` from the rows that have an id. A null text becomes empty."""
     return documents.where("doc_id IS NOT NULL").select(
