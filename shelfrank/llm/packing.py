@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import places_within
 from shelfrank.llm.tables import identified_texts, rank_within, text_settings
-from shelfrank.llm.text import MEGABYTE, by_bytes, cut_bytes, encode_by_word
+from shelfrank.llm.text import MEGABYTE, by_bytes, cut_bytes, encode_by_word, remembering
 from shelfrank.llm.token_ids import WordEncoder
 from shelfrank.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def tokenize_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(definition)
+        encode = remembering(WordEncoder(definition))
         for batch in by_bytes(batches, 8 * MEGABYTE):
             encoded = encode_by_word(batch["text"], encode)
             bounds = encoded.offsets.to_numpy().astype(np.int64)

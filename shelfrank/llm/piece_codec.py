@@ -4,6 +4,8 @@ Both work row by row without a shuffle, so repeated rows and other columns do no
 With byte fallback, decoding returns exactly the text that was encoded.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import bounded_slices, to_lists
 from shelfrank.llm.lattice import SLICE_BYTES, Lattice
-from shelfrank.llm.text import MEGABYTE, encode_by_word, text_slices
+from shelfrank.llm.text import MEGABYTE, encode_by_word, remembering, text_slices
 from shelfrank.llm.vocabulary import Vocabulary
 
 _IDS = pa.list_(pa.int32())
@@ -30,12 +32,14 @@ def encode(text: str | Column, vocabulary: Vocabulary) -> Column:
         lattices = (Lattice(vocabulary, words[part]) for part in text_slices(SLICE_BYTES, words))
         return pa.concat_arrays([lattice.best_pieces(vocabulary.scores) for lattice in lattices])
 
-    def encode_pieces(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for part in text_slices(16 * MEGABYTE, texts):
-            ids = encode_by_word(texts[part], segment, prefix=b" ")
-            parts.append(pc.if_else(pc.equal(texts[part], ""), pa.scalar([], _IDS), ids))
-        return pa.concat_arrays(parts)
+    def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        segment_once = remembering(segment)
+        for texts in batches:
+            parts = [pa.array([], _IDS)]
+            for part in text_slices(8 * MEGABYTE, texts):
+                ids = encode_by_word(texts[part], segment_once, prefix=b" ")
+                parts.append(pc.if_else(pc.equal(texts[part], ""), pa.scalar([], _IDS), ids))
+            yield pa.concat_arrays(parts)
 
     # Unless told otherwise, the optimiser would encode again for every use of the result.
     return F.arrow_udf(encode_pieces, "array<int>").asNondeterministic()(text)

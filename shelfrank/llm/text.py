@@ -11,6 +11,7 @@ from shelfrank.functions.arrays import bounded_slices, places_within, scramble,
 # No slice has more than 2 ** ROW_BITS rows, so a row's number fits beside a hash in one integer.
 ROW_BITS = 14
 MEGABYTE = 1 << 20
+_MEMO_BYTES = 32 * MEGABYTE
 
 
 def text_slices(limit: int, *columns: pa.Array) -> Iterator[slice]:
@@ -69,6 +70,25 @@ def fingerprints(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
     return cut_bytes(sums.ravel(), 16 * np.arange(len(starts) + 1)).cast(pa.binary())
 
 
+def remembering(encode: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Spare ``encode`` the words of its first calls, among which all frequent words are."""
+    memo = None
+
+    def recall(words: pa.Array) -> pa.Array:
+        nonlocal memo
+        if memo is None:
+            memo = pa.record_batch({"word": words, "ids": encode(words)})
+            return memo["ids"]
+        places = pc.index_in(words, memo["word"]).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(memo) + np.arange(len(new))
+        known = pa.concat_batches([memo, pa.record_batch({"word": new, "ids": encode(new)})])
+        memo = known if known.nbytes <= _MEMO_BYTES else memo
+        return known["ids"].take(places)
+
+    return recall
+
+
 def encode_by_word(
     texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray], prefix: bytes = b""
 ) -> pa.ListArray:
