@@ -5,6 +5,7 @@ star around its smallest node. The number of passes grows only with the logarith
 size, even for a chain, and no step gathers a node's neighbours in one place.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,26 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
+# A task contracts about so many edges at a time.
+TASK_EDGES = 500_000
+
 _EDGES = "node bigint, smaller bigint"
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= TASK_EDGES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch's edges by stars that connect the same nodes, which saves many passes."""
-    for batch in batches:
+    for batch in _regrouped(batches):
         ends = np.stack([batch["node"].to_numpy(), batch["smaller"].to_numpy()])
         nodes, ends = np.unique(ends, return_inverse=True)
         ends, root = ends.reshape(2, -1), np.arange(len(nodes))
@@ -63,10 +78,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of 64-bit ids; direction and repeats don't matter.
     """
     edges = links.toDF("a", "b").where("a != b")
-    edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS smaller")
+    edges = materialize(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS smaller"))
+    tasks = max(1, math.ceil(edges.count() / TASK_EDGES))
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract_batches, _EDGES))
+        edges = materialize(edges.coalesce(tasks).mapInArrow(_contract_batches, _EDGES))
         if _are_stars(edges):
             centres = edges.select("smaller").distinct().select("smaller", "smaller")
             return edges.union(centres).toDF("node", "component")
-        edges = _small_star(_large_star(edges).distinct())
+        edges = _small_star(_large_star(edges).distinct()).distinct()

@@ -34,7 +34,8 @@ def test_a_set_in_one_basket_is_not_repeated(spark):
         baskets.repeated_sets(frame(spark, [], baskets.BASKET_ITEMS), 2, min_baskets=1)
 
 
-def test_long_chains_and_hubs_are_connected_across_tasks(spark, configure):
+def test_long_chains_and_hubs_are_connected_across_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.components.TASK_EDGES", 64)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     chain = random.Random(0).sample(range(400), 400)
     hub = [(2**60, spoke) for spoke in range(1000, 1100)]
