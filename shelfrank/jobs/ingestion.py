@@ -65,7 +65,8 @@ def update_property_snapshot(spark: SparkSession, properties: str, output: str)
     complete = rows.where(is_complete)
     quarantine.commit(rows.where(~is_complete).distinct())
     times.commit(increments.new_rows(complete.select(times.columns), times.read()))
-    snapshot.commit(increments.snapshot_changes(complete, times.read()))
+    touched = complete.select("itemid", "property").distinct()
+    snapshot.commit(increments.snapshot_changes(complete, times.read(keys=touched)))
     return snapshot.read()
 
 

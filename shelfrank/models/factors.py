@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from shelfrank.functions import vectors
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
+from shelfrank.sources.readers import read_parquet
 
 _NUMBERS = "factors array<double>, bias double"
+ITEM_FACTORS = f"itemid bigint, {_NUMBERS}"
 _TABLES = {
     "visitors": ("visitor_factors.parquet", f"visitorid bigint, {_NUMBERS}"),
-    "items": ("item_factors.parquet", f"itemid bigint, {_NUMBERS}"),
+    "items": ("item_factors.parquet", ITEM_FACTORS),
     "categories": ("category_factors.parquet", f"category string, {_NUMBERS}"),
 }
 
@@ -34,7 +36,7 @@ class FactorModel:
         folder = Folder(spark, path)
         return cls(
             **{
-                part: spark.read.schema(schema).parquet((folder / name).path)
+                part: read_parquet(spark, (folder / name).path, schema)
                 for part, (name, schema) in _TABLES.items()
                 if part != "categories" or (folder / name).exists()
             }

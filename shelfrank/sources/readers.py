@@ -1,12 +1,14 @@
 """Typed readers for the shop's inputs.
 
 A path whose last part has the extension ``.csv`` (also ``.csv.gz`` and the like) is read as
-headed CSV, and any other path as Parquet. Either may be a file, a folder or a pattern.
+headed CSV, and any other path as Parquet. Either may be a file, a folder or a pattern. Columns are
+taken by name, and an input that lacks one is an error.
 """
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -18,7 +20,7 @@ ITEM_PROPERTIES = "ts_ms bigint, itemid bigint, property string, prop_value stri
 TARGET_VISITORS = "visitorid bigint"
 LOOKUP_REQUESTS = "request_id bigint, ts_ms bigint, visitor_text string"
 
-# Columns that have another name in the shop's CSV headers.
+# Columns that have another name in the shop's own files.
 CSV_ALIASES = {"timestamp": "ts_ms", "value": "prop_value"}
 
 CSV_OPTIONS = {
@@ -30,6 +32,10 @@ CSV_OPTIONS = {
     "enforceSchema": False,
 }
 
+# A CSV file of free text is read by one task, as its values may span lines. Where none does, set
+# this to false and such files are read in parallel too.
+MULTILINE_SETTING = "spark.shelfrank.csv.multiLine"
+
 # Where a line stands. One task reads a file block from start to end, numbering as it goes.
 _POSITION = [
     "input_file_name() AS file_name",
@@ -51,43 +57,97 @@ def item_columns(columns: list[str]) -> list[str]:
     return sorted(places, key=places.get)
 
 
-def _csv_header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+def stored_layout(path: str, found: Sequence[str], schema: str) -> StructType:
+    """Return the declared columns under the names that they have among those ``found``."""
+    stored = {CSV_ALIASES.get(name, name): name for name in found} | {name: name for name in found}
+    declared = StructType.fromDDL(schema)
+    if missing := [name for name in declared.names if name not in stored]:
+        others = {name: f"{name} (or {alias})" for alias, name in CSV_ALIASES.items()}
+        lacking = ", ".join(others.get(name, name) for name in missing)
+        raise ValueError(f"{path} lacks {lacking}; its columns are {list(found)}")
+    return StructType([StructField(stored[field.name], field.dataType) for field in declared])
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    """Read the declared columns by name, wherever they stand among the file's columns."""
-    header = _csv_header(spark, path)
-    names = [CSV_ALIASES.get(name, name) for name in header]
-    missing = [name for name in schema.names if name not in names]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; its header is {header}")
-    types = {field.name: field.dataType for field in schema}
-    layout = StructType(
-        [StructField(stored, types.get(name, StringType())) for stored, name in zip(header, names)]
-    )
-    rows = spark.read.schema(layout).options(**CSV_OPTIONS, **options).csv(path)
-    return rows.toDF(*names).select(*schema.names)
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the declared columns of a Parquet table. Spark alone would fill absent ones with null."""
+    layout = stored_layout(path, spark.read.parquet(path).columns, schema)
+    return spark.read.schema(layout).parquet(path).withColumnsRenamed(CSV_ALIASES)
 
 
-def _read(spark: SparkSession, path: str, schema: str, **csv_options) -> DataFrame:
+def _columns(spark: SparkSession, path: str) -> list[str]:
     if is_csv(path):
-        options = {"mode": "FAILFAST", **csv_options}
-        return _read_csv(spark, path, StructType.fromDDL(schema), **options)
-    return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return spark.read.parquet(path).columns
+
+
+def _malformed(path: str, fault: str, content: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"MALFORMED_RECORD in {path}, {fault}: "), content))
+
+
+def _number(path: str, name: str, strict: bool) -> Column:
+    """Parse a CSV field. An empty one is null, whether quoted or not."""
+    number = F.col(name).try_cast("bigint")
+    damaged = F.when(F.col(name) != "", _malformed(path, f"{name} is no number", name))
+    return F.coalesce(number, damaged) if strict else number
+
+
+def _read_csv(
+    spark: SparkSession, path: str, schema: str, free_text: bool, strict: bool, ragged: bool
+) -> DataFrame:
+    header = _columns(spark, path)
+    layout = stored_layout(path, header, schema)
+    rows = spark.read.options(**CSV_OPTIONS).csv(
+        path,
+        StructType([StructField(name, StringType()) for name in header + ["_uneven"] * ragged]),
+        mode="FAILFAST" if strict and not ragged else "PERMISSIVE",
+        multiLine=free_text and spark.conf.get(MULTILINE_SETTING, "true"),
+        columnNameOfCorruptRecord="_uneven",
+    )
+    values = {
+        field.name: _number(path, field.name, strict)
+        for field in layout
+        if field.dataType == LongType()
+    }
+    if ragged:
+        too_long = F.regexp_count("_uneven", F.lit(",")) >= len(header)
+        refusal = F.when(too_long, _malformed(path, "too many fields", "_uneven"))
+        values[layout.names[0]] = refusal.otherwise(values[layout.names[0]])
+    return rows.withColumns(values).select(layout.names).withColumnsRenamed(CSV_ALIASES)
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    free_text: bool = False,
+    strict: bool = True,
+    ragged: bool = False,
+) -> DataFrame:
+    """Read the declared columns by name, wherever they stand among the file's columns.
+
+    The options concern CSV. Values of ``free_text`` may span lines. Unless the reading is
+    ``strict``, a damaged number is null and not an error. ``ragged`` lines may end early.
+    """
+    if is_csv(path):
+        return _read_csv(spark, path, schema, free_text, strict, ragged)
+    return read_parquet(spark, path, schema)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Read an event log. A damaged CSV line is an error: raw deliveries go through ingestion."""
-    return _read(spark, path, EVENTS)
+    return read_table(spark, path, EVENTS)
 
 
-def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of raw delivered lines, or number the lines of the delivered files from 1."""
-    if not is_csv(path):
-        return spark.read.schema(EVENT_LINES).parquet(path)
-    text = spark.read.text(path, lineSep="\n")
-    lines = materialize(text.selectExpr(*_POSITION, "value AS line_text"))
+def located_lines(text: DataFrame) -> DataFrame:
+    """Give the lines of a text source, which may be a stream, their file and their block in it."""
+    return text.selectExpr(*_POSITION[:2], "value AS line_text")
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number ``located_lines`` from 1 in each file. Lines that have their numbers keep them."""
+    if "line_no" in lines.columns:
+        return lines
+    lines = materialize(lines.selectExpr("*", _POSITION[2]))
     blocks = lines.groupBy("file_name", "block").agg(
         F.expr("sum(count(*)) OVER (PARTITION BY file_name ORDER BY block) - max(serial) AS shift")
     )
@@ -95,19 +155,36 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 
+def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of raw delivered lines, or number the lines of the delivered files from 1."""
+    if is_csv(path):
+        return numbered_lines(located_lines(spark.read.text(path, lineSep="\n")))
+    return read_parquet(spark, path, EVENT_LINES)
+
+
 def read_item_properties(spark: SparkSession, path: str) -> DataFrame:
     """Read the property change log. Values stay text and may span lines; bad numbers are null."""
-    return _read(spark, path, ITEM_PROPERTIES, multiLine=True, mode="PERMISSIVE")
+    return read_table(spark, path, ITEM_PROPERTIES, free_text=True, strict=False)
 
 
 def read_target_visitors(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``visitorid`` column of a target list, with its repeats."""
-    return _read(spark, path, TARGET_VISITORS)
+    return read_table(spark, path, TARGET_VISITORS)
 
 
 def read_lookup_requests(spark: SparkSession, path: str) -> DataFrame:
     """Read the log of calls to the lookup service."""
-    return _read(spark, path, LOOKUP_REQUESTS, multiLine=True)
+    return read_table(spark, path, LOOKUP_REQUESTS, free_text=True)
+
+
+def read_list_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``visitorid``, all item columns and any ``line_no`` of a list file.
+
+    Items beyond the end of a short CSV line are null.
+    """
+    found = _columns(spark, path)
+    names = ["visitorid", *item_columns(found), *({"line_no"} & set(found))]
+    return read_table(spark, path, ", ".join(f"{name} bigint" for name in names), ragged=True)
 
 
 def read_wide_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -116,16 +193,10 @@ def read_wide_lists(spark: SparkSession, path: str) -> DataFrame:
     ``slots`` holds the item columns in numeric order, nulls included. ``line_no`` only orders the
     lines. Where the file has no such column it is derived from file name and position.
     """
-    if is_csv(path):
-        header = _csv_header(spark, path)
-        names = ["visitorid", *item_columns(header), *({"line_no"} & set(header))]
-        schema = StructType([StructField(name, LongType()) for name in names])
-        wide = _read_csv(spark, path, schema, mode="FAILFAST")
-    else:
-        wide = spark.read.parquet(path)
+    wide = read_list_columns(spark, path)
     position = f"struct({', '.join(_POSITION)})"
     return wide.selectExpr(
         f"{'line_no' if 'line_no' in wide.columns else position} AS line_no",
-        "CAST(visitorid AS bigint) AS visitorid",
+        "visitorid",
         f"CAST(array({', '.join(item_columns(wide.columns))}) AS array<bigint>) AS slots",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
 
 COMMIT_NO = "commit_no"
@@ -55,8 +56,8 @@ class Table:
 
     Without ``merge`` the commits are appended. With it they are upserts: ``merge`` folds the rows
     of several commits into one row per key when the table is read, so a commit costs as much as
-    its own rows. After ``compact_after`` commits the merged table is written as one, and readers
-    skip everything before it. A table has one writer at a time.
+    its own rows. After ``compact_after`` commits the merged table, or what those commits appended,
+    is written as one, which readers take in their place. A table has one writer at a time.
     """
 
     folder: Folder
@@ -74,9 +75,13 @@ class Table:
         return [_Commit(int(no), label, (self.folder / name).path) for name, no, label in parts]
 
     @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        start = max((commit.number for commit in commits if commit.label == _COMPACTED), default=0)
-        return [commit for commit in commits if commit.number >= start]
+    def _recent(commits: list[_Commit]) -> list[_Commit]:
+        """Return the commits since the last compaction."""
+        return list(takewhile(lambda commit: commit.label != _COMPACTED, reversed(commits)))
+
+    def _live(self, commits: list[_Commit]) -> list[_Commit]:
+        compacted = [commit for commit in commits if commit.label == _COMPACTED]
+        return (compacted[-1:] if self.merge else compacted) + self._recent(commits)
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, {COMMIT_NO} int")
@@ -92,10 +97,15 @@ class Table:
         """Say whether a commit with this label was made."""
         return any(commit.label == label for commit in self._commits())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """Return the table as it is now, or as it was before the commit with the given label."""
+    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Return the table as it is now, or as it was before the commit with the given label.
+
+        With ``keys``, values of some key columns, only the rows that have those are merged.
+        """
         live = self._live(list(takewhile(lambda commit: commit.label != before, self._commits())))
         rows = self._scan(live)
+        if keys is not None:
+            rows = lookup(rows, keys, keys.columns, "left_semi")
         if self.merge and len(live) > 1:
             rows = self.merge(rows)
         return rows.select(*self.columns)
@@ -114,6 +124,9 @@ class Table:
         self._append(rows, number, label)
         if self.merge and len(self._live(commits)) >= self.compact_after:
             self._append(self.read(), number + 1, _COMPACTED)
+        elif len(self._recent(commits)) >= self.compact_after:
+            appended = self._scan(self._recent(self._commits())).hint("rebalance")
+            self._append(appended, number + 1, _COMPACTED)
 
     def commit_once(self, label: str, build: Callable[[], DataFrame]) -> None:
         """Commit what ``build`` returns, unless this label was committed before."""

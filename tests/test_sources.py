@@ -39,6 +39,48 @@ def test_a_damaged_number_in_the_log_is_an_error(spark, tmp_path):
         readers.read_events(spark, write(tmp_path / "events.csv", text)).collect()
 
 
+def test_quoted_and_empty_numbers_are_read(spark, tmp_path):
+    text = '"timestamp","visitorid","event","itemid","transactionid"\n"1","2","view","3",""\n'
+    events = readers.read_events(spark, write(tmp_path / "events.csv", text))
+    targets = write(tmp_path / "targets.csv", 'visitorid\n7\n""\n')
+    assert rows_of(events) == [(1, 2, "view", 3, None)]
+    assert rows_of(readers.read_target_visitors(spark, targets)) == [(None,), (7,)]
+
+
+def test_list_lines_may_end_early(spark, tmp_path):
+    path = write(tmp_path / "lists.csv", "visitorid,item_0,item_1,item_2\n1,7,8,9\n2,9\n3\n")
+    expected = [(1, [7, 8, 9]), (2, [9]), (3, [])]
+    assert rows_of(served(readers.read_wide_lists(spark, path))) == expected
+
+
+@pytest.mark.parametrize("line", ["1,x", "x", "1,2.5,3", "1,2,3,4", f"1,{2**63}"])
+def test_a_damaged_list_line_is_an_error(spark, tmp_path, line):
+    # The damaged lines are made up for this test.
+    path = write(tmp_path / "lists.csv", f"visitorid,item_0,item_1\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        served(readers.read_wide_lists(spark, path)).collect()
+
+
+def test_parquet_columns_are_checked_and_may_have_the_shops_names(spark, tmp_path):
+    log = frame(spark, [(1, 2, "view", 3, None)], readers.EVENTS.replace("ts_ms", "timestamp"))
+    log.write.parquet(whole := str(tmp_path / "whole"))
+    log.drop("itemid").write.parquet(lacking := str(tmp_path / "lacking"))
+    assert readers.read_events(spark, whole).first().ts_ms == 1
+    with pytest.raises(ValueError, match="lacks itemid"):
+        readers.read_events(spark, lacking)
+
+
+def test_a_property_file_without_line_breaks_can_be_read_in_parallel(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    lines = "".join(f'1,{item},title,"a, b"\n' for item in range(200))
+    path = write(tmp_path / "properties.csv", f"timestamp,itemid,property,value\n{lines}")
+    whole = readers.read_item_properties(spark, path)
+    configure({readers.MULTILINE_SETTING: "false"})
+    split = readers.read_item_properties(spark, path)
+    assert rows_of(split) == rows_of(whole)
+    assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+
+
 def test_property_values_are_read_unchanged(spark, tmp_path):
     values = ["", None, " 7 ", "007", 'say "hi", \\', "two\nlines", "two\r\nlines", "é" * 40_000]
     rows = [(1, item, "title", value) for item, value in enumerate(values)]
@@ -95,6 +137,28 @@ def test_compaction_changes_neither_rows_nor_what_was_applied(spark, tmp_path, m
     assert rows_of(table.read(before="delivery-3")) == [(0, 2), (1, 1)]
 
 
+def test_appended_commits_are_compacted_too(spark, tmp_path):
+    table = Table(Folder(spark, str(tmp_path)), "id bigint", compact_after=2)
+    for number in [*range(7), 0]:
+        table.commit_once(f"delivery-{number}", spark.range(number, number + 1).distinct)
+    assert rows_of(table.read()) == [(number,) for number in range(7)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_only_the_wanted_keys_are_merged(spark, tmp_path):
+    merged = []
+
+    def merge(rows):
+        merged.append(rows.count())
+        return summed("id")(rows)
+
+    table = Table(Folder(spark, str(tmp_path)), "id bigint, amount bigint", merge)
+    for _ in range(2):
+        table.commit(spark.range(1000).selectExpr("id", "id AS amount"))
+    assert rows_of(table.read(keys=spark.range(3, 5))) == [(3, 6), (4, 8)]
+    assert merged == [4]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     outside = materialize(spark.range(2))
     with scratch_scope(spark):
