@@ -7,6 +7,7 @@ Every visitor-item combination is an observation: 1 for a pair, else 0. It is tr
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import number_rows
 from shelfrank.sources.scratch import checkpoint_root, materialize
 
-# MLlib numbers ids with 32 bits and keeps all pairs of one id in the memory of one task.
-MLLIB_MAX_IDS = 2**31 - 1
 MLLIB_BLOCK_PAIRS = 5_000_000
 _MIN_BLOCKS = 4
 
@@ -36,6 +35,9 @@ class AlsSettings:
     seed: int = 0
     confidence: float = 10.0
     regularisation: float = 0.01
+    # Joins take any data. MLlib is faster, but starts from other vectors, numbers ids with 32 bits
+    # and keeps all pairs of one id in the memory of one task.
+    solver: Literal["joins", "mllib"] = "joins"
 
 
 def _solve(
@@ -89,13 +91,13 @@ def _alternate_with_joins(pairs: DataFrame, settings: AlsSettings) -> list[DataF
     return [visitors, items]
 
 
-def _alternate_with_mllib(
-    pairs: DataFrame, ids: DataFrame, blocks: int, settings: AlsSettings
-) -> list[DataFrame]:
+def _alternate_with_mllib(pairs: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     context = pairs.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_root(pairs.sparkSession))
-    numbered = number_rows(ids.select("side", "key"), ["side", "key"], "id")
+    ids = pairs.unpivot([], ["visitorid", "itemid"], "side", "key").distinct()
+    numbered = number_rows(ids, ["side", "key"], "id")
+    blocks = max(_MIN_BLOCKS, math.ceil(pairs.count() / MLLIB_BLOCK_PAIRS))
     indexes = [
         numbered.where(F.col("side") == side).selectExpr(f"key AS {side}", "int(id) AS id")
         for side in ("visitorid", "itemid")
@@ -122,16 +124,7 @@ def _alternate_with_mllib(
 
 
 def fit_als(pairs: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit factors, without biases, to distinct scored pairs; the visitors are solved last.
-
-    MLlib does the work where it can. With too many ids, or one id too busy for a task, the same
-    alternation runs as joins and aggregates, which have neither limit.
-    """
-    ids = pairs.unpivot([], ["visitorid", "itemid"], "side", "key").groupBy("side", "key").count()
-    distinct, ends, busiest = ids.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    if 0 < distinct <= MLLIB_MAX_IDS and busiest <= MLLIB_BLOCK_PAIRS:
-        blocks = max(_MIN_BLOCKS, math.ceil(ends / 2 / MLLIB_BLOCK_PAIRS))
-        sides = _alternate_with_mllib(pairs, ids, blocks, settings)
-    else:
-        sides = _alternate_with_joins(pairs, settings)
+    """Fit factors, without biases, to distinct scored pairs; the visitors are solved last."""
+    solvers = {"joins": _alternate_with_joins, "mllib": _alternate_with_mllib}
+    sides = solvers[settings.solver](pairs, settings)
     return FactorModel(*(side.withColumn("bias", F.lit(0.0)) for side in sides))

@@ -10,7 +10,9 @@ second brings the blocks' steps together by vector, where they are merged. A pro
 trained by all blocks at once, no task sees more than one block, and no vector leaves the cluster.
 
 A block draws its negatives from the items of its own pairs. A separate, fixed sample per block
-would let the model meet the loss by learning the samples instead of the visitors' tastes.
+would let the model meet the loss by learning the samples instead of the visitors' tastes. When
+training continues from a model, its pairs may hold few of the known items. Every try that a pair
+can make in any epoch then brings its block one more item, drawn from all that are known.
 """
 
 import math
@@ -25,6 +27,7 @@ from shelfrank.models.factors import FactorModel
 from shelfrank.models.warp_stages import CATEGORY, ITEM, VISITOR
 from shelfrank.models.warp_step import WarpSettings
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.ordering import index_ids
 from shelfrank.sources.folder import Folder
 from shelfrank.sources.run import table_step
 from shelfrank.sources.scratch import scratch_path
@@ -33,20 +36,20 @@ MIN_BLOCKS = 4
 BLOCK_PAIRS = 1_000_000
 # A visitor with more pairs than this is spread over several blocks.
 VISITOR_PAIRS = 5_000
-# When training is continued on few pairs, a block also gets up to about this many known items.
-BLOCK_BYSTANDERS = 200_000
 
 # What training delivers and can continue from: factors, bias and squared gradients per vector.
 PARAMETERS = "kind int, id bigint, numbers array<float>"
 
 
-def _block_count(pairs: int) -> int:
+def _block_count(pairs: int, known_items: int, settings: WarpSettings) -> int:
     """Choose the number of blocks from the data alone, so that any cluster gives the same model.
 
-    It doubles whenever the pairs quadruple, until blocks are full at ``BLOCK_PAIRS``.
+    It doubles whenever the pairs quadruple, until blocks are full at ``BLOCK_PAIRS``. The same
+    bound holds for the known items that a block draws.
     """
     doublings = max(0, pairs.bit_length() - 20) // 2
-    return max(MIN_BLOCKS << doublings, math.ceil(pairs / BLOCK_PAIRS))
+    tries = settings.epochs * settings.max_trials if known_items > BLOCK_PAIRS else 1
+    return settings.blocks or max(MIN_BLOCKS << doublings, math.ceil(pairs * tries / BLOCK_PAIRS))
 
 
 def _positives(pairs: DataFrame, blocks: int, settings: WarpSettings) -> DataFrame:
@@ -63,11 +66,14 @@ def _positives(pairs: DataFrame, blocks: int, settings: WarpSettings) -> DataFra
     )
 
 
-def _bystanders(known_items: DataFrame, item_count: int, blocks: int, seed: int) -> DataFrame:
-    """Give every block a sample of the known items, so that new pairs are ranked against them."""
-    one_in = math.ceil(item_count / BLOCK_BYSTANDERS)
-    sample = known_items.where(f"pmod(xxhash64(itemid, {seed}L), {one_in}) = 0")
-    return sample.selectExpr("itemid", f"explode(sequence(0, {blocks - 1})) AS block")
+def _drawn_negatives(
+    positives: DataFrame, known: DataFrame, count: int, settings: WarpSettings
+) -> DataFrame:
+    """List per block the known items that its pairs draw, one for each try of each epoch."""
+    tries = F.explode(F.sequence(F.lit(1), F.lit(settings.epochs * settings.max_trials)))
+    place = f"pmod(xxhash64(visitorid, itemid, try, {settings.seed}L), {count}) AS place"
+    drawn = positives.withColumn("try", tries).selectExpr("block", place).distinct()
+    return lookup(drawn, index_ids(known, "itemid", "place"), "place").drop("place")
 
 
 def _starting_points(rows: DataFrame, start: DataFrame) -> DataFrame:
@@ -125,20 +131,24 @@ def train(
     ``start`` holds parameters to continue from; its items also serve as negatives.
     """
     spark = pairs.sparkSession
-    mentions = pairs.selectExpr("itemid", "1 AS pairs")
+    mentions = pairs.selectExpr("itemid", "true AS is_pair")
     if start is not None:
-        known_items = start.where(f"kind = {ITEM}").selectExpr("id AS itemid", "0 AS pairs")
-        mentions = mentions.union(known_items)
-    pair_count, item_count = mentions.agg(F.sum("pairs"), F.count_distinct("itemid")).first()
+        known = start.where(f"kind = {ITEM}").selectExpr("id AS itemid", "false AS is_pair")
+        mentions = mentions.union(known)
+    pair_count, known_count, item_count = mentions.selectExpr(
+        "count_if(is_pair)", "count_if(NOT is_pair)", "count(DISTINCT itemid)"
+    ).first()
     if not pair_count:
         return spark.createDataFrame([], PARAMETERS)
 
-    blocks = _block_count(pair_count)
-    rows = _positives(pairs, blocks, settings)
-    if start is not None:
-        bystanders = _bystanders(known_items, item_count, blocks, settings.seed)
-        rows = rows.unionByName(bystanders, allowMissingColumns=True)
     progress = progress or Folder(spark, scratch_path(spark, "epochs"))
+    if not (recorded := progress / "_blocks").exists():
+        recorded.publish_text(str(_block_count(pair_count, known_count, settings)))
+    blocks = int(recorded.read_text())
+    rows = _positives(pairs, blocks, settings)
+    if known_count:
+        negatives = _drawn_negatives(rows, known, known_count, settings)
+        rows = rows.unionByName(negatives, allowMissingColumns=True)
     prepare = partial(_prepare_blocks, rows, item_categories, start, blocks, settings)
     prepared = table_step(progress / "epoch-0", prepare)
     block_pairs = prepared.where(F.col("content") == stages.PAIRS)

@@ -77,12 +77,21 @@ def test_a_warm_start_keeps_what_it_was_given(spark):
         assert numbers[:-1] == given[:-1] and numbers[-1] > given[-1]
 
 
-@pytest.mark.parametrize("with_joins", [False, True])
-def test_least_squares_visitors_minimise_their_loss(holdout, request, with_joins):
-    if with_joins:
-        request.getfixturevalue("tiny_limits")
+def test_any_known_item_can_be_drawn_and_only_the_drawn_are_fetched(spark):
+    known = spark.range(300_000).selectExpr("1 kind", "id", "array_repeat(0.1F, 5) numbers")
+    pairs = spark.range(10).selectExpr("id AS visitorid", "id AS itemid")
+    trained = warp.train(pairs, replace(BRIEF, weighted=False), start=known)
+    assert 200 < trained.where("kind = 1").count() <= 10 + 10 * BRIEF.epochs * BRIEF.max_trials
+
+    many = spark.range(50_000).selectExpr("0 AS block", "id AS visitorid", "0L AS itemid")
+    items = known.selectExpr("id AS itemid")
+    assert warp._drawn_negatives(many, items, 300_000, warp.WarpSettings()).count() == 300_000
+
+
+@pytest.mark.parametrize("solver", ["mllib", "joins"])
+def test_least_squares_visitors_minimise_their_loss(holdout, solver):
     pairs = holdout.train.selectExpr("visitorid + 5000000000 AS visitorid", "itemid", "score")
-    model = fit_als(pairs, AlsSettings(factors=4, iterations=3))
+    model = fit_als(pairs, AlsSettings(factors=4, iterations=3, solver=solver))
     items, history = {row.itemid: row.factors for row in model.items.collect()}, pairs.collect()
     visitors = model.visitors.collect()
     assert len(visitors) == 200
