@@ -3,7 +3,7 @@
 Items are cut into blocks of bounded size, longest vectors first. The first block is broadcast and
 meets the visitors where they are; for most shops it is the only one. A score cannot exceed the
 product of the two vectors' lengths, so a visitor travels only to those further blocks that are
-long enough to matter. There, bounded groups of visitors meet one block each.
+long enough to matter. There, one packed copy of a block serves a long stream of visitors.
 
 Every visitor row carries a ``bar``: the score below which items are of no interest to it.
 """
@@ -11,11 +11,14 @@ Every visitor row carries a ``bar``: the score below which items are of no inter
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import run_starts
 from shelfrank.functions.vectors import dot
 from shelfrank.models.item_block import ItemBlock
 from shelfrank.operators.joins import collect_if_small, lookup, parallelism, spread
@@ -25,8 +28,9 @@ from shelfrank.sources.scratch import materialize
 
 # With 10 factors, a block takes 24 MB.
 BLOCK_ITEMS = 250_000
-# Visitor rows that meet a block in one task.
-TILE_ROWS = 20_000
+# The most visitor rows that one copy of a block serves. They pass through its task in batches.
+TILE_ROWS = 1_000_000
+_PACKED_ITEMS = 4096
 
 Kernel = Callable[[ItemBlock, pa.RecordBatch], pa.RecordBatch]
 
@@ -37,32 +41,58 @@ _NOTHING = "CAST(array() AS array<bigint>)"
 
 
 def _row_key(rows: DataFrame) -> list[str]:
-    """Pairs are distributed by both ids, so that those of a crawler spread out too."""
-    return [name for name in ("visitorid", "itemid") if name in rows.columns]
+    """A visitor's pairs travel together as far as their items share a block, which bounds them."""
+    return [name for name in ("visitorid", "own_block") if name in rows.columns]
+
+
+def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Iterator]]:
+    """Split sorted batches into each tile's packed items, marked true, and then its visitors."""
+    keys = "block", "tile", "is_items"
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = [run_starts(batch[key].to_numpy(zero_copy_only=False)) for key in keys]
+        return (batch[a:b] for a, b in pairwise(np.unique(np.hstack([*starts, len(batch)]))))
+
+    uniform = chain.from_iterable(map(pieces, batches))
+    for (*_, is_items), run in groupby(uniform, lambda part: [part[key][0].as_py() for key in keys]):
+        yield is_items, run
 
 
 def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Apply ``kernel`` to rows and items that have the same ``block``, in tiles of bounded size."""
-    tiles = rows.groupBy("block").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
+    """Apply ``kernel`` to rows and items that have the same ``block``."""
+    partitions = parallelism(rows.sparkSession)
+    sizes = materialize(rows.groupBy("block").count())
+    # Tiles are smaller than they may be only where tasks would otherwise stand idle.
+    tile_rows = sizes.selectExpr(f"least({TILE_ROWS}, ceil(sum(count) / {partitions}))").scalar()
+    tiles = sizes.select("block", F.ceil(F.col("count") / tile_rows).alias("tiles"))
     tile = f"pmod(xxhash64({', '.join(_row_key(rows))}), tiles) AS tile"
-    left = lookup(rows, tiles, "block", "left").selectExpr("*", tile)
-    # Items are spread first, so that copying a block for many tiles is not one task's work.
-    right = spread(lookup(items, tiles, "block"), "itemid").selectExpr(
-        "block AS item_block",
-        "explode(sequence(0, tiles - 1)) AS item_tile",
-        "itemid",
-        "factors",
-        "bias",
+    visitors = lookup(rows, tiles, "block", "left").selectExpr(*rows.columns, tile)
+    # A block is packed in parts, so that copying it for many tiles is not one task's work.
+    part = F.pmod(F.xxhash64("itemid"), F.lit(math.ceil(BLOCK_ITEMS / _PACKED_ITEMS)))
+    copies = (
+        lookup(items, tiles, "block")
+        .withColumn("part", part)
+        .repartition(partitions, "block", "part")
+        .groupBy("block", "part", "tiles")
+        .agg(F.collect_list(F.struct("itemid", "factors", "bias")).alias("items"))
+        .selectExpr("block", "explode(sequence(0, tiles - 1)) AS tile", "items")
     )
 
-    def run(visitors: pa.Table, block_items: pa.Table) -> pa.Table:
-        block = ItemBlock(block_items)
-        return pa.Table.from_batches(kernel(block, batch) for batch in visitors.to_batches())
-
-    partitions = parallelism(rows.sparkSession)
-    left = left.repartition(partitions, "block", "tile").groupBy("block", "tile")
-    right = right.repartition(partitions, "item_block", "item_tile")
-    return left.cogroup(right.groupBy("item_block", "item_tile")).applyInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_items, parts in _tile_parts(batches):
+            if is_items:
+                unpacked = pa.chunked_array([part["items"].flatten() for part in parts])
+                block = ItemBlock(pa.Table.from_struct_array(unpacked))
+            else:
+                yield from (kernel(block, part) for part in parts)
+
+    return (
+        visitors.unionByName(copies, allowMissingColumns=True)
+        .withColumn("is_items", F.isnotnull("items"))
+        .repartitionById(partitions, F.expr(f"int(pmod(hash(block) + tile, {partitions}))"))
+        .sortWithinPartitions("block", "tile", F.desc("is_items"), "visitorid")
+        .mapInArrow(run, schema)
+    )
 
 
 def top_items_by_block(visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -91,6 +121,10 @@ class Catalogue:
         self.blocks = math.ceil(self.size / BLOCK_ITEMS)
         self._head = spark.sparkContext.broadcast(head)
 
+    def close(self) -> None:
+        """Release the broadcast block, once every result has been computed."""
+        self._head.destroy()
+
     def _in_head(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Apply ``kernel`` to all rows and the first block."""
         head = self._head
@@ -101,7 +135,8 @@ class Catalogue:
                 block = block or ItemBlock(head.value)
                 yield kernel(block, batch)
 
-        return spread(rows, *_row_key(rows)).mapInArrow(run, schema)
+        gathered = spread(rows, *_row_key(rows)).sortWithinPartitions("visitorid")
+        return gathered.mapInArrow(run, schema)
 
     def _to_tail(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every later ``block`` in which an item could reach its ``bar``."""
@@ -152,11 +187,13 @@ class Catalogue:
         Returns the pair, its ``score``, its ``rank`` from 1, and the numbers of ``higher`` and of
         other, ``tied`` candidates. Pairs whose visitor or item has no factors are dropped.
         """
-        own = self.items.selectExpr("itemid", "factors AS item_factors", "bias AS item_bias")
+        own = self.items.selectExpr(
+            "itemid", "factors AS item_factors", "bias AS item_bias", "block AS own_block"
+        )
         rows = lookup(pairs.select("visitorid", "itemid"), own, "itemid")
         rows = lookup(rows, visitors, "visitorid")
         bar = dot("factors", "item_factors") + F.col("bias") + F.col("item_bias")
-        rows = rows.select("visitorid", "itemid", "factors", "bias", bar.alias("bar"))
+        rows = rows.select("visitorid", "itemid", "own_block", "factors", "bias", bar.alias("bar"))
         if self.blocks <= 1:
             counts = self._in_head(rows, ItemBlock.count_rivals, _RIVALS)
         else:

@@ -12,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.functions.arrays import pair_codes, places_within, to_lists, to_matrix
+from shelfrank.functions.arrays import pair_codes, places_within, run_starts, to_lists, to_matrix
 
 # Products of this shape stay in the processor's cache, which makes them several times faster.
 _ROWS_AT_ONCE = 64
 _COLUMNS_AT_ONCE = 1024
+# From so many pairs of one visitor on, sorting the block once is cheaper than screening for each.
+_SORTED_PAIRS = 64
 
 
 class _Visitors(NamedTuple):
@@ -168,9 +170,29 @@ class ItemBlock:
         np.add.at(tied_ahead, row, smaller_ids)
         return np.array([higher, equal, higher + tied_ahead])
 
+    def _rivals_of_visitor(self, pairs: pa.RecordBatch) -> np.ndarray:
+        """Score the block once for the visitor of all these pairs, and place each among that."""
+        columns, bar = np.arange(len(self.vectors)), pairs["bar"].to_numpy()
+        visitor = next(self._in_chunks(pairs[:1]))
+        scores = self._exact(visitor, np.zeros_like(columns), columns)[self.column_of]
+        order = np.argsort(scores)
+        ascending = scores[order]
+        below, up_to = (np.searchsorted(ascending, bar, side) for side in ("left", "right"))
+        codes = np.sort(pair_codes(np.searchsorted(ascending, ascending), order))
+        own = pair_codes(below, np.searchsorted(self.ids, pairs["itemid"].to_numpy()))
+        tied_ahead = np.minimum(np.searchsorted(codes, own), up_to) - below
+        return np.array([len(scores) - up_to, up_to - below, len(scores) - up_to + tied_ahead])
+
     def count_rivals(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         """Count the items that score above each pair's ``bar``, equal it, or rank ahead of it."""
-        member_codes = pair_codes(self.column_of[self.members], self.members)
-        chunks = [self._rivals_of_chunk(rows, member_codes) for rows in self._in_chunks(pairs)]
+        counts, screened = np.zeros((3, len(pairs)), np.int64), np.ones(len(pairs), bool)
+        bounds = np.append(run_starts(pairs["visitorid"].to_numpy()), len(pairs))
+        for busy in np.flatnonzero(np.diff(bounds) >= _SORTED_PAIRS):
+            rows = slice(bounds[busy], bounds[busy + 1])
+            counts[:, rows], screened[rows] = self._rivals_of_visitor(pairs[rows]), False
+        if screened.any():
+            member_codes = pair_codes(self.column_of[self.members], self.members)
+            chunks = self._in_chunks(pairs.filter(screened))
+            counts[:, screened] = np.hstack([self._rivals_of_chunk(c, member_codes) for c in chunks])
         keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
-        return pa.record_batch(keys | dict(zip(("higher", "equal", "ahead"), np.hstack(chunks))))
+        return pa.record_batch(keys | dict(zip(("higher", "equal", "ahead"), counts)))
