@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.inputs import load_events
+from shelfrank.models.neighbours import recommend_from_neighbours
 from shelfrank.operators.cleaning import WITHHELD, TimeRange, distinct_visitors
 from shelfrank.operators.lists import LIST_LENGTH
-from shelfrank.operators.neighbours import recommend_from_neighbours
 from shelfrank.operators.weighting import feedback
 from shelfrank.sources.readers import read_target_visitors
 from shelfrank.sources.run import open_run, table_step

@@ -1,12 +1,14 @@
-"""From factor tables to a complete list for every target."""
+"""From factor tables to lists: for every target, for every item, and reordered ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numeric import stable_sum
+from shelfrank.functions.vectors import dot
 from shelfrank.models.catalogue import Catalogue
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.lists import unpack
+from shelfrank.operators.lists import pack, unpack
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.popularity import item_popularity, most_popular
 from shelfrank.sources.scratch import materialize
@@ -44,3 +46,30 @@ def hybrid_lists(visitors: DataFrame, hybrid_items: DataFrame, k: int) -> DataFr
     items = materialize(hybrid_items)
     ranked = unpack(Catalogue(_without_hopeless_cold_items(items, k)).top_items(visitors, k))
     return lookup(ranked, items.select("itemid", "category", "cold"), "itemid", "left")
+
+
+def similar_items(items: DataFrame, k: int) -> DataFrame:
+    """Rank for each item the ``k`` others with the greatest dot product, ignoring biases."""
+    plain = items.withColumn("bias", F.lit(0.0))
+    # One more than asked for, as an item is often, but not always, among its own best.
+    lists = Catalogue(plain).top_items(plain.withColumnRenamed("itemid", "visitorid"), k + 1)
+    others = f"slice(filter(arrays_zip(itemids, scores), e -> e.itemids != visitorid), 1, {k})"
+    entries = lists.selectExpr("visitorid AS itemid", f"posexplode({others}) AS (pos, entry)")
+    return entries.selectExpr(
+        "itemid", "pos + 1 AS rank", "entry.itemids AS similar_itemid", "entry.scores AS similarity"
+    )
+
+
+def rerank(packed: DataFrame, used: DataFrame, items: DataFrame) -> DataFrame:
+    """Reorder packed lists by each item's dot products with the items that its visitor ``used``.
+
+    ``used`` holds distinct pairs. Missing vectors count as zero, and ties keep their order.
+    """
+    vectors = items.select("itemid", "factors")
+    length = (vectors.select(F.size("factors")).first() or [1])[0]
+    taste = F.array(*(stable_sum(f"factors[{place}]") for place in range(length))).alias("taste")
+    tastes = lookup(used, vectors, "itemid").groupBy("visitorid").agg(taste)
+    entries = unpack(packed.join(tastes, "visitorid", "left"), "taste")
+    score = F.zeroifnull(dot("taste", "factors"))
+    scored = lookup(entries, vectors, "itemid", "left").withColumn("score", score)
+    return pack(scored.withColumn("rank", F.expr("struct(0 - score AS lack, rank)")))

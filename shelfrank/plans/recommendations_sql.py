@@ -76,3 +76,12 @@ scores AS (
     FROM nearest n JOIN matrix m ON m.visitorid = n.neighbourid GROUP BY ALL
 )
 {best_of("scores ANTI JOIN matrix USING (visitorid, itemid)", 100)}"""
+
+CLOSEST_ITEMS = """
+WITH products AS (
+    SELECT a.itemid, b.itemid AS other, list_dot_product(a.factors, b.factors) AS similarity
+    FROM item_factors a JOIN item_factors b ON a.itemid <> b.itemid
+)
+SELECT itemid, row_number() OVER (PARTITION BY itemid ORDER BY similarity DESC, other)::INT AS rank,
+       other AS similar_itemid, similarity
+FROM products QUALIFY rank <= 10"""

@@ -3,8 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from shelfrank.models.neighbours import nearest_visitors
 from shelfrank.operators import sparse_product
 from shelfrank.plans import recommendations, recommendations_sql
 from shelfrank.plans.shop_sql import CLEAN, MATRIX, WEIGHTS
@@ -114,3 +116,29 @@ def test_near_neighbours_are_nine_tenths_of_the_nearest(spark, larger_shop):
     for visitor, _, neighbour, similarity in found:
         products = (v * feedback[neighbour].get(item, 0) for item, v in feedback[visitor].items())
         assert abs(sum(products) / similarity - 1) < 1e-12
+
+
+@pytest.mark.parametrize("tolerance", [0, 0.1])
+def test_items_that_everyone_shares_cost_each_visitor_few_entries(spark, monkeypatch, tolerance):
+    entries, shortlists = [], sparse_product._shortlists
+
+    def counting(queries, heads, *arguments):
+        sizes = heads.selectExpr("key", "size(candidates) AS shared")
+        own = "array_size(candidates)" if "candidates" in queries.columns else "NULL"
+        read = queries.join(sizes, "key", "left").selectExpr(f"sum(coalesce({own}, shared))")
+        entries.append(read.first()[0])
+        return shortlists(queries, heads, *arguments)
+
+    monkeypatch.setattr(sparse_product, "_shortlists", counting)
+    matrix = np.random.default_rng(0).random((4000, 6))
+    cells = [(*map(int, cell), score) for cell, score in np.ndenumerate(matrix)]
+    feedback = frame(spark, cells, "visitorid bigint, itemid bigint, score double")
+    found = np.array(rows_of(nearest_visitors(feedback, 10, tolerance=tolerance))).reshape(-1, 10, 4)
+
+    products = matrix @ matrix.T
+    np.fill_diagonal(products, 0)
+    true_scores = np.take_along_axis(products, found[:, :, 2].astype(int), axis=1)
+    np.testing.assert_allclose(found[:, :, 3], true_scores, rtol=1e-12)
+    assert (true_scores >= np.sort(products)[:, -10, None]).mean() >= 1 - tolerance
+    # Reading the lists to their end would cost 24,000 entries per visitor.
+    assert sum(entries) < 2000 * len(matrix)

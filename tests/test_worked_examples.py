@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from shelfrank.models import neighbours
 from shelfrank.models.catalogue import Catalogue
-from shelfrank.operators import baskets, categories, lists, metrics, neighbours, weighting
+from shelfrank.operators import baskets, categories, lists, metrics, weighting
 from shelfrank.operators.cleaning import EVENT_COLUMNS, TimeRange, clean, distinct_events
 from shelfrank.operators.popularity import item_popularity, same_list_for
 from shelfrank.operators.splitting import Holdout, with_train_flag
