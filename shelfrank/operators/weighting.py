@@ -17,6 +17,7 @@ TALLIES = (
     "visitorid bigint, itemid bigint, event string, "
     "events bigint, first_ms bigint, last_ms bigint, total_ms decimal(38,0)"
 )
+TYPE_COUNTS = "event string, events bigint, first_ms bigint"
 
 
 def _weights(types: DataFrame) -> DataFrame:
@@ -107,18 +108,22 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def score_tallies(tallies: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
-    """Score every pair, or those of some ``visitors``, as a rebuild from all events would.
+def merge_type_counts(counts: DataFrame) -> DataFrame:
+    """Combine the ``TYPE_COUNTS``, or the tallies, of several deliveries into ``TYPE_COUNTS``."""
+    return counts.groupBy("event").agg(
+        F.sum("events").alias("events"), F.min("first_ms").alias("first_ms")
+    )
+
+
+def score_tallies(tallies: DataFrame, types: DataFrame | None = None) -> DataFrame:
+    """Score pairs as a rebuild from all events would; for a part of them, give all ``types``.
 
     Columns: the pair, ``events``, ``first_ms``, ``last_ms``, ``score`` and ``recency_score``.
     """
-    types = tallies.groupBy("event").agg(
-        F.sum("events").alias("events"), F.min("first_ms").alias("first_ms")
-    )
+    types = merge_type_counts(tallies) if types is None else types
     lateness = "CAST(total_ms - CAST(origin_ms AS decimal(19,0)) * events AS double)"
-    wanted = tallies if visitors is None else lookup(tallies, visitors, "visitorid", "left_semi")
     return (
-        lookup(wanted, _weights(types), "event")
+        lookup(tallies, _weights(types), "event")
         .groupBy("visitorid", "itemid")
         .agg(
             F.sum("events").alias("events"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.plans.shop import Shop
-from shelfrank.streaming import categories, events, refresh, traffic
+from shelfrank.streaming import categories, events, refresh, reranking, traffic
 
 
 def delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,9 @@ def refreshed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into the ranking model, republishing the lists of affected targets."""
     arguments = Shop(spark, data_dir).job_arguments("visitor_events", "target_visitors")
     return refresh.follow_model(*arguments)
+
+
+def reranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw lines, and reorder each published list by what its visitor used in them."""
+    arguments = Shop(spark, data_dir).job_arguments("event_lines", "served_lists", "item_factors")
+    return reranking.follow_lists(*arguments)

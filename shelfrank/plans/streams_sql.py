@@ -31,3 +31,20 @@ SELECT epoch_ms(date_trunc('hour', epoch_ms(ts_ms))) AS hour_ms, count(*) AS req
        count(visitorid) AS found, requests - found AS missed, count(DISTINCT visitorid) AS visitors
 FROM (SELECT DISTINCT * FROM lookup_requests) LEFT JOIN served ON visitor_text = visitorid::VARCHAR
 GROUP BY 1"""
+
+RERANKED_LISTS = f"""WITH {LINES}, {SERVED},
+used AS (
+    SELECT DISTINCT visitorid, itemid, factors FROM delivered JOIN item_factors USING (itemid)
+    WHERE ts_ms NOT BETWEEN 1441065600000 AND 1443657600000
+),
+listed AS (SELECT visitorid, itemid, min(rank) AS place FROM entries GROUP BY ALL),
+scored AS (
+    SELECT l.visitorid, l.itemid, place,
+           coalesce(sum(list_dot_product(i.factors, u.factors) ORDER BY u.itemid), 0) AS score
+    FROM listed l LEFT JOIN item_factors i USING (itemid) LEFT JOIN used u USING (visitorid)
+    GROUP BY ALL
+)
+SELECT visitorid,
+       row_number() OVER (PARTITION BY visitorid ORDER BY score DESC, place)::INT AS rank,
+       itemid, score
+FROM scored"""

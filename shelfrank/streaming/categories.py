@@ -35,7 +35,8 @@ def follow_categorised_events(
         table.commit_once(label, lambda: categories.categorised_asof(batch, relevant))
 
     stream = clean(arriving(spark, events, EVENTS, pace), excluded).select(EVENT_COLUMNS)
-    consume(stream, folder, pace, apply)
+    settings = {"source": events, "properties": properties, "excluded": excluded}
+    consume(stream, folder, pace, apply, job="categorised events", **settings)
     return table.read()
 
 
@@ -54,5 +55,5 @@ def follow_categories(
         table.commit_once(label, lambda: categories.latest(batch))
 
     stream = categories.category_rows(arriving(spark, properties, ITEM_PROPERTIES, pace))
-    consume(stream, folder, pace, apply)
+    consume(stream, folder, pace, apply, job="categories", source=properties)
     return table.read()

@@ -10,9 +10,9 @@ from shelfrank.operators.cleaning import EVENT_COLUMNS, WITHHELD, TimeRange, cle
 from shelfrank.operators.increments import in_span_of, new_rows
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
-from shelfrank.sources.readers import EVENT_LINES, EVENTS
+from shelfrank.sources.readers import EVENTS, numbered_lines
 from shelfrank.sources.table import Table, summed
-from shelfrank.streaming.runner import Pace, arriving, consume
+from shelfrank.streaming.runner import Pace, arriving, arriving_lines, consume
 
 CLEAN_EVENTS = "ts_ms bigint, visitorid bigint, event string, itemid bigint"
 
@@ -24,7 +24,7 @@ def follow_deliveries(
     pace: Pace = Pace(),
     excluded: TimeRange | None = WITHHELD,
 ) -> DataFrame:
-    """Turn arriving raw lines into a validated, cleaned event table without repeats.
+    """Turn arriving CSV files, or tables of their lines, into clean events without repeats.
 
     Keeps the tables ``events`` and ``quarantine``.
     """
@@ -33,11 +33,13 @@ def follow_deliveries(
     quarantine = Table(folder / "quarantine", lines.REJECTED_LINES)
 
     def apply(batch: DataFrame, label: str) -> None:
-        delivered = clean(lines.valid_events(batch), excluded).select(EVENT_COLUMNS)
-        quarantine.commit_once(label, lambda: lines.rejected_lines(batch))
+        classified = lines.classify(numbered_lines(batch))
+        delivered = clean(lines.valid_events(classified), excluded).select(EVENT_COLUMNS)
+        quarantine.commit_once(label, lambda: lines.rejected_lines(classified))
         events.commit_once(label, lambda: new_rows(delivered, events.read()))
 
-    consume(lines.classify(arriving(spark, deliveries, EVENT_LINES, pace)), folder, pace, apply)
+    stream = arriving_lines(spark, deliveries, pace)
+    consume(stream, folder, pace, apply, job="deliveries", source=deliveries, excluded=excluded)
     return events.read()
 
 
@@ -61,7 +63,7 @@ def follow_daily_counts(
         table.commit_once(label, lambda: days.agg(F.count("*").alias("events")))
 
     stream = clean(arriving(spark, events, EVENTS, pace), excluded).select("ts_ms", "event")
-    consume(stream, folder, pace, apply)
+    consume(stream, folder, pace, apply, job="daily counts", source=events, excluded=excluded)
     counts = table.read()
     totals = counts.groupBy("day_ms").agg(F.sum("events").alias("total"))
     return lookup(counts, totals, "day_ms").selectExpr(*counts.columns, "total / events AS weight")
@@ -79,13 +81,13 @@ def follow_feedback(
     Keeps the table ``tallies``. Weights and the earliest time change with every batch, so they are
     applied on reading; a batch writes only the pairs that it touches.
     """
-    table = tally_table(spark, output)
+    folder, table = Folder(spark, output), tally_table(spark, output)
 
     def apply(batch: DataFrame, label: str) -> None:
         table.commit_once(label, lambda: weighting.tally(batch))
 
     stream = clean(arriving(spark, events, EVENTS, pace), excluded).select(EVENT_COLUMNS)
-    consume(stream, Folder(spark, output), pace, apply)
+    consume(stream, folder, pace, apply, job="running feedback", source=events, excluded=excluded)
     scored = weighting.score_tallies(table.read())
     return scored.selectExpr("visitorid", "itemid", "events", "recency_score AS score")
 
@@ -116,5 +118,5 @@ def follow_baskets(
         pairs.commit_once(label, lambda: baskets.added_pair_counts(added, stored()))
 
     stream = baskets.purchases(clean(arriving(spark, events, EVENTS, pace), excluded))
-    consume(stream, folder, pace, apply)
+    consume(stream, folder, pace, apply, job="baskets", source=events, excluded=excluded)
     return pairs.read()

@@ -1,5 +1,6 @@
 """The stream that keeps the ranking model, and the targets' lists, up to date."""
 
+from contextlib import closing
 from dataclasses import replace
 from zlib import crc32
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs.ingestion import tally_table
 from shelfrank.models.catalogue import Catalogue
 from shelfrank.models.warp import PARAMETERS, WarpSettings, to_model, train
+from shelfrank.models.warp_stages import ITEM, VISITOR
 from shelfrank.operators import weighting
 from shelfrank.operators.cleaning import (
     EVENT_COLUMNS,
@@ -41,33 +43,44 @@ def follow_model(
 
     Each batch continues from the saved vectors for ``warp.epochs`` epochs. It trains on the whole
     history of the visitors in the batch, so that their older interests are not forgotten, and then
-    renews the lists of the targets among them. Keeps the tables ``tallies``, ``parameters`` and
-    ``lists``, and returns the current lists with the batch that published each.
+    renews the lists of the targets among them. Of the stored rows it merges only those visitors'
+    and the items'. Keeps the tables ``tallies``, ``types``, ``parameters`` and ``lists``, and
+    returns the current lists with the batch that published each.
     """
     folder = Folder(spark, output)
     tallies = tally_table(spark, output)
+    types = Table(folder / "types", weighting.TYPE_COUNTS, weighting.merge_type_counts)
     parameters = Table(folder / "parameters", PARAMETERS, latest_wins("kind", "id"))
     lists = Table(folder / "lists", _LISTS, latest_wins("visitorid"))
 
+    def vectors(visitors: DataFrame) -> DataFrame:
+        keys = visitors.selectExpr(f"{VISITOR} AS kind", "visitorid AS id")
+        items = parameters.read().where(f"kind = {ITEM}")
+        return materialize(parameters.read(keys=keys).union(items))
+
     def retrain(active: DataFrame, label: str) -> DataFrame:
-        history = weighting.score_tallies(tallies.read(), active)
+        history = weighting.score_tallies(tallies.read(keys=active), types.read())
         pairs = materialize(history.select("visitorid", "itemid", "score"))
         # Every batch draws other negatives, and a replayed batch the same again.
         settings = replace(warp, seed=warp.seed + crc32(label.encode()))
-        return train(pairs, settings, start=parameters.read())
+        return train(pairs, settings, start=vectors(active))
 
-    def republish(active: DataFrame, label: str) -> DataFrame:
-        model = to_model(parameters.read())
+    def republish(active: DataFrame, label: str) -> None:
         affected = active.intersect(distinct_visitors(read_target_visitors(spark, targets)))
-        fresh = Catalogue(model.items).top_items(model.for_visitors(affected), length)
-        return fresh.withColumn("published_in", F.lit(label))
+        model = to_model(vectors(affected))
+        with closing(Catalogue(model.items)) as catalogue:
+            fresh = catalogue.top_items(model.visitors, length)
+            lists.commit(fresh.withColumn("published_in", F.lit(label)), label)
 
     def apply(batch: DataFrame, label: str) -> None:
         tallies.commit_once(label, lambda: weighting.tally(batch))
-        active = distinct_visitors(tallies.read_commit(label))
-        parameters.commit_once(label, lambda: retrain(active, label))
-        lists.commit_once(label, lambda: republish(active, label))
+        added = tallies.read_commit(label)
+        types.commit_once(label, lambda: weighting.merge_type_counts(added))
+        parameters.commit_once(label, lambda: retrain(distinct_visitors(added), label))
+        if not lists.has(label):
+            republish(distinct_visitors(added), label)
 
     stream = clean(arriving(spark, events, EVENTS, pace), excluded).select(EVENT_COLUMNS)
-    consume(stream, folder, pace, apply)
+    settings = {"source": events, "factors": warp.factors, "excluded": excluded}
+    consume(stream, folder, pace, apply, job="model refresh", **settings)
     return unpack(lists.read(), "published_in")

@@ -8,9 +8,12 @@ the commits that were made and makes the others.
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.sources import readers
 from shelfrank.sources.folder import Folder
+from shelfrank.sources.run import open_run
 from shelfrank.sources.scratch import scratch_scope
 
 
@@ -23,22 +26,62 @@ class Pace:
     poll_seconds: int = 0
 
 
+def _watched(spark: SparkSession, path: str) -> str:
+    """The file source takes a folder or a pattern, so a single file is given as a pattern."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if Folder(spark, path).is_file() else path
+
+
 def arriving(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
-    """Read the Parquet files at ``path`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    if Folder(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    """Read the Parquet files at ``path`` as a stream with a declared schema.
+
+    If there are files already, they are checked for the declared columns.
+    """
+    try:
+        layout = readers.stored_layout(path, spark.read.parquet(path).columns, schema)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        layout = schema
+    reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(_watched(spark, path)).withColumnsRenamed(readers.CSV_ALIASES)
+
+
+def arriving_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """Stream raw ``.csv`` files, or tables of their lines, for ``readers.numbered_lines``.
+
+    A folder that may still be empty is watched for CSV files by the pattern ``folder/*.csv``.
+    """
+    if not any(map(readers.is_csv, [path, *Folder(spark, path).names()])):
+        return arriving(spark, path, readers.EVENT_LINES, pace)
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    return readers.located_lines(reader.text(_watched(spark, path), lineSep="\n"))
 
 
 def consume(
-    stream: DataFrame, output: Folder, pace: Pace, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    output: Folder,
+    pace: Pace,
+    apply: Callable[[DataFrame, str], None],
+    **settings,
 ) -> None:
-    """Call ``apply`` with every batch and its commit label, resuming where ``output`` left off."""
+    """Call ``apply`` with every batch and its commit label, resuming where ``output`` left off.
+
+    ``settings`` name the job and all that its tables depend on. A folder that was started with
+    others is refused. So is one that has lost its checkpoint, as batches would be numbered anew
+    and taken for ones that were applied before.
+    """
+    open_run(output.spark, output.path, [], **settings)
+    owner, identity = output / "_stream.json", output / "checkpoint" / "metadata"
+    if owner.exists() and not (identity.exists() and identity.read_text() == owner.read_text()):
+        raise FileExistsError(
+            f"The checkpoint that belongs to the tables in {output.path} is gone. "
+            "Restore it or choose a new output folder."
+        )
 
     def handle(batch: DataFrame, number: int) -> None:
+        if not owner.exists():
+            owner.publish_text(identity.read_text())
         with scratch_scope(batch.sparkSession):
             apply(batch, f"batch-{number}")
 

@@ -49,5 +49,6 @@ def follow_lookups(
         calls.commit_once(label, lambda: first_calls(batch))
         hours.commit_once(label, lambda: _recount_hours(calls.read(), calls.read_commit(label)))
 
-    consume(arriving(spark, requests, LOOKUP_REQUESTS, pace), folder, pace, apply)
+    stream = arriving(spark, requests, LOOKUP_REQUESTS, pace)
+    consume(stream, folder, pace, apply, job="lookup traffic", source=requests)
     return hours.read()

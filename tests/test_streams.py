@@ -1,15 +1,17 @@
 """Streams must end with the batch result, whatever the batches and wherever they are stopped."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.models.warp import WarpSettings
+from shelfrank.operators.lines import HEADER
 from shelfrank.plans import streams_sql
 from shelfrank.sources.table import Table
-from shelfrank.streaming import categories, events, refresh, traffic
+from shelfrank.streaming import categories, events, refresh, reranking, traffic
 from shelfrank.streaming.runner import Pace
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.shops import awkward_tables, clustered_tables, write_table
@@ -46,6 +48,11 @@ STREAMS = [
         streams_sql.ENRICHED_EVENTS,
     ),
     (traffic.follow_lookups, ["lookup_requests", "served_lists"], streams_sql.HOURLY_TRAFFIC),
+    (
+        reranking.follow_lists,
+        ["event_lines", "served_lists", "item_factors"],
+        streams_sql.RERANKED_LISTS,
+    ),
 ]
 
 
@@ -67,6 +74,37 @@ def test_shuffled_batches_and_a_stop_change_nothing(
     assert_same_rows(job(spark, *map(str, paths), ONE_BY_ONE), run_sql(awkward_shop, sql))
 
 
+def test_raw_csv_files_are_followed(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    # The damaged line is made up for this test.
+    deliveries = [["1,2,view,3,", "noon,2,view,3,"], ['"1","2","view","3",""\r', "", "5,2,view,3,"]]
+    assert events.follow_deliveries(spark, f"{inbox}/*.csv", output).isEmpty()
+    for number, body in enumerate(deliveries):
+        (inbox / f"{number}.csv").write_text("\n".join([HEADER, *body]))
+        result = events.follow_deliveries(spark, f"{inbox}/*.csv", output)
+    assert rows_of(result) == [(1, 2, "view", 3), (5, 2, "view", 3)]
+    rejected = spark.read.parquet(f"{output}/quarantine/*").select("line_no", "reason")
+    assert rows_of(rejected) == [(3, "bad_timestamp")]
+
+
+def test_a_folder_of_another_job_or_without_its_checkpoint_is_refused(spark, tmp_path):
+    inbox, output, copy = tmp_path / "inbox", tmp_path / "out", tmp_path / "copy"
+    deliver(inbox, "visitor_events", [(1, 2, "view", 3, None)])
+    events.follow_daily_counts(spark, str(inbox), str(output))
+    with pytest.raises(FileExistsError, match="other inputs or settings"):
+        events.follow_feedback(spark, str(inbox), str(output))
+    shutil.copytree(output, copy, ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileExistsError, match="is gone"):
+        events.follow_daily_counts(spark, str(inbox), str(copy))
+
+
+def test_files_that_lack_a_column_are_refused(spark, tmp_path):
+    deliver(tmp_path / "inbox", "target_visitors", [(1, "spring")])
+    with pytest.raises(ValueError, match="lacks ts_ms"):
+        events.follow_feedback(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+
+
 def test_new_events_renew_only_the_lists_of_their_visitors(spark, tmp_path, monkeypatch):
     inbox, log = tmp_path / "inbox", clustered_tables()["visitor_events"]
     targets = write_table(tmp_path / "targets.parquet", "target_visitors", [(1, ""), (777, "")])
