@@ -3,6 +3,7 @@
 import csv
 from collections import defaultdict
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,10 +11,18 @@ import pytest
 
 from shelfrank import cli
 from shelfrank.jobs import evaluation, feedback, ingestion, recommendations, serving, training
+from shelfrank.jobs.inputs import categories_at_train_end, load_holdout
+from shelfrank.models import warp
+from shelfrank.models.evaluation import evaluate_model
+from shelfrank.models.factors import FactorModel
+from shelfrank.models.least_squares import AlsSettings
 from shelfrank.models.warp import WarpSettings
-from shelfrank.plans import deliveries_sql, serving_sql
+from shelfrank.operators.categories import with_category_or_unknown
+from shelfrank.operators.cleaning import WITHHELD
+from shelfrank.operators.metrics import mean_metrics
+from shelfrank.plans import deliveries_sql, quality_sql, serving_sql
 from shelfrank.plans.shop import Shop
-from shelfrank.plans.shop_sql import CLEAN, split_at
+from shelfrank.plans.shop_sql import CLEAN, RECORDS, split_at
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.shops import awkward_tables, clustered_tables, write_shop, write_table
 
@@ -23,6 +32,10 @@ HEADERS = {
     "target_visitors": ["visitorid", "campaign"],
 }
 
+PAIRS_PER_VECTOR = f"""WITH {CLEAN}, {split_at(95)}
+SELECT 'visitor' AS kind, visitorid AS id, count(DISTINCT itemid) AS pairs FROM train GROUP BY ALL
+UNION ALL SELECT 'item', itemid, count(DISTINCT visitorid) FROM train GROUP BY ALL"""
+
 
 @pytest.fixture(scope="module")
 def csv_files(tmp_path_factory) -> dict[str, str]:
@@ -50,6 +63,13 @@ def ranked_ids(visitor: np.ndarray, items: dict) -> list[int]:
 def brute_force_means(model: Path, shop: str, split: str, unscored: int = 0) -> tuple:
     """Recompute mean AUC and precision from saved factors, pair by pair."""
     visitors, items = saved_vectors(model, "visitor"), saved_vectors(model, "item")
+    if (model / "category_factors.parquet").exists():
+        known = f"""WITH {CLEAN}, {RECORDS}, {split}
+            SELECT itemid, arg_max(category, category_ms) FROM records SEMI JOIN train USING (itemid)
+            WHERE category_ms <= (SELECT max(ts_ms) FROM train) GROUP BY itemid"""
+        shared = saved_vectors(model, "category")
+        for item, category in zip(*run_sql(shop, known).to_pydict().values()):
+            items[item] += shared[category]
     held_out = f"WITH {CLEAN}, {split} SELECT visitorid, list(itemid) FROM test GROUP BY visitorid"
     figures = []
     for visitor, positives in zip(*run_sql(shop, held_out).to_pydict().values()):
@@ -121,6 +141,85 @@ def test_a_restart_after_training_reuses_the_factors(spark, csv_files, tmp_path,
     assert rows_of(run()) == lists
 
 
+def test_a_finished_job_does_not_read_the_log_again(spark, csv_files, tmp_path, monkeypatch):
+    def run():
+        paths = csv_files["visitor_events"], csv_files["target_visitors"], str(tmp_path)
+        return recommendations.recommend_collaborative(spark, *paths, warp=WarpSettings(epochs=1))
+
+    lists = rows_of(run())
+    monkeypatch.setattr("shelfrank.jobs.inputs.read_events", None)
+    assert rows_of(run()) == lists
+
+
+def test_a_seeded_fit_resumes_after_its_last_epoch(spark, clustered_shop, tmp_path, monkeypatch):
+    epochs, run_epoch = [], warp._epoch
+
+    def stopping_once(*arguments):
+        epochs.append(arguments[-1])
+        if epochs == [1, 2, 3, 4]:
+            raise RuntimeError("stopped by the test")
+        return run_epoch(*arguments)
+
+    def run():
+        events, seeded = f"{clustered_shop}/visitor_events.parquet", WarpSettings(epochs=4, seed=7)
+        return training.train_collaborative(spark, events, str(tmp_path), warp=seeded)
+
+    monkeypatch.setattr(warp, "_epoch", stopping_once)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        run()
+    assert_same_rows(run().select("kind", "id", "pairs"), run_sql(clustered_shop, PAIRS_PER_VECTOR))
+    assert epochs == [1, 2, 3, 4, 4]
+
+
+def test_least_squares_vectors_come_with_their_pair_counts(spark, clustered_shop):
+    arguments = Shop(spark, clustered_shop).job_arguments("visitor_events")
+    factors = training.train_least_squares(*arguments, als=AlsSettings(factors=2, iterations=1))
+    assert_same_rows(factors.drop("factors"), run_sql(clustered_shop, PAIRS_PER_VECTOR))
+
+
+def hits_over_popularity(lists: list[tuple], shop: str, side: str, pct: int) -> float:
+    """Divide the listed pairs that occur on a side of the split by those of popularity lists."""
+
+    def fetch(statement: str) -> list[tuple]:
+        table = run_sql(shop, f"WITH {CLEAN}, {split_at(pct)} {statement}")
+        return list(zip(*table.to_pydict().values()))
+
+    pairs = set(fetch(f"SELECT visitorid, itemid FROM {side}"))
+    ranked = "SELECT itemid FROM train GROUP BY 1 ORDER BY count(DISTINCT visitorid) DESC, 1 LIMIT 100"
+    popular = {(visitor, *item) for item in fetch(ranked) for visitor in dict(lists)}
+    return len(pairs & set(lists)) / len(pairs & popular)
+
+
+@pytest.mark.parametrize("hybrid", [False, True])
+def test_lists_foresee_more_than_popularity_lists(spark, larger_shop, hybrid):
+    job = recommendations.recommend_hybrid if hybrid else recommendations.recommend_collaborative
+    tables = ["visitor_events", *["item_properties"] * hybrid, "target_visitors"]
+    lists = job(*Shop(spark, larger_shop).job_arguments(*tables)).select("visitorid", "itemid")
+    assert hits_over_popularity(rows_of(lists), larger_shop, "test", 95) > 1
+
+
+def test_everyones_lists_fit_their_history_better_than_popularity_lists(spark, larger_shop):
+    arguments = Shop(spark, larger_shop).job_arguments("visitor_events")
+    lists = recommendations.recommend_for_all_visitors(*arguments)
+    pairs = rows_of(lists.selectExpr("visitorid", "explode(itemids)"))
+    assert hits_over_popularity(pairs, larger_shop, "train", 100) > 1
+
+
+def test_category_rows_improve_the_hybrid_factors(spark, larger_shop, tmp_path):
+    shop = Shop(spark, larger_shop)
+    events = shop.path("visitor_events")
+    training.train_hybrid(spark, events, shop.path("item_properties"), str(tmp_path))
+    model = FactorModel.load(spark, str(tmp_path / "model"))
+    holdout = load_holdout(spark, events, 0.95, WITHHELD)
+    known = categories_at_train_end(shop.category_rows, holdout)
+    combined = model.hybrid_items(with_category_or_unknown(model.items.select("itemid"), known))
+    with_rows, without = (
+        mean_metrics(evaluate_model(FactorModel(model.visitors, items), holdout.test)).first()
+        for items in (combined, model.items)
+    )
+    assert with_rows.mean_auc > without.mean_auc
+
+
 def test_an_output_folder_is_not_reused_for_other_settings(spark, csv_files, tmp_path):
     feedback.build_feedback_matrix(spark, csv_files["visitor_events"], str(tmp_path))
     with pytest.raises(FileExistsError, match="other inputs or settings"):
@@ -142,6 +241,17 @@ def test_both_models_beat_popularity_and_categories_help(spark, larger_shop):
     arguments = Shop(spark, larger_shop).job_arguments("visitor_events", "item_properties")
     collaborative, hybrid = evaluation.compare_with_hybrid(*arguments).sort("model").collect()
     assert hybrid.mean_auc > collaborative.mean_auc > collaborative.popularity_auc + 0.05
+    for row in (collaborative, hybrid):
+        saved = Path(urlparse(arguments[-1]).path) / row.model / "model"
+        expected = brute_force_means(saved, larger_shop, split_at(80))
+        assert (row.visitors, row.mean_auc, row.mean_precision) == expected
+
+
+def test_the_best_setting_of_the_grid_beats_popularity(spark, larger_shop):
+    arguments = Shop(spark, larger_shop).job_arguments("visitor_events")
+    grid = evaluation.search_grid(*arguments, train_pcts=(90,), factor_counts=(10,))
+    baseline = run_sql(larger_shop, f"FROM ({quality_sql.POPULARITY_BACKTEST}) WHERE train_pct = 90")
+    assert grid.where("best").first().mean_auc > baseline["mean_auc"][0].as_py()
 
 
 def test_saved_factors_reproduce_the_grid(spark, sample_shop, tmp_path):
