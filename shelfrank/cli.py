@@ -9,10 +9,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from typing import Literal, get_args, get_origin
 
-from shelfrank.jobs import evaluation, feedback, ingestion, recommendations, serving, training
+from shelfrank.jobs import (
+    evaluation,
+    feedback,
+    imports,
+    ingestion,
+    recommendations,
+    serving,
+    training,
+)
 from shelfrank.operators.cleaning import TimeRange
 from shelfrank.session import session_builder
-from shelfrank.streaming import categories, events, refresh, traffic
+from shelfrank.streaming import categories, events, refresh, reranking, traffic
 
 JOBS = [
     recommendations.recommend_collaborative,
@@ -27,9 +35,11 @@ JOBS = [
     evaluation.compare_with_hybrid,
     evaluation.search_grid,
     serving.answer_lookups,
+    serving.attribute_lookups,
     serving.load_lists,
     serving.export_lists,
     serving.roll_out_lists,
+    imports.import_shop,
     ingestion.ingest_deliveries,
     ingestion.merge_deliveries,
     ingestion.add_interactions,
@@ -42,6 +52,7 @@ JOBS = [
     categories.follow_categorised_events,
     traffic.follow_lookups,
     refresh.follow_model,
+    reranking.follow_lists,
 ]
 
 

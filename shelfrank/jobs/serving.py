@@ -2,14 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.jobs.inputs import load_events
 from shelfrank.models.catalogue import Catalogue
 from shelfrank.models.factors import FactorModel
-from shelfrank.operators.cleaning import distinct_visitors
+from shelfrank.operators.attribution import lookup_outcomes
+from shelfrank.operators.cleaning import WITHHELD, TimeRange, distinct_visitors
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.lists import LIST_LENGTH, answer_requests, changes, served, unpack, widen
+from shelfrank.operators.lists import (
+    LIST_LENGTH,
+    answer_requests,
+    changes,
+    match_requests,
+    served,
+    unpack,
+    widen,
+)
 from shelfrank.sources.folder import Folder
 from shelfrank.sources.readers import read_lookup_requests, read_target_visitors, read_wide_lists
 from shelfrank.sources.run import csv_step, open_run, table_step
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.table import Table, latest_wins
 
 
@@ -24,6 +35,31 @@ def answer_lookups(spark: SparkSession, lists: str, requests: str, output: str)
     return table_step(run / "responses", lambda: answer_requests(calls, published))
 
 
+def attribute_lookups(
+    spark: SparkSession,
+    lists: str,
+    requests: str,
+    events: str,
+    output: str,
+    max_delay_ms: int = 1_800_000,
+    excluded: TimeRange | None = WITHHELD,
+) -> DataFrame:
+    """Credit each answered lookup with the listed items that its visitor went on to use or buy.
+
+    Writes the table ``outcomes``.
+    """
+    settings = {"job": "attribution", "delay": max_delay_ms, "excluded": excluded}
+    run = open_run(spark, output, [lists, requests, events], **settings)
+
+    def build() -> DataFrame:
+        lines, log = read_wide_lists(spark, lists), load_events(spark, events, excluded)
+        matched = match_requests(read_lookup_requests(spark, requests), lines)
+        answered = materialize(matched.where("visitorid IS NOT NULL").drop("visitor_text"))
+        return lookup_outcomes(answered, served(lines), log, max_delay_ms)
+
+    return table_step(run / "outcomes", build)
+
+
 def load_lists(spark: SparkSession, lists: str, output: str) -> DataFrame:
     """Turn a wide list file of any width into rows of visitor, rank and item.
 

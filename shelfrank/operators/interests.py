@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import stable_sum
-from shelfrank.operators.categories import with_category_or_unknown
+from shelfrank.operators.categories import UNKNOWN_CATEGORY, with_category_or_unknown
+from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.popularity import item_popularity
 from shelfrank.operators.sparse_product import top_products
@@ -55,6 +56,36 @@ def funnel(events: DataFrame, item_categories: DataFrame) -> DataFrame:
     )
 
 
+def infer_categories(events: DataFrame, item_categories: DataFrame) -> DataFrame:
+    """Propose for each item without a category the one that most of its visitors also used.
+
+    Each of the ``voters`` gives one vote to each of their categories; ties go to the greatest.
+    """
+    pairs = materialize(lookup(distinct_pairs(events), item_categories, "itemid", "left"))
+    lacking = pairs.where("category IS NULL").drop("category")
+    # A voter's row without a category counts the voter, so that one join gives both figures.
+    ballots = (
+        pairs.where("category IS NOT NULL")
+        .selectExpr("visitorid", "explode(array(category, NULL)) AS category", "true AS counts")
+        .distinct()
+    )
+    votes = lookup(lacking, ballots, "visitorid", "left").groupBy("itemid", "category")
+    return (
+        votes.agg(F.count("counts").alias("votes"))
+        .groupBy("itemid")
+        .agg(
+            F.expr("max(struct(votes, category)) FILTER (WHERE category IS NOT NULL) AS best"),
+            F.expr("max(votes) AS voters"),
+        )
+        .selectExpr(
+            "itemid",
+            f"coalesce(best.category, '{UNKNOWN_CATEGORY}') AS category",
+            "zeroifnull(best.votes) AS votes",
+            "voters",
+        )
+    )
+
+
 def recommend_from_categories(
     events: DataFrame, item_categories: DataFrame, visitors: DataFrame, k: int
 ) -> DataFrame:

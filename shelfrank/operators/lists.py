@@ -30,6 +30,12 @@ def unpack(packed: DataFrame, *keep: str) -> DataFrame:
     return entries.selectExpr("visitorid", "pos + 1 AS rank", "itemid", *score, *keep)
 
 
+def first_places(packed: DataFrame) -> DataFrame:
+    """Turn packed lists into long ones in which a repeated item has only its first ``rank``."""
+    entries = packed.selectExpr("*", "explode(array_distinct(itemids)) AS itemid")
+    return entries.selectExpr("visitorid", "int(array_position(itemids, itemid)) AS rank", "itemid")
+
+
 def widen(packed: DataFrame, width: int = LIST_LENGTH) -> DataFrame:
     """Spread packed lists over the columns ``item_0``, ``item_1``, ..., padding with nulls."""
     places = (f"get(itemids, {place}) AS item_{place}" for place in range(width))

@@ -139,3 +139,23 @@ def target_coverage(targets: DataFrame, flagged: DataFrame, modelled: DataFrame)
         )
     )
     return mark(covered, modelled, "visitorid", "has_factors")
+
+
+def column_figures(table: DataFrame) -> DataFrame:
+    """Count per column the rows, the null or empty values, and the others' kinds and bytes."""
+    texts = table.select(*(F.nullif(F.col(c).cast("string"), F.lit("")) for c in table.columns))
+    cells = texts.toDF(*table.columns).unpivot([], table.columns, "column_name", "value")
+    names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    figures = (
+        cells.groupBy("column_name", "value")
+        .count()
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("sum(count * octet_length(value)) AS text_bytes"),
+        )
+    )
+    return figures.fillna(0)

@@ -79,3 +79,9 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per category how often a viewed item is then carted and then bought."""
     shop = Shop(spark, data_dir)
     return interests.funnel(shop.events, categories.current(shop.category_rows))
+
+
+def inferred_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a category for each item that lacks one, from what else its visitors used."""
+    shop = Shop(spark, data_dir)
+    return interests.infer_categories(shop.events, categories.current(shop.category_rows))

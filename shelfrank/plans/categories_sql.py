@@ -86,3 +86,16 @@ SELECT coalesce(category, 'unknown') AS category, count(*) AS viewed, count(cart
        count(buy_ms) AS bought, carted / viewed AS cart_rate, bought / nullif(carted, 0) AS buy_rate
 FROM views LEFT JOIN carts USING (visitorid, itemid) LEFT JOIN buys USING (visitorid, itemid)
 LEFT JOIN final_records USING (itemid) GROUP BY 1"""
+
+INFERRED_CATEGORIES = f"""WITH {CLEAN}, {RECORDS},
+lacking AS (SELECT DISTINCT visitorid, itemid FROM clean ANTI JOIN final_records USING (itemid)),
+interests AS (SELECT DISTINCT visitorid, category FROM clean JOIN final_records USING (itemid)),
+ballots AS (SELECT * FROM lacking JOIN interests USING (visitorid)),
+turnout AS (SELECT itemid, count(DISTINCT visitorid) AS voters FROM ballots GROUP BY itemid),
+winners AS (
+    SELECT itemid, category, count(*) AS votes FROM ballots GROUP BY itemid, category
+    QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY count(*) DESC, category DESC) = 1
+)
+SELECT DISTINCT itemid, coalesce(category, 'unknown') AS category, coalesce(votes, 0) AS votes,
+       coalesce(voters, 0) AS voters
+FROM lacking LEFT JOIN winners USING (itemid) LEFT JOIN turnout USING (itemid)"""

@@ -21,6 +21,12 @@ def missed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.missed_requests(requests, shop.list_lines, shop.raw_events)
 
 
+def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each answered lookup the listed items used or bought in the next half hour."""
+    tables = ["served_lists", "lookup_requests", "visitor_events"]
+    return serving.attribute_lookups(*Shop(spark, data_dir).job_arguments(*tables))
+
+
 def list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the published wide file into a table of visitor, rank and item."""
     return serving.load_lists(*Shop(spark, data_dir).job_arguments("served_lists"))

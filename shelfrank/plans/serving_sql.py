@@ -31,6 +31,21 @@ SELECT visitor_text, count(*) AS requests, min(ts_ms) AS first_ms, max(ts_ms) AS
        EXISTS (FROM visitor_events WHERE visitorid::VARCHAR = visitor_text) AS known_visitor
 FROM calls GROUP BY visitor_text"""
 
+LOOKUP_OUTCOMES = f"""WITH {CLEAN}, {SERVED},
+answered AS (
+    SELECT DISTINCT request_id, ts_ms, visitorid, itemids
+    FROM lookup_requests JOIN served ON visitor_text = visitorid::VARCHAR
+),
+credited AS (
+    SELECT request_id, event, list_position(itemids, itemid) AS place
+    FROM (SELECT *, row_number() OVER () AS number FROM clean) c JOIN answered a USING (visitorid)
+    WHERE c.ts_ms - a.ts_ms BETWEEN 0 AND 1800000
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY a.ts_ms DESC, request_id DESC) = 1
+)
+SELECT request_id, visitorid, count(event) AS events, count(place) AS hits,
+       count(place) FILTER (event = 'transaction') AS purchases, min(place) AS best_rank
+FROM answered LEFT JOIN credited USING (request_id) GROUP BY request_id, visitorid"""
+
 LIST_ENTRIES = f"WITH {SERVED} SELECT * FROM entries"
 
 LIST_AUDIT = f"""WITH {CLEAN}, {TARGETS}, {SERVED},
