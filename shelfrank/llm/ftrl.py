@@ -54,7 +54,8 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: FtrlSettings) -> pa
         cells = np.flatnonzero(change.any(axis=0))
         return pa.table({"cell": cells, "pull": change[0, cells], "squares": change[1, cells]})
 
-    changes = examples.groupBy("learner").applyInArrow(learn, "cell long, pull float, squares float")
+    shares = examples.groupBy("learner")
+    changes = shares.applyInArrow(learn, "cell bigint, pull float, squares float")
     sums = (F.sum(name).alias(name) for name in ("pull", "squares"))
     return changes.groupBy("cell").agg(*sums).toArrow()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import from_matrix, to_lists, to_matrix
 from shelfrank.llm.ftrl import FtrlSettings, fit_temperature, fit_weights, log_softmax
 from shelfrank.llm.ngrams import FEATURES, SLICE_BYTES, inverse_frequencies, tf_idf
-from shelfrank.llm.tables import text_settings
+from shelfrank.llm.tables import lottery, text_settings
 from shelfrank.llm.text import by_bytes, text_slices
 from shelfrank.operators.joins import collect_if_small
 from shelfrank.sources.scratch import materialize, scratch_scope
@@ -74,11 +74,13 @@ def _sample(labelled: DataFrame, sizes: pa.Table, settings: LanguageSettings) ->
     labels = labelled.sparkSession.createDataFrame(
         sizes.append_column("label", pa.array(range(len(sizes))))
     )
-    ticket = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 52)) / (1 << 52)
+    # About a document's place within its language, in random order.
+    place = lottery("doc_id") * F.col("count")
     drawn = (
         labelled.select("doc_id", "lang")
         .join(F.broadcast(labels), "lang")
-        .orderBy(ticket * F.col("count"), "doc_id", "lang")
+        .where(place <= 2 * settings.sample_rows)
+        .orderBy(place, "doc_id", "lang")
         .limit(settings.sample_rows)
     )
     every = settings.calibration_every
@@ -156,7 +158,7 @@ def keep_identified(
     """Keep, unchanged, the rows whose text is in one of ``languages`` with at least ``min_score``.
 
     By default every learned language is welcome. Texts that are null or have no letter always go.
-    A model of no language cannot judge the others, and keeps them.
+    A model of no language cannot tell the others apart, and keeps them.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

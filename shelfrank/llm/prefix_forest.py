@@ -119,7 +119,7 @@ class PrefixForest:
 
 
 def _share_of_best(k: int, shards: int) -> int:
-    """Return the rank within its shard that one of the ``k`` best exceeds with under 0.5% chance."""
+    """Return a rank within its shard that each of the ``k`` best reaches with 99.5% chance."""
     chance, covered = 1 / shards, 0.0
     for better in range(k):
         covered += math.comb(k - 1, better) * chance**better * (1 - chance) ** (k - 1 - better)
@@ -146,13 +146,13 @@ def nearest_neighbours(
     zero or have a null or non-finite component, take no part. A repeated id counts once, with its
     best score. If either table is empty, so is the result.
     """
-    vectors, queries = _usable(vectors).distinct(), _usable(queries).distinct()
+    vectors, queries = _usable(vectors), _usable(queries)
     shards = max(settings.min_shards, math.ceil(vectors.count() / settings.shard_vectors))
     blocks = max(1, math.ceil(queries.count() / settings.block_queries))
     needed = _share_of_best(k, shards)
 
     def tiles(frame: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        copies = frame.selectExpr(
+        copies = frame.distinct().selectExpr(
             "*",
             f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}",
             f"explode(sequence(0, {other_count - 1})) AS {other}",

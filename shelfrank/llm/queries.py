@@ -95,7 +95,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into shards of nearly equal bytes that keep equal texts together."""
+    """Deal the documents into shards of nearly equal bytes that keep equal texts together.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, as this method does not say where a
+    document would go with one more shard.
+    """
     entries = materialize(
         identified_texts(read_table(spark, data_dir, "documents")).selectExpr(
             "doc_id",
@@ -105,9 +109,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     links, settings = sharding.link_equal(entries, "digest"), sharding.ShardSettings(SHARDS)
-    return sharding.assign_shards(entries.drop("digest"), links, settings).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    entries = entries.drop("digest").withColumn("law", F.lit("bytes"))
+    placed = sharding.assign_shards(entries, links, settings)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,12 @@ def identified_texts(documents: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-def _with_verdict(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lottery(key: str) -> Column:
+    """Return a repeatable, pseudo-random number between 0 and 1 for each value of ``key``."""
+    return F.pmod(F.xxhash64(F.lit("lottery"), key), F.lit(1 << 52)) / (1 << 52)
+
+
+def _with_maybe(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_maybe``, which is false only for rows whose key does not occur in ``members``."""
     digest = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
@@ -50,14 +55,14 @@ def sieve(frame: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
 
     The Bloom filter behind this has a fixed size. More members only let more other rows through.
     """
-    return _with_verdict(frame, members, keys).where("_maybe").drop("_maybe")
+    return _with_maybe(frame, members, keys).where("_maybe").drop("_maybe")
 
 
 def attach(frame: DataFrame, notes: DataFrame, *keys: str) -> DataFrame:
     """Left-join ``notes`` on a minority of the rows. The rest pass by the shuffle."""
-    judged = _with_verdict(frame, notes, keys)
-    joined = lookup(judged.where("_maybe"), notes, keys, "left")
-    return joined.unionByName(judged.where("NOT _maybe"), allowMissingColumns=True).drop("_maybe")
+    probed = _with_maybe(frame, notes, keys)
+    joined = lookup(probed.where("_maybe"), notes, keys, "left")
+    return joined.unionByName(probed.where("NOT _maybe"), allowMissingColumns=True).drop("_maybe")
 
 
 def rank_within(frame: DataFrame, key: str, order: Sequence[str], largest: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.llm import warc_format
-from shelfrank.llm.tables import attach
+from shelfrank.llm.tables import attach, lottery
 from shelfrank.llm.text import MEGABYTE, by_bytes
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.folder import Folder
@@ -81,7 +81,9 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _build_dictionary(pages: DataFrame, settings: ArchiveSettings) -> bytes:
-    drawn = pages.select("page_id").orderBy(F.xxhash64("page_id"))
+    ids = pages.select("page_id").distinct()
+    place = lottery("page_id") * ids.count()
+    drawn = ids.where(place <= 2 * settings.dictionary_records + _MIN_SAMPLES).orderBy(place)
     sample = (
         pages.join(F.broadcast(drawn.limit(settings.dictionary_records)), "page_id", "left_semi")
         .groupBy("page_id")

@@ -35,9 +35,11 @@ def _field(number: int, content: bytes) -> bytes:
 def unigram_model_file(source: Path, folder: Path) -> str:
     """Write a unigram model with another model's pieces and scores made up for the test."""
     model, rng, content = SentencePieceProcessor(model_file=str(source)), random.Random(0), []
+    kinds = {2: model.is_unknown, 3: model.is_control, 6: model.is_byte}
     for n in range(model.get_piece_size()):
-        kind = 2 if model.is_unknown(n) else 3 if model.is_control(n) else 6 if model.is_byte(n) else 1
-        score_and_kind = struct.pack("<BfBB", 0x15, -rng.randrange(1 << 7, 1 << 13) / 128, 0x18, kind)
+        kind = next((kind for kind, applies in kinds.items() if applies(n)), 1)
+        score = -rng.randrange(1 << 7, 1 << 13) / 128
+        score_and_kind = struct.pack("<BfBB", 0x15, score, 0x18, kind)
         content.append(_field(1, _field(1, model.id_to_piece(n).encode()) + score_and_kind))
     with_byte_fallback, keeping_white_space = b"\x98\x02\x01", b"\x20\x00"
     content += [_field(2, with_byte_fallback), _field(3, keeping_white_space)]

@@ -1,4 +1,4 @@
-"""The classifier is judged on held-out texts, and its parts against their definitions."""
+"""The classifier is measured on held-out texts, and its parts against their definitions."""
 
 import random
 import zlib

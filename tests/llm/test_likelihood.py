@@ -19,7 +19,8 @@ from tests.llm.segmentations import segmentations
 
 def counted(rows: list[tuple]) -> list[tuple]:
     """Score triples of id, text and whether it is held out by add-half word counts."""
-    tokens = [[*re.findall(rb"[^ \x09-\x0D]+", (t or "").encode().lower()), None] for _, t, _ in rows]
+    lowered = ((text or "").encode().lower() for _, text, _ in rows)
+    tokens = [[*re.findall(rb"[^ \x09-\x0D]+", text), None] for text in lowered]
     counts = Counter(token for row, own in zip(rows, tokens) if not row[2] for token in own)
     total = counts.total()
     scale = total + 0.5 * (len(counts) + 1)

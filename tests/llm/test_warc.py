@@ -22,9 +22,9 @@ def expected_index(rows: list[tuple], min_bytes: int = 0) -> list[tuple]:
     firsts, index = {}, []
     for page_id, payload in sorted((row[0], (row[2] or "").encode()) for row in rows):
         first = firsts.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
-        verdict = ("response", None) if first == page_id else ("revisit", first)
+        role = ("response", None) if first == page_id else ("revisit", first)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        index.append((page_id, len(payload), digest, *verdict))
+        index.append((page_id, len(payload), digest, *role))
     return sorted(index)
 
 
