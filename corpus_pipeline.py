@@ -19,7 +19,7 @@ from shelfrank.sources.scratch import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
-    Null texts and texts without a letter go. Unlabelled and repeated rows are judged like others.
+    Null texts and texts without a letter go. Unlabelled and repeated rows are treated like others.
     """
     return keep_identified(docs, fit_language_model(docs))
 
