@@ -53,8 +53,10 @@ def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Itera
         starts = [run_starts(batch[key].to_numpy(zero_copy_only=False)) for key in keys]
         return (batch[a:b] for a, b in pairwise(np.unique(np.hstack([*starts, len(batch)]))))
 
-    uniform = chain.from_iterable(map(pieces, batches))
-    for (*_, is_items), run in groupby(uniform, lambda part: [part[key][0].as_py() for key in keys]):
+    def label(piece: pa.RecordBatch) -> list:
+        return [piece[key][0].as_py() for key in keys]
+
+    for (*_, is_items), run in groupby(chain.from_iterable(map(pieces, batches)), label):
         yield is_items, run
 
 

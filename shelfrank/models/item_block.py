@@ -193,6 +193,7 @@ class ItemBlock:
         if screened.any():
             member_codes = pair_codes(self.column_of[self.members], self.members)
             chunks = self._in_chunks(pairs.filter(screened))
-            counts[:, screened] = np.hstack([self._rivals_of_chunk(c, member_codes) for c in chunks])
+            rivals = [self._rivals_of_chunk(visitors, member_codes) for visitors in chunks]
+            counts[:, screened] = np.hstack(rivals)
         keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
         return pa.record_batch(keys | dict(zip(("higher", "equal", "ahead"), counts)))

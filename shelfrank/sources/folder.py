@@ -41,9 +41,9 @@ class Folder:
         system, location = _locate(self.spark, self.path)
         if not system.exists(location):
             return []
-        # All paths cross from the JVM as one text; a call per entry would dominate a stream's batch.
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        # All paths cross from the JVM as one text, as a call per entry is very slow.
+        jvm, entries = self.spark._jvm, system.listStatus(location)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -69,7 +69,7 @@ def stored_layout(path: str, found: Sequence[str], schema: str) -> StructType:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns of a Parquet table. Spark alone would fill absent ones with null."""
+    """Read the declared columns of a Parquet table. Spark alone takes absent ones for null."""
     layout = stored_layout(path, spark.read.parquet(path).columns, schema)
     return spark.read.schema(layout).parquet(path).withColumnsRenamed(CSV_ALIASES)
 

@@ -65,7 +65,8 @@ def brute_force_means(model: Path, shop: str, split: str, unscored: int = 0) ->
     visitors, items = saved_vectors(model, "visitor"), saved_vectors(model, "item")
     if (model / "category_factors.parquet").exists():
         known = f"""WITH {CLEAN}, {RECORDS}, {split}
-            SELECT itemid, arg_max(category, category_ms) FROM records SEMI JOIN train USING (itemid)
+            SELECT itemid, arg_max(category, category_ms) FROM records
+            SEMI JOIN train USING (itemid)
             WHERE category_ms <= (SELECT max(ts_ms) FROM train) GROUP BY itemid"""
         shared = saved_vectors(model, "category")
         for item, category in zip(*run_sql(shop, known).to_pydict().values()):
@@ -185,8 +186,8 @@ def hits_over_popularity(lists: list[tuple], shop: str, side: str, pct: int) ->
         return list(zip(*table.to_pydict().values()))
 
     pairs = set(fetch(f"SELECT visitorid, itemid FROM {side}"))
-    ranked = "SELECT itemid FROM train GROUP BY 1 ORDER BY count(DISTINCT visitorid) DESC, 1 LIMIT 100"
-    popular = {(visitor, *item) for item in fetch(ranked) for visitor in dict(lists)}
+    ranked = "SELECT itemid FROM train GROUP BY 1 ORDER BY count(DISTINCT visitorid) DESC, 1"
+    popular = {(visitor, *item) for item in fetch(ranked)[:100] for visitor in dict(lists)}
     return len(pairs & set(lists)) / len(pairs & popular)
 
 
@@ -250,7 +251,8 @@ def test_both_models_beat_popularity_and_categories_help(spark, larger_shop):
 def test_the_best_setting_of_the_grid_beats_popularity(spark, larger_shop):
     arguments = Shop(spark, larger_shop).job_arguments("visitor_events")
     grid = evaluation.search_grid(*arguments, train_pcts=(90,), factor_counts=(10,))
-    baseline = run_sql(larger_shop, f"FROM ({quality_sql.POPULARITY_BACKTEST}) WHERE train_pct = 90")
+    same_fold = f"FROM ({quality_sql.POPULARITY_BACKTEST}) WHERE train_pct = 90"
+    baseline = run_sql(larger_shop, same_fold)
     assert grid.where("best").first().mean_auc > baseline["mean_auc"][0].as_py()
 
 

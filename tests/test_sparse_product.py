@@ -133,7 +133,7 @@ def test_items_that_everyone_shares_cost_each_visitor_few_entries(spark, monkeyp
     matrix = np.random.default_rng(0).random((4000, 6))
     cells = [(*map(int, cell), score) for cell, score in np.ndenumerate(matrix)]
     feedback = frame(spark, cells, "visitorid bigint, itemid bigint, score double")
-    found = np.array(rows_of(nearest_visitors(feedback, 10, tolerance=tolerance))).reshape(-1, 10, 4)
+    found = np.reshape(rows_of(nearest_visitors(feedback, 10, tolerance=tolerance)), (-1, 10, 4))
 
     products = matrix @ matrix.T
     np.fill_diagonal(products, 0)
