@@ -15,21 +15,21 @@ _STEPS = 6
 
 @dataclass(frozen=True)
 class Counters:
-    """Upper bounds of how often 64-bit token hashes occur."""
+    """Upper bounds of how often unsigned token hashes occur."""
 
     levels: np.ndarray
 
     def level(self, tokens: np.ndarray) -> np.ndarray:
         """Return a number that grows with the count: 0 for absent tokens, 1 for single ones."""
-        return self.levels[(tokens & np.uint64(len(self.levels) - 1)).view(np.int64)]
+        return self.levels.take((tokens & np.uint64(len(self.levels) - 1)).view(np.int64))
 
     def at_most(self, tokens: np.ndarray) -> np.ndarray:
         """Return a count that the tokens do not exceed."""
         return _counts(self.level(tokens))
 
-    def mean(self) -> float:
-        """Return what an average counter holds."""
-        return float(_counts(self.levels).mean())
+    def total(self) -> float:
+        """Return a number that all tokens together do not exceed."""
+        return float(np.bincount(self.levels, minlength=256) @ _counts(np.arange(256)))
 
 
 def _counts(levels: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from shelfrank.functions.parcels import PARCELS, from_parcels, to_parcels
 from shelfrank.llm import line_sets
 from shelfrank.llm.counters import Counters, count_tokens
-from shelfrank.llm.tables import attach, identified_texts, sieve
+from shelfrank.llm.tables import attach, identified_texts, sieve, text_settings
 from shelfrank.operators.joins import lookup, parallelism
 from shelfrank.sources.scratch import materialize, settle
 
 CHUNK_LINES = 2048
 PARTITION_POSTINGS = 1_000_000
+PARTITION_WORDS = 5_000_000
 QUOTA_GROWTH = 64
 
 _LINE = ["doc_id", "line"]
@@ -62,14 +63,16 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
     lines = sieve(texts, wanted, "doc_id").selectExpr(
         "doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line, content)"
     )
-    words = F.array_distinct(F.array_remove(F.split("content", r"[ \x09-\x0D]+"), ""))
-    lines = materialize(sieve(lines, wanted, *_LINE).withColumn("words", words).drop("content"))
-    others = lines.selectExpr("doc_id AS earlier_id", "line AS earlier_line", "words AS others")
-    union = "size(words) + size(others) - shared"
+    lines = materialize(sieve(lines, wanted, *_LINE))
+    others = lines.selectExpr("doc_id AS earlier_id", "line AS earlier_line", "content AS other")
+
+    @F.arrow_udf("boolean")
+    def similar(content: pa.Array, other: pa.Array) -> pa.Array:
+        return line_sets.reach_threshold(threshold, content, other)
+
     return (
         lookup(lookup(pairs, lines, _LINE), others, _EARLIER)
-        .withColumn("shared", F.size(F.array_intersect("words", "others")).cast("bigint"))
-        .where(f"shared * {threshold.denominator} >= ({union}) * {threshold.numerator}")
+        .where(similar("content", "other"))
         .groupBy(*_LINE, "text_hash")
         .agg(F.min("earlier_id").alias("earlier_id"))
     )
@@ -86,9 +89,9 @@ def _similar_lines(
 
     lengths = count_prefixes(distinct)
     # A counter also holds the words that share it, which must not make a short list look long.
-    chunk_lines = max(CHUNK_LINES, 4 * lengths.mean())
-    needed = math.ceil(lengths.mean() * len(lengths.levels) / PARTITION_POSTINGS)
-    partitions = max(parallelism(distinct.sparkSession), needed)
+    entries = lengths.total()
+    chunk_lines = max(CHUNK_LINES, 4 * entries / len(lengths.levels))
+    partitions = max(parallelism(distinct.sparkSession), math.ceil(entries / PARTITION_POSTINGS))
 
     def parcels(lines: DataFrame, lists: Counters, role: str) -> DataFrame:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +99,7 @@ def _similar_lines(
                 entries = line_sets.postings(batch, lists, chunk_lines, role == "probes")
                 yield to_parcels(entries, entries["chunk"] % partitions, role)
 
-        return lines.drop("fingerprint").mapInArrow(post, PARCELS)
+        return lines.mapInArrow(post, PARCELS)
 
     def search(posted: DataFrame, quota: int) -> DataFrame:
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,27 +120,26 @@ def _similar_lines(
         if undecided.isEmpty():
             return
         asking = materialize(sieve(asking, undecided, *_LINE).join(undecided, _LINE, "left_semi"))
-        asked = Counters(lengths.levels * (count_prefixes(asking).levels > 0))
+        probes = count_prefixes(asking)
+        asked = Counters(lengths.levels * (probes.levels > 0))
         posted = parcels(distinct, asked, "listed").union(parcels(asking, asked, "probes"))
-        quota *= QUOTA_GROWTH
+        # The fewer lines are left, the more candidates each can have at the same total cost.
+        quota = max(quota * QUOTA_GROWTH, int(entries / probes.total()))
 
 
 def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     """List per document the lines that repeat an earlier one, and where such a one is."""
     rarity = count_tokens(texts.select("text"), line_sets.word_hashes, settings.counter_bits)
-    describe = partial(line_sets.describe_lines, rarity, settings.ratio)
-    lines = materialize(texts.mapInArrow(describe, line_sets.LINES))
-    first = F.min(F.struct(*_LINE, "size", "low_bits", "high_bits", "prefix")).alias("first")
-    groups = lines.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
-    distinct = materialize(groups.select("fingerprint", "first.*", "copies"))
-    originals = distinct.where("copies > 1").select("fingerprint", *_LINE)
-    equal = lookup(lines, originals.toDF("fingerprint", *_EARLIER), "fingerprint")
-    equal = equal.where("doc_id != earlier_id OR line != earlier_line")
-    found = reduce(
-        DataFrame.unionByName,
-        _similar_lines(distinct.drop("copies"), texts, settings),
-        equal.select(*_LINE, "text_hash", "earlier_id"),
-    )
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return line_sets.collapse_equal(line_sets.describe_lines(rarity, settings.ratio, batches))
+
+    partitions = max(parallelism(texts.sparkSession), math.ceil(rarity.total() / PARTITION_WORDS))
+    gathered = texts.mapInArrow(describe, line_sets.LINES).repartition(partitions, "set_hash")
+    lines = materialize(gathered.mapInArrow(line_sets.collapse_equal, line_sets.LINES))
+    distinct = lines.where("earlier_id IS NULL").drop("text_hash", "set_hash", "earlier_id")
+    equal = lines.where("earlier_id IS NOT NULL").select(*_LINE, "text_hash", "earlier_id")
+    found = reduce(DataFrame.unionByName, _similar_lines(distinct, texts, settings), equal)
     repeats = F.sort_array(F.collect_set(F.struct("line", "earlier_id"))).alias("repeats")
     return found.groupBy("doc_id", "text_hash").agg(repeats)
 
@@ -145,7 +147,8 @@ def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
 def _rewritten(documents: DataFrame, settings: LineSettings) -> DataFrame:
     """Return each input row as ``original``, beside what becomes of its text."""
     texts = identified_texts(documents).withColumn("text_hash", F.hash("text"))
-    repeats = settle(documents.sparkSession, lambda: _repeats(texts, settings))
+    with text_settings(documents.sparkSession):
+        repeats = settle(documents.sparkSession, lambda: _repeats(texts, settings))
     rows = documents.selectExpr(
         "bigint(doc_id) AS doc_id", "hash(text) AS text_hash", "struct(*) AS original"
     )
@@ -158,7 +161,6 @@ def _rewritten(documents: DataFrame, settings: LineSettings) -> DataFrame:
             "original",
             "doc_id",
             f"IF(repeats IS NULL, original.text, {shortened}) AS text",
-            "coalesce(array_size(lines), 0) AS n_lines",
             "coalesce(array_size(repeats), 0) AS n_removed",
             "coalesce(repeats.line, array()) AS removed_lines",
             "coalesce(repeats.earlier_id, array()) AS earlier_doc_ids",
@@ -169,7 +171,7 @@ def _rewritten(documents: DataFrame, settings: LineSettings) -> DataFrame:
 def deduplicate_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """Return every row's ``doc_id`` and its ``text`` without the repeated lines.
 
-    ``n_lines`` and ``n_removed`` count lines, ``removed_lines`` numbers them from 0, and
+    ``n_removed`` counts those lines, ``removed_lines`` numbers them from 0, and
     ``earlier_doc_ids`` names for each a document with an earlier match. That match counts even if
     it is removed itself. The result is exact unless 64-bit hashes of words collide.
 
@@ -187,4 +189,5 @@ def drop_repeated_lines(documents: DataFrame, settings: LineSettings = LineSetti
     """
     rows = _rewritten(documents, settings)
     rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \x09-\x0D]"))
-    return rows.select(F.col("original").withField("text", rows["text"]).alias("row")).select("row.*")
+    changed = F.col("original").withField("text", F.col("text"))
+    return rows.select(changed.alias("row")).select("row.*")

@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfrank.functions.arrays import (
     expand_ranges,
@@ -20,19 +21,12 @@ from shelfrank.functions.arrays import (
     scramble,
 )
 from shelfrank.llm.counters import Counters
-from shelfrank.llm.text import (
-    MEGABYTE,
-    by_bytes,
-    cut_bytes,
-    fingerprints,
-    hash_spans,
-    utf8,
-    word_spans,
-)
+from shelfrank.llm.text import MEGABYTE, by_bytes, cut_bytes, hash_spans, utf8, word_spans
 
+# A line that is known to have the same words as an earlier one has ``earlier_id`` and no prefix.
 LINES = (
-    "doc_id bigint, text_hash int, line int, fingerprint binary, size int, "
-    "low_bits bigint, high_bits bigint, prefix binary"
+    "doc_id bigint, text_hash int, line int, set_hash bigint, size int, "
+    "low_bits bigint, high_bits bigint, prefix binary, earlier_id bigint"
 )
 CANDIDATES = "doc_id bigint, line int, earlier_id bigint, earlier_line int, unfinished boolean"
 
@@ -51,6 +45,8 @@ POSTING = np.dtype(
     ]
 )
 
+_COLLAPSED_AT_ONCE = 500_000
+
 
 def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Yield the hashes of all words in ``text``."""
@@ -60,8 +56,8 @@ def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def prefix_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Yield the hashes of all words in ``prefix``."""
-    return (utf8(batch["prefix"])[0].view(np.uint64) for batch in batches)
+    """Yield the shortened hashes of all words in ``prefix``."""
+    return (utf8(batch["prefix"])[0].view(np.uint32) for batch in batches)
 
 
 def describe_lines(
@@ -76,7 +72,8 @@ def describe_lines(
         order = np.argsort(rarity.level(words), kind="stable")
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
-        lines = np.repeat(np.arange(len(breaks)), np.diff(np.searchsorted(starts, breaks), prepend=0))
+        words_per_line = np.diff(np.searchsorted(starts, breaks), prepend=0)
+        lines = np.repeat(np.arange(len(breaks)), words_per_line)
         members, _ = run_counts(np.sort(pair_codes(lines, ranks[codes])))
         words = words[order][members & 0xFFFFFFFF]
 
@@ -84,22 +81,64 @@ def describe_lines(
         firsts = np.cumsum(sizes) - sizes
         rows = np.searchsorted(offsets, breaks[lines], "right") - 1
         kept = sizes + (-sizes * threshold.numerator) // threshold.denominator + 1
-        prefixes = cut_bytes(words[expand_ranges(firsts, kept)], 8 * np.append(0, np.cumsum(kept)))
+        rarest = words[expand_ranges(firsts, kept)].astype(np.uint32)
         is_high, bit = words >> 57 & 1, words >> 58
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "text_hash": batch["text_hash"].take(rows),
                 "line": (lines - np.searchsorted(breaks, offsets)[rows]).astype(np.int32),
-                "fingerprint": fingerprints(words, firsts),
+                "set_hash": np.add.reduceat(words, firsts).view(np.int64),
                 "size": sizes.astype(np.int32),
                 "low_bits": np.bitwise_xor.reduceat((1 - is_high) << bit, firsts).view(np.int64),
                 "high_bits": np.bitwise_xor.reduceat(is_high << bit, firsts).view(np.int64),
-                "prefix": prefixes.cast(pa.binary()),
+                "prefix": cut_bytes(rarest, 4 * np.append(0, np.cumsum(kept))).cast(pa.binary()),
+                "earlier_id": pa.nulls(len(lines), pa.int64()),
             }
         )
 
 
+def _collapse(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    keys = ["set_hash", "low_bits", "high_bits", "doc_id", "line", "text_hash"]
+    lines = lines.sort_by([(key, "ascending") for key in keys])
+    differs = np.ones((len(keys), len(lines)), bool)
+    differs[:, 1:] = [np.diff(lines[key].to_numpy()) != 0 for key in keys]
+    *_, new_set, _, new_place, new_row = np.logical_or.accumulate(differs)
+    first, places = np.flatnonzero(new_set)[np.cumsum(new_set) - 1], np.cumsum(new_place)
+    yield lines.filter(new_row & (places == places[first]))
+    later = np.flatnonzero(new_row & (places > places[first]))
+    columns = dict(zip(lines.schema.names, lines.take(later).columns))
+    # Repeats need not meet again, and the hash of their place spreads even a mass of them.
+    scattered = scramble(columns["doc_id"].to_numpy()).view(np.int64) + columns["line"].to_numpy()
+    columns |= {"set_hash": scattered, "earlier_id": lines["doc_id"].take(first[later])}
+    yield pa.record_batch(columns | {"prefix": pa.nulls(len(later), pa.binary())})
+
+
+def collapse_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the ``LINES`` that have the same words as an earlier one among those at hand."""
+    held, count = [], 0
+    for batch in batches:
+        is_open = batch["earlier_id"].is_null()
+        yield batch.filter(pc.invert(is_open))
+        held.append(batch.filter(is_open))
+        if (count := count + len(held[-1])) >= _COLLAPSED_AT_ONCE:
+            yield from _collapse(pa.concat_batches(held))
+            held, count = [], 0
+    if count:
+        yield from _collapse(pa.concat_batches(held))
+
+
+def reach_threshold(threshold: Fraction, lines: pa.Array, others: pa.Array) -> pa.Array:
+    """Say for pairs of lines whether the Jaccard similarity of their words is high enough."""
+
+    def word_sets(column: pa.Array) -> Iterator[set]:
+        return (set(line.split()) for line in column.cast(pa.large_binary()).to_pylist())
+
+    num, den = threshold.as_integer_ratio()
+    pairs = zip(word_sets(lines), word_sets(others))
+    return pa.array([len(a & b) * den >= len(a | b) * num for a, b in pairs], pa.bool_())
+
+
 def postings(
     lines: pa.RecordBatch, lengths: Counters, chunk_lines: float, probing: bool
 ) -> np.ndarray:
@@ -109,21 +148,25 @@ def postings(
     or in all if it is ``probing``. Lists of fewer than two lines are left out.
     """
     data, offsets = utf8(lines["prefix"])
-    words, counts = data.view(np.uint64), np.diff(offsets) // 8
-    chunks = np.ceil(lengths.at_most(words) / chunk_lines).astype(np.int64)
-    copies = (lengths.level(words) > 1) * (chunks if probing else 1)
-    rows, places = np.repeat(np.arange(len(lines)), counts), places_within(counts)
-    rows, places, words, chunks = (np.repeat(x, copies) for x in (rows, places, words, chunks))
-    entries = np.empty(len(rows), POSTING)
+    words = data.view(np.uint32).astype(np.uint64)
+    chosen = np.flatnonzero(lengths.level(words) > 1)
+    chunks = np.ceil(lengths.at_most(words[chosen]) / chunk_lines).astype(np.int64)
+    if probing:
+        chosen = np.repeat(chosen, chunks)
+    rows = np.repeat(np.arange(len(lines)), np.diff(offsets) // 4)[chosen]
+    entries = np.zeros(len(rows), POSTING)
     for name in ("doc_id", "line", "size", "low_bits", "high_bits"):
         entries[name] = lines[name].to_numpy()[rows]
-    entries["rest"], entries["split"] = entries["size"] - places, (chunks > 1) & (not probing)
+    entries["rest"] = entries["size"] - (chosen - offsets[rows] // 4)
+    entries["chunk"] = words[chosen]
     if probing:
-        chunk = places_within(copies).view(np.uint64)
+        entries["chunk"] += places_within(chunks).astype(np.uint32)
     else:
-        luck = scramble(scramble(entries["doc_id"]) + entries["line"].astype(np.uint64) + words)
-        chunk = luck % chunks.view(np.uint64)
-    entries["chunk"] = scramble(words + chunk) >> 32
+        split = np.flatnonzero(chunks > 1)
+        luck = scramble(entries["doc_id"][split]) + entries["line"][split].astype(np.uint64)
+        chunk = scramble(luck + words[chosen[split]]) % chunks[split].view(np.uint64)
+        entries["chunk"][split] += chunk.astype(np.uint32)
+        entries["split"][split] = True
     return entries
 
 
@@ -137,8 +180,14 @@ def find_candidates(
     """
     num, den = threshold.numerator, threshold.denominator
     keys = pair_codes(listed["chunk"], listed["size"])
-    order = np.lexsort((listed["line"], listed["doc_id"], keys))
-    keys, listed = keys[order], {name: listed[name][order] for name in POSTING.names}
+    order = np.argsort(keys)
+    keys = keys[order]
+    same = keys[1:] == keys[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    ties = listed.take(order[tied])
+    order[tied] = order[tied][np.lexsort((ties["line"], ties["doc_id"], keys[tied]))]
+    listed = listed.take(order)
+    listed = {name: listed[name].copy() for name in POSTING.names}
     probes = listed if probes is None else probes
     size, rest = probes["size"].astype(np.int64), probes["rest"].astype(np.int64)
     smallest = -(-size * num // den)

@@ -55,12 +55,19 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """Hash non-empty spans of bytes to 64 bits, taking eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     windows = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    blocks = (ends - starts + 7) >> 3
-    before = places_within(blocks) << 3
-    taken = np.minimum(np.repeat(ends - starts, blocks) - before, 8)
-    values = windows[np.repeat(starts, blocks) + before] << (64 - 8 * taken).view(np.uint64)
-    mixed = scramble(scramble(values) + (before + taken).view(np.uint64))
-    return np.add.reduceat(mixed, np.cumsum(blocks) - blocks)
+    lengths = ends - starts
+
+    def block(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return windows[at] << np.maximum(64 - 8 * left, 0).view(np.uint64)
+
+    hashes = block(starts, lengths) + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    long = np.flatnonzero(lengths > 8)
+    blocks = (lengths[long] - 1) >> 3
+    spans, before = np.repeat(long, blocks), 8 * places_within(blocks) + 8
+    later = scramble(block(starts[spans] + before, lengths[spans] - before))
+    placed = scramble(later + before.view(np.uint64))
+    hashes[long] += np.add.reduceat(placed, np.cumsum(blocks) - blocks)
+    return scramble(hashes)
 
 
 def fingerprints(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:

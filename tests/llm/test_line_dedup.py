@@ -30,7 +30,7 @@ def check(result, rows: list[tuple], threshold: str = "0.8") -> None:
     for (doc_id, text), row in zip(sorted(rows), result.sort("doc_id").collect(), strict=True):
         lines, removed = [] if text is None else text.split("\n"), matches[doc_id]
         kept = text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
-        assert row[:5] == (doc_id, kept, len(lines), len(removed), list(removed))
+        assert row[:4] == (doc_id, kept, len(removed), list(removed))
         assert all(other in removed[n] for n, other in zip(removed, row.earlier_doc_ids))
 
 
@@ -62,7 +62,8 @@ def test_lines_around_the_threshold_in_split_lists(spark, monkeypatch, candidate
     lines += [edited(rng, long, rng.randint(15, 90)) for _ in range(100)]
     rng.shuffle(lines)
     rows = [((n - 50) * 2**40, "\n".join(lines[n::100])) for n in range(100)]
-    check(deduplicate_lines(documents(spark, rows), LineSettings(float(threshold), 14)), rows, threshold)
+    settings = LineSettings(float(threshold), counter_bits=14)
+    check(deduplicate_lines(documents(spark, rows), settings), rows, threshold)
     assert len(candidates) > 1
 
 
