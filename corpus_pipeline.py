@@ -15,13 +15,15 @@ from shelfrank.llm.packing import pack
 from shelfrank.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_table
 from shelfrank.sources.scratch import materialize
 
+MIN_LANGUAGE_SCORE = 0.65
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them.
+    """Learn the languages from the labelled documents, and drop texts not clearly in one.
 
     Null texts and texts without a letter go. Unlabelled and repeated rows are treated like others.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
