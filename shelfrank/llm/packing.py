@@ -126,7 +126,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(entries, fields))
 
     largest = max(histogram.values(), default=0)
-    ranked = rank_within(stored.select(*keys, "row"), "length", ["doc_id", "piece"], largest)
+    ranked = rank_within(stored.select(*keys, "row"), "length", keys[:2], "row", largest)
     places = (
         ranked.join(F.broadcast(plan), "length")
         .withColumn("nth", F.col("rank") - F.col("first_rank"))

@@ -170,7 +170,7 @@ def assign_shards(documents: DataFrame, links: DataFrame, settings: ShardSetting
     placed = settle(
         rows.sparkSession, lambda: lookup(rows, _propagate(rows, links, settings), "doc_id")
     )
-    slotted = rank_within(placed, "shard", ["doc_id"], placed.count() // settings.shards)
+    slotted = rank_within(placed, "shard", ["doc_id"], "size", placed.count() // settings.shards)
     return slotted.selectExpr("all.*", "shard", "rank AS slot")
 
 

@@ -65,16 +65,19 @@ def attach(frame: DataFrame, notes: DataFrame, *keys: str) -> DataFrame:
     return joined.unionByName(probed.where("NOT _maybe"), allowMissingColumns=True).drop("_maybe")
 
 
-def rank_within(frame: DataFrame, key: str, order: Sequence[str], largest: int) -> DataFrame:
+def rank_within(
+    frame: DataFrame, key: str, order: Sequence[str], tie: str, largest: int
+) -> DataFrame:
     """Add ``rank``, which counts each key's rows from 0 in a repeatable, pseudo-random order.
 
-    A key's rows are dealt into lots that are numbered apart. ``largest``, the most rows that a
-    key can have, sets the number of lots. ``frame`` is read twice.
+    A key's rows are dealt by ``order`` into lots that are numbered apart; ``tie`` orders rows that
+    are otherwise equal. ``largest``, the most rows that a key can have, sets the number of lots.
+    ``frame`` is read twice.
     """
     lots = max(MIN_LOTS, largest // LOT_ROWS)
     dealt = frame.withColumn("_lot", F.pmod(F.xxhash64(F.lit("rank"), *order), F.lit(lots)))
     before = F.sum("count").over(Window.partitionBy(key).orderBy("_lot")) - F.col("count")
     starts = dealt.groupBy(key, "_lot").count().select(key, "_lot", before.alias("_before"))
-    place = F.row_number().over(Window.partitionBy(key, "_lot").orderBy(*order)) - 1
+    place = F.row_number().over(Window.partitionBy(key, "_lot").orderBy(*order, tie)) - 1
     ranked = dealt.withColumn("rank", place).join(starts, [key, "_lot"])
     return ranked.withColumn("rank", F.col("rank") + F.col("_before")).drop("_lot", "_before")
