@@ -26,8 +26,9 @@ from shelfrank.operators.lists import pack, unpack
 from shelfrank.operators.ordering import best_items, number_rows
 from shelfrank.sources.scratch import materialize
 
-# With 10 factors, a block takes 24 MB.
+# With 10 factors, a block takes 24 MB. Beyond so many factors it has fewer items, and 68 MB.
 BLOCK_ITEMS = 250_000
+BLOCK_FACTORS = 32
 # The most visitor rows that one copy of a block serves. They pass through its task in batches.
 TILE_ROWS = 1_000_000
 _PACKED_ITEMS = 4096
@@ -109,18 +110,20 @@ class Catalogue:
     def __init__(self, items: DataFrame):
         spark = items.sparkSession
         items = items.select("itemid", "factors", "bias")
-        head = collect_if_small(items, BLOCK_ITEMS)
-        if head is None:
+        clipped = items.withColumn("factors", F.slice("factors", 1, BLOCK_FACTORS + 1))
+        head, block_items = collect_if_small(clipped, BLOCK_ITEMS), BLOCK_ITEMS
+        if head is None or (len(head) and len(head["factors"][0]) > BLOCK_FACTORS):
             length = F.sqrt(dot("factors", "factors") + F.col("bias") ** 2)
             order = [F.desc("length"), "itemid"]
             numbered = number_rows(items.withColumn("length", length), order, "place")
-            self.items = numbered.selectExpr("*", f"place DIV {BLOCK_ITEMS} AS block")
-            self.size = numbered.count()
+            self.size, width = numbered.selectExpr("count(*)", "max(size(factors))").first()
+            block_items = BLOCK_ITEMS * BLOCK_FACTORS // max(width, BLOCK_FACTORS)
+            self.items = numbered.selectExpr("*", f"place DIV {block_items} AS block")
             head = self.items.where("block = 0").select(items.columns).toArrow()
         else:
             self.items = spark.createDataFrame(head, items.schema).selectExpr("*", "0L AS block")
             self.size = head.num_rows
-        self.blocks = math.ceil(self.size / BLOCK_ITEMS)
+        self.blocks = math.ceil(self.size / block_items)
         self._head = spark.sparkContext.broadcast(head)
 
     def close(self) -> None:
