@@ -11,20 +11,27 @@ visit every shard, and the shards' answers are merged.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import bounded_slices, expand_ranges, run_counts, to_matrix
+from shelfrank.functions.arrays import (
+    bounded_slices,
+    expand_ranges,
+    run_counts,
+    run_starts,
+    to_matrix,
+)
 from shelfrank.operators.joins import parallelism
 from shelfrank.operators.ordering import top_k
 
 # The remaining bits of a 64-bit key number the tree, so that one array holds the whole forest.
 HASH_BITS = 55
 _QUERIES_AT_ONCE = 128
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -71,6 +78,18 @@ class PrefixForest:
         differences = np.minimum(*beside).min(axis=1)
         return places, HASH_BITS - np.array([int(bits).bit_length() for bits in differences])
 
+    def _widen(self, low, high, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        """Extend ranges of places to all keys from ``first`` to ``last``. Most stay as they are."""
+        ends = [
+            (low.copy(), first, "left", self._keys.take(low - 1, mode="clip") >= first),
+            (high.copy(), last, "right", self._keys.take(high, mode="clip") <= last),
+        ]
+        for places, keys, side, moves in ends:
+            # Searching in key order stays within the processor's cache.
+            at = np.flatnonzero(moves)[np.argsort(keys[moves])]
+            places.put(at, np.searchsorted(self._keys, keys.take(at), side))
+        return [places for places, *_ in ends]
+
     def search(self, queries: np.ndarray, k: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
         """Return each query's ``k`` best rows and their scores; -1 pads a short list.
 
@@ -85,16 +104,15 @@ class PrefixForest:
         while len(active):
             span = 1 << HASH_BITS - depth[active, None]
             first = keys[active] & -span
-            new_low = np.searchsorted(self._keys, first)
-            new_high = np.searchsorted(self._keys, first + (span - 1), "right")
+            new_low, new_high = self._widen(low[active], high[active], first, first + (span - 1))
             starts = np.hstack([new_low, high[active]]).ravel()
             counts = np.hstack([low[active], new_high]).ravel() - starts
             owners = np.repeat(active * size, 2 * self.settings.trees)
             low[active], high[active] = new_low, new_high
             for part in bounded_slices(counts, _PAIRS_AT_ONCE):
-                found = self._rows[expand_ranges(starts[part], counts[part])]
+                found = self._rows.take(expand_ranges(starts[part], counts[part]))
                 pairs = np.repeat(owners[part], counts[part]) + found
-                pairs, _ = run_counts(np.sort(pairs[~seen[pairs]]))
+                pairs, _ = run_counts(np.sort(pairs.take(np.flatnonzero(~seen.take(pairs)))))
                 seen[pairs] = True
                 self._offer(queries, *np.divmod(pairs, size), rows, scores)
             cosine = np.nan_to_num(scores[active, needed - 1] / lengths[active] / self._longest)
@@ -107,7 +125,11 @@ class PrefixForest:
     def _offer(self, queries, askers, candidates, rows: np.ndarray, scores: np.ndarray) -> None:
         """Score new pairs exactly and merge them into the lists of the best rows."""
         self.scored += len(askers)
-        products = np.einsum("ij,ij->i", queries[askers], self.vectors[candidates])
+        products = np.empty(len(askers))
+        for start, end in pairwise([*run_starts(askers).tolist(), len(askers)]):
+            # Unlike a matrix product, this sums every row alike, so that equal vectors tie.
+            chosen = self.vectors.take(candidates[start:end], axis=0)
+            np.einsum("ij,j->i", chosen, queries[askers[start]], out=products[start:end])
         good = products >= scores[askers, -1]
         changed, k = np.unique(askers[good]), rows.shape[1]
         askers = np.append(np.repeat(changed, k), askers[good])
