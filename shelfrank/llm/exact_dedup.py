@@ -29,6 +29,8 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each partition's store reserves tens of megabytes of disk before it holds anything.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -70,11 +72,11 @@ def _check_hits(spark: SparkSession, batch: DataFrame) -> DataFrame:
     firsts = texts.selectExpr("file AS first_file", "row AS first_row", "text AS first_text")
     hits = lookup(hits, texts, ["file", "row"], "left")
     hits = lookup(hits, firsts, ["first_file", "first_row"], "left")
-    verdict = """
+    difference = """
         CASE WHEN text = first_text THEN NULL
              WHEN text != first_text THEN text
              ELSE raise_error(concat('A delivered file has changed: ', first_file)) END"""
-    checked = hits.selectExpr("doc_id", "text_sha256", f"{verdict} AS other_text")
+    checked = hits.selectExpr("doc_id", "text_sha256", f"{difference} AS other_text")
     return checked.union(arrivals.where(~is_hit).selectExpr("doc_id", "text_sha256", "NULL"))
 
 
@@ -98,7 +100,7 @@ def follow_copies(
     later call goes on from them. A shorter digest makes the state smaller and false hits more
     frequent, but does not change the result.
 
-    A null text equals the empty one. Repeated rows each count, and share their id's verdict.
+    A null text equals the empty one. Repeated rows each count, and stay or go together.
     Rows without an id and all other columns are left out. No files give an empty result.
     """
     folder = Folder(spark, output)
@@ -115,7 +117,8 @@ def follow_copies(
 
     with configured(spark, _DISK_STATE):
         stream = arriving(spark, documents, _DOCUMENTS, pace)
-        consume(_arrivals_and_state(stream, digest_bytes), folder, pace, record)
+        settings = {"job": "copies", "source": documents, "digest_bytes": digest_bytes}
+        consume(_arrivals_and_state(stream, digest_bytes), folder, pace, record, **settings)
     if not ledger.exists():
         return _groups(spark.createDataFrame([], _LEDGER))
     return _groups(spark.read.schema(_LEDGER).parquet(ledger.path, recursiveFileLookup=True))
