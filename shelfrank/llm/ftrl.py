@@ -5,6 +5,7 @@ Several learners pass over their share of the examples at once, and their states
 after every epoch.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -35,13 +38,12 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.logaddexp.reduce(logits, axis=-1, keepdims=True)
 
 
-def _epoch(examples: DataFrame, state: np.ndarray, settings: FtrlSettings) -> pa.Table:
+def _epoch(shares: DataFrame, state: np.ndarray, settings: FtrlSettings) -> pa.Table:
     """Return the sum of the learners' changes to each cell of the state."""
 
-    def learn(share: pa.Table) -> pa.Table:
+    def learn(examples: pa.StructArray) -> pa.RecordBatch:
         pull, squares = moved = state.copy()
-        share = share.sort_by("turn")
-        for label, features, values in zip(share["label"], share["features"], share["values"]):
+        for _, label, features, values in zip(*examples.flatten()):
             at, values = features.values.to_numpy(), values.values.to_numpy()
             before = squares[at]
             weights = settings.weights(pull[at], before)
@@ -52,28 +54,33 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: FtrlSettings) -> pa
             pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
         change = (moved - state).reshape(2, -1)
         cells = np.flatnonzero(change.any(axis=0))
-        return pa.table({"cell": cells, "pull": change[0, cells], "squares": change[1, cells]})
+        return pa.record_batch([cells, *change.take(cells, axis=1)], ["cell", "pull", "squares"])
+
+    def learn_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (learn(share.values) for batch in batches for share in batch["examples"])
 
-    shares = examples.groupBy("learner")
-    changes = shares.applyInArrow(learn, "cell bigint, pull float, squares float")
+    changes = shares.mapInArrow(learn_all, "cell bigint, pull float, squares float")
     sums = (F.sum(name).alias(name) for name in ("pull", "squares"))
     return changes.groupBy("cell").agg(*sums).toArrow()
 
 
 def fit_weights(
-    examples: DataFrame, features: int, classes: int, settings: FtrlSettings
+    examples: DataFrame, count: int, features: int, classes: int, settings: FtrlSettings
 ) -> np.ndarray:
-    """Fit a features-by-classes matrix to a bounded table of examples.
+    """Fit a features-by-classes matrix to a bounded ``count`` of examples.
 
     An example has a ``label``, lists of distinct ``features`` and of their ``values``, and a
     pseudo-random ``turn``, which decides who learns from it and when.
     """
     # A learner that sees only a handful of examples would add noise to the average.
-    learners = int(np.clip(examples.count() // (50 * classes), 1, settings.learners))
-    examples = examples.withColumn("learner", F.pmod("turn", F.lit(learners)))
+    learners = int(np.clip(count // (50 * classes), 1, settings.learners))
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "label", "features", "values")))
+    dealt = examples.withColumn("learner", F.pmod("turn", F.lit(learners)).cast("int"))
+    shares = dealt.repartitionById(learners, "learner").groupBy("learner")
+    shares = materialize(shares.agg(in_turn.alias("examples")))
     state = np.zeros((2, features, classes), np.float32)
     for _ in range(settings.epochs):
-        changes = _epoch(examples, state, settings)
+        changes = _epoch(shares, state, settings)
         for part, name in zip(state, ("pull", "squares")):
             part.flat[changes["cell"].to_numpy()] += changes[name].to_numpy() / learners
     return settings.weights(*state)

@@ -143,8 +143,9 @@ def fit_language_model(
         if not len(sizes):
             return LanguageModel([], longest, idf, np.zeros((FEATURES, 0)))
         sample = materialize(_sample(labelled, sizes, settings))
-        examples = materialize(_examples(sample.where("NOT calibrates"), longest, idf))
-        weights = fit_weights(examples, FEATURES, len(sizes), settings.training)
+        teaching = sample.where("NOT calibrates")
+        examples = _examples(teaching, longest, idf)
+        weights = fit_weights(examples, teaching.count(), FEATURES, len(sizes), settings.training)
         model = LanguageModel(sizes["lang"].to_pylist(), longest, idf, weights)
         return _calibrate(model, sample.where("calibrates"))
 
