@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import from_matrix, to_lists, to_matrix
 from shelfrank.llm.ftrl import FtrlSettings, fit_temperature, fit_weights, log_softmax
 from shelfrank.llm.ngrams import FEATURES, SLICE_BYTES, inverse_frequencies, tf_idf
-from shelfrank.llm.tables import lottery, text_settings
+from shelfrank.llm.tables import attach, lottery, text_settings
 from shelfrank.llm.text import by_bytes, text_slices
 from shelfrank.operators.joins import collect_if_small
 from shelfrank.sources.scratch import materialize, scratch_scope
@@ -165,4 +165,10 @@ def keep_identified(
         return documents.where(F.col("text").rlike(r"\p{L}"))
     guess = model.identify("text")
     welcome = guess["lang"].isin(list(model.languages if languages is None else languages))
-    return documents.where(welcome & (guess["score"] > 0) & (guess["score"] >= min_score))
+    welcome &= guess["score"] > 0
+    # Only the texts pass through Python. The rows then meet a list of the rejected ones.
+    rejected = documents.select("text").where(~welcome | (guess["score"] < min_score))
+    with text_settings(documents.sparkSession):
+        marks = materialize(rejected.selectExpr("xxhash64(text) AS key", "true AS out").distinct())
+    rows = documents.selectExpr("xxhash64(text) AS key", "struct(*) AS row")
+    return attach(rows, marks, "key").where("out IS NULL").select("row.*")

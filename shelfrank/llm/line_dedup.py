@@ -29,7 +29,7 @@ from shelfrank.operators.joins import lookup, parallelism
 from shelfrank.sources.scratch import materialize, settle
 
 CHUNK_LINES = 2048
-PARTITION_POSTINGS = 1_000_000
+PARTITION_POSTINGS = 400_000
 PARTITION_WORDS = 5_000_000
 QUOTA_GROWTH = 64
 
@@ -188,6 +188,8 @@ def drop_repeated_lines(documents: DataFrame, settings: LineSettings = LineSetti
     A document that loses all its words goes.
     """
     rows = _rewritten(documents, settings)
-    rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \x09-\x0D]"))
+    # A filter on the shortened text would have Spark split the original again for every line.
+    worded_lines = F.regexp_count("original.text", F.lit(r"[^ \x09-\x0D][^\n]*"))
+    rows = rows.where((F.col("n_removed") == 0) | (F.col("n_removed") < worded_lines))
     changed = F.col("original").withField("text", F.col("text"))
     return rows.select(changed.alias("row")).select("row.*")

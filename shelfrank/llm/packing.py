@@ -48,11 +48,11 @@ def tokenize_pieces(
     A null or empty text gives one piece that holds ``end_id``. Repeated rows give repeated
     pieces. Rows without an id, and all other columns, are left out.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = WordEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = remembering(WordEncoder(definition))
-        for batch in by_bytes(batches, 8 * MEGABYTE):
+        encode = remembering(encoder)
+        for batch in by_bytes(batches, 4 * MEGABYTE):
             encoded = encode_by_word(batch["text"], encode)
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id).astype("<u4")

@@ -18,11 +18,15 @@ LOT_ROWS = 1_000_000
 def text_settings(spark: SparkSession) -> AbstractContextManager:
     """Suit the session to texts inside the block.
 
-    Batches for Python are bounded by bytes, as ten thousand texts can fill an executor. Scratch
-    tables hold texts and hashes, for which dictionaries are wasted work.
+    Batches are kept small, as thousands of texts at a time crowd an executor on and off its heap.
+    Scratch tables hold texts and hashes, for which dictionaries are wasted work.
     """
-    small = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
-    return configured(spark, small | {"parquet.enable.dictionary": "false"})
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "3500k",
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
+        "parquet.enable.dictionary": "false",
+    }
+    return configured(spark, settings)
 
 
 def identified_texts(documents: DataFrame, *extras: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfrank.functions.arrays import bounded_slices, places_within, scramble,
 # No slice has more than 2 ** ROW_BITS rows, so a row's number fits beside a hash in one integer.
 ROW_BITS = 14
 MEGABYTE = 1 << 20
-_MEMO_BYTES = 32 * MEGABYTE
+_MEMO_BYTES = 16 * MEGABYTE
 
 
 def text_slices(limit: int, *columns: pa.Array) -> Iterator[slice]:
@@ -24,7 +24,10 @@ def by_bytes(
     batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches down to about ``limit`` bytes of ``column``, which bounds working memory."""
-    return (batch[part] for batch in batches for part in text_slices(limit, batch[column]))
+    yield from (batch[part] for batch in batches for part in text_slices(limit, batch[column]))
+    # A worker outlives its task, and would otherwise keep the most that any task ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(

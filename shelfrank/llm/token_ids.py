@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Callable
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,17 +38,24 @@ class WordEncoder:
 
     For a plain byte-level BPE, ``tiktoken`` merges the ordinary words, several times faster. It is
     not asked where the two might differ: about added tokens, huge words, and characters from
-    U+0800 on, whose classes depend on the version of Unicode.
+    U+0800 on, whose classes depend on the version of Unicode. Each library is loaded by the task
+    that first needs it.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer, parsed = Tokenizer.from_str(definition), json.loads(definition)
+        parsed = json.loads(definition)
         added = [re.escape(token["content"]) for token in parsed["added_tokens"]]
-        self._unusual = "|".join([r"[\xe0-\xff]", *added])
-        self._quickly = self._faithfully
-        if ranks := _merge_ranks(parsed):
-            merger = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-            self._quickly = merger.encode_ordinary
+        self._definition, self._ranks = definition.encode(), _merge_ranks(parsed)
+        self._unusual = "|".join([r"[\xe0-\xff]", *added]) if self._ranks else ""
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self._definition)
+
+    @cached_property
+    def _quickly(self) -> Callable[[str], list[int]]:
+        rules = {"pat_str": _SPLIT, "mergeable_ranks": self._ranks, "special_tokens": {}}
+        return tiktoken.Encoding("words", **rules).encode_ordinary
 
     def _faithfully(self, word: str) -> list[int]:
         return self._tokenizer.encode(word, add_special_tokens=False).ids
