@@ -1,23 +1,58 @@
-"""SentencePiece encoding by unigram Viterbi, and decoding, as column functions.
+"""SentencePiece encoding by unigram Viterbi, and decoding.
 
 Both work row by row without a shuffle, so repeated rows and other columns do not concern them.
 With byte fallback, decoding returns exactly the text that was encoded.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import bounded_slices, to_lists
 from shelfrank.llm.lattice import SLICE_BYTES, Lattice
-from shelfrank.llm.text import MEGABYTE, encode_by_word, remembering, text_slices
+from shelfrank.llm.text import MEGABYTE, by_bytes, encode_by_word, remembering, text_slices
 from shelfrank.llm.vocabulary import Vocabulary
 
 _IDS = pa.list_(pa.int32())
+_TEXT_BYTES = 2 * MEGABYTE
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    @remembering
+    def segment(words: pa.Array) -> pa.ListArray:
+        lattices = (Lattice(vocabulary, words[part]) for part in text_slices(SLICE_BYTES, words))
+        best = (lattice.best_pieces(vocabulary.scores) for lattice in lattices)
+        return pa.concat_arrays([pa.array([], _IDS), *best])
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], _IDS)]
+        for part in text_slices(_TEXT_BYTES, texts):
+            ids = encode_by_word(texts[part], segment, prefix=b" ")
+            parts.append(pc.if_else(pc.equal(texts[part], ""), pa.scalar([], _IDS), ids))
+        return pa.concat_arrays(parts)
+
+    return encode_texts
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    surfaces, unknown_id = pa.array(vocabulary.surfaces, pa.binary()), vocabulary.unknown_id
+
+    def decode_pieces(lists: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        texts = []
+        for part in bounded_slices(lengths.astype(np.int64), MEGABYTE):
+            flat = lists[part].flatten()
+            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(surfaces)))
+            spelled = surfaces.take(pc.if_else(known, flat, unknown_id)).fill_null(b"")
+            joined = pc.binary_join(to_lists(spelled, lengths[part]), b"").to_pylist()
+            texts += [text.removeprefix(b" ").decode(errors="replace") for text in joined]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    return decode_pieces
 
 
 def encode(text: str | Column, vocabulary: Vocabulary) -> Column:
@@ -28,18 +63,8 @@ def encode(text: str | Column, vocabulary: Vocabulary) -> Column:
     thereby survives decoding. Null gives null, and an empty text no ids.
     """
 
-    def segment(words: pa.Array) -> pa.ListArray:
-        lattices = (Lattice(vocabulary, words[part]) for part in text_slices(SLICE_BYTES, words))
-        return pa.concat_arrays([lattice.best_pieces(vocabulary.scores) for lattice in lattices])
-
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segment_once = remembering(segment)
-        for texts in batches:
-            parts = [pa.array([], _IDS)]
-            for part in text_slices(8 * MEGABYTE, texts):
-                ids = encode_by_word(texts[part], segment_once, prefix=b" ")
-                parts.append(pc.if_else(pc.equal(texts[part], ""), pa.scalar([], _IDS), ids))
-            yield pa.concat_arrays(parts)
+        return map(_encoder(vocabulary), batches)
 
     # Unless told otherwise, the optimiser would encode again for every use of the result.
     return F.arrow_udf(encode_pieces, "array<int>").asNondeterministic()(text)
@@ -51,17 +76,21 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
     Control pieces and null entries give nothing, ids outside the vocabulary read as the unknown
     piece, and bytes that are not UTF-8 as replacement characters. A null list gives null.
     """
-    surfaces, unknown_id = pa.array(vocabulary.surfaces, pa.binary()), vocabulary.unknown_id
+    return F.arrow_udf(_decoder(vocabulary), "string")(ids)
 
-    def decode_pieces(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        texts = []
-        for part in bounded_slices(lengths.astype(np.int64), MEGABYTE):
-            flat = lists[part].flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(surfaces)))
-            spelled = surfaces.take(pc.if_else(known, flat, unknown_id)).fill_null(b"")
-            joined = pc.binary_join(to_lists(spelled, lengths[part]), b"").to_pylist()
-            texts += [text.removeprefix(b" ").decode(errors="replace") for text in joined]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(decode_pieces, "string")(ids)
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Return each row's ``doc_id`` and ``text``, its ``ids``, and what those are ``decoded`` to.
+
+    This equals ``decode`` after ``encode``, but takes one worker and a few megabytes at a time.
+    Rows without an id are treated like any other, and an empty table stays empty.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        there, back = _encoder(vocabulary), _decoder(vocabulary)
+        for batch in by_bytes(batches, _TEXT_BYTES):
+            ids = there(batch["text"])
+            yield batch.append_column("ids", ids).append_column("decoded", back(ids))
+
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+    return texts.mapInArrow(convert, "doc_id bigint, text string, ids array<int>, decoded string")

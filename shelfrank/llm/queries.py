@@ -129,9 +129,8 @@ def encoded_documents(
 ) -> DataFrame:
     """Encode every document as SentencePiece ids, and decode those again."""
     vocabulary = Vocabulary.load(_vocabulary_path(tokenizer_dir, PIECE_MODEL))
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = documents.withColumn("ids", piece_codec.encode("text", vocabulary))
-    return encoded.withColumn("decoded", piece_codec.decode("ids", vocabulary)).selectExpr(
+    documents = read_table(spark, data_dir, "documents")
+    return piece_codec.encode_and_decode(documents, vocabulary).selectExpr(
         "doc_id",
         "ids",
         "bigint(coalesce(array_size(ids), 0)) AS n_ids",

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfrank.llm import queries
 from shelfrank.llm.lattice import Lattice
-from shelfrank.llm.piece_codec import decode, encode
+from shelfrank.llm.piece_codec import decode, encode, encode_and_decode
 from shelfrank.llm.trie import DoubleArrayTrie
 from shelfrank.llm.vocabulary import Vocabulary
 from tests.comparison import frame, rows_of
@@ -70,6 +70,14 @@ def test_odd_long_and_repeated_texts_survive_the_round_trip(spark, vocabulary):
     assert documents(spark, []).select(decode(encode("text", vocabulary), vocabulary)).isEmpty()
 
 
+def test_batches_without_a_new_word_get_the_same_ids(spark, vocabulary, configure):
+    table = documents(spark, list(enumerate(ODD_TEXTS * 2))).select("doc_id", "text").coalesce(1)
+    expected = rows_of(table.select("*", encode("text", vocabulary), "text"))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    assert rows_of(encode_and_decode(table, vocabulary)) == expected
+    assert encode_and_decode(table.limit(0), vocabulary).isEmpty()
+
+
 def test_the_corpus_survives_the_round_trip(spark, corpus):
     found = queries.encoded_documents(spark, corpus).select("doc_id", "decoded", "round_trip")
     expected = [(row["doc_id"], row["text"], True) for row in stored_rows(corpus, "documents")]
