@@ -16,10 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.functions.arrays import expand_ranges, places_within, run_counts, scramble
-from shelfrank.llm.text import ROW_BITS, hash_spans, utf8, word_spans
+from shelfrank.functions.arrays import (
+    bounded_slices,
+    expand_ranges,
+    places_within,
+    run_counts,
+    scramble,
+)
+from shelfrank.llm.text import MEGABYTE, ROW_BITS, hash_spans, text_slices, utf8, word_spans
 
 _ELEMENT_BITS = 64 - ROW_BITS
+_ELEMENTS_AT_ONCE = 1 << 17
 
 
 class WeightedSets(NamedTuple):
@@ -54,7 +61,7 @@ def shingles(texts: pa.Array, width: int) -> WeightedSets:
     return WeightedSets(*run_counts(np.sort(keys)))
 
 
-def weighted_jaccard(left: WeightedSets, right: WeightedSets) -> np.ndarray:
+def _weighted_jaccard(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     """Compare the sets with equal numbers: the sum of smaller weights over that of larger ones."""
     places = np.searchsorted(right.keys, left.keys).clip(max=len(right.keys) - 1)
     smaller = np.minimum(left.weights, right.weights[places]) * (right.keys[places] == left.keys)
@@ -62,6 +69,25 @@ def weighted_jaccard(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     return shared / (sum(np.bincount(side.owners, side.weights) for side in (left, right)) - shared)
 
 
+def similarities(texts: pa.Array, width: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Return the exact similarity of the texts at pairs of positions, shingling each text once."""
+    parts = [shingles(texts[rows], width) for rows in text_slices(MEGABYTE, texts)]
+    sizes = np.concatenate([np.bincount(part.owners) for part in parts])
+    keys, weights = map(np.concatenate, zip(*parts))
+    starts = np.cumsum(sizes) - sizes
+
+    def chosen(rows: np.ndarray) -> WeightedSets:
+        at = expand_ranges(starts[rows], sizes[rows])
+        owners = np.repeat(np.arange(len(rows), dtype=np.uint64) << _ELEMENT_BITS, sizes[rows])
+        return WeightedSets(owners | keys[at] << ROW_BITS >> ROW_BITS, weights[at])
+
+    result = np.empty(len(first))
+    costs = sizes[first] + sizes[second] + (_ELEMENTS_AT_ONCE >> ROW_BITS)
+    for pairs in bounded_slices(costs, _ELEMENTS_AT_ONCE):
+        result[pairs] = _weighted_jaccard(chosen(first[pairs]), chosen(second[pairs]))
+    return result
+
+
 def _gaps(states: np.ndarray) -> np.ndarray:
     """Turn hashes into exponentially distributed numbers."""
     return -np.log(((states >> 11).view(np.int64) + 0.5) * 2.0**-53)

@@ -7,39 +7,39 @@ pairs; every link is confirmed on the whole texts.
 Documents with equal shingles are collapsed first, and the others meet in the buckets of their
 bands. In a first pass each proposes just its most promising partners, which already unites a mass
 of near copies. A second pass looks at all pairs of a bucket that are still in different classes,
-in tiles of bounded size. No bucket is capped, and pairs within a class are never formed.
+in tiles of bounded size. A text travels once per tile that needs it, and only links between classes
+leave a tile. No bucket is capped, and pairs within a class are never checked.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import run_starts, scramble, whole_groups
-from shelfrank.llm.dart_minhash import shingles, signatures, weighted_jaccard
-from shelfrank.llm.tables import attach, identified_texts, sieve, text_settings
-from shelfrank.llm.text import (
-    MEGABYTE,
-    ROW_BITS,
-    by_bytes,
-    cut_bytes,
-    fingerprints,
-    text_slices,
-    utf8,
+from shelfrank.functions.arrays import (
+    expand_ranges,
+    pair_codes,
+    run_starts,
+    scramble,
+    to_lists,
+    whole_groups,
 )
+from shelfrank.llm.dart_minhash import shingles, signatures, similarities
+from shelfrank.llm.tables import attach, identified_texts, sieve, text_settings
+from shelfrank.llm.text import MEGABYTE, ROW_BITS, by_bytes, cut_bytes, fingerprints, utf8
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.joins import lookup, spread
 from shelfrank.sources.scratch import materialize, settle
 
 CHUNK_DOCUMENTS = 256
 
-_PROPOSALS = "doc_id bigint, other_id bigint, agreement bigint"
-
 
 @dataclass(frozen=True)
 class NearSettings:
@@ -88,51 +88,56 @@ def _bucket_members(distinct: DataFrame, settings: NearSettings) -> DataFrame:
     return lookup(entries, shared.hint("shuffle_hash"), "bucket")
 
 
-def _compare_tiles(
-    settings: NearSettings, exhaustive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Propose pairs of different classes from each tile, which holds one chunk or two."""
-    for batch, starts in whole_groups(batches, "tile"):
-        ids, classes, bands, chunks = (
-            batch[name].to_numpy() for name in ("doc_id", "class_id", "band", "chunk")
-        )
-        coordinates = utf8(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
-        proposals = []
-        for rows in np.split(np.arange(len(batch)), starts[1:]):
-            left, right = (rows[chunks[rows] == chunks[end]] for end in rows[[0, -1]])
-            equal = coordinates[left, None] == coordinates[right]
-            agreement = equal.sum(axis=2, dtype=np.uint16) * (classes[left, None] != classes[right])
-            promising = agreement >= max(settings.min_agreement, 1)
-            if exhaustive:
-                # A pair that shares several buckets is proposed by the first of them.
-                shared = equal[promising].reshape(-1, settings.bands, settings.band_size)
-                promising[promising.copy()] = shared.all(axis=2).argmax(axis=1) == bands[rows[0]]
-            else:
-                best = [side(agreement).argmax(axis=1)[:, None] for side in (np.tril, np.triu)]
-                promising &= (np.arange(len(right)) == best).any(axis=0)
-            first, second = np.nonzero(promising)
-            proposals.append([ids[left[first]], ids[right[second]], agreement[promising]])
-        columns = [np.concatenate(parts, dtype=np.int64) for parts in zip(*proposals)]
-        yield pa.record_batch(columns, ["doc_id", "other_id", "agreement"])
-
-
-def _propose(tiles: DataFrame, settings: NearSettings, exhaustive: bool) -> DataFrame:
-    tiles = tiles.select("tile", "chunk", "doc_id", "class_id", "band", "signature")
-    gathered = spread(tiles, "tile").sortWithinPartitions("tile", "chunk", "doc_id")
-    return gathered.mapInArrow(partial(_compare_tiles, settings, exhaustive), _PROPOSALS)
+def _agreements(
+    settings: NearSettings, batch: pa.RecordBatch, starts: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Compare the signatures of each tile's first chunk with those of its last, maybe the same.
+
+    Yields the rows of both, which coordinates are equal, and how many; that count is 0 unless the
+    pair is of different classes and worth checking.
+    """
+    classes, chunks = batch["class_id"].to_numpy(), batch["chunk"].to_numpy()
+    coordinates = utf8(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
+    for rows in np.split(np.arange(len(batch)), starts[1:]):
+        left, right = (rows[chunks[rows] == chunks[end]] for end in rows[[0, -1]])
+        equal = coordinates[left, None] == coordinates[right]
+        counts = equal.sum(axis=2, dtype=np.uint16) * (classes[left, None] != classes[right])
+        yield left, right, equal, counts * (counts >= settings.min_agreement)
+
+
+def _in_tiles(members: DataFrame, compare: Callable, columns: str) -> DataFrame:
+    members = members.select("tile", "chunk", "doc_id", "class_id", "band", "signature")
+    gathered = spread(members, "tile").sortWithinPartitions("tile", "chunk", "doc_id")
+    return gathered.mapInArrow(lambda rows: starmap(compare, whole_groups(rows, "tile")), columns)
 
 
 def _best_partners(members: DataFrame, signed: DataFrame, settings: NearSettings) -> DataFrame:
     """Propose for each document its likeliest partner with a smaller id, and with a larger."""
+
+    def choose(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        ids, choices = batch["doc_id"].to_numpy(), []
+        for rows, _, _, counts in _agreements(settings, batch, starts):
+            for side in (np.tril(counts), np.triu(counts)):
+                choices.append([ids[rows], ids[rows[side.argmax(axis=1)]], side.max(axis=1)])
+        columns = [np.concatenate(parts, dtype=np.int64) for parts in zip(*choices)]
+        return pa.record_batch(columns, ["doc_id", "other_id", "agreement"]).filter(columns[2] > 0)
+
     chunk = f"pmod(xxhash64(bucket, doc_id), ceil(members / {CHUNK_DOCUMENTS}))"
     tiles = members.join(signed, "doc_id").selectExpr(
         "*", "doc_id AS class_id", f"{chunk} AS chunk", f"xxhash64(bucket, {chunk}) AS tile"
     )
-    return (
-        _propose(tiles, settings, exhaustive=False)
-        .groupBy("doc_id", F.expr("other_id < doc_id"))
-        .agg(F.expr("max_by(other_id, struct(agreement, other_id)) AS other_id"))
+    best = (
+        F.expr(f"max(struct(agreement, other_id)) FILTER (WHERE other_id {side} doc_id)").other_id
+        for side in "<>"
     )
+    chosen = (
+        _in_tiles(tiles, choose, "doc_id bigint, other_id bigint, agreement bigint")
+        .groupBy(F.col("doc_id").alias("tile"))
+        .agg(F.array_compact(F.array(*best)).alias("best"))
+        .selectExpr("*", "explode(array_append(best, tile)) AS doc_id")
+    )
+    partners = "IF(doc_id = tile, best, array()) AS partners"
+    return chosen.selectExpr("tile", "doc_id", "doc_id AS class_id", partners)
 
 
 def _remaining_pairs(members: DataFrame, signed: DataFrame, settings: NearSettings) -> DataFrame:
@@ -140,6 +145,20 @@ def _remaining_pairs(members: DataFrame, signed: DataFrame, settings: NearSettin
 
     The largest class of a bucket gets chunks of its own, which need not meet each other.
     """
+
+    def propose(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        bands, pairs = batch["band"].to_numpy(), []
+        for left, right, equal, counts in _agreements(settings, batch, starts):
+            first, second = np.nonzero(counts * (left[:, None] < right))
+            # A pair that shares several buckets is proposed by the first of them.
+            shared = equal[first, second].reshape(-1, settings.bands, settings.band_size)
+            is_due = shared.all(axis=2).argmax(axis=1) == bands[left[0]]
+            pairs.append([left[first[is_due]], right[second[is_due]]])
+        first, second = np.hstack(pairs)
+        partners = to_lists(batch["doc_id"].take(second), np.bincount(first, minlength=len(batch)))
+        rows = batch.select(["tile", "doc_id", "class_id"]).append_column("partners", partners)
+        return rows.take(np.union1d(first, second))
+
     sizes = members.groupBy("bucket", "members", "class_id").count()
     contested = (
         sizes.groupBy("bucket", "members")
@@ -163,26 +182,32 @@ def _remaining_pairs(members: DataFrame, signed: DataFrame, settings: NearSettin
         )
         .withColumn("tile", F.expr("xxhash64(bucket, least(chunk, met), greatest(chunk, met))"))
     )
-    return _propose(tiles, settings, exhaustive=True)
+    return _in_tiles(tiles, propose, "tile long, doc_id long, class_id long, partners array<long>")
 
 
 def _confirm(proposals: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """Return the proposed pairs whose whole texts reach the threshold."""
+    """Link the classes of those documents and ``partners`` whose whole texts reach the threshold.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = batch["text"], batch["other_text"]
-            for part in text_slices(MEGABYTE, *sides):
-                left, right = (shingles(side[part], settings.shingle_words) for side in sides)
-                similar = weighted_jaccard(left, right) >= settings.threshold
-                yield batch[part].select(["doc_id", "other_id"]).filter(similar)
+    Every partner has a row of its own in the same ``tile``.
+    """
 
-    ordered = "least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id"
-    pairs = materialize(proposals.selectExpr(*ordered).distinct())
-    wanted = pairs.selectExpr("explode(array(doc_id, other_id)) AS doc_id")
-    texts = materialize(sieve(texts, wanted, "doc_id"))
-    both = lookup(lookup(pairs, texts, "doc_id"), texts.toDF("other_id", "other_text"), "other_id")
-    return both.mapInArrow(check, "doc_id bigint, other_id bigint")
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches, "tile"):
+            tiles = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(batch)))
+            ids, places = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
+            first = pc.list_parent_indices(batch["partners"]).to_numpy()
+            sought = pair_codes(tiles[first], np.searchsorted(ids, batch["partners"].flatten()))
+            # Several rows may have the partner's id.
+            low, high = np.searchsorted(pair_codes(tiles, places), [sought, sought + 1])
+            pairs = np.array([np.repeat(first, high - low), expand_ranges(low, high - low)])
+            scores = similarities(batch["text"], settings.shingle_words, *pairs)
+            links = batch["class_id"].to_numpy()[pairs[:, scores >= settings.threshold]]
+            yield pa.record_batch(list(np.unique(links, axis=1)), ["class_id", "other_id"])
+
+    proposals = materialize(proposals)
+    with_texts = lookup(proposals, sieve(texts, proposals, "doc_id"), "doc_id")
+    gathered = spread(with_texts, "tile").sortWithinPartitions("tile", "doc_id")
+    return gathered.mapInArrow(check, "class_id bigint, other_id bigint")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, column: str) -> DataFrame:
@@ -204,10 +229,10 @@ def _classify(texts: DataFrame, settings: NearSettings) -> DataFrame:
     copies = lookup(rows, originals, "fingerprint").select("doc_id", "other_id")
 
     links = _confirm(_best_partners(members, signed, settings), texts, settings)
-    classes = connected_components(links.union(copies))
+    classes = connected_components(links)
     members = materialize(_with_class(members, classes, "doc_id"))
     links = _confirm(_remaining_pairs(members, signed, settings), texts, settings)
-    classes = connected_components(links.union(classes))
+    classes = connected_components(links.union(classes).union(copies))
     return _with_class(rows.groupBy("doc_id").agg(F.count("*").alias("rows")), classes, "doc_id")
 
 

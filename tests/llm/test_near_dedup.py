@@ -24,7 +24,8 @@ def all_pairs_classes(rows: list[tuple]) -> list[tuple]:
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in bags}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             united = classes[a] | classes[b]
             classes |= dict.fromkeys(united, united)
@@ -57,7 +58,7 @@ def test_the_corpus_has_the_classes_of_all_pairs(spark, corpus):
 def test_chains_near_misses_and_odd_texts_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "CHUNK_DOCUMENTS", 4)
     rng = random.Random(0)
-    base, passage, long, chain = prose(rng, 200), prose(rng, 60), prose(rng, 50_000), [prose(rng, 150)]
+    base, passage, long, *chain = (prose(rng, length) for length in (200, 60, 50_000, 150))
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))
     texts = [*chain, *ODD_TEXTS, *ODD_TEXTS, long, edited(rng, long, 500), base.upper()]
@@ -71,9 +72,12 @@ def test_chains_near_misses_and_odd_texts_in_small_tiles(spark, monkeypatch):
 
 def test_a_mass_of_near_copies_is_united_by_few_pairs(spark, monkeypatch):
     proposed, confirm = [], near_dedup._confirm
-    monkeypatch.setattr(
-        near_dedup, "_confirm", lambda *args: proposed.append(args[0].count()) or confirm(*args)
-    )
+
+    def counting(proposals, *arguments):
+        proposed.append(proposals.selectExpr("explode(partners)").count())
+        return confirm(proposals, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
     rng = random.Random(1)
     base = prose(rng, 200)
     rows = [(n, edited(rng, base, n % 2)) for n in range(3000)]
