@@ -31,6 +31,7 @@ BLOCK_ITEMS = 250_000
 BLOCK_FACTORS = 32
 # The most visitor rows that one copy of a block serves. They pass through its task in batches.
 TILE_ROWS = 1_000_000
+MIN_TILE_ROWS = 50_000
 _PACKED_ITEMS = 4096
 
 Kernel = Callable[[ItemBlock, pa.RecordBatch], pa.RecordBatch]
@@ -66,7 +67,8 @@ def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) ->
     partitions = parallelism(rows.sparkSession)
     sizes = materialize(rows.groupBy("block").count())
     # Tiles are smaller than they may be only where tasks would otherwise stand idle.
-    tile_rows = sizes.selectExpr(f"least({TILE_ROWS}, ceil(sum(count) / {partitions}))").scalar()
+    per_task = f"greatest({MIN_TILE_ROWS}, ceil(sum(count) / {partitions}))"
+    tile_rows = sizes.selectExpr(f"least({TILE_ROWS}, {per_task})").scalar()
     tiles = sizes.select("block", F.ceil(F.col("count") / tile_rows).alias("tiles"))
     tile = f"pmod(xxhash64({', '.join(_row_key(rows))}), tiles) AS tile"
     visitors = lookup(rows, tiles, "block", "left").selectExpr(*rows.columns, tile)
