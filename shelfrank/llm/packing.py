@@ -52,8 +52,9 @@ def tokenize_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = remembering(encoder)
-        for batch in by_bytes(batches, 4 * MEGABYTE):
+        for batch in by_bytes(batches, 2 * MEGABYTE):
             encoded = encode_by_word(batch["text"], encode)
+            pa.default_memory_pool().release_unused()
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id).astype("<u4")
             totals = np.diff(bounds) + 1
@@ -72,9 +73,7 @@ def tokenize_pieces(
                 }
             )
 
-    return identified_texts(documents).mapInArrow(
-        lambda batches: by_bytes(cut(batches), 4 * MEGABYTE, "ids"), _PIECES
-    )
+    return identified_texts(documents).mapInArrow(cut, _PIECES)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
