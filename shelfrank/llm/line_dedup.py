@@ -4,11 +4,11 @@ Lines end at line feeds and are ordered by document id, then by position. A line
 one if the Jaccard similarity of their sets of words reaches a threshold. Words end at ASCII white
 space and keep their case.
 
-Lines with equal sets are collapsed first. The others meet in the lists of their rarest words, where
-filters that lose no match propose candidates, which are verified on the words themselves. One match
-condemns a line, so the search runs in rounds: a line first tries a single candidate from its own
-chunk of each list, and asks all chunks for more only while it has neither a match nor seen them
-all. A mass of similar lines thus costs no more than its size.
+Lines with equal sets are collapsed first. The others meet in the lists of their rarest words, or
+pairs of words, where filters that lose no match propose candidates, which are verified on the words
+themselves. One match condemns a line, so the search runs in rounds: a line first tries a single
+candidate from its own chunk of each list, and asks all chunks for more only while it has neither a
+match nor seen them all. A mass of similar lines thus costs no more than its size.
 """
 
 import math
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,10 +95,20 @@ def _similar_lines(
     partitions = max(parallelism(distinct.sparkSession), math.ceil(entries / PARTITION_POSTINGS))
 
     def parcels(lines: DataFrame, lists: Counters, role: str) -> DataFrame:
+        def send(held: list[np.ndarray]) -> pa.RecordBatch:
+            entries = np.concatenate(held)
+            held.clear()
+            return to_parcels(entries, entries["chunk"] % partitions, role)
+
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # One batch alone would make tiny parcels when there are many partitions.
+            held = []
             for batch in batches:
-                entries = line_sets.postings(batch, lists, chunk_lines, role == "probes")
-                yield to_parcels(entries, entries["chunk"] % partitions, role)
+                held.append(line_sets.postings(batch, lists, chunk_lines, role == "probes"))
+                if sum(map(len, held)) >= PARTITION_POSTINGS:
+                    yield send(held)
+            if held:
+                yield send(held)
 
         return lines.mapInArrow(post, PARCELS)
 

@@ -4,6 +4,10 @@ Words are ordered from rare to common. Two similar sets must then share a word a
 few, have similar sizes, and have enough words left after the first that they share (Xiao and
 others, 2008). A 128-bit parity map of each set also bounds their difference from below. None of
 these filters can reject a pair that reaches the threshold.
+
+The lines that share a word grow in number with the corpus, and their pairs with its square. Only
+rare words are therefore signatures on their own. The others are hashed into groups, and two words
+of one group make a signature together (Wang and others, 2016).
 """
 
 from collections.abc import Iterator
@@ -24,14 +28,15 @@ from shelfrank.llm.counters import Counters
 from shelfrank.llm.text import MEGABYTE, by_bytes, cut_bytes, hash_spans, utf8, word_spans
 
 # A line that is known to have the same words as an earlier one has ``earlier_id`` and no prefix.
+# ``prefix`` has four bytes per signature, and ``skipped`` one.
 LINES = (
     "doc_id bigint, text_hash int, line int, set_hash bigint, size int, "
-    "low_bits bigint, high_bits bigint, prefix binary, earlier_id bigint"
+    "low_bits bigint, high_bits bigint, prefix binary, skipped binary, earlier_id bigint"
 )
 CANDIDATES = "doc_id bigint, line int, earlier_id bigint, earlier_line int, unfinished boolean"
 
-# One word of one line's prefix. ``rest`` counts the line's words from this one on, and ``split``
-# says that the word's list has other chunks than the one that ``chunk`` identifies.
+# One signature of one line. ``rest`` bounds the words shared with a line that has no earlier one in
+# common, and ``split`` says that its list has other chunks than the one that ``chunk`` identifies.
 POSTING = np.dtype(
     [
         ("doc_id", "i8"),
@@ -45,6 +50,9 @@ POSTING = np.dtype(
     ]
 )
 
+# A word that occurs at most so often is a signature on its own. This affects only the cost.
+RARE_COUNT = 256
+
 _COLLAPSED_AT_ONCE = 500_000
 
 
@@ -56,10 +64,62 @@ def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def prefix_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Yield the shortened hashes of all words in ``prefix``."""
+    """Yield the shortened hashes of all signatures in ``prefix``."""
     return (utf8(batch["prefix"])[0].view(np.uint32) for batch in batches)
 
 
+def _group_counts(scales: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Count the groups for two lines of which the shorter has ``2 ** scale`` words or more.
+
+    Similar lines share more words than that, and so two of one group. With 0, a single shared word
+    may be enough, and words cannot be paired.
+    """
+    num, den = threshold.as_integer_ratio()
+    sizes = 1 << scales.astype(np.int64)
+    return np.minimum(-(-sizes * num // den) - 1, 3 * sizes * (den - num) // (2 * den) + 1)
+
+
+def _signatures(
+    words: np.ndarray, is_rare: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the signatures of consecutive ordered sets, their ``skipped``, and the sets' offsets.
+
+    A word ends a signature if it is rare or follows another of its group. If a signature is the
+    first that two sets share, each earlier such word stands for a word that the other set lacks.
+    ``skipped`` counts them, and a set's signatures end where it could no longer be similar.
+    """
+    lines, firsts = np.arange(len(sizes)), np.cumsum(sizes) - sizes
+    overlap = -(-sizes * threshold.numerator // threshold.denominator)
+    kept = sizes - overlap + 1
+    rare = np.minimum(np.add.reduceat(is_rare, firsts, dtype=np.int64), kept)
+    lowest, highest = np.frexp(overlap)[1] - 1, np.frexp(sizes)[1] - 1
+    singles = np.where(_group_counts(lowest, threshold) > 0, rare, kept)
+
+    # A set is grouped once for each scale that the shorter of a similar pair can have.
+    scales = np.where(rare < kept, highest - lowest + 1, 0)
+    grouped = np.repeat(lines, scales)
+    groups = _group_counts(expand_ranges(lowest, scales), threshold)
+    spans = (np.minimum(kept[grouped] + groups, sizes[grouped]) - rare[grouped]) * (groups > 0)
+    common, line = words[expand_ranges((firsts + rare)[grouped], spans)], np.repeat(grouped, spans)
+    group = (common >> 32).view(np.int64) % np.repeat(groups, spans)
+    group += np.repeat(np.cumsum(groups) - groups, spans)
+    order = np.sort(pair_codes(group, np.arange(len(group)))) & 0xFFFFFFFF
+    partners = np.empty_like(order)
+    partners[order] = places_within(run_counts(group[order])[1])
+    ended = np.append(0, np.cumsum(partners > 0))
+    skipped = ended[:-1] - np.repeat(ended[np.cumsum(spans) - spans], spans) + rare[line]
+    partners = (partners * (skipped < kept[line]))[order]
+    first = order[expand_ranges(np.arange(len(order)) - partners, partners)]
+    second = np.repeat(order, partners)
+
+    pairs = scramble(common[first]) + common[second]
+    hashes = np.append(words[expand_ranges(firsts, singles)], pairs).astype(np.uint32)
+    skipped = np.append(places_within(singles), skipped[second]).clip(max=255).astype(np.uint8)
+    owners = np.append(np.repeat(lines, singles), line[second])
+    order = np.argsort(owners, kind="stable")
+    return hashes[order], skipped[order], np.searchsorted(owners[order], np.arange(len(sizes) + 1))
+
+
 def describe_lines(
     rarity: Counters, threshold: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -75,13 +135,13 @@ def describe_lines(
         words_per_line = np.diff(np.searchsorted(starts, breaks), prepend=0)
         lines = np.repeat(np.arange(len(breaks)), words_per_line)
         members, _ = run_counts(np.sort(pair_codes(lines, ranks[codes])))
+        is_rare = (rarity.at_most(words) <= RARE_COUNT)[order][members & 0xFFFFFFFF]
         words = words[order][members & 0xFFFFFFFF]
 
         lines, sizes = run_counts(members >> 32)
         firsts = np.cumsum(sizes) - sizes
         rows = np.searchsorted(offsets, breaks[lines], "right") - 1
-        kept = sizes + (-sizes * threshold.numerator) // threshold.denominator + 1
-        rarest = words[expand_ranges(firsts, kept)].astype(np.uint32)
+        prefix, skipped, bounds = _signatures(words, is_rare, sizes, threshold)
         is_high, bit = words >> 57 & 1, words >> 58
         yield pa.record_batch(
             {
@@ -92,7 +152,8 @@ def describe_lines(
                 "size": sizes.astype(np.int32),
                 "low_bits": np.bitwise_xor.reduceat((1 - is_high) << bit, firsts).view(np.int64),
                 "high_bits": np.bitwise_xor.reduceat(is_high << bit, firsts).view(np.int64),
-                "prefix": cut_bytes(rarest, 4 * np.append(0, np.cumsum(kept))).cast(pa.binary()),
+                "prefix": cut_bytes(prefix, 4 * bounds).cast(pa.binary()),
+                "skipped": cut_bytes(skipped, bounds).cast(pa.binary()),
                 "earlier_id": pa.nulls(len(lines), pa.int64()),
             }
         )
@@ -111,7 +172,8 @@ def _collapse(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     # Repeats need not meet again, and the hash of their place spreads even a mass of them.
     scattered = scramble(columns["doc_id"].to_numpy()).view(np.int64) + columns["line"].to_numpy()
     columns |= {"set_hash": scattered, "earlier_id": lines["doc_id"].take(first[later])}
-    yield pa.record_batch(columns | {"prefix": pa.nulls(len(later), pa.binary())})
+    nothing = pa.nulls(len(later), pa.binary())
+    yield pa.record_batch(columns | {"prefix": nothing, "skipped": nothing})
 
 
 def collapse_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +204,7 @@ def reach_threshold(threshold: Fraction, lines: pa.Array, others: pa.Array) -> p
 def postings(
     lines: pa.RecordBatch, lengths: Counters, chunk_lines: float, probing: bool
 ) -> np.ndarray:
-    """Enter lines in the lists of their prefix words, whose sizes ``lengths`` bounds.
+    """Enter lines in the lists of their signatures, whose sizes ``lengths`` bounds.
 
     Lists are cut into chunks of about ``chunk_lines``. A line is entered in one chunk of a list,
     or in all if it is ``probing``. Lists of fewer than two lines are left out.
@@ -157,7 +219,7 @@ def postings(
     entries = np.zeros(len(rows), POSTING)
     for name in ("doc_id", "line", "size", "low_bits", "high_bits"):
         entries[name] = lines[name].to_numpy()[rows]
-    entries["rest"] = entries["size"] - (chosen - offsets[rows] // 4)
+    entries["rest"] = entries["size"] - utf8(lines["skipped"])[0][chosen]
     entries["chunk"] = words[chosen]
     if probing:
         entries["chunk"] += places_within(chunks).astype(np.uint32)

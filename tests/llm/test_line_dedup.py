@@ -5,9 +5,12 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfrank.llm import line_dedup, queries
+from shelfrank.llm import line_dedup, line_sets, queries
+from shelfrank.llm.counters import Counters
 from shelfrank.llm.line_dedup import LineSettings, deduplicate_lines, drop_repeated_lines
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored_rows
@@ -93,3 +96,39 @@ def test_dropping_keeps_other_columns_and_removes_emptied_documents(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
+
+
+def proposed_pairs(lines: list[set], threshold: Fraction, rare_share: float = 0) -> set[tuple]:
+    """Return the numbers of all later and earlier lines that pass the filters."""
+    texts = [" ".join(f"w{word}" for word in line) for line in lines]
+    ids = np.arange(len(lines))
+    batch = pa.record_batch({"doc_id": ids, "text_hash": ids, "text": texts})
+    rarity = Counters(np.where(np.arange(1024) < rare_share * 1024, 2, 100).astype(np.uint8))
+    described = pa.concat_batches(list(line_sets.describe_lines(rarity, threshold, [batch])))
+    listed = line_sets.postings(described, rarity, 1e9, probing=False)
+    found = line_sets.find_candidates(listed, None, threshold, len(listed))
+    return set(zip(found["doc_id"].to_pylist(), found["earlier_id"].to_pylist()))
+
+
+def test_unrelated_lines_of_common_words_hardly_meet():
+    rng = random.Random(3)
+    lines = [set(rng.sample(range(100_000), 400)) for _ in range(1000)]
+    assert len(proposed_pairs(lines, Fraction("0.8"))) < 2 * len(lines)
+
+
+@pytest.mark.parametrize("threshold", ["1", "0.8", "0.55", "0.2"])
+@pytest.mark.parametrize("rare_share", [0, 0.1, 1])
+def test_signatures_lose_no_similar_pair(threshold, rare_share):
+    rng, ratio, lines = random.Random(4), Fraction(threshold), []
+    for size in [*range(1, 70), *range(1, 20), 130, 1500]:
+        words = rng.sample(range(3 * size), size)
+        fewest = -(-size * ratio.numerator // ratio.denominator)
+        lines += [set(words), set(words[:fewest]), set(words[-fewest:]), {*words[1:], -1}]
+    rng.shuffle(lines)
+    similar = {
+        (later, earlier)
+        for later, line in enumerate(lines)
+        for earlier, other in enumerate(lines[:later])
+        if len(line & other) * ratio.denominator >= len(line | other) * ratio.numerator
+    }
+    assert similar and similar <= proposed_pairs(lines, ratio, rare_share)
