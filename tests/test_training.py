@@ -121,3 +121,17 @@ def test_folded_in_visitors_minimise_their_loss(spark, awkward_shop):
         expected += [(visitor, place, pytest.approx(value)) for place, value in enumerate(vector)]
     assert expected
     assert rows_of(training.folded_in_factors(spark, awkward_shop)) == expected
+
+
+def test_a_saved_epoch_holds_each_vector_once(spark, holdout, tmp_path):
+    trained = warp.train(holdout.train, replace(BRIEF, blocks=8), Folder(spark, str(tmp_path)))
+    saved = spark.read.parquet(str(tmp_path / "epoch-2"))
+    assert rows_of(saved.select(trained.columns)) == rows_of(trained)
+
+
+def test_a_large_fit_writes_each_epoch_and_gives_the_same_model(holdout, monkeypatch):
+    chained, written, write = rows_of(warp.train(holdout.train, BRIEF)), [], warp.materialize
+    monkeypatch.setattr(warp, "JOB_PAIRS", 1)
+    monkeypatch.setattr(warp, "materialize", lambda rows: written.append(rows) or write(rows))
+    assert rows_of(warp.train(holdout.train, BRIEF)) == chained
+    assert len(written) == BRIEF.epochs - 1
