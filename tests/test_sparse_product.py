@@ -142,3 +142,18 @@ def test_items_that_everyone_shares_cost_each_visitor_few_entries(spark, monkeyp
     assert (true_scores >= np.sort(products)[:, -10, None]).mean() >= 1 - tolerance
     # Reading the lists to their end would cost 24,000 entries per visitor.
     assert sum(entries) < 2000 * len(matrix)
+
+
+@pytest.mark.parametrize("keys", [4, 4000])
+def test_heads_are_copied_to_no_more_tasks_than_their_size_needs(spark, monkeypatch, keys):
+    tasks, shortlists = [], sparse_product._shortlists
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sparse_product, "MAX_TASK_ENTRIES", max(12, 8000 // cores))
+    monkeypatch.setattr(
+        sparse_product, "_shortlists", lambda *args: tasks.append(args[-1]) or shortlists(*args)
+    )
+    queries = [(query, query % keys, 2) for query in range(4000)]
+    postings = [(key, key + value, value) for key in range(keys) for value in range(3)]
+    found = search(spark, queries, postings, set(), k=1)
+    assert found == [(query, 1, key + 2, 4) for query, key, _ in queries]
+    assert tasks == [cores if keys == 4 else 2 * cores]
