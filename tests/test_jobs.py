@@ -23,6 +23,7 @@ from shelfrank.operators.metrics import mean_metrics
 from shelfrank.plans import deliveries_sql, quality_sql, serving_sql
 from shelfrank.plans.shop import Shop
 from shelfrank.plans.shop_sql import CLEAN, RECORDS, split_at
+from shelfrank.sources.folder import Folder
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.shops import awkward_tables, clustered_tables, write_shop, write_table
 
@@ -270,6 +271,23 @@ def test_saved_factors_reproduce_the_grid(spark, sample_shop, tmp_path):
     assert [row[1:3] for row in results if row.best] == [max(totals, key=totals.get)] * 2
 
 
+def test_the_grid_keeps_nothing_of_an_evaluation_but_its_means(
+    spark, clustered_shop, tmp_path, monkeypatch
+):
+    files, evaluate = [], evaluation.evaluate_model
+
+    def through_a_scratch_table(*arguments):
+        metrics = evaluation.materialize(evaluate(*arguments))
+        files.extend(Folder(spark, path) for path in metrics.inputFiles())
+        return metrics
+
+    monkeypatch.setattr(evaluation, "evaluate_model", through_a_scratch_table)
+    events = f"{clustered_shop}/visitor_events.parquet"
+    grid = {"train_pcts": (80,), "factor_counts": (2,), "epoch_counts": (1,)}
+    assert evaluation.search_grid(spark, events, str(tmp_path), **grid).first().visitors
+    assert files and not any(file.exists() for file in files)
+
+
 def test_uncategorised_items_share_a_dummy_category(spark, tmp_path):
     log = [(time, time % 2, "view", item, None) for time, item in enumerate([10, 11, 12, 13])]
     records = [(0, 10, "a"), (3, 11, "too late"), (0, 13, "not in train")]
