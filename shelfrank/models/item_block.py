@@ -6,7 +6,8 @@ block or task they land in.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 
 from shelfrank.functions.arrays import (
     expand_ranges,
+    from_matrix,
     pair_codes,
     places_within,
     run_starts,
@@ -106,6 +108,10 @@ def _reaching(weights: np.ndarray, strip: np.ndarray) -> tuple[np.ndarray, ...]:
     return *np.divmod(np.concatenate(cells), _COLUMNS_AT_ONCE), np.concatenate(values)
 
 
+def _no_factors(rows: int) -> pa.Array:
+    return from_matrix(np.zeros((rows, 1)))
+
+
 class ItemBlock:
     """A bounded, non-empty set of items, which are numbered in the order of their ``ids``.
 
@@ -145,6 +151,23 @@ class ItemBlock:
         # The appended 1 lets the same product subtract each visitor's level.
         self.strips[:, -1] = 1
 
+    @cached_property
+    def _by_bias(self) -> "ItemBlock":
+        """The same items without their factors, so that those with one bias are one column."""
+        factors, bias = _no_factors(len(self.ids)), self.vectors[self.column_of, -1]
+        return ItemBlock(pa.table({"itemid": self.ids, "factors": factors, "bias": bias}))
+
+    def _apply(self, kernel: Callable, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Run ``kernel``, but spare rows whose factors are all zero the items that tie for them."""
+        is_zero = ~to_matrix(batch["factors"]).any(axis=1)
+        if not is_zero.any():
+            return kernel(self, batch)
+        zeros = batch.filter(is_zero).drop_columns("factors")
+        zeros = zeros.append_column("factors", _no_factors(len(zeros)))
+        parts = [(self, batch.filter(~is_zero)), (self._by_bias, zeros)]
+        results = pa.concat_batches([kernel(block, rows) for block, rows in parts if len(rows)])
+        return results.take(np.argsort(np.argsort(is_zero, kind="stable")))
+
     def _in_chunks(self, batch: pa.RecordBatch, size: int = _ROWS_AT_ONCE) -> Iterator[_Visitors]:
         factors, bias = to_matrix(batch["factors"]), batch["bias"].to_numpy()
         extended = np.column_stack([factors, np.ones(len(batch))])
@@ -242,15 +265,18 @@ class ItemBlock:
             best = _best([best, unseen_items(row, column, needed)], k)
         return best.id, best.score, np.bincount(best.row, minlength=len(seen))
 
+    def _top_of_batch(self, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        chunks = (self._top_of_chunk(rows, k) for rows in self._in_chunks(batch, _LISTS_AT_ONCE))
+        ids, scores, lengths = map(np.concatenate, zip(*chunks))
+        lists = {"itemids": to_lists(ids, lengths), "scores": to_lists(scores, lengths)}
+        return pa.record_batch({"visitorid": batch["visitorid"], **lists})
+
     def top_items(self, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """List each visitor's ``k`` best items that reach ``bar`` and are not in ``seen``.
 
         Any ``itemids`` and ``scores`` that the rows bring from other blocks compete with them.
         """
-        chunks = (self._top_of_chunk(rows, k) for rows in self._in_chunks(batch, _LISTS_AT_ONCE))
-        ids, scores, lengths = map(np.concatenate, zip(*chunks))
-        lists = {"itemids": to_lists(ids, lengths), "scores": to_lists(scores, lengths)}
-        return pa.record_batch({"visitorid": batch["visitorid"], **lists})
+        return self._apply(partial(ItemBlock._top_of_batch, k=k), batch)
 
     def _rivals_of_chunk(self, visitors: _Visitors, member_codes: np.ndarray) -> np.ndarray:
         bar = visitors.rows["bar"].to_numpy()
