@@ -5,8 +5,9 @@ Every visitor-item combination is an observation: 1 for a pair, else 0. It is tr
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -16,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix, to_matrix
+from shelfrank.functions.parcels import PARCELS
 from shelfrank.functions.vectors import outer_product_sum, vector_sum
+from shelfrank.models import least_squares_stages as stages
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import number_rows
-from shelfrank.sources.scratch import checkpoint_root, materialize
+from shelfrank.sources.scratch import checkpoint_root, materialize, releasing_shuffles
 
+BLOCK_PAIRS = 2_000_000
+# An id with more pairs than this is in no block; its equations are summed all over the cluster.
+BUSY_PAIRS = 200_000
 MLLIB_BLOCK_PAIRS = 5_000_000
 _MIN_BLOCKS = 4
 
@@ -40,16 +46,20 @@ class AlsSettings:
     solver: Literal["joins", "mllib"] = "joins"
 
 
+def _shared_sums(fixed: DataFrame, length: int) -> np.ndarray:
+    """Return the upper triangle of the matrix that all of the other side adds to every equation."""
+    return np.array(fixed.agg(outer_product_sum("factors", length)).first()[0], float)
+
+
 def _solve(
-    pairs: DataFrame, key: str, fixed: DataFrame, confidence: float, ridge: str
+    pairs: DataFrame, key: str, fixed: DataFrame, shared: np.ndarray, confidence: float, ridge: str
 ) -> DataFrame:
     """Find the best ``factors`` of each ``key``, given the other side's ``fixed`` id and factors.
 
     ``ridge`` is an aggregate SQL expression. The normal equations are sums over pairs, so they are
     aggregated before the shuffle. All absent pairs together add one matrix, the same for everyone.
     """
-    length = (fixed.select(F.size("factors")).first() or [1])[0]
-    shared = np.array(fixed.agg(outer_product_sum("factors", length)).first()[0], float)
+    length = math.isqrt(2 * len(shared))
     equations = (
         lookup(pairs, fixed, fixed.columns[0])
         .groupBy(key)
@@ -75,20 +85,68 @@ def _solve(
 def fold_in(pairs: DataFrame, model: FactorModel, regularisation: float = 0.1) -> DataFrame:
     """Give ``factors`` to the visitors of scored pairs whom the model lacks, keeping its items."""
     new = lookup(pairs, model.visitors, "visitorid", "left_anti")
-    return _solve(new, "visitorid", model.items.select("itemid", "factors"), 1, str(regularisation))
+    items = model.items.select("itemid", "factors")
+    length = (items.select(F.size("factors")).first() or [1])[0]
+    return _solve(new, "visitorid", items, _shared_sums(items, length), 1, str(regularisation))
+
+
+def _with_blocks(pairs: DataFrame, blocks: int) -> DataFrame:
+    """Add the block of each pair's visitor and that of its item, which is -1 for a busy one."""
+    placed = pairs.selectExpr("visitorid", "itemid", "double(score) AS score")
+    for key in ("visitorid", "itemid"):
+        busy = materialize(pairs.groupBy(key).count().where(f"count > {BUSY_PAIRS}"))
+        block = F.expr(f"IF(count IS NULL, int(pmod(xxhash64({key}), {blocks})), -1)")
+        placed = lookup(placed, busy, key, "left").withColumn(f"{key}_block", block).drop("count")
+    return materialize(placed)
+
+
+def _half_step(
+    placed: DataFrame, key: str, other: str, blocks: int, settings: AlsSettings
+) -> Callable[[DataFrame], DataFrame]:
+    """Pack the pairs by ``key`` once, and return the step from the other side's vectors to its."""
+    rows = placed.where(f"{key}_block >= 0").selectExpr(
+        f"{key}_block AS block", f"{key} AS id", f"{other} other", "score", f"{other}_block onward"
+    )
+    ordered = rows.repartitionById(blocks, "block").sortWithinPartitions("other")
+    packed = materialize(ordered.mapInArrow(stages.pack_pairs, PARCELS))
+    busy = materialize(placed.where(f"{key}_block < 0").select(key, other, "score"))
+    any_busy = not busy.isEmpty()
+    confidence, ridge = settings.confidence, settings.regularisation
+
+    def step(fixed: DataFrame) -> DataFrame:
+        sums, shared = _shared_sums(fixed, settings.factors), np.eye(settings.factors)
+        upper = np.triu_indices(settings.factors)
+        shared[upper] = shared.T[upper] = sums
+        solve = partial(stages.solve_block, shared=shared, confidence=confidence, ridge=ridge)
+        parcels = packed.union(fixed.mapInArrow(stages.deal_copies, PARCELS))
+        solved = parcels.repartitionById(blocks, "destination").mapInArrow(solve, stages.VECTORS)
+        if any_busy:
+            others = fixed.selectExpr(f"id AS {other}", "factors")
+            summed = _solve(busy, key, others, sums, confidence, f"{ridge}D * count(*)")
+            solved = solved.union(summed.selectExpr("*", f"sequence(0, {blocks - 1})"))
+        return materialize(solved)
+
+    return step
 
 
 def _alternate_with_joins(pairs: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-    uniform = f"xxhash64(visitorid, i, {settings.seed}L) / pow(2, 64)"
-    visitors = pairs.select("visitorid").distinct()
-    visitors = visitors.selectExpr(
-        "*", f"transform(sequence(1, {settings.factors}), i -> {uniform}) AS factors"
-    )
-    ridge = f"{settings.regularisation}D * count(*)"
-    for _ in range(settings.iterations):
-        items = materialize(_solve(pairs, "itemid", visitors, settings.confidence, ridge))
-        visitors = materialize(_solve(pairs, "visitorid", items, settings.confidence, ridge))
-    return [visitors, items]
+    """Join blocks of pairs with the vectors that they need, each sent once per block."""
+    with releasing_shuffles(pairs.sparkSession):
+        blocks = max(_MIN_BLOCKS, math.ceil(pairs.count() / BLOCK_PAIRS))
+        placed = _with_blocks(pairs, blocks)
+        solve_items = _half_step(placed, "itemid", "visitorid", blocks, settings)
+        solve_visitors = _half_step(placed, "visitorid", "itemid", blocks, settings)
+        uniform = f"xxhash64(visitorid, i, {settings.seed}L) / pow(2, 64)"
+        factors = f"transform(sequence(1, {settings.factors}), i -> {uniform}) AS factors"
+        routes = placed.groupBy("visitorid").agg(
+            F.expr("collect_set(nullif(itemid_block, -1)) AS blocks")
+        )
+        visitors = materialize(routes.selectExpr("visitorid AS id", factors, "blocks"))
+        for _ in range(settings.iterations):
+            items = solve_items(visitors)
+            visitors = solve_visitors(items)
+    sides = {"visitorid": visitors, "itemid": items}
+    return [side.selectExpr(f"id AS {key}", "factors") for key, side in sides.items()]
 
 
 def _alternate_with_mllib(pairs: DataFrame, settings: AlsSettings) -> list[DataFrame]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfrank.jobs.inputs import load_holdout
-from shelfrank.models import warp
+from shelfrank.models import least_squares, warp
 from shelfrank.models.evaluation import evaluate_model, evaluate_popularity
 from shelfrank.models.least_squares import AlsSettings, fit_als
 from shelfrank.operators.cleaning import WITHHELD
@@ -135,3 +135,21 @@ def test_a_large_fit_writes_each_epoch_and_gives_the_same_model(holdout, monkeyp
     monkeypatch.setattr(warp, "materialize", lambda rows: written.append(rows) or write(rows))
     assert rows_of(warp.train(holdout.train, BRIEF)) == chained
     assert len(written) == BRIEF.epochs - 1
+
+
+def test_only_busy_ids_have_their_equations_shuffled(spark, monkeypatch):
+    rows = [(visitor, item, 1 + item) for visitor in range(40) for item in (0, 1 + visitor % 9)]
+    rows += [(99, item, 2) for item in range(30)]
+    joined, solve = [], least_squares._solve
+    monkeypatch.setattr(least_squares, "BUSY_PAIRS", 20)
+    monkeypatch.setattr(
+        least_squares, "_solve", lambda *args: joined.append(args[0].count()) or solve(*args)
+    )
+    pairs = frame(spark, rows, "visitorid bigint, itemid bigint, score double")
+    model = fit_als(pairs, AlsSettings(factors=3, iterations=1))
+    items = {row.itemid: row.factors for row in model.items.collect()}
+    visitors = model.visitors.collect()
+    assert (joined, len(items), len(visitors)) == ([41, 30], 30, 41)
+    for visitor, factors, _ in visitors:
+        scores = {item: score for owner, item, score in rows if owner == visitor}
+        assert factors == pytest.approx(best_vector(items, scores, 10, 0.01 * len(scores)))
