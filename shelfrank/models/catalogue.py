@@ -68,6 +68,11 @@ def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Itera
         yield is_items, run
 
 
+def _unpacked_block(parts: Iterator[pa.RecordBatch]) -> ItemBlock:
+    items = pa.chunked_array([part["items"].flatten() for part in parts])
+    return ItemBlock(pa.Table.from_struct_array(items))
+
+
 def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Apply ``kernel`` to rows and items that have the same ``block``."""
     partitions = parallelism(rows.sparkSession)
@@ -92,8 +97,9 @@ def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_items, parts in _tile_parts(batches):
             if is_items:
-                unpacked = pa.chunked_array([part["items"].flatten() for part in parts])
-                block = ItemBlock(pa.Table.from_struct_array(unpacked))
+                # The last tile's block goes first, so that a task never holds two.
+                block = None
+                block = _unpacked_block(parts)
             else:
                 yield from (kernel(block, part) for part in parts)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.functions.arrays import (
+    bounded_slices,
     expand_ranges,
     from_matrix,
     pair_codes,
@@ -30,6 +31,8 @@ _ROWS_AT_ONCE = 64
 _COLUMNS_AT_ONCE = 1024
 # Lists are made for so many visitors together, so that enough of them need the same columns.
 _LISTS_AT_ONCE = 1024
+# Lists are cut back to their length after about so many candidates, however many scores tie.
+_CANDIDATES_AT_ONCE = 1 << 17
 # From so many pairs of one visitor on, sorting the block once is cheaper than screening for each.
 _SORTED_PAIRS = 64
 
@@ -234,11 +237,13 @@ class ItemBlock:
         # Columns share these cells, so the k-th greatest of them is at most the k-th best score.
         maxima = np.full((len(level), 4 * k), -np.inf, np.float32)
         hidden, weights, met = pair_codes(hidden_row, hidden_column), visitors.weights(level), []
+        waiting = 0
         for done, strip in enumerate(order, 1):
             if len(asking := np.flatnonzero(bounds[strip] >= level)):
                 row, column, excess = _reaching(weights.take(asking, axis=0), self.strips[strip])
                 row, column = asking[row], column + strip * _COLUMNS_AT_ONCE
                 met.append((row, column, excess + level[row]))
+                waiting += len(row)
                 score = met[-1][2].astype(np.float32)
                 if len(hidden):
                     score[np.isin(pair_codes(row, column), hidden)] = -np.inf
@@ -246,6 +251,9 @@ class ItemBlock:
             if done.bit_count() == 1:
                 level = raised(maxima)
                 weights = visitors.weights(level)
+            if waiting >= 6 * _CANDIDATES_AT_ONCE:
+                waiting = 0
+                yield survivors()
         if met:
             yield survivors()
 
@@ -268,7 +276,8 @@ class ItemBlock:
         most = min(k, len(self.ids))
         for row, column in self._hopefuls(visitors, most, seen_row, self.column_of[seen_item]):
             needed = np.minimum(self.copies[column], most + seen_counts[row])
-            best = _best([best, unseen_items(row, column, needed)], k)
+            for part in bounded_slices(needed, _CANDIDATES_AT_ONCE):
+                best = _best([best, unseen_items(row[part], column[part], needed[part])], k)
         return best.id, best.score, np.bincount(best.row, minlength=len(seen))
 
     def _top_of_batch(self, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
