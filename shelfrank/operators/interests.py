@@ -1,16 +1,21 @@
 """What visitors do in each category, and the content-based lists that follow from it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import stable_sum
 from shelfrank.operators.categories import UNKNOWN_CATEGORY, with_category_or_unknown
 from shelfrank.operators.cleaning import distinct_pairs
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, parallelism
 from shelfrank.operators.popularity import item_popularity
 from shelfrank.operators.sparse_product import top_products
 from shelfrank.sources.scratch import materialize
 
+# About the most votes that one task counts.
+TASK_VOTES = 1_000_000
+
 
 def category_affinity(scored: DataFrame) -> DataFrame:
     """Sum scored, categorised events per visitor and category, with the category's ``share``."""
@@ -56,27 +61,62 @@ def funnel(events: DataFrame, item_categories: DataFrame) -> DataFrame:
     )
 
 
+def _count_votes(voters: DataFrame, ballots: DataFrame, tasks: int) -> DataFrame:
+    """Count the ``votes`` per item and category, with a busy voter's items dealt over tasks."""
+    part = F.expr(f"pmod(xxhash64(itemid), ceil(10 * lacking * width / {TASK_VOTES})) AS part")
+    items = F.collect_list(F.struct("itemid", "widest")).alias("items")
+    packed = ballots.groupBy("visitorid").agg(F.collect_list("category").alias("categories"))
+    return (
+        lookup(voters.groupBy("visitorid", part).agg(items), packed, "visitorid")
+        .repartition(tasks, F.xxhash64("visitorid", "part"))
+        .selectExpr("inline(items)", "categories")
+        .selectExpr("itemid", "widest", "explode(categories) AS category")
+        .groupBy("itemid", "widest", "category")
+        .agg(F.count("*").alias("votes"))
+    )
+
+
 def infer_categories(events: DataFrame, item_categories: DataFrame) -> DataFrame:
     """Propose for each item without a category the one that most of its visitors also used.
 
     Each of the ``voters`` gives one vote to each of their categories; ties go to the greatest.
+
+    A crawler would give most items a vote for most categories. So an item's ``widest`` voter is
+    only looked up for the categories that the others name. Those that nobody else names have one
+    vote each, and none of them can win but that voter's greatest.
     """
     pairs = materialize(lookup(distinct_pairs(events), item_categories, "itemid", "left"))
-    lacking = pairs.where("category IS NULL").drop("category")
-    # A voter's row without a category counts the voter, so that one join gives both figures.
-    ballots = (
-        pairs.where("category IS NOT NULL")
-        .selectExpr("visitorid", "explode(array(category, NULL)) AS category", "true AS counts")
-        .distinct()
+    used = materialize(pairs.groupBy("visitorid", "category").count())
+    ballots = used.where("category IS NOT NULL").drop("count")
+    visitors = used.groupBy("visitorid").agg(
+        F.expr("count(category) AS width"),
+        F.expr("max(category) AS greatest"),
+        F.expr("sum(count) FILTER (WHERE category IS NULL) AS lacking"),
     )
-    votes = lookup(lacking, ballots, "visitorid", "left").groupBy("itemid", "category")
-    return (
-        votes.agg(F.count("counts").alias("votes"))
-        .groupBy("itemid")
+    uses = materialize(lookup(pairs.where("category IS NULL"), visitors, "visitorid"))
+    items = materialize(
+        uses.groupBy("itemid")
         .agg(
-            F.expr("max(struct(votes, category)) FILTER (WHERE category IS NOT NULL) AS best"),
-            F.expr("max(votes) AS voters"),
+            F.expr("max(struct(width, visitorid, greatest)) AS top"),
+            F.expr("count_if(width > 0) AS voters"),
+            F.expr("sum(width) - max(width) AS load"),
         )
+        .selectExpr("itemid", "top.visitorid AS widest", "top.greatest", "voters", "load")
+    )
+    load = items.selectExpr("zeroifnull(sum(load))").first()[0]
+    tasks = max(parallelism(events.sparkSession), math.ceil(load / TASK_VOTES))
+    others = lookup(uses, items.select("itemid", "widest"), "itemid")
+    counted = _count_votes(others.where("width > 0 AND visitorid != widest"), ballots, tasks)
+    own_votes = ballots.selectExpr("visitorid AS widest", "category", "1 AS own")
+    winners = (
+        lookup(counted, own_votes, ["widest", "category"], "left")
+        .groupBy("itemid")
+        .agg(F.expr("max(struct(votes + zeroifnull(own) AS votes, category)) AS named"))
+    )
+    alone = "IF(voters > 0, struct(1L AS votes, greatest AS category), NULL)"
+    return (
+        items.join(winners.hint("merge"), "itemid", "left")
+        .withColumn("best", F.expr(f"greatest(named, {alone})"))
         .selectExpr(
             "itemid",
             f"coalesce(best.category, '{UNKNOWN_CATEGORY}') AS category",

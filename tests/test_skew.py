@@ -2,8 +2,10 @@
 
 import pytest
 
+from shelfrank.operators import interests
 from shelfrank.operators.joins import collect_if_small, lookup
 from shelfrank.plans import events
+from tests.comparison import frame, rows_of
 
 
 def plan_of(result, capsys) -> str:
@@ -56,3 +58,22 @@ def test_cleaning_reaches_the_scan(spark, sample_shop, capsys):
     plan = plan_of(events.interaction_matrix(spark, sample_shop), capsys)
     assert "Or(LessThan(ts_ms,1441065600000),GreaterThan(ts_ms,1443657600000))" in plan
     assert "transactionid" not in plan
+
+
+def test_a_crawlers_items_are_not_multiplied_by_its_categories(spark, monkeypatch):
+    counted, count_votes = [], interests._count_votes
+
+    def recording(*arguments):
+        counted.append(count_votes(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(interests, "_count_votes", recording)
+    known = frame(spark, [(n, f"c{n:03}") for n in range(300)], "itemid bigint, category string")
+    used = [(1, item) for item in range(600)] + [(2, 5), (2, 300), (3, 300), (3, 600)]
+    log = frame(spark, used, "visitorid bigint, itemid bigint")
+    assert rows_of(interests.infer_categories(log, known)) == [
+        (300, "c005", 2, 2),
+        *((item, "c299", 1, 1) for item in range(301, 600)),
+        (600, "unknown", 0, 0),
+    ]
+    assert counted[0].count() == 1
