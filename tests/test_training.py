@@ -1,12 +1,14 @@
 """Trained models are evaluated by held-out accuracy and by the equations that they must solve."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.jobs.inputs import load_holdout
-from shelfrank.models import least_squares, warp
+from shelfrank.models import least_squares, warp, warp_stages
 from shelfrank.models.evaluation import evaluate_model, evaluate_popularity
 from shelfrank.models.least_squares import AlsSettings, fit_als
 from shelfrank.operators.cleaning import WITHHELD
@@ -153,3 +155,32 @@ def test_only_busy_ids_have_their_equations_shuffled(spark, monkeypatch):
     for visitor, factors, _ in visitors:
         scores = {item: score for owner, item, score in rows if owner == visitor}
         assert factors == pytest.approx(best_vector(items, scores, 10, 0.01 * len(scores)))
+
+
+def block_rows(items: int, pairs: int) -> list[pa.RecordBatch]:
+    """Build the rows of one block of 500 visitors, in which only some items have a pair."""
+    ids = np.arange(items)
+    columns = {
+        "block": np.zeros(items, np.int32),
+        "visitorid": ids % 500,
+        "itemid": np.random.default_rng(0).permutation(ids),
+        "weight": pa.array(np.ones(items), mask=ids >= pairs),
+        "category_id": pa.nulls(items, pa.int64()),
+        "numbers": [[]] * items,
+    }
+    return [pa.record_batch(columns)]
+
+
+def test_preparing_and_merging_take_little_more_memory_than_their_vectors():
+    def traced(stage, batches):
+        tracemalloc.start()
+        try:
+            return list(stage(batches, settings)), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    settings, items = warp.WarpSettings(), 800_000
+    block, preparing = traced(warp_stages.prepare_block, block_rows(items, 1000))
+    steps = list(warp_stages.learn_block(block, settings, 1, items, 1))
+    _, merging = traced(warp_stages.merge_and_deal, steps)
+    assert preparing < 280 * items and merging < 280 * items
