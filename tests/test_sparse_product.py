@@ -157,3 +157,21 @@ def test_heads_are_copied_to_no_more_tasks_than_their_size_needs(spark, monkeypa
     found = search(spark, queries, postings, set(), k=1)
     assert found == [(query, 1, key + 2, 4) for query, key, _ in queries]
     assert tasks == [cores if keys == 4 else 2 * cores]
+
+
+@pytest.mark.parametrize("broadcast_keys, entries", [(1, 50), (0, 250)])
+def test_only_cut_lists_are_shuffled_for_lookups(spark, monkeypatch, broadcast_keys, entries):
+    joined, lookup = [], sparse_product.lookup
+
+    def counting(facts, dimension, on, *arguments):
+        if on == ["key", "candidate"]:
+            joined.append(dimension.count())
+        return lookup(facts, dimension, on, *arguments)
+
+    monkeypatch.setattr(sparse_product, "lookup", counting)
+    monkeypatch.setattr(sparse_product, "MAX_BROADCAST_KEYS", broadcast_keys)
+    postings = [(0, n, n) for n in range(50)] + [(key, key, 1) for key in range(1, 201)]
+    queries = [(query, key, 1) for query in range(1, 201) for key in (0, query)]
+    found = search(spark, queries, postings, set(), k=3, depth=8)
+    assert found == full_product(queries, postings, set(), k=3)
+    assert joined == [entries]
