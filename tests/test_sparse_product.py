@@ -175,3 +175,20 @@ def test_only_cut_lists_are_shuffled_for_lookups(spark, monkeypatch, broadcast_k
     found = search(spark, queries, postings, set(), k=3, depth=8)
     assert found == full_product(queries, postings, set(), k=3)
     assert joined == [entries]
+
+
+def test_a_wide_query_shuffles_only_its_own_lists(spark, monkeypatch):
+    joined, lookup = [], sparse_product.lookup
+
+    def counting(facts, dimension, on, *arguments):
+        if on == ["key", "part"]:
+            joined.append(facts.count())
+        return lookup(facts, dimension, on, *arguments)
+
+    monkeypatch.setattr(sparse_product, "lookup", counting)
+    monkeypatch.setattr(sparse_product, "MAX_QUERY_ENTRIES", 50)
+    postings = [(key, key + value, value) for key in range(200) for value in range(3)]
+    queries = [(0, key, 1 + key) for key in range(10)] + [(1, 100, 1)]
+    found = search(spark, queries, postings, set(), k=3, depth=8)
+    assert found == full_product(queries, postings, set(), k=3)
+    assert joined == [30]
