@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfrank.functions.arrays import from_matrix
+from shelfrank.functions.parcels import from_parcels
 from shelfrank.jobs.inputs import load_holdout
 from shelfrank.models import least_squares, warp, warp_stages
 from shelfrank.models.evaluation import evaluate_model, evaluate_popularity
@@ -184,3 +186,27 @@ def test_preparing_and_merging_take_little_more_memory_than_their_vectors():
     steps = list(warp_stages.learn_block(block, settings, 1, items, 1))
     _, merging = traced(warp_stages.merge_and_deal, steps)
     assert preparing < 280 * items and merging < 280 * items
+
+
+def parcel_bytes(batches: list[pa.RecordBatch], content: str) -> int:
+    rows = pa.Table.from_batches(batches).to_pylist()
+    return sum(len(row["records"]) for row in rows if row["content"] == content)
+
+
+def test_untrained_vectors_travel_without_their_numbers():
+    settings, items = warp.WarpSettings(), 20_000
+    block = list(warp_stages.prepare_block(block_rows(items, items), settings))
+    steps = list(warp_stages.learn_block(block, settings, 1, items, 1))
+    assert parcel_bytes(block, warp_stages.COPIES) < 4 * items
+    assert parcel_bytes(steps, warp_stages.BASES) < 4 * items
+
+
+def test_trained_numbers_travel_in_under_28_bits_each_and_arrive_unchanged():
+    settings, items = warp.WarpSettings(), 20_000
+    numbers = np.random.default_rng(0).normal(0, 0.3, (items, 12)).astype(np.float32)
+    keys = {"kind": np.ones(items, np.int32), "id": np.arange(items), "blocks": [[0]] * items}
+    vectors = pa.record_batch({**keys, "numbers": from_matrix(numbers)})
+    dealt = list(warp_stages.deal_copies([vectors], settings))
+    copies = from_parcels(dealt, warp_stages.COPIES, warp_stages._copy_type(settings))
+    np.testing.assert_array_equal(copies["numbers"], numbers)
+    assert 8 * parcel_bytes(dealt, warp_stages.COPIES) < 28 * numbers.size
