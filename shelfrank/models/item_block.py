@@ -37,6 +37,12 @@ _CANDIDATES_AT_ONCE = 1 << 17
 _SORTED_PAIRS = 64
 # Where only the top ranks matter, pairs first meet so many items that tend to score high.
 _LEADERS = 4096
+# Rivals are counted for so many pairs together, so that items are seldom fetched from memory.
+# Rows that lay a power of two apart would evict each other from the cache.
+_PAIRS_AT_ONCE = 1040
+_CACHE_LINE = 64
+# A tally has one byte per cell, so it is summed up after so many products.
+_TALLIED_PRODUCTS = 255
 
 
 class _Visitors(NamedTuple):
@@ -93,25 +99,58 @@ def _brought(rows: pa.RecordBatch) -> _Entries:
     return _Entries(np.repeat(np.arange(len(rows)), lengths), *values)
 
 
-def _packed(flags: np.ndarray) -> np.ndarray:
-    """Pack flags into bits, lowest first, which is the order that NumPy packs fastest."""
-    return np.packbits(flags, bitorder="little")
+def _aligned(shape: tuple[int, ...], dtype: str | type) -> np.ndarray:
+    """Allocate an array that begins at a cache line, so that no vector instruction spans two."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    memory = np.empty(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
 
 
-def _cells(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the rows and the columns of the few bits that are set, given by strip and row."""
-    words = bits.view(np.uint64)
-    occupied = np.flatnonzero(words != 0)
-    flags = np.unpackbits(words.ravel()[occupied].view(np.uint8), bitorder="little")
-    word, bit = np.divmod(np.flatnonzero(flags.view(bool)), 64)
-    strip, row, place = np.unravel_index(occupied[word], words.shape)
-    return row, strip * _COLUMNS_AT_ONCE + 64 * place + bit
+def _tally(
+    items: np.ndarray, weights: np.ndarray, margin: np.float32, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add to ``counts`` how many ``items`` have a positive product with each row of ``weights``.
 
-
-def _row_counts(bits: np.ndarray) -> np.ndarray:
-    """Count for each row the bits that are set, given by strip and row."""
-    counts = np.bitwise_count(bits.view(np.uint64))
-    return counts.sum(axis=0, dtype=np.uint32).sum(axis=1, dtype=np.int64)
+    Yields the places and the products of the items that have one of up to ``margin``. All pass
+    through the same few buffers, which stay in the processor's cache.
+    """
+    height = min(len(items), _ROWS_AT_ONCE * _PAIRS_AT_ONCE // len(weights))
+    across = _aligned(weights.T.shape, np.float32)
+    across[:] = weights.T
+    excess, above, tally = (_aligned((height, len(weights)), kind) for kind in ("f4", "?", "u1"))
+    # Read as unsigned integers, positive numbers keep their order and negative ones come last.
+    unsigned, limits = excess.view(np.uint32).ravel(), np.full(height, margin).view(np.uint32)
+    ones, firsts, zero = above.view(np.uint8), np.arange(height) * len(weights), np.zeros((), "f4")
+    whole = len(items) - len(items) % height
+    for first in range(0, whole, height * _TALLIED_PRODUCTS):
+        tally[:] = 0
+        for start in range(first, whole, height)[:_TALLIED_PRODUCTS]:
+            np.greater(np.matmul(items[start : start + height], across, excess), zero, above)
+            tally += ones
+            if len(close := (np.minimum.reduceat(unsigned, firsts) <= limits).nonzero()[0]):
+                yield close + start, excess.take(close, axis=0)
+        counts += tally.sum(axis=0, dtype=np.uint32)
+    rest = items[whole:] @ across
+    counts += (rest > 0).sum(axis=0)
+    yield np.arange(whole, len(items)), rest
+
+
+def _cells(
+    close: Iterator[tuple[np.ndarray, np.ndarray, int]], margin: np.float32
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the row, column and digit of excesses of up to ``margin``, a bounded number at a time.
+
+    ``close`` yields some columns, their excesses for all rows, and one digit for these.
+    """
+    for first in close:
+        waiting, size = [first], first[1].size
+        while size < _CANDIDATES_AT_ONCE and (more := next(close, None)):
+            waiting.append(more)
+            size += more[1].size
+        columns, excesses, digits = zip(*waiting)
+        excess, digit = np.concatenate(excesses), np.repeat(digits, list(map(len, columns)))
+        line, row = np.divmod(np.flatnonzero((excess > 0) & (excess <= margin)), excess.shape[1])
+        yield row, np.concatenate(columns)[line], digit[line]
 
 
 def _reaching(weights: np.ndarray, strip: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -210,12 +249,6 @@ class ItemBlock:
         lengths = np.linalg.norm(visitors.directions[:, :-1], axis=1)
         return self.extents @ np.array([lengths, visitors.directions[:, -1]])
 
-    def _screen(self, visitors: _Visitors, level: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield, for the strips in reach, how far the screening scores exceed each row's level."""
-        weights = visitors.weights(level)
-        for strip in np.flatnonzero((self._bounds(visitors) >= level).any(axis=1)):
-            yield strip, weights @ self.strips[strip]
-
     def _exact(self, visitors: _Visitors, row: np.ndarray, column: np.ndarray) -> np.ndarray:
         items = self.vectors.take(column, axis=0)
         total = np.zeros(len(row))
@@ -315,36 +348,44 @@ class ItemBlock:
         return pair_codes(self.column_of[self.members], self.members)
 
     @cached_property
-    def _further_copies(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per binary digit of the columns' further copies, the strips and bits that have it."""
-        further = np.pad(self.copies - 1, (0, -len(self.copies) % _COLUMNS_AT_ONCE))
-        digits = []
-        for digit in range(int(further.max()).bit_length()):
-            bits = _packed(further >> digit & 1).reshape(len(self.strips), 1, -1)
-            strips = np.flatnonzero(bits.any(axis=(1, 2)))
-            digits.append((strips, bits[strips]))
-        return digits
+    def _screening_rows(self) -> np.ndarray:
+        """The numbers of all strips, with one row per column."""
+        return self.strips.transpose(0, 2, 1).reshape(-1, self.strips.shape[1])
+
+    @cached_property
+    def _columns_by_digit(self) -> list[np.ndarray]:
+        """Per binary digit, the columns whose number of copies has it."""
+        digits = range(int(self.copies.max()).bit_length())
+        return [np.flatnonzero(self.copies >> digit & 1) for digit in digits]
+
+    def _screen(
+        self, visitors: _Visitors, margin: np.float32, higher: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Add to ``higher`` the items above each row's level, and yield those within ``margin``."""
+        level = visitors.level()
+        weights, in_reach = visitors.weights(level), (self._bounds(visitors) >= level).any(axis=1)
+        for digit, columns in enumerate(self._columns_by_digit):
+            columns, counts = columns[in_reach[columns // _COLUMNS_AT_ONCE]], np.zeros_like(higher)
+            if len(columns):
+                items = self._screening_rows.take(columns, axis=0)
+                for places, excess in _tally(items, weights, margin, counts):
+                    yield columns[places], excess, digit
+            higher += counts << digit
 
     def _rivals_of_chunk(self, visitors: _Visitors) -> np.ndarray:
-        """Note one bit per row and column while screening, and count the bits at the end."""
+        """Count by screening, and correct that by the exact scores of the close items."""
         bar, margin = visitors.rows["bar"].to_numpy(), np.float32(min(2 * visitors.doubt, 4))
-        bits = np.zeros((2, len(self.strips), len(bar) * _COLUMNS_AT_ONCE // 8), np.uint8)
-        for strip, excess in self._screen(visitors, visitors.level()):
-            bits[0, strip], bits[1, strip] = _packed(excess > margin), _packed(excess >= 0)
-        above, reaching = bits.reshape(2, len(self.strips), len(bar), -1)
-        higher, (equal, tied_ahead) = _row_counts(above), np.zeros((2, len(bar)), np.int64)
-        for digit, (strips, columns) in enumerate(self._further_copies):
-            higher += _row_counts(above[strips] & columns) << digit
-
-        row, column = _cells(reaching ^ above)
-        score = self._exact(visitors, row, column)
-        np.add.at(higher, row, self.copies[column] * (score > bar[row]))
-        ties = score == bar[row]
-        row, column = row[ties], column[ties]
-        own = np.searchsorted(self.ids, visitors.rows["itemid"].to_numpy()[row])
-        own_place = np.searchsorted(self._member_codes, pair_codes(column, own))
-        np.add.at(equal, row, self.copies[column])
-        np.add.at(tied_ahead, row, own_place - self.starts[column])
+        own = np.searchsorted(self.ids, visitors.rows["itemid"].to_numpy())
+        higher, equal, tied_ahead = np.zeros((3, len(bar)), np.int64)
+        for row, column, digit in _cells(self._screen(visitors, margin, higher), margin):
+            score = self._exact(visitors, row, column)
+            np.subtract.at(higher, row, np.where(score > bar[row], 0, 1 << digit))
+            # A tied column comes once for each of its digits, and counts at the highest.
+            ties = (score == bar[row]) & (self.copies[column] >> digit == 1)
+            row, column = row[ties], column[ties]
+            own_place = np.searchsorted(self._member_codes, pair_codes(column, own[row]))
+            np.add.at(equal, row, self.copies[column])
+            np.add.at(tied_ahead, row, own_place - self.starts[column])
         return np.array([higher, equal, higher + tied_ahead])
 
     def _rivals_of_visitor(self, pairs: pa.RecordBatch) -> np.ndarray:
@@ -370,7 +411,7 @@ class ItemBlock:
             # Pairs with similar levels go together, so that those with high ones can skip strips.
             levels = next(self._in_chunks(pairs, len(pairs))).level()
             rows = np.flatnonzero(screened)[np.argsort(levels[screened])]
-            chunks = self._in_chunks(pairs.take(rows))
+            chunks = self._in_chunks(pairs.take(rows), _PAIRS_AT_ONCE)
             counts[:, rows] = np.hstack([self._rivals_of_chunk(visitors) for visitors in chunks])
         keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
         return pa.record_batch(keys | dict(zip(("higher", "equal", "ahead"), counts)))
