@@ -33,6 +33,8 @@ BLOCK_FACTORS = 32
 TILE_ROWS = 1_000_000
 MIN_TILE_ROWS = 50_000
 _PACKED_ITEMS = 4096
+# Lists are far larger than the rows that ask for them, so they leave a task so many at a time.
+_LISTS_PER_BATCH = 1024
 
 Kernel = Callable[[ItemBlock, pa.RecordBatch], pa.RecordBatch]
 
@@ -54,7 +56,7 @@ def _row_key(rows: DataFrame) -> list[str]:
 
 
 def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Iterator]]:
-    """Split sorted batches into each tile's packed items, marked true, and then its visitors."""
+    """Split sorted batches into each tile's items, marked true, and then its visitors."""
     keys = "block", "tile", "is_items"
 
     def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -68,9 +70,32 @@ def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Itera
         yield is_items, run
 
 
+def _unpack_items(rows: DataFrame) -> DataFrame:
+    """Give each of the packed ``items`` a row with its ``factors`` and ``bias``, as ``member``.
+
+    Spark cuts batches by rows, so one batch of packed items could hold several whole blocks.
+    """
+    rows = rows.withColumn("item", F.explode_outer("items")).drop("items")
+    # Long runs of null arrays are very slow to convert to Arrow, and empty ones are not.
+    arrays = (name for name, kind in rows.dtypes if kind.startswith("array"))
+    columns = {name: F.coalesce(name, F.array()) for name in arrays}
+    columns |= {name: F.coalesce(f"item.{name}", name) for name in ("factors", "bias")}
+    return rows.withColumns(columns | {"member": F.col("item.itemid")}).drop("item")
+
+
 def _unpacked_block(parts: Iterator[pa.RecordBatch]) -> ItemBlock:
-    items = pa.chunked_array([part["items"].flatten() for part in parts])
-    return ItemBlock(pa.Table.from_struct_array(items))
+    # The copy lets go of the batch's other columns, with which the items share one allocation.
+    copies = (pa.concat_batches([part.select(["member", "factors", "bias"])]) for part in parts)
+    block = ItemBlock(pa.Table.from_batches(copies).rename_columns({"member": "itemid"}))
+    pa.default_memory_pool().release_unused()
+    return block
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    """Drop empty batches, and cut the others to at most so many ``rows``, if given."""
+    for batch in filter(len, batches):
+        size = rows or len(batch)
+        yield from (batch[start : start + size] for start in range(0, len(batch), size))
 
 
 def _plan_tiles(rows: DataFrame, partitions: int) -> tuple[DataFrame, int]:
@@ -90,8 +115,10 @@ def _plan_tiles(rows: DataFrame, partitions: int) -> tuple[DataFrame, int]:
     return F.broadcast(rows.sparkSession.createDataFrame(plan)), max(tasks, 1)
 
 
-def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Apply ``kernel`` to rows and items that have the same ``block``."""
+def _in_tiles(
+    rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str, at_once: int | None = None
+) -> DataFrame:
+    """Apply ``kernel`` to rows, so many ``at_once``, and items that have the same ``block``."""
     partitions = parallelism(rows.sparkSession)
     tiles, tasks = _plan_tiles(rows, partitions)
     tile = f"first + pmod(xxhash64({', '.join(_row_key(rows))}), tiles) AS tile"
@@ -114,15 +141,15 @@ def _in_tiles(rows: DataFrame, items: DataFrame, kernel: Kernel, schema: str) ->
                 block = None
                 block = _unpacked_block(parts)
             else:
-                yield from (kernel(block, part) for part in parts)
+                yield from (kernel(block, part) for part in _sliced(parts, at_once))
 
-    return (
+    dealt = (
         visitors.unionByName(copies, allowMissingColumns=True)
         .withColumn("is_items", F.isnotnull("items"))
         .repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
         .sortWithinPartitions("block", "tile", F.desc("is_items"), "visitorid")
-        .mapInArrow(run, schema)
     )
+    return _unpack_items(dealt).mapInArrow(run, schema)
 
 
 def _best_of_blocks(lists: DataFrame, k: int) -> DataFrame:
@@ -143,10 +170,14 @@ def _best_of_blocks(lists: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _lists_in_tiles(rows: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    return _in_tiles(rows, items, partial(ItemBlock.top_items, k=k), _LISTS, _LISTS_PER_BATCH)
+
+
 def top_items_by_block(visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Pack each visitor's ``k`` best among the items that have the same ``block``."""
     rows = visitors.selectExpr("*", f"{_NO_BAR} AS bar", f"{_NOTHING} AS seen")
-    return _in_tiles(rows, items, partial(ItemBlock.top_items, k=k), _LISTS)
+    return _lists_in_tiles(rows, items, k)
 
 
 class Catalogue:
@@ -169,21 +200,21 @@ class Catalogue:
             self.items = spark.createDataFrame(head, items.schema).selectExpr("*", "0L AS block")
             self.size = head.num_rows
         self.blocks = math.ceil(self.size / block_items)
-        self._head = spark.sparkContext.broadcast(head)
+        # Prepared once, so that no worker holds the table beside the block that is made from it.
+        self._head = spark.sparkContext.broadcast(ItemBlock(head) if len(head) else None)
 
     def close(self) -> None:
         """Release the broadcast block, once every result has been computed."""
         self._head.destroy()
 
-    def _in_head(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        """Apply ``kernel`` to all rows and the first block."""
+    def _in_head(
+        self, rows: DataFrame, kernel: Kernel, schema: str, at_once: int | None = None
+    ) -> DataFrame:
+        """Apply ``kernel`` to all rows, so many ``at_once``, and the first block."""
         head = self._head
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = None
-            for batch in filter(len, batches):
-                block = block or ItemBlock(head.value)
-                yield kernel(block, batch)
+            return (kernel(head.value, batch) for batch in _sliced(batches, at_once))
 
         gathered = spread(rows, *_row_key(rows)).sortWithinPartitions("visitorid")
         return gathered.mapInArrow(run, schema)
@@ -220,7 +251,7 @@ class Catalogue:
 
         kept = (f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in keep)
         asking = self._with_seen(rows.selectExpr("*", "0L AS block"), seen)
-        return self._in_head(asking, kernel, ", ".join([_LISTS, *kept]))
+        return self._in_head(asking, kernel, ", ".join([_LISTS, *kept]), _LISTS_PER_BATCH)
 
     def top_items(
         self, visitors: DataFrame, k: int, seen: DataFrame | None = None, keep: Sequence[str] = ()
@@ -244,7 +275,7 @@ class Catalogue:
             first = self._head_lists(rows, k, seen, carried)
             rows = materialize(first.selectExpr("visitorid", *carried, bar))
             hopeful = self._with_seen(self._to_tail(rows.drop(*keep)), seen)
-            later = _in_tiles(hopeful, self.items, partial(ItemBlock.top_items, k=k), _LISTS)
+            later = _lists_in_tiles(hopeful, self.items, k)
             rows = rows.join(_best_of_blocks(later, k).hint("merge"), "visitorid", "left")
         return self._head_lists(rows, k, seen, keep)
 

@@ -164,6 +164,23 @@ def _reaching(weights: np.ndarray, strip: np.ndarray) -> tuple[np.ndarray, ...]:
     return *np.divmod(np.concatenate(cells), _COLUMNS_AT_ONCE), np.concatenate(values)
 
 
+def _stacked(items: pa.Table) -> np.ndarray:
+    """Copy each item's factors and bias into one row of a matrix, batch by batch."""
+    vectors, start = np.empty((len(items), len(items["factors"][0]) + 1)), 0
+    for batch in filter(len, items.to_batches()):
+        rows = vectors[start : start + len(batch)]
+        rows[:, :-1], rows[:, -1] = to_matrix(batch["factors"]), batch["bias"]
+        start += len(batch)
+    return vectors
+
+
+def _take_in_place(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Move the given rows to the top of ``matrix`` and return them, without a second matrix."""
+    for column in matrix.T:
+        column[: len(rows)] = column[rows]
+    return matrix[: len(rows)]
+
+
 def _no_factors(rows: int) -> pa.Array:
     return from_matrix(np.zeros((rows, 1)))
 
@@ -179,7 +196,7 @@ class ItemBlock:
     def __init__(self, items: pa.Table):
         by_id = np.argsort(items["itemid"].to_numpy(), kind="stable")
         self.ids = items["itemid"].to_numpy()[by_id]
-        vectors = np.column_stack([to_matrix(items["factors"]), items["bias"].to_numpy()])[by_id]
+        vectors = _take_in_place(_stacked(items), by_id)
         # Equal vectors must have equal bits, which a negative zero would spoil.
         vectors += 0.0
         lengths = np.sqrt(np.einsum("if,if->i", vectors[:, :-1], vectors[:, :-1]))
@@ -188,13 +205,13 @@ class ItemBlock:
         bands = np.searchsorted(np.sort(-bias)[band_size::band_size], -bias)
         hashes = vectors.view(np.uint32) @ scramble(np.arange(2 * vectors.shape[1])).astype("u4")
         self.members = np.lexsort((hashes, -lengths, bands.astype(np.uint16)))
-        vectors = vectors[self.members]
+        vectors = _take_in_place(vectors, self.members)
         self.starts = np.flatnonzero(np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1)))
         self.copies = np.diff(self.starts, append=len(vectors))
         self.column_of = np.empty_like(self.members)
         self.column_of[self.members] = np.repeat(np.arange(len(self.starts)), self.copies)
 
-        self.vectors = vectors = vectors[self.starts]
+        self.vectors = vectors = _take_in_place(vectors, self.starts)
         self.longest = np.hypot(lengths, bias).max() or 1.0
         firsts = np.arange(0, len(vectors), _COLUMNS_AT_ONCE)
         extents = np.column_stack([lengths, bias])[self.members[self.starts]]
