@@ -210,3 +210,45 @@ def test_trained_numbers_travel_in_under_28_bits_each_and_arrive_unchanged():
     copies = from_parcels(dealt, warp_stages.COPIES, warp_stages._copy_type(settings))
     np.testing.assert_array_equal(copies["numbers"], numbers)
     assert 8 * parcel_bytes(dealt, warp_stages.COPIES) < 28 * numbers.size
+
+
+def steps_of_a_later_epoch(items: int, pairs: int, holders: int) -> list[pa.RecordBatch]:
+    """Train a block that shares its items with others, but has its visitors to itself."""
+    settings, sizes = warp.WarpSettings(), [500, items]
+    numbers = abs(np.random.default_rng(0).normal(0, 0.3, (sum(sizes), 12))).astype(np.float32)
+    vectors = {
+        "kind": np.repeat([warp_stages.VISITOR, warp_stages.ITEM], sizes),
+        "id": np.append(np.arange(500), np.arange(items)),
+        "numbers": from_matrix(numbers),
+        "blocks": [[0]] * 500 + [list(range(holders))] * items,
+    }
+    packed, *_ = warp_stages.prepare_block(block_rows(items, pairs), settings)
+    (dealt,) = warp_stages.deal_copies([pa.record_batch(vectors)], settings)
+    copies = dealt.filter(dealt["destination"].to_numpy() == 0)
+    return list(warp_stages.learn_block([packed, copies], settings, 2, items, holders))
+
+
+def test_vectors_of_a_single_block_stay_in_its_partition_and_send_no_steps():
+    sent = steps_of_a_later_epoch(2000, 2000, 4)
+    steps = from_parcels(sent, warp_stages.STEPS, warp_stages._step_type(warp.WarpSettings()))
+    assert steps["kind"].tolist() == [warp_stages.ITEM] * 2000
+    stayed = [batch.filter(batch["destination"].to_numpy() == 0) for batch in sent]
+    merged = pa.Table.from_batches(warp_stages.merge_steps(stayed, warp.WarpSettings()))
+    visitors = [row for row in merged.to_pylist() if row["kind"] == warp_stages.VISITOR]
+    assert [(row["id"], row["blocks"]) for row in visitors] == [(n, [0]) for n in range(500)]
+
+
+def test_steps_that_change_nothing_take_next_to_no_room():
+    sent = steps_of_a_later_epoch(40_000, 10_000, 2)
+    steps = from_parcels(sent, warp_stages.STEPS, warp_stages._step_type(warp.WarpSettings()))
+    assert parcel_bytes(sent, warp_stages.STEPS) < 46 * np.count_nonzero(steps["updates"])
+
+
+def test_pairs_are_not_shuffled_to_find_the_busy_visitors(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    pairs = spark.range(50_000).selectExpr("IF(id < 6000, 0, id) AS visitorid", "id AS itemid")
+    placed = warp._positives(pairs, 4, replace(BRIEF, weighted=False))
+    placed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    blocks = placed.select("visitorid", "block").distinct().groupBy("visitorid").count()
+    assert rows_of(blocks.where("count > 1")) == [(0, 2)]
