@@ -299,6 +299,18 @@ def test_uncategorised_items_share_a_dummy_category(spark, tmp_path):
     assert names == ["a", "unknown", "10", "11", "12", "0", "1"]
 
 
+def test_a_hybrid_fit_works_out_its_categories_once(spark, tmp_path, monkeypatch):
+    given, fit = [], training.fit_warp
+    monkeypatch.setattr(training, "fit_warp", lambda *args: given.append(args[-1]) or fit(*args))
+    log = [(time, time % 2, "view", item, None) for time, item in enumerate([10, 11, 10, 11])]
+    properties = [(0, 10, "categoryid", "a")]
+    shop = Shop(spark, write_shop(tmp_path, visitor_events=log, item_properties=properties))
+    arguments = shop.job_arguments("visitor_events", "item_properties")
+    training.train_hybrid(*arguments, warp=WarpSettings(epochs=1))
+    assert rows_of(given[0].select("itemid", "category")) == [(10, "a"), (11, "unknown")]
+    assert not any(shop.data_dir in path for path in given[0].inputFiles())
+
+
 def test_every_line_is_kept_once_however_often_it_is_loaded(spark, awkward_shop, tmp_path):
     half = awkward_tables()["event_lines"][::2]
     part = write_table(tmp_path / "part.parquet", "event_lines", half)
