@@ -37,12 +37,10 @@ _CANDIDATES_AT_ONCE = 1 << 17
 _SORTED_PAIRS = 64
 # Where only the top ranks matter, pairs first meet so many items that tend to score high.
 _LEADERS = 4096
-# Rivals are counted for so many pairs together, so that items are seldom fetched from memory.
-# Rows that lay a power of two apart would evict each other from the cache.
-_PAIRS_AT_ONCE = 1040
+# Close scores are settled for so many pairs together, and one product serves up to so many.
+_PAIRS_AT_ONCE = 4096
+_PAIRS_PER_PRODUCT = 256
 _CACHE_LINE = 64
-# A tally has one byte per cell, so it is summed up after so many products.
-_TALLIED_PRODUCTS = 255
 
 
 class _Visitors(NamedTuple):
@@ -76,6 +74,14 @@ class _Entries(NamedTuple):
     score: np.ndarray
 
 
+class _Census(NamedTuple):
+    """Strips that count every item once: each of their ``columns`` stands for ``weights`` items."""
+
+    strips: list[np.ndarray]
+    columns: np.ndarray
+    weights: np.ndarray
+
+
 def _best(parts: list[_Entries], k: int) -> _Entries:
     """Keep each row's ``k`` best entries, in order, with ties to the smaller id."""
     row, ids, score = map(np.concatenate, zip(*parts))
@@ -106,51 +112,55 @@ def _aligned(shape: tuple[int, ...], dtype: str | type) -> np.ndarray:
     return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
 
 
+def _visitor_groups(visitorids: np.ndarray) -> Iterator[np.ndarray]:
+    """Arrange the places of pairs in small matrices, in which a row belongs to one visitor."""
+    firsts = run_starts(visitorids)
+    sizes = np.diff(firsts, append=len(visitorids))
+    starts = run_starts(sizes)
+    for size, alike in zip(sizes[starts], np.split(firsts, starts[1:])):
+        height = np.clip(_PAIRS_PER_PRODUCT // size, 1, _ROWS_AT_ONCE)
+        for start in range(0, len(alike), height):
+            yield alike[start : start + height, None] + np.arange(size)
+
+
 def _tally(
-    items: np.ndarray, weights: np.ndarray, margin: np.float32, counts: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add to ``counts`` how many ``items`` have a positive product with each row of ``weights``.
+    strips: dict[int, np.ndarray], directions: np.ndarray, limits: np.ndarray, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Compare each visitor's screening scores with a lower and an upper limit for each pair.
 
-    Yields the places and the products of the items that have one of up to ``margin``. All pass
+    Sets ``counts``, by strip and pair, to the number of scores above both. Yields the pairs with
+    any score in between, the strip's number, and which of its scores exceed either limit. All pass
     through the same few buffers, which stay in the processor's cache.
     """
-    height = min(len(items), _ROWS_AT_ONCE * _PAIRS_AT_ONCE // len(weights))
-    across = _aligned(weights.T.shape, np.float32)
-    across[:] = weights.T
-    excess, above, tally = (_aligned((height, len(weights)), kind) for kind in ("f4", "?", "u1"))
-    # Read as unsigned integers, positive numbers keep their order and negative ones come last.
-    unsigned, limits = excess.view(np.uint32).ravel(), np.full(height, margin).view(np.uint32)
-    ones, firsts, zero = above.view(np.uint8), np.arange(height) * len(weights), np.zeros((), "f4")
-    whole = len(items) - len(items) % height
-    for first in range(0, whole, height * _TALLIED_PRODUCTS):
-        tally[:] = 0
-        for start in range(first, whole, height)[:_TALLIED_PRODUCTS]:
-            np.greater(np.matmul(items[start : start + height], across, excess), zero, above)
-            tally += ones
-            if len(close := (np.minimum.reduceat(unsigned, firsts) <= limits).nonzero()[0]):
-                yield close + start, excess.take(close, axis=0)
-        counts += tally.sum(axis=0, dtype=np.uint32)
-    rest = items[whole:] @ across
-    counts += (rest > 0).sum(axis=0)
-    yield np.arange(whole, len(items)), rest
-
-
-def _cells(
-    close: Iterator[tuple[np.ndarray, np.ndarray, int]], margin: np.float32
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield the row, column and digit of excesses of up to ``margin``, a bounded number at a time.
-
-    ``close`` yields some columns, their excesses for all rows, and one digit for these.
+    scores = _aligned((len(directions), _COLUMNS_AT_ONCE), np.float32)
+    above = _aligned((counts.shape[1], 2, _COLUMNS_AT_ONCE), bool)
+    limits = limits.reshape(len(directions), -1, 1)
+    comparison = scores[:, None], limits, above.reshape(len(directions), -1, _COLUMNS_AT_ONCE)
+    # Flags are summed eight at a time, as the bytes of a word. No strip is long enough to carry.
+    words, sums = above.view(np.uint64), np.zeros((*counts.shape, 2), np.uint64)
+    for number, strip in strips.items():
+        np.matmul(directions, strip, scores)
+        np.greater(*comparison)
+        lower, upper = np.einsum("plw->pl", words, out=sums[number]).T
+        if len(close := (lower != upper).nonzero()[0]):
+            yield close, number, above.take(close, axis=0)
+    counts[:] = np.einsum("spb->sp", sums[:, :, 1:].view(np.uint8), dtype=np.uint16)
+
+
+def _cells(close: Iterator[tuple[np.ndarray, int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the row, strip and place of the scores between two limits, a bounded number at a time.
+
+    ``close`` yields some rows, a strip, and which of its scores exceed each of their limits.
     """
     for first in close:
-        waiting, size = [first], first[1].size
-        while size < _CANDIDATES_AT_ONCE and (more := next(close, None)):
+        waiting, size = [first], first[2].size
+        while size < 2 * _CANDIDATES_AT_ONCE and (more := next(close, None)):
             waiting.append(more)
-            size += more[1].size
-        columns, excesses, digits = zip(*waiting)
-        excess, digit = np.concatenate(excesses), np.repeat(digits, list(map(len, columns)))
-        line, row = np.divmod(np.flatnonzero((excess > 0) & (excess <= margin)), excess.shape[1])
-        yield row, np.concatenate(columns)[line], digit[line]
+            size += more[2].size
+        rows, strips, flags = zip(*waiting)
+        above, strip = np.concatenate(flags), np.repeat(strips, list(map(len, rows)))
+        line, place = np.divmod(np.flatnonzero(above[:, 0] != above[:, 1]), _COLUMNS_AT_ONCE)
+        yield np.concatenate(rows)[line], strip[line], place
 
 
 def _reaching(weights: np.ndarray, strip: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -365,40 +375,47 @@ class ItemBlock:
         return pair_codes(self.column_of[self.members], self.members)
 
     @cached_property
-    def _screening_rows(self) -> np.ndarray:
-        """The numbers of all strips, with one row per column."""
-        return self.strips.transpose(0, 2, 1).reshape(-1, self.strips.shape[1])
-
-    @cached_property
-    def _columns_by_digit(self) -> list[np.ndarray]:
-        """Per binary digit, the columns whose number of copies has it."""
-        digits = range(int(self.copies.max()).bit_length())
-        return [np.flatnonzero(self.copies >> digit & 1) for digit in digits]
+    def _census(self) -> _Census:
+        """The block's own strips, and for each binary digit more that count the further copies."""
+        strips, weights = list(self.strips[:, :-1]), [1] * len(self.strips)
+        columns = [np.arange(len(strips) * _COLUMNS_AT_ONCE).reshape(len(strips), -1)]
+        for digit in range(int(self.copies.max() - 1).bit_length()):
+            repeated = np.flatnonzero((self.copies - 1) >> digit & 1)
+            for start in range(0, len(repeated), _COLUMNS_AT_ONCE):
+                part = repeated[start : start + _COLUMNS_AT_ONCE]
+                strips.append(np.full_like(strips[0], np.nan))
+                strips[-1][:, : len(part)] = self.vectors[part].T / self.longest
+                columns.append(np.resize(part, _COLUMNS_AT_ONCE))
+                weights.append(1 << digit)
+        return _Census(strips, np.vstack(columns), np.array(weights))
 
     def _screen(
-        self, visitors: _Visitors, margin: np.float32, higher: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Add to ``higher`` the items above each row's level, and yield those within ``margin``."""
-        level = visitors.level()
-        weights, in_reach = visitors.weights(level), (self._bounds(visitors) >= level).any(axis=1)
-        for digit, columns in enumerate(self._columns_by_digit):
-            columns, counts = columns[in_reach[columns // _COLUMNS_AT_ONCE]], np.zeros_like(higher)
-            if len(columns):
-                items = self._screening_rows.take(columns, axis=0)
-                for places, excess in _tally(items, weights, margin, counts):
-                    yield columns[places], excess, digit
-            higher += counts << digit
+        self, visitors: _Visitors, higher: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Add to ``higher`` the items clearly above each row's bar, and yield the close ones."""
+        level, census = visitors.level(), self._census
+        limits = np.column_stack([level, level + min(2 * visitors.doubt, 4)]).astype(np.float32)
+        in_reach = np.ones((len(level), len(census.strips)), bool)
+        in_reach[:, : len(self.strips)] = (self._bounds(visitors) >= level).T
+        for group in _visitor_groups(visitors.rows["visitorid"].to_numpy()):
+            rows, directions = group.ravel(), visitors.directions[group[:, 0]].astype(np.float32)
+            strips = {at: census.strips[at] for at in np.flatnonzero(in_reach[rows].any(axis=0))}
+            counts = np.empty((len(census.strips), len(rows)), np.int64)
+            for close, strip, above in _tally(strips, directions, limits[rows], counts):
+                yield rows[close], strip, above
+            higher[rows] += census.weights @ counts
 
     def _rivals_of_chunk(self, visitors: _Visitors) -> np.ndarray:
-        """Count by screening, and correct that by the exact scores of the close items."""
-        bar, margin = visitors.rows["bar"].to_numpy(), np.float32(min(2 * visitors.doubt, 4))
+        """Count by screening, and complete that by the exact scores of the close items."""
+        bar = visitors.rows["bar"].to_numpy()
         own = np.searchsorted(self.ids, visitors.rows["itemid"].to_numpy())
         higher, equal, tied_ahead = np.zeros((3, len(bar)), np.int64)
-        for row, column, digit in _cells(self._screen(visitors, margin, higher), margin):
+        for row, strip, place in _cells(self._screen(visitors, higher)):
+            column = self._census.columns[strip, place]
             score = self._exact(visitors, row, column)
-            np.subtract.at(higher, row, np.where(score > bar[row], 0, 1 << digit))
-            # A tied column comes once for each of its digits, and counts at the highest.
-            ties = (score == bar[row]) & (self.copies[column] >> digit == 1)
+            np.add.at(higher, row, (score > bar[row]) * self._census.weights[strip])
+            # A tied column may come in several strips, and counts in the block's own.
+            ties = (score == bar[row]) & (strip < len(self.strips))
             row, column = row[ties], column[ties]
             own_place = np.searchsorted(self._member_codes, pair_codes(column, own[row]))
             np.add.at(equal, row, self.copies[column])
@@ -421,15 +438,21 @@ class ItemBlock:
     def _rivals_of_batch(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         counts, screened = np.zeros((3, len(pairs)), np.int64), np.ones(len(pairs), bool)
         bounds = np.append(run_starts(pairs["visitorid"].to_numpy()), len(pairs))
-        for busy in np.flatnonzero(np.diff(bounds) >= _SORTED_PAIRS):
+        sizes = np.diff(bounds)
+        for busy in np.flatnonzero(sizes >= _SORTED_PAIRS):
             rows = slice(bounds[busy], bounds[busy + 1])
             counts[:, rows], screened[rows] = self._rivals_of_visitor(pairs[rows]), False
         if screened.any():
-            # Pairs with similar levels go together, so that those with high ones can skip strips.
+            # Visitors with equally many pairs go together, and those with high levels skip strips.
             levels = next(self._in_chunks(pairs, len(pairs))).level()
-            rows = np.flatnonzero(screened)[np.argsort(levels[screened])]
+            lowest = np.minimum.reduceat(levels, bounds[:-1])
+            rows = np.lexsort(np.repeat([lowest, sizes], sizes, axis=1))
+            rows = rows[screened[rows]]
             chunks = self._in_chunks(pairs.take(rows), _PAIRS_AT_ONCE)
-            counts[:, rows] = np.hstack([self._rivals_of_chunk(visitors) for visitors in chunks])
+            with np.errstate():
+                # With a larger buffer, NumPy would first copy each limit out to a whole row.
+                np.setbufsize(_COLUMNS_AT_ONCE)
+                counts[:, rows] = np.hstack([self._rivals_of_chunk(chunk) for chunk in chunks])
         keys = {name: pairs[name] for name in ("visitorid", "itemid", "bar")}
         return pa.record_batch(keys | dict(zip(("higher", "equal", "ahead"), counts)))
 
