@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import run_starts
 from shelfrank.functions.vectors import dot
 from shelfrank.models.item_block import ItemBlock
-from shelfrank.operators.joins import collect_if_small, lookup, parallelism, spread
+from shelfrank.operators.joins import collect_if_small, count_busy, lookup, parallelism, spread
 from shelfrank.operators.lists import pack, unpack
 from shelfrank.operators.ordering import best_items, number_rows
 from shelfrank.sources.scratch import materialize
@@ -51,8 +51,17 @@ _EXTENTS = [
 
 
 def _row_key(rows: DataFrame) -> list[str]:
-    """A visitor's pairs travel together as far as their items share a block, which bounds them."""
-    return [name for name in ("visitorid", "own_block") if name in rows.columns]
+    """A visitor's pairs travel together as far as they are in one ``share``, which bounds them."""
+    return [name for name in ("visitorid", "share") if name in rows.columns]
+
+
+def _in_shares(pairs: DataFrame, most: int) -> DataFrame:
+    """Keep each visitor's pairs in one ``share``, so that they need only one score per item.
+
+    A visitor with more than ``most`` pairs gets a share for each ``own_block`` of their items.
+    """
+    counted = count_busy(pairs, "visitorid", most, "busy_pairs")
+    return counted.selectExpr(*pairs.columns, "IF(busy_pairs IS NULL, 0, own_block) AS share")
 
 
 def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Iterator]]:
@@ -304,7 +313,7 @@ class Catalogue:
         if self.blocks <= 1:
             counts = self._in_head(rows, kernel, _RIVALS)
         else:
-            rows = materialize(rows)
+            rows = _in_shares(materialize(rows), self.block_items)
             counts = self._in_head(rows, kernel, _RIVALS)
             if within is not None:
                 counts = materialize(counts)
