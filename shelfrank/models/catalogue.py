@@ -210,7 +210,8 @@ class Catalogue:
             self.size = head.num_rows
         self.block_items, self.blocks = block_items, math.ceil(self.size / block_items)
         # Prepared once, so that no worker holds the table beside the block that is made from it.
-        self._head = spark.sparkContext.broadcast(ItemBlock(head) if len(head) else None)
+        # Only its arrays are sent: a broadcast names classes, which executors would have to import.
+        self._head = spark.sparkContext.broadcast(vars(ItemBlock(head)) if len(head) else None)
 
     def close(self) -> None:
         """Release the broadcast block, once every result has been computed."""
@@ -223,7 +224,8 @@ class Catalogue:
         head = self._head
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (kernel(head.value, batch) for batch in _sliced(batches, at_once))
+            for batch in _sliced(batches, at_once):
+                yield kernel(ItemBlock.restored(head.value), batch)
 
         gathered = spread(rows, *_row_key(rows)).sortWithinPartitions("visitorid")
         return gathered.mapInArrow(run, schema)

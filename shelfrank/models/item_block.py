@@ -234,6 +234,13 @@ class ItemBlock:
         # The appended 1 lets the same product subtract each visitor's level.
         self.strips[:, -1] = 1
 
+    @classmethod
+    def restored(cls, arrays: dict) -> "ItemBlock":
+        """Return the block whose ``vars`` are given, without copying them."""
+        block = cls.__new__(cls)
+        block.__dict__ = arrays
+        return block
+
     @cached_property
     def _by_bias(self) -> "ItemBlock":
         """The same items without their factors, so that those with one bias are one column."""
