@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfrank.models.neighbours import nearest_visitors
+from shelfrank.models.neighbours import nearest_visitors, recommend_from_neighbours
 from shelfrank.operators import sparse_product
 from shelfrank.plans import recommendations, recommendations_sql
 from shelfrank.plans.shop_sql import CLEAN, MATRIX, WEIGHTS
@@ -192,3 +192,31 @@ def test_a_wide_query_shuffles_only_its_own_lists(spark, monkeypatch):
     found = search(spark, queries, postings, set(), k=3, depth=8)
     assert found == full_product(queries, postings, set(), k=3)
     assert joined == [30]
+
+
+FEEDBACK = "visitorid bigint, itemid bigint, score double"
+
+
+def test_neighbour_lists_pass_over_the_whole_matrix_few_times(spark):
+    cells = [(visitor, visitor + step, 1 + step) for visitor in range(40) for step in range(3)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    matrix = frame(spark, cells, FEEDBACK).mapInArrow(counting, FEEDBACK)
+    found = recommend_from_neighbours(matrix, frame(spark, [(0,)], "visitorid bigint"), 2, 5)
+    assert rows_of(found) == [(0, 1, 3, 30.0), (0, 2, 4, 9.0)]
+    # The targets' rows, the heads, the lookups in cut lists and the neighbours' rows.
+    assert read.value <= 4 * len(cells)
+
+
+def test_odd_targets_and_items_seen_without_feedback(spark):
+    cells = [(1, 10, 2), (1, 11, 0), (2, 10, 3), (2, 11, 5), (2, 12, 0), (3, 10, 0)]
+    matrix = frame(spark, cells, FEEDBACK)
+    targets = frame(spark, [(1,), (1,), (None,), (3,), (4,)], "visitorid bigint")
+    assert rows_of(nearest_visitors(matrix, 5, targets)) == [(1, 1, 2, 6.0)]
+    assert rows_of(recommend_from_neighbours(matrix, targets, 5, 5)) == [(1, 1, 12, 0.0)]
+    assert recommend_from_neighbours(matrix, targets.limit(0), 5, 5).isEmpty()
