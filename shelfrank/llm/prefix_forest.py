@@ -5,6 +5,9 @@ others, 2005). A query descends to its longest matching prefix, then ascends all
 scores whatever the shorter prefixes add. It stops once a better vector would have shown up with
 the wanted probability (Aumüller and others, 2019), so hard data costs time and not recall.
 
+A long ascent meets mostly vectors that are too weak for the query's list. These are ruled out in
+bulk, which spares fetching and scoring them one by one. The trees alone decide what is found.
+
 Vectors are dealt by id into shards of bounded size, each with its own forest. Blocks of queries
 visit every shard, and the shards' answers are merged.
 """
@@ -32,6 +35,9 @@ from shelfrank.operators.ordering import top_k
 HASH_BITS = 55
 _QUERIES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 15
+_VECTORS_AT_ONCE = 512
+# A matrix product with a whole shard costs about as much as scoring this share of it one by one.
+_SCREEN_AFTER = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, settings: ForestSettings):
         self.vectors, self.settings = vectors, settings
-        self.scored = 0
+        self.scored = self.screened = 0
         shape = settings.trees, vectors.shape[1] + 1, HASH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
         # One more coordinate makes all vectors equally long, so that angles rank inner products.
@@ -101,7 +107,12 @@ class PrefixForest:
         high, active = low.copy(), np.arange(len(queries))
         seen = np.zeros(len(queries) * size, bool)
         rows, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+        spent, is_screened = np.zeros(len(queries), np.int64), np.zeros(len(queries), bool)
         while len(active):
+            due = active[(spent[active] > max(k, _SCREEN_AFTER * size)) & ~is_screened[active]]
+            if len(due):
+                self._screen(queries, due, scores[due, -1], seen.reshape(-1, size))
+                is_screened[due] = True
             span = 1 << HASH_BITS - depth[active, None]
             first = keys[active] & -span
             new_low, new_high = self._widen(low[active], high[active], first, first + (span - 1))
@@ -114,7 +125,9 @@ class PrefixForest:
                 pairs = np.repeat(owners[part], counts[part]) + found
                 pairs, _ = run_counts(np.sort(pairs.take(np.flatnonzero(~seen.take(pairs)))))
                 seen[pairs] = True
-                self._offer(queries, *np.divmod(pairs, size), rows, scores)
+                askers, candidates = np.divmod(pairs, size)
+                spent += np.bincount(askers, minlength=len(queries))
+                self._offer(queries, askers, candidates, rows, scores)
             cosine = np.nan_to_num(scores[active, needed - 1] / lengths[active] / self._longest)
             same_bit = 1 - np.arccos(cosine.clip(-1, 1)) / np.pi
             missed = (1 - same_bit ** depth[active]) ** self.settings.trees
@@ -122,6 +135,17 @@ class PrefixForest:
             depth -= 1
         return rows, scores
 
+    def _screen(self, queries, askers, worst: np.ndarray, seen: np.ndarray) -> None:
+        """Mark as seen the vectors that surely score below each asker's ``worst`` listed row."""
+        self.screened += len(askers)
+        asked = queries[askers]
+        # A matrix product rounds in its own way, so close calls are left to exact scoring.
+        largest = np.hypot.reduce(asked, axis=1, initial=0) * self._longest
+        bar = worst - (1e-9 * largest + np.finfo(float).tiny)
+        for start in range(0, len(self.vectors), _VECTORS_AT_ONCE):
+            part = slice(start, start + _VECTORS_AT_ONCE)
+            seen[askers, part] |= asked @ self.vectors[part].T < bar[:, None]
+
     def _offer(self, queries, askers, candidates, rows: np.ndarray, scores: np.ndarray) -> None:
         """Score new pairs exactly and merge them into the lists of the best rows."""
         self.scored += len(askers)
