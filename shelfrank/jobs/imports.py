@@ -40,13 +40,11 @@ def import_shop(
         for name, rows in sources.items():
             rows.write.parquet(f"{staging}/{name}.parquet")
 
+    def report(name: str) -> DataFrame:
+        written = spark.read.schema(sources[name].schema).parquet(f"{tables.path}/{name}.parquet")
+        return column_figures(written).select(F.lit(name).alias("table_name"), "*")
+
     if not tables.exists():
         tables.publish(write)
     claim(tables.path)
-    reports = (
-        column_figures(spark.read.parquet(f"{tables.path}/{name}.parquet")).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in sources
-    )
-    return reduce(DataFrame.union, reports)
+    return reduce(DataFrame.union, map(report, sources))

@@ -1,6 +1,6 @@
 """Summaries that tell whether a log and a target list are fit for a training run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import DAY_MS, floor_to
@@ -141,21 +141,30 @@ def target_coverage(targets: DataFrame, flagged: DataFrame, modelled: DataFrame)
     return mark(covered, modelled, "visitorid", "has_factors")
 
 
+def _cell(name: str, kind: str) -> Column:
+    """Hold a column's value as a ``number`` if it is a long integer, and as ``text`` otherwise."""
+    number, text = (F.col(name), F.lit(None)) if kind == "bigint" else (F.lit(None), F.col(name))
+    return F.struct(number.cast("bigint").alias("number"), text.cast("string").alias("text"))
+
+
 def column_figures(table: DataFrame) -> DataFrame:
     """Count per column the rows, the null or empty values, and the others' kinds and bytes."""
-    texts = table.select(*(F.nullif(F.col(c).cast("string"), F.lit("")) for c in table.columns))
-    cells = texts.toDF(*table.columns).unpivot([], table.columns, "column_name", "value")
-    names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    cells = table.select(F.posexplode(F.array(*(_cell(*column) for column in table.dtypes))))
+    counts = cells.groupBy("pos", "col.number", "col.text").count()
+    # Only the distinct numbers are turned into text.
+    values = counts.selectExpr(
+        "pos", "count", "octet_length(coalesce(string(number), text, '')) AS bytes"
+    )
+    placeholders = table.sparkSession.tvf.explode(F.lit(list(range(len(table.columns)))))
     figures = (
-        cells.groupBy("column_name", "value")
-        .count()
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
+        values.union(placeholders.selectExpr("col AS pos", "0L AS count", "0 AS bytes"))
+        .groupBy("pos")
         .agg(
             F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("sum(count * octet_length(value)) AS text_bytes"),
+            F.expr("sum(IF(bytes = 0, count, 0)) AS missing"),
+            F.expr("count_if(bytes > 0) AS distinct_values"),
+            F.expr("sum(count * bytes) AS text_bytes"),
         )
     )
-    return figures.fillna(0)
+    name = F.lit(table.columns)[F.col("pos")]
+    return figures.select(name.alias("column_name"), *figures.columns[1:])
