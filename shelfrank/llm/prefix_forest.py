prefix_forest_neighbours: score a tree node once for all its queries

Symptom: The embedding neighbour search took 1,197 CPU seconds per GB, 954 of them in Python.
Evidence: The time was in the search stage, where each query listed the rows of its nodes on its own, a long ascent was multiplied with the whole shard, and every merge sorted the lists again.
Fix: Queries ascend together and share one matrix product per node; only pairs that can enter a list are scored exactly and inserted, and copies of a vector that can never be listed are not indexed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 284 -> 242 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4232 -> 857 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 354 -> 57 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 222 -> 227 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,14 +5,15 @@ others, 2005). A query descends to its longest matching prefix, then ascends all
 scores whatever the shorter prefixes add. It stops once a better vector would have shown up with
 the wanted probability (Aumüller and others, 2019), so hard data costs time and not recall.
 
-A long ascent meets mostly vectors that are too weak for the query's list. These are ruled out in
-bulk, which spares fetching and scoring them one by one. The trees alone decide what is found.
+Many queries ascend together, and those that reach the same node of a tree share one matrix product
+with its vectors. Only the few pairs that can enter a query's list are then scored one by one.
 
 Vectors are dealt by id into shards of bounded size, each with its own forest. Blocks of queries
 visit every shard, and the shards' answers are merged.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import (
     bounded_slices,
     expand_ranges,
+    pair_codes,
     run_counts,
     run_starts,
     to_matrix,
@@ -33,11 +35,10 @@ from shelfrank.operators.ordering import top_k
 
 # The remaining bits of a 64-bit key number the tree, so that one array holds the whole forest.
 HASH_BITS = 55
-_QUERIES_AT_ONCE = 128
+_MIN_QUERIES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 15
-_VECTORS_AT_ONCE = 512
-# A matrix product with a whole shard costs about as much as scoring this share of it one by one.
-_SCREEN_AFTER = 1 / 32
+_VECTORS_AT_ONCE = 256
+_STACKED_VECTORS = 1024
 
 
 @dataclass(frozen=True)
@@ -56,112 +57,189 @@ class ForestSettings:
             raise ValueError("A forest has between 1 and 256 trees.")
 
 
+def _slices(length: int, most: int) -> list[slice]:
+    return [slice(start, start + most) for start in range(0, length, most)]
+
+
+def _batches(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join short arrays of pairs into batches that are worth merging into the lists."""
+    waiting, count = [], 0
+    for some in pairs:
+        waiting.append(some)
+        count += len(some)
+        if count >= _PAIRS_AT_ONCE // 2:
+            yield np.concatenate(waiting)
+            waiting, count = [], 0
+    if count:
+        yield np.concatenate(waiting)
+
+
 class PrefixForest:
     """The trees over one shard's vectors."""
 
     def __init__(self, vectors: np.ndarray, settings: ForestSettings):
         self.vectors, self.settings = vectors, settings
-        self.scored = self.screened = 0
+        self.scored = 0
         shape = settings.trees, vectors.shape[1] + 1, HASH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
         # One more coordinate makes all vectors equally long, so that angles rank inner products.
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self._longest = lengths.max()
         filler = np.sqrt(1 - (lengths / self._longest) ** 2)
-        keys = self._hash(vectors / self._longest, filler).ravel()
-        order = np.argsort(keys)
-        self._keys, self._rows = keys[order], (order // settings.trees).astype(np.int32)
+        self._keys, self._rows = self._hash(vectors / self._longest, filler)
+        # Single precision is enough to tell which pairs are worth an exact score.
+        self._rough = (vectors / self._longest).astype(np.float32)
 
-    def _hash(self, vectors: np.ndarray, filler: np.ndarray) -> np.ndarray:
-        lifted, values = np.column_stack([vectors, filler]), 1 << np.arange(HASH_BITS)
-        strings = np.stack([(lifted @ planes > 0) @ values for planes in self._planes], axis=1)
-        return strings | np.arange(self.settings.trees) << HASH_BITS
+    def _hash(self, vectors: np.ndarray, filler: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the keys of the vectors in all trees, in order, and the row of each key."""
+        keys = np.empty((self.settings.trees, len(vectors)), np.int64)
+        values = 1 << np.arange(0, HASH_BITS, 8)
+        for part in _slices(len(vectors), _STACKED_VECTORS):
+            lifted = np.column_stack([vectors[part], filler[part]])
+            for tree, planes in enumerate(self._planes):
+                bits = np.packbits(lifted @ planes > 0, axis=1, bitorder="little")
+                keys[tree, part] = bits @ values | tree << HASH_BITS
+        rows = np.argsort(keys).astype(np.int32)
+        keys.sort()
+        return keys.ravel(), rows.ravel()
 
-    def _descend(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _descend(self, keys: np.ndarray, askers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return where the keys fall in their trees, and each query's longest matching prefix."""
         places = np.searchsorted(self._keys, keys)
-        beside = (self._keys.take(places - side, mode="clip") ^ keys for side in (0, 1))
-        differences = np.minimum(*beside).min(axis=1)
+        differences = np.full(len(keys) // self.settings.trees, np.iinfo(np.int64).max)
+        for side in (0, 1):
+            np.minimum.at(differences, askers, self._keys.take(places - side, mode="clip") ^ keys)
         return places, HASH_BITS - np.array([int(bits).bit_length() for bits in differences])
 
-    def _widen(self, low, high, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-        """Extend ranges of places to all keys from ``first`` to ``last``. Most stay as they are."""
-        ends = [
-            (low.copy(), first, "left", self._keys.take(low - 1, mode="clip") >= first),
-            (high.copy(), last, "right", self._keys.take(high, mode="clip") <= last),
-        ]
-        for places, keys, side, moves in ends:
-            # Searching in key order stays within the processor's cache.
-            at = np.flatnonzero(moves)[np.argsort(keys[moves])]
-            places.put(at, np.searchsorted(self._keys, keys.take(at), side))
-        return [places for places, *_ in ends]
+    def _widen(self, keys, askers, low, high, depth: int) -> tuple[np.ndarray, ...]:
+        """Extend ``low`` and ``high`` to all places that share a prefix of ``depth`` with the key.
+
+        Returns the asker, the start and the width of each node that this adds, in key order.
+        """
+        span = 1 << HASH_BITS - depth
+        left = np.flatnonzero((self._keys.take(low - 1, mode="clip") ^ keys) < span)
+        right = np.flatnonzero((self._keys.take(high, mode="clip") ^ keys) < span)
+        new_low = np.searchsorted(self._keys, keys[left] & -span)
+        new_high = np.searchsorted(self._keys, keys[right] | (span - 1), "right")
+        starts = np.append(new_low, high[right])
+        widths = np.append(low[left], new_high) - starts
+        low[left], high[right] = new_low, new_high
+        return askers[np.append(left, right)][widths > 0], starts[widths > 0], widths[widths > 0]
 
     def search(self, queries: np.ndarray, k: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
         """Return each query's ``k`` best rows and their scores; -1 pads a short list.
 
         The ascent ends when the best ``needed`` rows have been found with the wanted probability.
         """
-        size, lengths = len(self.vectors), np.hypot.reduce(queries, axis=1, initial=0)
-        keys = self._hash(queries / lengths[:, None], np.zeros(len(queries)))
-        low, depth = self._descend(keys)
-        high, active = low.copy(), np.arange(len(queries))
-        seen = np.zeros(len(queries) * size, bool)
+        lengths = np.hypot.reduce(queries, axis=1, initial=0)
+        keys, askers = self._hash(queries / lengths[:, None], np.zeros(len(queries)))
+        low, deepest = self._descend(keys, askers)
+        high, depth = low.copy(), deepest.max()
         rows, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
-        spent, is_screened = np.zeros(len(queries), np.int64), np.zeros(len(queries), bool)
-        while len(active):
-            due = active[(spent[active] > max(k, _SCREEN_AFTER * size)) & ~is_screened[active]]
-            if len(due):
-                self._screen(queries, due, scores[due, -1], seen.reshape(-1, size))
-                is_screened[due] = True
-            span = 1 << HASH_BITS - depth[active, None]
-            first = keys[active] & -span
-            new_low, new_high = self._widen(low[active], high[active], first, first + (span - 1))
-            starts = np.hstack([new_low, high[active]]).ravel()
-            counts = np.hstack([low[active], new_high]).ravel() - starts
-            owners = np.repeat(active * size, 2 * self.settings.trees)
-            low[active], high[active] = new_low, new_high
-            for part in bounded_slices(counts, _PAIRS_AT_ONCE):
-                found = self._rows.take(expand_ranges(starts[part], counts[part]))
-                pairs = np.repeat(owners[part], counts[part]) + found
-                pairs, _ = run_counts(np.sort(pairs.take(np.flatnonzero(~seen.take(pairs)))))
-                seen[pairs] = True
-                askers, candidates = np.divmod(pairs, size)
-                spent += np.bincount(askers, minlength=len(queries))
-                self._offer(queries, askers, candidates, rows, scores)
-            cosine = np.nan_to_num(scores[active, needed - 1] / lengths[active] / self._longest)
+        rough = (queries / lengths[:, None]).astype(np.float32)
+        bars = self._bars(scores[:, -1], lengths)
+        while len(askers):
+            added = (
+                self._widen(keys[part], askers[part], low[part], high[part], depth)
+                for part in _slices(len(keys), _PAIRS_AT_ONCE)
+            )
+            candidates = (some for nodes in added for some in self._candidates(*nodes, rough, bars))
+            for pairs in _batches(candidates):
+                self._offer(queries, pairs, rows, scores)
+                bars[:] = self._bars(scores[:, -1], lengths)
+            cosine = np.nan_to_num(scores[:, needed - 1] / lengths / self._longest)
             same_bit = 1 - np.arccos(cosine.clip(-1, 1)) / np.pi
-            missed = (1 - same_bit ** depth[active]) ** self.settings.trees
-            active = active[missed > 1 - self.settings.recall]
+            missed = (1 - same_bit**depth) ** self.settings.trees
+            goes_on = ((missed > 1 - self.settings.recall) | (deepest < depth))[askers]
+            if not goes_on.all():
+                keys, askers, low, high = (column[goes_on] for column in (keys, askers, low, high))
             depth -= 1
         return rows, scores
 
-    def _screen(self, queries, askers, worst: np.ndarray, seen: np.ndarray) -> None:
-        """Mark as seen the vectors that surely score below each asker's ``worst`` listed row."""
-        self.screened += len(askers)
-        asked = queries[askers]
-        # A matrix product rounds in its own way, so close calls are left to exact scoring.
-        largest = np.hypot.reduce(asked, axis=1, initial=0) * self._longest
-        bar = worst - (1e-9 * largest + np.finfo(float).tiny)
-        for start in range(0, len(self.vectors), _VECTORS_AT_ONCE):
-            part = slice(start, start + _VECTORS_AT_ONCE)
-            seen[askers, part] |= asked @ self.vectors[part].T < bar[:, None]
-
-    def _offer(self, queries, askers, candidates, rows: np.ndarray, scores: np.ndarray) -> None:
-        """Score new pairs exactly and merge them into the lists of the best rows."""
+    def _bars(self, worst: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Return the rough cosines below which a row surely scores less than ``worst``."""
+        # Close calls are left to exact scoring, as are products that may overflow or underflow.
+        leeway = (self.vectors.shape[1] + 2) * np.finfo(np.float32).eps
+        is_safe = abs(np.log10(lengths) + np.log10(self._longest)) < 280
+        bars = np.where(is_safe, worst / lengths / self._longest - leeway, -np.inf)
+        return bars.astype(np.float32)
+
+    def _candidates(self, askers, starts, widths, rough, bars) -> Iterator[np.ndarray]:
+        """Yield the nodes' pairs of asker and row, but from shared nodes only the hopeful ones."""
+        firsts = run_starts(starts)
+        heights = np.diff(firsts, append=len(starts))
+        # In this order, a row that an asker finds in several trees is scored once.
+        alone = firsts[heights == 1][np.argsort(askers[firsts[heights == 1]])]
+        for part in bounded_slices(widths[alone], _PAIRS_AT_ONCE // 2):
+            at = alone[part]
+            found = self._rows.take(expand_ranges(starts[at], widths[at]))
+            yield pair_codes(np.repeat(askers[at], widths[at]), found)
+        shared = firsts[heights > 1], heights[heights > 1]
+        for asking, found in self._stacks(askers, starts, widths, *shared):
+            cosines = rough.take(asking, axis=0) @ self._rough.take(found, axis=0).mT
+            self.scored += cosines.size
+            line, place = np.divmod(np.flatnonzero(cosines >= bars[asking, None]), found.shape[1])
+            yield pair_codes(asking.take(line), found[line // asking.shape[1], place])
+
+    def _stacks(self, askers, starts, widths, firsts, heights) -> Iterator[tuple]:
+        """Stack nodes of similar size into bounded matrices of askers and rows, a line per node.
+
+        A node's askers begin at its entry of ``firsts``, and ``heights`` counts them.
+        """
+        starts, widths = starts[firsts], widths[firsts]
+        order = np.argsort(pair_codes(heights, widths))
+        shapes = pair_codes(heights, np.log2(widths).astype(int))[order]
+        for first, end in pairwise([*run_starts(shapes).tolist(), len(order)]):
+            similar = order[first:end]
+            height, width = heights[similar[-1]], widths[similar[-1]]
+            most = min(_STACKED_VECTORS // max(height, width), _PAIRS_AT_ONCE // (height * width))
+            for part in _slices(len(similar), max(most, 1)):
+                nodes = similar[part, None]
+                asking = askers.take(firsts[nodes] + np.arange(height))
+                # A narrower node repeats its last row.
+                places = np.minimum(np.arange(widths[nodes[-1, 0]]), widths[nodes] - 1)
+                found = self._rows.take(starts[nodes] + places)
+                for some in _slices(height, _VECTORS_AT_ONCE):
+                    for others in _slices(found.shape[1], _VECTORS_AT_ONCE):
+                        yield asking[:, some], found[:, others]
+
+    def _offer(self, queries, pairs: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Score pairs exactly and merge them into the lists of the best rows."""
+        askers, candidates = np.divmod(run_counts(np.sort(pairs))[0], 1 << 32)
         self.scored += len(askers)
         products = np.empty(len(askers))
-        for start, end in pairwise([*run_starts(askers).tolist(), len(askers)]):
+        for part in _slices(len(askers), _VECTORS_AT_ONCE):
             # Unlike a matrix product, this sums every row alike, so that equal vectors tie.
-            chosen = self.vectors.take(candidates[start:end], axis=0)
-            np.einsum("ij,j->i", chosen, queries[askers[start]], out=products[start:end])
-        good = products >= scores[askers, -1]
-        changed, k = np.unique(askers[good]), rows.shape[1]
-        askers = np.append(np.repeat(changed, k), askers[good])
-        candidates = np.append(rows[changed], candidates[good])
-        products = np.append(scores[changed], products[good])
-        order = np.lexsort((candidates, -products, askers))
-        best = order[np.searchsorted(askers[order], changed)[:, None] + np.arange(k)]
-        rows[changed], scores[changed] = candidates[best], products[best]
+            chosen = self.vectors.take(candidates[part], axis=0)
+            products[part] = np.einsum("ij,ij->i", chosen, queries.take(askers[part], axis=0))
+        good = np.flatnonzero(products >= scores[askers, -1])
+        good = good[np.lexsort((-products[good], askers[good]))]
+        for part in _slices(len(good), 1 + _PAIRS_AT_ONCE // rows.shape[1]):
+            at = good[part]
+            _insert(askers[at], candidates[at], products[at], rows, scores)
+
+
+def _insert(askers, candidates, products, rows: np.ndarray, scores: np.ndarray) -> None:
+    """Put candidates, which come by asker and best first, into the lists that still lack them."""
+    listed, rivals, k = rows[askers], scores[askers], rows.shape[1]
+    is_new = (listed != candidates[:, None]).all(axis=1)
+    wins_tie = (rivals == products[:, None]) & (listed < candidates[:, None])
+    ahead = ((rivals > products[:, None]) | wins_tie).sum(axis=1)
+    changed, added = run_counts(askers[is_new])
+    starts = np.arange(len(changed)) * k
+    places = np.repeat(starts, added) + ahead[is_new]
+    best = (starts + np.cumsum(added) - added)[:, None] + np.arange(k)
+    rows[changed] = np.insert(rows[changed], places, candidates[is_new])[best]
+    scores[changed] = np.insert(scores[changed], places, products[is_new])[best]
+
+
+def _without_surplus_copies(shard: pa.Table, k: int) -> pa.Table:
+    """Drop vectors that come after ``k`` equal ones: those are found with them and win the tie."""
+    vectors = to_matrix(shard["embedding"])
+    order = np.argsort(vectors.sum(axis=1), kind="stable")
+    kinds = np.cumsum([True, *(vectors[order[1:]] != vectors[order[:-1]]).any(axis=1)])
+    surplus = order[k:][kinds[k:] == kinds[:-k]]
+    return shard.take(np.delete(np.arange(len(shard)), surplus)) if len(surplus) else shard
 
 
 def _share_of_best(k: int, shards: int) -> int:
@@ -211,9 +289,11 @@ def nearest_neighbours(
         parts = [pa.table({"query_id": nothing, "vec_id": nothing, "score": np.empty(0)})]
         if not len(shard) or not len(block):
             return parts[0]
-        shard = shard.sort_by("vec_id")
+        shard = _without_surplus_copies(shard.sort_by("vec_id"), k + 1)
         forest = PrefixForest(to_matrix(shard["embedding"]).astype(np.float64), settings)
-        for batch in block.to_batches(_QUERIES_AT_ONCE):
+        # More queries share more nodes, but their ranges must stay smaller than the trees.
+        at_once = max(_MIN_QUERIES_AT_ONCE, len(shard) // 4)
+        for batch in block.to_batches(at_once):
             # One more than asked for, as the query's own row may be among them.
             asked = to_matrix(batch["embedding"]).astype(np.float64)
             rows, scores = forest.search(asked, k + 1, needed + 1)

@@ -3,9 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfrank.llm import queries
+from shelfrank.llm import prefix_forest, queries
 from shelfrank.llm.prefix_forest import ForestSettings, PrefixForest, nearest_neighbours
 from tests.comparison import frame, rows_of
 from tests.llm.corpora import stored_rows, with_clashes
@@ -58,6 +59,62 @@ def test_clustered_vectors_are_found_by_scoring_few():
     assert forest.scored < 0.01 * len(asked) * len(vectors)
 
 
+def plain_ascent(vectors, query, k: int, settings: ForestSettings) -> list[int]:
+    """Shorten one query's prefix bit by bit, and rank everything that shares it in some tree."""
+    shape = settings.trees, len(query) + 1, prefix_forest.HASH_BITS
+    planes = np.random.default_rng(settings.seed).standard_normal(shape)[:, :, ::-1]
+    lengths, scores = np.linalg.norm(vectors, axis=1), (vectors * query).sum(axis=1)
+    lifted = np.column_stack([vectors, np.sqrt(lengths.max() ** 2 - lengths**2)])
+    agrees = (lifted @ planes > 0) == (np.append(query, 0) @ planes > 0)[:, None]
+    prefixes = agrees.cumprod(axis=2).sum(axis=2).max(axis=0)
+    for depth in range(prefixes.max(), -1, -1):
+        best = sorted(np.flatnonzero(prefixes >= depth), key=lambda row: -scores[row])[:k]
+        cosine = scores[best[-1]] / np.linalg.norm(query) / lengths.max() if len(best) == k else -1
+        same_bit = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+        if (1 - same_bit**depth) ** settings.trees <= 1 - settings.recall:
+            break
+    return best
+
+
+@pytest.mark.parametrize("noise", [0, 1e-9, 1])
+def test_queries_find_together_what_each_would_find_alone(monkeypatch, noise):
+    monkeypatch.setattr(prefix_forest, "_PAIRS_AT_ONCE", 200)
+    monkeypatch.setattr(prefix_forest, "_VECTORS_AT_ONCE", 7)
+    rng, settings = np.random.default_rng(2), ForestSettings(recall=0.7, trees=8)
+    vectors = rng.integers(1, 3, (400, 5)) * rng.choice([-1, 1], (400, 5))
+    vectors[::5] = vectors[0]
+    vectors = vectors + rng.normal(0, noise, vectors.shape)
+    rows, _ = PrefixForest(vectors, settings).search(vectors[:60], 6, 6)
+    assert rows.tolist() == [plain_ascent(vectors, query, 6, settings) for query in vectors[:60]]
+
+
+def test_long_ascents_score_few_of_their_pairs_one_by_one(monkeypatch):
+    singly, einsum = [], np.einsum
+
+    def counting(subscripts, chosen, *arguments, **options):
+        singly.append(len(chosen))
+        return einsum(subscripts, chosen, *arguments, **options)
+
+    monkeypatch.setattr(np, "einsum", counting)
+    vectors = np.random.default_rng(3).normal(size=(4000, 32))
+    forest = PrefixForest(vectors, ForestSettings())
+    forest.search(vectors[:1000], 10, 10)
+    assert sum(singly) < 0.2 * forest.scored
+
+
+def test_only_the_first_copies_of_a_vector_are_indexed():
+    embeddings = [[1.0, 2.0], [5.0, 0.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0], [2.0, 1.0]]
+    shard = pa.table({"vec_id": range(6), "embedding": embeddings})
+    assert prefix_forest._without_surplus_copies(shard, 2)["vec_id"].to_pylist() == [0, 1, 2, 5]
+    assert prefix_forest._without_surplus_copies(shard, 9) == shard
+
+
+def test_a_mass_of_copies_finds_its_smallest_other_ids(spark):
+    copies = table(spark, [(n // 2, [1.0, 2.0]) for n in range(100)])
+    found = nearest_neighbours(copies, copies, 2, ForestSettings(min_shards=1))
+    assert [row[2] for row in rows_of(found)] == [1, 2, 0, 2] + [0, 1] * 48
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 1]), (2, [2, 1]), (3, [2, -1]), (4, [-1, 0]), (5, [1, 1, 1])]
     broken = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]]
