neighbour_recommendations_job: compute each step of the search once

Symptom: The job ran 110 stages with 70 scans and read 45.9 million rows for a log of 4.0 million events.
Evidence: The event log shows the targets' rows scanned 16 times, as the askers and the open queries were derived anew for each use, and extra jobs that only counted or summed a step's result.
Fix: Store the askers and the open queries once, and take the counts and sums in the pass that writes each table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1909 -> 1488 s, shuffle 7.49 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 6.62 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8639 -> 5659 s, shuffle 51.67 -> 46.44 GB, spill 0.00 -> 0.00 GB, read 84.68 -> 41.90 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2263 -> 1702 s, shuffle 8.09 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 16.75 -> 6.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.session import configured
 from shelfrank.sources.folder import Folder, TemporaryFolder
@@ -70,6 +71,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_with_totals(
+    frame: DataFrame, *totals: str, keep: str = "true"
+) -> tuple[DataFrame, list]:
+    """Materialize the rows that meet ``keep``, and aggregate all rows in the same pass.
+
+    ``totals`` are SQL aggregates. Over no rows they are 0.
+    """
+    observation = Observation()
+    observed = frame.observe(observation, *(F.expr(total).alias(total) for total in totals))
+    table = materialize(observed.where(keep))
+    return table, [observation.get[total] or 0 for total in totals]
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark release the shuffle files of each action inside the block when the action ends."""
     return configured(spark, _RELEASE_SHUFFLES)

@@ -10,6 +10,7 @@ from shelfrank.models.neighbours import nearest_visitors, recommend_from_neighbo
 from shelfrank.operators import sparse_product
 from shelfrank.plans import recommendations, recommendations_sql
 from shelfrank.plans.shop_sql import CLEAN, MATRIX, WEIGHTS
+from shelfrank.sources import scratch
 from tests.comparison import frame, rows_of, run_sql
 
 
@@ -213,6 +214,52 @@ def test_neighbour_lists_pass_over_the_whole_matrix_few_times(spark):
     assert read.value <= 4 * len(cells)
 
 
+def counted(rows):
+    """Return the same rows, and a counter of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), read
+
+
+def test_later_passes_do_not_go_back_to_all_queries(spark, passes):
+    queries, postings, excluded = random_problem(1, 1000)
+    asking, read = counted(frame(spark, queries, "query bigint, key int, weight double"))
+    lists = frame(spark, postings, "key int, candidate bigint, value double")
+    vetoes = frame(spark, list(excluded), "query bigint, candidate bigint")
+    found = rows_of(sparse_product.top_products(asking, lists, vetoes, k=5, depth=6))
+    assert found == full_product(queries, postings, excluded, k=5)
+    # Their loads, the heads that they need, the first pass itself, and picking the open ones.
+    assert len(passes) > 1 and read.value <= 4 * len(queries)
+
+
+def test_those_who_ask_for_neighbours_are_listed_once(spark):
+    cells = [(visitor, visitor + step, 1 + step) for visitor in range(40) for step in range(3)]
+    matrix = frame(spark, cells, FEEDBACK)
+    own, read = counted(matrix)
+    assert nearest_visitors(own, 2, among=matrix).count() == 80
+    assert read.value <= 4 * len(cells)
+
+
+@pytest.mark.parametrize("values, totals", [([], [0, 0]), ([None, 1, 5, 5], [4, 11])])
+def test_totals_cover_all_rows_and_need_no_second_pass(spark, values, totals):
+    rows, read = counted(frame(spark, [(value,) for value in values], "n int"))
+    table, found = scratch.materialize_with_totals(
+        rows.repartition("n"), "count(*)", "sum(n)", keep="n > 1"
+    )
+    assert found == totals and rows_of(table) == [(5,)] * values.count(5)
+    assert read.value == len(values)
+
+
+def test_no_queries_or_no_lists_give_no_products(spark):
+    assert search(spark, [], [(1, 1, 1)], set(), k=2) == []
+    assert search(spark, [(1, 1, 1), (2, None, 1)], [], {(1, 1)}, k=2) == []
+
+
 def test_odd_targets_and_items_seen_without_feedback(spark):
     cells = [(1, 10, 2), (1, 11, 0), (2, 10, 3), (2, 11, 5), (2, 12, 0), (3, 10, 0)]
     matrix = frame(spark, cells, FEEDBACK)
